@@ -1,0 +1,3 @@
+SELECT seq, unique_id, title, description, follower_count, tag_list, is_image_or_video, image_src,
+       downloaded, save_location, category
+FROM ${cleaned raw_pins}
