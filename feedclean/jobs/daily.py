@@ -50,15 +50,12 @@ def backfill(records: DataFrame, table: DayTable) -> None:
     table.replace_days(clean_days(with_archive_day(records)), days_of(records))
 
 
-def daily_clean_objects(
-    objects: DataFrame, table: DayTable, damaged: DayTable, run_date: date | None = None
-) -> date:
-    """The daily task for an archive of one record per object, where the last write won already.
+def clean_object_day(objects: DataFrame, table: DayTable, damaged: DayTable, day: date) -> None:
+    """Clean one day of an archive of one record per object, where the last write won already.
 
     The lowest key supplies a duplicated pin, so a retry gives the same rows. Objects that hold no
     JSON object go to ``damaged``.
     """
-    day = day_to_clean(run_date)
     folder = f"{folder_of(day)}/"
     key = F.col("object_key")
     is_direct = F.locate("/", key, len(folder) + 1) == 0
@@ -67,7 +64,6 @@ def daily_clean_objects(
     damaged.replace_days(parsed.where(F.isnull("record")).drop("record"), [day])
     pins = clean_records(flatten_struct(parsed), ["object_key"], keep=["archive_day"])
     table.replace_days(pins, [day])
-    return day
 
 
 def load_new_content(records: DataFrame, table: Table, first_day: date, last_day: date) -> None:

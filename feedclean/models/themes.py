@@ -1,38 +1,88 @@
-"""Discover themes finer than the categories, by clustering pins on their words and tags."""
+"""Discover themes finer than the categories, by label propagation between pins and their terms.
 
-from math import isqrt
+A term is a word, or a tag written with a leading ``#``. Every topical term starts as a theme of
+its own. Then, in turn, each pin joins the theme that its terms vote for, and each term joins the
+theme that most of its pins are in. Terms that occur together end up in one theme within a few
+steps, and the number of themes comes out of the data.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedclean.functions.text import tags_of, words_of
-from feedclean.operators.groups import top_per_group
-from feedclean.sources.workspace import materialize
+from feedclean.operators.groups import count_of, join_null_safe, top_per_group
+from feedclean.sources.workspace import cached, materialize
 
 INPUT_COLUMNS = ("unique_id", "category", "title", "description", "tag_list")
 
-MAX_THEMES = 100
-TYPICAL_WORDS = 8
+PROPAGATION_STEPS = 3
+TYPICAL_WORDS = 10
 
-# The model holds one weight per theme and term, so the vocabulary has a fixed size.
-VOCABULARY_SIZE = 4096
+# A term is topical if it takes one category this far from its usual share towards certainty.
+MIN_CONCENTRATION = 1 / 3
 
-# A term says nothing about themes if hardly any pin has it, or if a large share of them do.
-MIN_TERM_PINS = 2
-MAX_TERM_SHARE = 0.05
+# Votes are whole numbers, so that their sums do not depend on the order of the rows.
+_FULL_VOTE = 1000
 
 
-def _vocabulary(described: DataFrame, pin_total: int) -> list[str]:
-    most_pins = max(pin_total * MAX_TERM_SHARE, 25)
-    terms = described.select(F.explode("terms").alias("term")).groupBy("term").count()
-    telling = terms.where(F.col("count").between(MIN_TERM_PINS, most_pins))
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
+def _topical_terms(pins: DataFrame) -> DataFrame:
+    """The terms that cling to one category, unlike everyday words, each as its own theme."""
+    shares = pins.groupBy("category").agg((F.count("*") / count_of(pins)).alias("usual_share"))
+    uses = (
+        pins.select("category", F.explode("terms").alias("term"))
+        .groupBy("category", "term")
+        .agg(F.count("*").alias("pins"))
+    )
+    home_pins, usual = F.col("home.pins"), F.col("home.usual_share")
+    sure_share = (home_pins - F.sqrt(home_pins)) / F.col("pins")
+    return (
+        join_null_safe(uses, shares, ["category"])
+        .groupBy("term")
+        .agg(F.sum("pins").alias("pins"), F.max(F.struct("pins", "usual_share")).alias("home"))
+        .where(sure_share >= usual + (1 - usual) * MIN_CONCENTRATION)
+        .select("term", F.col("term").alias("theme"), "pins", F.col("pins").alias("vote"))
+    )
 
 
-def find_themes(pins: DataFrame, themes: int | None = None, seed: int = 42) -> DataFrame:
+def _themes_of_pins(uses: DataFrame, terms: DataFrame) -> DataFrame:
+    votes = uses.join(terms, "term").groupBy("unique_id", "theme").agg(F.sum("vote").alias("votes"))
+    winner = F.max(F.struct("votes", "theme"))["theme"]
+    return votes.groupBy("unique_id").agg(winner.alias("theme"))
+
+
+def _themes_of_terms(uses: DataFrame, pins: DataFrame) -> DataFrame:
+    tallies = uses.join(pins, "unique_id").groupBy("term", "theme").agg(F.count("*").alias("pins"))
+    winner = F.max(F.struct("pins", "theme"))
+    return tallies.groupBy("term").agg(
+        winner["theme"].alias("theme"),
+        winner["pins"].alias("pins"),
+        F.ceil(winner["pins"] * _FULL_VOTE / F.sum("pins")).alias("vote"),
+    )
+
+
+def _portraits(terms: DataFrame, members: DataFrame) -> DataFrame:
+    """Each theme's size and most used terms. The first of these names it."""
+    typical = top_per_group(terms, "theme", [F.desc("pins"), "term"], TYPICAL_WORDS)
+    words = F.sort_array(F.collect_list(F.struct("rank_no", "term")))["term"]
+    described = typical.groupBy("theme").agg(
+        F.get(words, 0).alias("theme_name"), F.array_join(words, ", ").alias("typical_words")
+    )
+    return described.join(members.groupBy("theme").agg(F.count("*").alias("theme_pins")), "theme")
+
+
+def find_themes(pins: DataFrame, steps: int = PROPAGATION_STEPS) -> DataFrame:
+    """Each pin's ``theme_name``, ``theme_pins`` and ``typical_words``; null without a topical term."""
     tags = F.transform(tags_of("tag_list"), lambda tag: F.concat(F.lit("#"), tag))
-    terms = F.concat(words_of("title", "description"), tags)
-    described = materialize(pins.select("unique_id", "category", terms.alias("terms")))
-    return described.drop("terms")
+    all_terms = F.concat(words_of("title", "description"), tags)
+    described = materialize(pins.select("unique_id", "category", all_terms.alias("terms")))
+    terms = materialize(_topical_terms(described))
+    uses = described.select("unique_id", F.explode("terms").alias("term"))
+    with cached(uses.join(terms, "term", "left_semi").repartition("unique_id")) as uses:
+        for _ in range(steps):
+            terms = materialize(_themes_of_terms(uses, _themes_of_pins(uses, terms)))
+        members = materialize(_themes_of_pins(uses, terms))
+
+    themed = members.join(materialize(_portraits(terms, members)), "theme")
+    return described.join(themed, "unique_id", "left").select(
+        "unique_id", "category", "theme_name", "theme_pins", "typical_words"
+    )

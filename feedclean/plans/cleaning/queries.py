@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedclean.functions.times import day_to_clean
 from feedclean.jobs import daily
 from feedclean.operators import pins
 from feedclean.operators.cleaning import clean_days, clean_records, project_output
@@ -53,7 +54,7 @@ def daily_clean_objects(spark: SparkSession, data_dir: str, run_date: date = RUN
     """The table that one run of the daily task stores, from the per-record archive."""
     box = Sandbox(spark)
     table, damaged = box.day_table("daily"), box.day_table("damaged")
-    daily.daily_clean_objects(Capture(spark, data_dir).objects, table, damaged, run_date)
+    daily.clean_object_day(Capture(spark, data_dir).objects, table, damaged, day_to_clean(run_date))
     return project_output(table.read())
 
 

@@ -10,7 +10,7 @@ from feedclean.plans.sandbox import Sandbox, in_offset_order, in_parts
 from feedclean.rules import CONTENT_KEY
 from feedclean.schema import MESSAGE_POSITION
 from feedclean.streaming import cleaning
-from feedclean.streaming.running import await_all, for_each_batch
+from feedclean.streaming.running import append_to, await_all
 
 
 def serving_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in in_parts(Capture(spark, data_dir).records, F.col("seq")):
         archive.write(part)
         usable = project_output(clean_values(archive.read_stream()), "seq")
-        await_all(for_each_batch(usable, table.append, box.progress))
+        await_all(append_to(usable, table, box.progress))
     return table.read()
 
 

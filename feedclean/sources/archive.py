@@ -88,8 +88,7 @@ class Archive:
 
     def read_inferred(self) -> DataFrame:
         """Everything in the archive, with whatever members it holds. This reads it twice."""
-        self._require()
-        return self._spark.read.json(self._records)
+        return self._spark.read.json(self._records, None if self.days() else _SCHEMA)
 
     def read_stream(self, **options: str) -> DataFrame:
         """The records of each file that lands in the archive, once, with ``archive_day``."""

@@ -13,9 +13,10 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedclean.sources.files import load_label
-from feedclean.sources.tables import IS_DELETED
+from feedclean.sources.tables import IS_DELETED, no_rows
 from feedclean.sources.workspace import materialize
 
 # Tables that are created here get this generated key, along which reads are split.
@@ -43,6 +44,10 @@ class JdbcTable:
     def exists(self) -> bool:
         return self._has_table(self._name)
 
+    def create(self, schema: StructType) -> None:
+        if not self.exists():
+            self._create(self._name, no_rows(self._spark, schema).drop(IS_DELETED))
+
     def read(self) -> DataFrame:
         """The table's rows, fetched in parallel if it has a ``row_id`` or the options say how."""
         options = dict(self._options)
@@ -73,8 +78,7 @@ class JdbcTable:
             self._execute(f"CREATE TABLE {self._ledger} (load_label CHAR(32) PRIMARY KEY)")
         if self._number(f"SELECT COUNT(*) FROM {self._ledger} WHERE load_label = '{label}'"):
             return False
-        if not self.exists():
-            self._create(self._name, rows.drop(IS_DELETED))
+        self.create(rows.schema)
 
         columns = ", ".join(f'"{name}"' for name in rows.columns if name != IS_DELETED)
         wanted = f' WHERE NOT COALESCE("{IS_DELETED}", FALSE)' if IS_DELETED in rows.columns else ""

@@ -38,7 +38,10 @@ class Table(Protocol):
     """
 
     def exists(self) -> bool:
-        """Whether the table has been created, which its first load does."""
+        """Whether the table has been created."""
+
+    def create(self, schema: StructType) -> None:
+        """Create the table, empty, unless it exists. A first load does so too."""
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -53,6 +56,11 @@ class Table(Protocol):
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame, which the optimizer knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+
+
 class _Load(NamedTuple):
     number: int
     kind: str
@@ -88,14 +96,19 @@ class _LoadFolders:
         label = load_label(load_id)
         if any(self._root.glob(f"_load.*.{label}")):
             return False
-        # The clock keeps a retry out of the folder that a stopped attempt left behind.
-        newest = next((load.number for load in self._loads()), 0)
-        load = _Load(max(time.time_ns() // 1000, newest + 1), kind, label)
+        load = self._next_load(kind, label)
         rows.write.partitionBy(*self._partition_by).parquet(self._root.uri_of(load.folder))
-        marker_text = json.dumps({"schema": rows.schema.jsonValue(), **details})
-        self._root.write_text(load.marker, marker_text)
+        self._commit(load, rows.schema, **details)
         return True
 
+    def _next_load(self, kind: str, label: str) -> _Load:
+        # The clock keeps a retry out of the folder that a stopped attempt left behind.
+        newest = next((load.number for load in self._loads()), 0)
+        return _Load(max(time.time_ns() // 1000, newest + 1), kind, label)
+
+    def _commit(self, load: _Load, schema: StructType, **details: Sequence[str]) -> None:
+        self._root.write_text(load.marker, json.dumps({"schema": schema.jsonValue(), **details}))
+
     def _details(self, load: _Load) -> dict:
         return json.loads(self._root.read_text(load.marker))
 
@@ -105,6 +118,8 @@ class _LoadFolders:
         return StructType.fromJson(self._details(loads[0])["schema"])
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self._root.uri)
         return reader.parquet(*map(self._root.uri_of, folders))
 
@@ -112,6 +127,11 @@ class _LoadFolders:
 class FolderTable(_LoadFolders):
     """A ``Table`` in a folder, for one writer at a time."""
 
+    def create(self, schema: StructType) -> None:
+        if not self.exists():
+            load = self._next_load("create", load_label(None))
+            self._commit(load, schema)
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         return self._add(rows, "append", load_id)
 
@@ -132,6 +152,7 @@ class FolderTable(_LoadFolders):
         loads = self._live_loads()
         columns = [field for field in self._schema(loads) if field.name != IS_DELETED]
         schema = StructType([*columns]).add(IS_DELETED, "boolean").add("load_no", "long")
+        loads = [load for load in loads if load.kind != "create"]
         rows = self._scan([load.folder for load in loads], schema)
         if upserts := [load for load in loads[:-1] if load.kind == "upsert"]:
             later = self._scan([load.folder for load in upserts], schema)

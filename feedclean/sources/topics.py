@@ -101,7 +101,6 @@ class DropFolder:
         self._root = Folder(spark, root)
         self._schema = schema
         self._options = {"recursiveFileLookup": "true", **(options or {})}
-        self._root.make()
 
     def read(self) -> DataFrame:
         return self._spark.read.load(self._root.uri, "parquet", self._schema, **self._options)
@@ -123,6 +122,8 @@ class FolderTopic(DropFolder):
 
     def __init__(self, spark: SparkSession, root: str, options: Mapping[str, str] | None = None):
         super().__init__(spark, root, MESSAGE_SCHEMA, options)
+        # Consumers may subscribe before the first message is published.
+        self._root.make()
 
     def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
         """Each task writes one partition, in a range of offsets above all earlier deliveries."""

@@ -55,6 +55,7 @@ def for_each_batch(
 
 def append_to(stream: DataFrame, table: Table, progress: Progress) -> StreamingQuery:
     """Append a stream to a table, each batch once."""
+    table.create(stream.schema)
     return for_each_batch(stream, table.append, progress)
 
 
@@ -62,6 +63,7 @@ def upsert_into(
     aggregated: DataFrame, table: Table, keys: Sequence[str], progress: Progress
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregation by writing only the rows that changed."""
+    table.create(aggregated.schema)
     return for_each_batch(
         aggregated, lambda rows, load_id: table.upsert(rows, keys, load_id), progress, "update"
     )
