@@ -1,5 +1,6 @@
 """Build and take apart archive keys: ``raw_data/year=YYYY/month=MM/day=DD/NAME.json``."""
 
+import re
 from datetime import date
 
 from pyspark.sql import Column
@@ -10,8 +11,8 @@ from feedclean.functions.times import date_partition_columns
 ARCHIVE_PREFIX = "raw_data"
 OBJECT_SUFFIX = ".json"
 
-_KEY = ARCHIVE_PREFIX + r"/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/([^/]*)\.json"
-_WHOLE_KEY = rf"\A{_KEY}\z"
+_FOLDER = ARCHIVE_PREFIX + r"/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})"
+_WHOLE_KEY = rf"\A{_FOLDER}/([^/]*)\.json\z"
 
 
 def folder_of(day: date) -> str:
@@ -19,6 +20,15 @@ def folder_of(day: date) -> str:
     return f"{ARCHIVE_PREFIX}/year={day.year:04}/month={day.month:02}/day={day.day:02}"
 
 
+def day_of(folder: str) -> date | None:
+    """The day that ``folder_of`` gives this folder for, if there is one."""
+    named = re.fullmatch(_FOLDER, folder)
+    try:
+        return date(*map(int, named.groups())) if named else None
+    except ValueError:
+        return None
+
+
 def day_folder(day: Column) -> Column:
     """``folder_of`` for a column of dates."""
     levels = date_partition_columns(day).items()

@@ -10,7 +10,7 @@ from feedclean.operators.messages import encode_json
 from feedclean.operators.validation import validate_records
 from feedclean.sources.tables import Table
 from feedclean.sources.topics import Topic
-from feedclean.sources.workspace import cached
+from feedclean.workspace import cached
 
 
 def _publish_accepted(

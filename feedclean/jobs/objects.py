@@ -14,7 +14,7 @@ from feedclean.operators.messages import parse_json, parse_messages, unfiled_rea
 from feedclean.schema import MESSAGE_POSITION
 from feedclean.sources.archive import DAY_LEVELS
 from feedclean.sources.tables import FolderTable, Table
-from feedclean.sources.workspace import cached, materialize
+from feedclean.workspace import cached, materialize
 
 OBJECT_COLUMNS = ("object_key", "modified_ts", "body")
 

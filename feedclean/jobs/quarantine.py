@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from feedclean.operators.dedup import distinct_records
 from feedclean.reports.cleaner import row_outcomes
 from feedclean.sources.tables import Table
-from feedclean.sources.workspace import materialize
+from feedclean.workspace import materialize
 
 
 def quarantine_dropped(records: DataFrame, quarantine: Table) -> DataFrame:
     """Store the sparse and duplicate records with their raw values. Returns all row outcomes."""
     outcomes = materialize(row_outcomes(records))
     dropped = outcomes.where(F.col("outcome") != "kept").select("seq", "outcome", "survivor_seq")
-    quarantine.replace(distinct_records(records.join(dropped, "seq")))
+    quarantine.replace(distinct_records(records).join(dropped, "seq"))
     return outcomes

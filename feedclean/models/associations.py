@@ -2,14 +2,16 @@
 
 A label's score for a pin is its share among all training pins, plus one vote from each of the
 pin's features that makes the label clearly more likely. Scores are whole millionths, so they add
-up to the same in any order, and a rerun gives the same ranking.
+up to the same in any order, and a rerun gives the same ranking. Unlike a matrix of weights, the
+table need not fit one machine, however many words and labels there are.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedclean.operators.groups import top_per_group
-from feedclean.sources.workspace import materialize
+from feedclean.operators.joins import join_lookup
+from feedclean.workspace import materialize
 
 # Pins whose id ends in one of these are held out, to measure a model on pins it has not seen.
 HELD_OUT_ENDINGS = ("0", "1", "2")
@@ -22,65 +24,70 @@ MIN_GAIN = 0.05
 
 _MILLIONTHS = 1_000_000
 
-# Every pin has this feature. It puts the commonest labels on the ballot, with no vote of its own.
-_EVERY_PIN = ""
-
 
 def is_held_out() -> Column:
     """Whether a pin is kept from training."""
     return F.right("unique_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
 
 
-def _features() -> Column:
-    return F.explode(F.array_append("features", _EVERY_PIN)).alias("feature")
+def _tally(examples: DataFrame) -> DataFrame:
+    """The number of ``pins`` for each ``feature`` and ``label``, where null stands for "any"."""
+
+    def each_and_any(name: str) -> Column:
+        return F.explode(F.array_append(name, F.lit(None).cast("string")))
+
+    return (
+        examples.select("labels", each_and_any("features").alias("feature"))
+        .select("feature", each_and_any("labels").alias("label"))
+        .groupBy("feature", "label")
+        .agg(F.count("*").alias("pins"))
+        .where(F.isnull("feature") | (F.col("pins") > 1))
+    )
 
 
 def fit(examples: DataFrame, fallbacks: int) -> DataFrame:
-    """Learn from pins with arrays of distinct, non-empty ``features`` and distinct ``labels``.
+    """Learn from pins with arrays of distinct ``features`` and distinct ``labels``.
 
-    The model has rows of ``feature``, ``label``, ``prior`` and ``vote``. It can rank at least
-    ``fallbacks`` labels for any pin, or all that there are.
+    The model has rows of ``feature``, ``label``, ``prior`` and ``vote``. The ``fallbacks``
+    commonest labels also get a row without a feature, which applies to every pin.
     """
-    label = F.explode("labels").alias("label")
-    shares = materialize(
-        examples.select(label)
-        .groupBy("label")
-        .agg((F.count("*") / max(examples.count(), 1)).alias("share"))
-    )
-    uses = examples.select(F.explode("features").alias("feature"), "labels")
-    feature_pins = uses.groupBy("feature").agg(F.count("*").alias("feature_pins"))
-    together = (
-        uses.select("feature", label)
-        .groupBy("feature", "label")
-        .agg(F.count("*").alias("pins"))
-        .where(F.col("pins") > 1)
+    tally = materialize(_tally(examples))
+    any_feature, any_label = F.isnull("feature"), F.isnull("label")
+    pin_total = tally.where(any_feature & any_label).select("pins").scalar()
+    labels = tally.where(any_feature & ~any_label).select(
+        "label", (F.col("pins") / pin_total).alias("share")
     )
+    features = tally.where(any_label).select("feature", F.col("pins").alias("feature_pins"))
 
     # The count is taken one standard deviation lower, so that chance alone earns no vote.
-    sure_pins = F.col("pins") - F.sqrt("pins")
-    gain = sure_pins / (F.col("feature_pins") + SMOOTHING_PINS) - F.col("share")
+    sure_share = (F.col("pins") - F.sqrt("pins")) / (F.col("feature_pins") + SMOOTHING_PINS)
+    pairs = join_lookup(tally.where(~any_feature & ~any_label), features, "feature")
     votes = (
-        together.join(feature_pins, "feature")
-        .join(shares, "label")
-        .select("feature", "label", "share", gain.alias("gain"))
+        join_lookup(pairs.where(sure_share >= MIN_GAIN), labels, "label")
+        .select("feature", "label", "share", (sure_share - F.col("share")).alias("gain"))
         .where(F.col("gain") >= MIN_GAIN)
     )
-    commonest = shares.orderBy(F.desc("share"), "label").limit(fallbacks)
-    ballot = commonest.withColumns({"feature": F.lit(_EVERY_PIN), "gain": F.lit(0.0)})
-    return votes.unionByName(ballot).select(
+    commonest = labels.orderBy(F.desc("share"), "label").limit(fallbacks)
+    return votes.unionByName(commonest, allowMissingColumns=True).select(
         "feature",
         "label",
         F.floor(F.col("share") * _MILLIONTHS).alias("prior"),
-        F.floor(F.col("gain") * _MILLIONTHS).alias("vote"),
+        F.floor(F.zeroifnull("gain") * _MILLIONTHS).alias("vote"),
     )
 
 
 def rank_labels(pins: DataFrame, model: DataFrame, count: int) -> DataFrame:
     """Replace each pin's ``features`` by its best ``count`` labels: ``label`` and ``rank_no``."""
     carried = [name for name in pins.columns if name != "features"]
+    uses = pins.select(*carried, F.explode("features").alias("feature"))
+    votes = join_lookup(uses, model, "feature").drop("feature")
+    fallbacks = model.where(F.isnull("feature")).select(
+        F.collect_list(F.struct("label", "prior", "vote"))
+    )
     scored = (
-        pins.select(*carried, _features())
-        .join(model, "feature")
+        pins.withColumn("fallbacks", fallbacks.scalar())
+        .select(*carried, F.inline("fallbacks"))
+        .unionByName(votes)
         .groupBy(*carried, "label")
         .agg((F.max("prior") + F.sum("vote")).alias("score"))
     )

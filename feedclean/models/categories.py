@@ -7,7 +7,7 @@ from feedclean.functions.text import words_of
 from feedclean.models import associations
 from feedclean.rules import CONTENT_FIELDS
 from feedclean.sources.tables import Table
-from feedclean.sources.workspace import materialize
+from feedclean.workspace import materialize
 
 INPUT_COLUMNS = ("unique_id", "category", *CONTENT_FIELDS)
 

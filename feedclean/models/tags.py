@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedclean.functions.text import tags_of, words_of
 from feedclean.models import associations
 from feedclean.sources.tables import Table
-from feedclean.sources.workspace import materialize
+from feedclean.workspace import materialize
 
 INPUT_COLUMNS = ("unique_id", "category", "title", "description", "tag_list")
 SUGGESTIONS = 5

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedclean.functions.text import tags_of, words_of
-from feedclean.operators.groups import count_of, join_null_safe, top_per_group
-from feedclean.sources.workspace import cached, materialize
+from feedclean.operators.groups import count_of, top_per_group
+from feedclean.operators.joins import SkewedKey, join_lookup
+from feedclean.workspace import cached, materialize
 
 INPUT_COLUMNS = ("unique_id", "category", "title", "description", "tag_list")
 
@@ -27,27 +28,34 @@ _FULL_VOTE = 1000
 
 def _topical_terms(pins: DataFrame) -> DataFrame:
     """The terms that cling to one category, unlike everyday words, each as its own theme."""
-    shares = pins.groupBy("category").agg((F.count("*") / count_of(pins)).alias("usual_share"))
-    uses = (
-        pins.select("category", F.explode("terms").alias("term"))
-        .groupBy("category", "term")
+    # Wrapped in a struct, the null category joins like any other.
+    home = F.struct("category").alias("home")
+    shares = pins.groupBy(home).agg((F.count("*") / count_of(pins)).alias("usual_share"))
+    busiest = F.max(F.struct("pins", "home"))
+    terms = (
+        pins.select(home, F.explode("terms").alias("term"))
+        .groupBy("home", "term")
         .agg(F.count("*").alias("pins"))
+        .groupBy("term")
+        .agg(
+            F.sum("pins").alias("pins"),
+            busiest["home"].alias("home"),
+            busiest["pins"].alias("home_pins"),
+        )
     )
-    home_pins, usual = F.col("home.pins"), F.col("home.usual_share")
-    sure_share = (home_pins - F.sqrt(home_pins)) / F.col("pins")
+    usual = F.col("usual_share")
+    sure_share = (F.col("home_pins") - F.sqrt("home_pins")) / F.col("pins")
     return (
-        join_null_safe(uses, shares, ["category"])
-        .groupBy("term")
-        .agg(F.sum("pins").alias("pins"), F.max(F.struct("pins", "usual_share")).alias("home"))
+        join_lookup(terms, materialize(shares), "home")
         .where(sure_share >= usual + (1 - usual) * MIN_CONCENTRATION)
         .select("term", F.col("term").alias("theme"), "pins", F.col("pins").alias("vote"))
     )
 
 
-def _themes_of_pins(uses: DataFrame, terms: DataFrame) -> DataFrame:
-    votes = uses.join(terms, "term").groupBy("unique_id", "theme").agg(F.sum("vote").alias("votes"))
+def _themes_of_pins(votes: DataFrame) -> DataFrame:
+    tallies = votes.groupBy("unique_id", "theme").agg(F.sum("vote").alias("votes"))
     winner = F.max(F.struct("votes", "theme"))["theme"]
-    return votes.groupBy("unique_id").agg(winner.alias("theme"))
+    return tallies.groupBy("unique_id").agg(winner.alias("theme"))
 
 
 def _themes_of_terms(uses: DataFrame, pins: DataFrame) -> DataFrame:
@@ -71,18 +79,23 @@ def _portraits(terms: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def find_themes(pins: DataFrame, steps: int = PROPAGATION_STEPS) -> DataFrame:
-    """Each pin's ``theme_name``, ``theme_pins`` and ``typical_words``; null without a topical term."""
+    """Each pin's ``theme_name``, ``theme_pins`` and ``typical_words``.
+
+    All three are null for a pin without a topical term.
+    """
     tags = F.transform(tags_of("tag_list"), lambda tag: F.concat(F.lit("#"), tag))
     all_terms = F.concat(words_of("title", "description"), tags)
     described = materialize(pins.select("unique_id", "category", all_terms.alias("terms")))
     terms = materialize(_topical_terms(described))
-    uses = described.select("unique_id", F.explode("terms").alias("term"))
-    with cached(uses.join(terms, "term", "left_semi").repartition("unique_id")) as uses:
+    every_use = described.select("unique_id", F.explode("terms").alias("term"))
+    topical_uses = join_lookup(every_use, terms, "term", "left_semi")
+    with cached(topical_uses.repartition("unique_id")) as uses:
+        by_term = SkewedKey(uses, "term")
         for _ in range(steps):
-            terms = materialize(_themes_of_terms(uses, _themes_of_pins(uses, terms)))
-        members = materialize(_themes_of_pins(uses, terms))
+            terms = materialize(_themes_of_terms(uses, _themes_of_pins(by_term.join(uses, terms))))
+        members = materialize(_themes_of_pins(by_term.join(uses, terms)))
 
-    themed = members.join(materialize(_portraits(terms, members)), "theme")
+    themed = join_lookup(members, materialize(_portraits(terms, members)), "theme")
     return described.join(themed, "unique_id", "left").select(
         "unique_id", "category", "theme_name", "theme_pins", "typical_words"
     )

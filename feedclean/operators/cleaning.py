@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from feedclean import rules
 from feedclean.functions import fields
 from feedclean.operators.dedup import dedup_by_key, first_per_key, latest_per_day
+from feedclean.operators.joins import SkewedKey
 from feedclean.schema import CLEAN_COLUMNS, TEXT_MEMBERS
+from feedclean.workspace import materialize
 
 # A rule table up to this size becomes part of the query; a larger one is joined.
 MAX_INLINE_RULES = 1000
@@ -47,14 +49,16 @@ def null_listed_placeholders(
 
 
 def _null_by_joins(records: DataFrame, usable_rules: DataFrame) -> DataFrame:
-    for (name,) in usable_rules.select("field_name").distinct().take(len(TEXT_MEMBERS)):
-        listed = usable_rules.where(F.col("field_name") == name).select("placeholder")
-        records = (
-            records.join(listed, F.col(name) == F.col("placeholder"), "left")
-            .withColumn(name, F.when(F.isnull("placeholder"), F.col(name)))
-            .drop("placeholder")
+    stored, nulled = materialize(usable_rules), records
+    for (name,) in stored.select("field_name").distinct().take(len(TEXT_MEMBERS)):
+        listed = stored.where(F.col("field_name") == name).withColumnRenamed("placeholder", name)
+        nulled = (
+            SkewedKey(records, name)
+            .join(nulled, listed, "left")
+            .withColumn(name, F.when(F.isnull("field_name"), F.col(name)))
+            .select(*records.columns)
         )
-    return records
+    return nulled
 
 
 def drop_sparse_rows(
@@ -116,13 +120,13 @@ def clean_projection(records: DataFrame, *columns: Column | str) -> DataFrame:
     return first_per_key(narrow, ["content_digest"], ["seq"]).drop("content_digest")
 
 
-def last_writes(
+def marked_writes(
     records: DataFrame, order: Sequence[str], columns: Sequence[str] = CLEAN_COLUMNS
 ) -> DataFrame:
-    """Per ``archive_day``, each pin's last write by ``order``: cleaned, and marked ``is_sparse``."""
-    carried = dict.fromkeys(["archive_day", "unique_id", *order, *columns])
+    """Every record's clean ``columns``, day and ``order``, and whether it ``is_sparse``."""
+    carried = dict.fromkeys(["archive_day", *order, "unique_id", *columns])
     cleaned = normalize_values(null_placeholders(records))
-    return latest_per_day(cleaned.select(*carried, fields.is_sparse().alias("is_sparse")), order)
+    return cleaned.select(*carried, fields.is_sparse().alias("is_sparse"))
 
 
 def clean_days(
@@ -133,5 +137,5 @@ def clean_days(
     The last write is chosen first, so a later sparse record hides an earlier full one. That
     leaves one row per day and id, and nothing for deduplication by content to remove.
     """
-    winners = last_writes(records, order, columns)
+    winners = latest_per_day(marked_writes(records, order, columns), order)
     return winners.where(~F.col("is_sparse")).select("archive_day", *columns)

@@ -6,18 +6,19 @@ length n takes about log n passes (Bögeholz, Brand and Todor, "In-database conn
 analysis", 2020).
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedclean.sources.workspace import materialize
+from feedclean.operators.joins import SkewedKey, fits_broadcast, join_lookup
+from feedclean.workspace import materialize
+
+_ENDS = ("a", "b")
 
 
 def _merged_names(links: DataFrame, seed: int) -> DataFrame:
-    rank = {end: F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    rank = {end: F.xxhash64(F.lit(seed), end) for end in _ENDS}
     ends = links.select(
-        F.explode(F.array("a", "b")).alias("node"),
+        F.explode(F.array(*_ENDS)).alias("node"),
         F.when(rank["a"] < rank["b"], F.col("a")).otherwise(F.col("b")).alias("component"),
         F.least(*rank.values()).alias("rank"),
     )
@@ -25,10 +26,11 @@ def _merged_names(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, names: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        links = links.join(names.toDF(end, f"new_{end}"), end)
+    renamed = links
+    for end in _ENDS:
+        renamed = SkewedKey(links, end).join(renamed, names.toDF(end, f"new_{end}"))
     return (
-        links.where(F.col("new_a") != F.col("new_b"))
+        renamed.where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
@@ -37,20 +39,17 @@ def _contract(links: DataFrame, names: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """One row of ``node`` and ``component`` for every end, ``a`` or ``b``, of the links.
 
-    A component is named after one of its nodes. Both sides of every join are written tables, which
-    is what lets Spark split the join of a node that has very many links.
+    A component is named after one of its nodes.
     """
     links = materialize(links)
-    passes = []
-    for seed in count():
-        passes.append(materialize(_merged_names(links, seed)))
-        links = materialize(_contract(links, passes[-1]))
-        if links.isEmpty():
-            break
-
-    named = passes.pop()
-    for earlier in reversed(passes):
-        named = earlier.join(named.toDF("component", "merged_into"), "component", "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
-    return named
+    passes = [_merged_names(links, 0)]
+    while not (links := materialize(_contract(links, passes[-1]))).isEmpty():
+        passes.append(_merged_names(links, len(passes)))
+
+    members = passes[0]
+    for names in passes[1:]:
+        merged = join_lookup(members, names.toDF("component", "merged_into"), "component", "left")
+        members = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        if names is passes[-1] or not fits_broadcast(names):
+            members = materialize(members)
+    return members

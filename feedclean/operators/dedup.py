@@ -15,27 +15,29 @@ from feedclean.functions.object_keys import sanitize_id
 # The number of tasks that share a hot key in a stream. Saved stream state depends on it.
 STREAM_SHARDS = 256
 
+# Writes that agree in these columns overwrite each other.
+DAY_OBJECT = ("archive_day", "object_name")
+
 
 def _pick_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), rank).alias("picked"))
-    return picked.select(*keys, "picked.*").select(*rows.columns)
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("picked"))
+    return picked.select(*(name if name in keys else f"picked.{name}" for name in rows.columns))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row that comes first by ``order`` for each key. Null keys are equal."""
-    return _pick_per_key(rows, keys, order, F.min_by)
+    """The whole row that comes first by ``order`` for each key. Null keys are equal.
 
+    Ties go by the remaining columns, so the choice never depends on the order of the input.
+    """
+    return _pick_per_key(rows, keys, order, F.min)
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row that comes last by ``order`` for each key. Null keys are equal.
 
-    On a stream in update mode, every batch gives the current winners of the keys it touched.
-    """
-    return _pick_per_key(rows, keys, order, F.max_by)
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``first_per_key`` from the other end."""
+    return _pick_per_key(rows, keys, order, F.max)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -43,10 +45,14 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["seq"])
 
 
+def with_object_name(records: DataFrame) -> DataFrame:
+    """Add ``object_name``, the name that a record is archived under."""
+    return records.withColumn("object_name", sanitize_id(F.col("unique_id")))
+
+
 def latest_per_day(records: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Let the last write win for each ``archive_day`` and archive name of a pin."""
-    named = records.withColumn("object_name", sanitize_id(F.col("unique_id")))
-    return last_per_key(named, ["archive_day", "object_name"], order).drop("object_name")
+    return last_per_key(with_object_name(records), DAY_OBJECT, order).drop("object_name")
 
 
 def stream_dedup(

@@ -42,15 +42,6 @@ def top_per_group(
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join on ``keys`` in which null equals null."""
-    renamed = {name: f"right_{name}" for name in keys}
-    alike = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), alike, how).drop(*renamed.values())
-
-
 def count_of(rows: DataFrame) -> Column:
     """The number of ``rows``, as a scalar subquery to use in another frame's expressions."""
     return rows.select(F.count("*")).scalar()

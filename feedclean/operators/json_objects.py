@@ -12,24 +12,31 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "damaged",
 }
 
 # Random, so that no sender can forge it.
-_END_MARK = uuid4().hex
+_MARK = f"mark{uuid4().hex}"
 
 
 def _with_object(rows: DataFrame, name: str, text: Column, shape: str, member: str) -> DataFrame:
-    """Parse ``text`` as the first element of an array whose second element is an end mark.
+    """Parse ``text`` inside the frame ``{"MARK": [text, {"member": "MARK"}]}``.
 
-    Spark's parser stops after one value and ignores what follows it. It reaches the mark, in
-    second place, only if the text is one whole value. Exploding the result keeps the optimizer
-    from copying the parse into every later filter.
+    On its own, Spark's parser ignores whatever follows the first value, and carries on after an
+    error within a member. In the frame, the mark comes second only if the text is one whole value,
+    and any error shows in ``damaged``. Exploding the result keeps the optimizer from copying the
+    parse into every later filter.
     """
-    closed = F.concat(F.lit("["), text, F.lit(f',{{"{member}":"{_END_MARK}"}}]'))
-    parsed = F.from_json(closed, f"array<{shape}>", _STRICT)
-    is_whole = (F.size(name) == 2) & (F.get(name, 1)[member].cast("string") == _END_MARK)
-    pairs = rows.withColumn(name, F.explode(F.array(parsed)))
-    return pairs.withColumn(name, F.when(is_whole, F.get(name, 0)))
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{member}":"{_MARK}"}}]}}'))
+    parsed = F.from_json(framed, f"{_MARK} array<{shape}>, damaged string", _STRICT)
+    values = F.col(name)[_MARK]
+    is_whole = (
+        F.isnull(F.col(name)["damaged"])
+        & (F.size(values) == 2)
+        & (F.get(values, 1)[member].cast("string") == _MARK)
+    )
+    frames = rows.withColumn(name, F.explode(F.array(parsed)))
+    return frames.withColumn(name, F.when(is_whole, F.get(values, 0)))
 
 
 def with_json_struct(

@@ -80,7 +80,5 @@ def unfiled_reason() -> Column:
 
 def with_earlier_maximum(messages: DataFrame, name: str, value: str) -> DataFrame:
     """Add the greatest ``value`` at the lower offsets of each message's partition."""
-    block = F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
-    return with_running(
-        messages, name, F.max, value, keys=["msg_partition"], order="msg_offset", block=block
-    )
+    blocked = messages.withColumn("block", F.shiftright("msg_offset", _OFFSET_BLOCK_BITS))
+    return with_running(blocked, name, F.max, value, "msg_partition", ["msg_offset"]).drop("block")

@@ -1,7 +1,7 @@
 """Calculations along the ordered rows of a group, for groups of any size.
 
-A plain window sorts a whole group in one task. These cut each group into blocks along its order,
-work inside the blocks in parallel, and pass only one summary row per block along the group.
+A plain window sorts a whole group in one task. These cut large groups into blocks along their
+order, work inside the blocks in parallel, and pass only one summary row per block along the group.
 """
 
 from collections.abc import Sequence
@@ -9,156 +9,116 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedclean.functions.times import MICROS_PER_SECOND, add_seconds, micros_between, time_slot
+from feedclean.functions.times import MICROS_PER_SECOND, micros_between
 from feedclean.operators.groups import Mergeable
+from feedclean.workspace import materialize
+
+# Blocks hold about this many rows, or more where it would take over MAX_CUTS cuts.
+MIN_BLOCK_ROWS = 1000
+MAX_CUTS = 4096
 
 # For a median, each doubling of the values is cut into this many blocks.
 _BLOCKS_PER_DOUBLING = 256
 
 _EARLIER = (Window.unboundedPreceding, -1)
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
+
+def _count_up_to(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
+
+    steps = [2**power for power in range(MAX_CUTS.bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def with_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``block``, which cuts each group along ``order``; null in a group that stays whole.
+
+    Groups are cut at a random sample of all rows, so blocks are of like size however the keys and
+    the order are distributed. Which rows are drawn has no effect on what is computed in the blocks.
+    """
+    rows = materialize(rows)
+    row_total = rows.count()
+    if row_total <= MIN_BLOCK_ROWS:
+        return rows.withColumn("block", F.lit(None).cast("int"))
+    position = F.struct(*order)
+    drawn = rows.sample(min(1 / MIN_BLOCK_ROWS, MAX_CUTS / row_total), seed=0).groupBy(key)
+    cuts = materialize(drawn.agg(F.sort_array(F.collect_list(position)).alias("cuts")))
+    block = F.when(F.isnotnull("cuts"), _count_up_to(F.col("cuts"), position))
+    return rows.join(F.broadcast(cuts), key, "left").withColumn("block", block).drop("cuts")
 
 
 def with_running(
-    rows: DataFrame,
-    name: str,
-    aggregate: Mergeable,
-    value: str,
-    *,
-    keys: Sequence[str],
-    order: str,
-    block: Column,
+    rows: DataFrame, name: str, aggregate: Mergeable, value: str, key: str, order: Sequence[str]
 ) -> DataFrame:
     """Add the aggregate of ``value`` over all earlier rows of the group; null for its first row.
 
-    ``block`` must never fall as ``order`` grows. Each block is led by one extra row that stands
-    for all blocks before it.
+    ``rows`` must have a ``block`` that never falls as ``order`` grows, such as ``with_blocks``
+    adds. Each block is led by one extra row that stands for all blocks before it.
     """
-    blocked = rows.withColumns({"block": block, "is_lead": F.lit(False)})
-    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(*_EARLIER)
+    earlier_blocks = Window.partitionBy(key).orderBy("block").rowsBetween(*_EARLIER)
     leads = (
-        blocked.groupBy(*keys, "block")
+        rows.where(F.isnotnull("block"))
+        .groupBy(key, "block")
         .agg(aggregate(value).alias(value))
         .withColumns({value: aggregate(value).over(earlier_blocks), "is_lead": F.lit(True)})
     )
-    earlier_rows = (
-        Window.partitionBy(*keys, "block").orderBy(F.desc("is_lead"), order).rowsBetween(*_EARLIER)
-    )
+    in_block = Window.partitionBy(key, "block").orderBy(F.asc_nulls_last("is_lead"), *order)
     return (
-        blocked.unionByName(leads, allowMissingColumns=True)
-        .withColumn(name, aggregate(value).over(earlier_rows))
-        .where(~F.col("is_lead"))
-        .drop("block", "is_lead")
+        rows.unionByName(leads, allowMissingColumns=True)
+        .withColumn(name, aggregate(value).over(in_block.rowsBetween(*_EARLIER)))
+        .where(F.isnull("is_lead"))
+        .drop("is_lead")
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row of ``keys`` and ``median`` for each group that has a non-null ``value``."""
-    tallies = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("size"))
-    magnitude = F.signum(value) * F.log2(F.abs(F.col(value).cast("double")) + 1)
-    blocked = tallies.select(
-        F.struct(*keys).alias("group"),
-        F.floor(magnitude * _BLOCKS_PER_DOUBLING).alias("block"),
-        F.col(value).alias("value"),
-        "size",
-    )
-
-    # A stretch of ``size`` values that ends at rank ``reach`` holds a middle value if it touches
-    # half of the group's ``total``.
-    size, reach, total = F.col("size"), F.col("reach"), F.col("total")
-    holds_middle = total.between(2 * (reach - size), 2 * reach)
-    group = Window.partitionBy("group")
-    middle_blocks = (
-        blocked.groupBy("group", "block")
-        .agg(F.sum(size).alias("size"))
-        .withColumn("total", F.sum(size).over(group))
-        .withColumn("reach", F.sum(size).over(group.orderBy("block")))
-        .where(holds_middle)
-        .select("group", "block", "total", (reach - size).alias("skipped"))
-    )
-    in_block = Window.partitionBy("group", "block").orderBy("value")
-    return (
-        blocked.join(middle_blocks, ["group", "block"])
-        .withColumn("reach", F.col("skipped") + F.sum(size).over(in_block))
-        .where(holds_middle)
-        .groupBy("group")
-        .agg(F.avg("value").alias("median"))
-        .select("group.*", "median")
-    )
+def with_row_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Number all rows from 1 by ``order``, without bringing them into one task."""
+    blocked = with_blocks(rows.withColumns({"whole": F.lit(0), "one": F.lit(1)}), "whole", order)
+    counted = with_running(blocked, "earlier", F.sum, "one", "whole", order)
+    return counted.select(*rows.columns, (F.zeroifnull("earlier") + 1).alias(name))
 
 
-def find_runs(
-    rows: DataFrame, key: str, instant: str, tiebreak: str, state: str, block_seconds: int = 60
-) -> DataFrame:
-    """One row for each unbroken run of the same non-null ``state`` in a key's timeline.
+def find_runs(rows: DataFrame, key: str, order: Sequence[str], state: str) -> DataFrame:
+    """One row for each unbroken run of the same non-null ``state`` among a key's ordered rows.
 
-    The result has ``key``, ``run_no`` from 1, the ``instant`` and ``tiebreak`` of the run's first
-    row, ``row_total``, and ``ended_at``: the instant of the next run, null for the last.
+    The result has ``key``, ``run_no`` from 1, the ``order`` columns of the run's first row, and
+    ``row_total``. ``order`` must leave no ties.
     """
-    in_block = Window.partitionBy(key, "block").orderBy(instant, tiebreak)
-    differs = F.col(state) != F.lag(state).over(in_block)
-    local = (
-        rows.withColumn("block", time_slot(instant, block_seconds))
-        .withColumns({"differs": differs, "next_at": F.lead(instant).over(in_block)})
-        .withColumn("changes", F.count_if("differs").over(in_block.rowsBetween(*_SO_FAR)))
+    steps = with_blocks(rows, key, order).withColumn("step", F.struct(*order, state))
+    opens = ~F.col(state).eqNullSafe(F.col("previous")[state])
+    marked = with_running(steps, "previous", F.max, "step", key, order).select(
+        key, "block", *order, opens.cast("bigint").alias("opens")
     )
-
-    position = F.struct(instant, tiebreak)
-    in_key = Window.partitionBy(key).orderBy("block")
-    opens_run = ~F.col("first_state").eqNullSafe(F.lag("last_state").over(in_key))
-    runs_so_far = F.sum(F.col("changes") + F.col("opens")).over(in_key)
-    blocks = (
-        local.groupBy(key, "block")
-        .agg(
-            F.max("changes").alias("changes"),
-            F.min(instant).alias("first_at"),
-            F.min_by(state, position).alias("first_state"),
-            F.max_by(state, position).alias("last_state"),
-        )
-        .withColumn("opens", opens_run.cast("int"))
-        .select(
-            key,
-            "block",
-            (runs_so_far - F.col("changes")).alias("first_run_no"),
-            F.lead("first_at").over(in_key).alias("next_block_at"),
-        )
-    )
-
     return (
-        local.join(blocks, [key, "block"])
-        .groupBy(key, (F.col("first_run_no") + F.col("changes")).alias("run_no"))
+        with_running(marked, "earlier_runs", F.sum, "opens", key, order)
+        .groupBy(key, (F.zeroifnull("earlier_runs") + F.col("opens")).alias("run_no"))
         .agg(
-            F.min(position).alias("first"),
+            *(F.max(F.when(F.col("opens") == 1, F.col(name))).alias(name) for name in order),
             F.count("*").alias("row_total"),
-            F.max_by(F.coalesce("next_at", "next_block_at"), position).alias("ended_at"),
         )
-        .select(key, "run_no", "first.*", "row_total", "ended_at")
     )
 
 
 def with_next_event(
-    probes: DataFrame, events: DataFrame, key: str, since: Column, within_seconds: int
+    probes: DataFrame, events: DataFrame, key: str, since: Column, probe_id: str
 ) -> DataFrame:
-    """Add ``event_ts``: the key's first event from ``since`` to ``within_seconds`` later, or null.
+    """Add ``event_ts``: the first event of the probe's key at or after ``since``, or null.
 
-    ``events`` has the columns ``key`` and ``event_ts``. Probes and events are sorted together in
-    time slots as wide as the search, so no probe is ever paired with an event. A search can reach
-    into the next slot, whose events therefore take part as well.
+    ``events`` has the columns ``key`` and ``event_ts``. Both are walked together, backwards in
+    time, so no probe is ever paired with an event. At the same instant an event comes first, as
+    it has no ``probe_id``.
     """
-    slot = time_slot("at", within_seconds)
-    asked = probes.withColumn("at", since).withColumns({"slot": slot, "is_probe": F.lit(True)})
-    offered = events.select(key, "event_ts", F.col("event_ts").alias("at")).select(
-        "*", F.explode(F.array(slot, slot - 1)).alias("slot"), F.lit(False).alias("is_probe")
-    )
-    not_earlier = (
-        Window.partitionBy(key, "slot").orderBy(F.desc("at"), "is_probe").rowsBetween(*_SO_FAR)
-    )
-    in_time = F.col("event_ts") <= add_seconds("at", within_seconds)
+    asked = probes.withColumn("countdown", -F.unix_micros(since))
+    offered = events.select(key, "event_ts", (-F.unix_micros("event_ts")).alias("countdown"))
+    order = ["countdown", probe_id]
+    walk = with_blocks(asked.unionByName(offered, allowMissingColumns=True), key, order)
     return (
-        asked.unionByName(offered, allowMissingColumns=True)
-        .withColumn("event_ts", F.min("event_ts").over(not_earlier))
-        .where("is_probe")
-        .select(*probes.columns, F.when(in_time, F.col("event_ts")).alias("event_ts"))
+        with_running(walk, "next_ts", F.min, "event_ts", key, order)
+        .where(F.isnotnull(probe_id))
+        .select(*probes.columns, F.col("next_ts").alias("event_ts"))
     )
 
 
@@ -176,3 +136,41 @@ def with_session_start(spans: DataFrame, key: str, gap_seconds: int) -> DataFram
         .withColumn("session_start", F.max("opening").over(in_key))
         .drop("opening")
     )
+
+
+def exact_median(tallies: DataFrame, keys: Sequence[str], value: str, size: str) -> DataFrame:
+    """One row of ``keys`` and ``median`` for each group that has a non-null ``value``.
+
+    ``tallies`` has one row per group and value, with the value's number of rows in ``size``. Only
+    the blocks of values that hold the middle are sorted.
+    """
+    magnitude = F.signum(value) * F.log2(F.abs(F.col(value).cast("double")) + 1)
+    blocked = tallies.where(F.isnotnull(value)).select(
+        F.struct(*keys).alias("group"),
+        F.floor(magnitude * _BLOCKS_PER_DOUBLING).alias("block"),
+        F.col(value).alias("value"),
+        F.col(size).alias("rows"),
+    )
+
+    # A stretch of ``rows`` values that ends at rank ``reach`` holds a middle value if it touches
+    # half of the group's ``total``.
+    rows, reach, total = F.col("rows"), F.col("reach"), F.col("total")
+    holds_middle = total.between(2 * (reach - rows), 2 * reach)
+    group = Window.partitionBy("group")
+    middle_blocks = (
+        blocked.groupBy("group", "block")
+        .agg(F.sum(rows).alias("rows"))
+        .withColumn("total", F.sum(rows).over(group))
+        .withColumn("reach", F.sum(rows).over(group.orderBy("block")))
+        .where(holds_middle)
+        .select("group", "block", "total", (reach - rows).alias("skipped"))
+    )
+    in_block = Window.partitionBy("group", "block").orderBy("value")
+    return (
+        blocked.join(middle_blocks, ["group", "block"])
+        .withColumn("reach", F.col("skipped") + F.sum(rows).over(in_block))
+        .where(holds_middle)
+        .groupBy("group")
+        .agg(F.avg("value").alias("median"))
+        .select("group.*", "median")
+    )

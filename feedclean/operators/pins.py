@@ -11,6 +11,7 @@ from feedclean.operators.dedup import distinct_records, last_per_key
 from feedclean.operators.ordered import find_runs
 from feedclean.rules import CONTENT_FIELDS
 from feedclean.schema import CLEAN_COLUMNS
+from feedclean.workspace import materialize
 
 _TIMELINE = ("ingest_ts", "seq")
 
@@ -45,15 +46,21 @@ def pin_history(records: DataFrame) -> DataFrame:
     """
     usable = clean_values(records)
     timeline = usable.select("unique_id", *_TIMELINE, digest(CONTENT_FIELDS).alias("content"))
-    versions = find_runs(timeline.distinct(), "unique_id", *_TIMELINE, "content")
-    texts = distinct_records(usable.select("seq", *CONTENT_FIELDS))
-    return versions.join(texts, "seq").select(
-        "unique_id",
-        F.col("run_no").alias("version_no"),
-        *CONTENT_FIELDS,
-        F.col("ingest_ts").alias("valid_from"),
-        F.col("ended_at").alias("valid_to"),
-        F.col("row_total").alias("record_total"),
+    versions = materialize(find_runs(timeline.distinct(), "unique_id", _TIMELINE, "content"))
+    ends = versions.select(
+        "unique_id", (F.col("run_no") - 1).alias("run_no"), F.col("ingest_ts").alias("valid_to")
+    )
+    return (
+        versions.join(ends, ["unique_id", "run_no"], "left")
+        .join(distinct_records(usable.select("seq", *CONTENT_FIELDS)), "seq")
+        .select(
+            "unique_id",
+            F.col("run_no").alias("version_no"),
+            *CONTENT_FIELDS,
+            F.col("ingest_ts").alias("valid_from"),
+            "valid_to",
+            F.col("row_total").alias("record_total"),
+        )
     )
 
 

@@ -5,51 +5,81 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from feedclean import schema
+from feedclean.sources.topics import DropFolder, FolderTopic
 
 _RECORD_TYPES = {schema.MEMBER_COLUMNS[name]: kind for name, kind in schema.MEMBER_TYPES.items()}
 
+_TABLES = {
+    "pin_requests": schema.REQUEST_SCHEMA,
+    "pin_messages": schema.MESSAGE_SCHEMA,
+    "raw_pins": f"seq bigint, ingest_ts timestamp, {schema.ddl(_RECORD_TYPES)}",
+    "archive_objects": "object_key string, modified_ts timestamp, body string",
+    "served_pins": schema.ddl(schema.CLEAN_TYPES),
+    "scheduled_runs": "run_id bigint, run_date date, started_ts timestamp, outcome string",
+    "placeholder_rules": "field_name string, placeholder string",
+}
+
+# A stream takes whole files, up to this much in one batch.
+_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 2**30)}
+
 
 @dataclass(frozen=True)
 class Capture:
-    """The tables in ``data_dir``, each stored as ``<name>.parquet``."""
+    """The tables in ``data_dir``, each a file or a folder named ``<table>.parquet``."""
 
     spark: SparkSession
     data_dir: str
 
-    def _read(self, name: str, columns: str) -> DataFrame:
-        return self.spark.read.schema(columns).parquet(f"{self.data_dir}/{name}.parquet")
+    def _path(self, table: str) -> str:
+        return f"{self.data_dir}/{table}.parquet"
+
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(_TABLES[table]).parquet(self._path(table))
 
     @property
     def requests(self) -> DataFrame:
         """The bodies that clients posted, unchecked."""
-        return self._read("pin_requests", schema.REQUEST_SCHEMA)
+        return self._read("pin_requests")
 
     @property
     def messages(self) -> DataFrame:
         """The topic's messages."""
-        return self._read("pin_messages", schema.MESSAGE_SCHEMA)
+        return self._read("pin_messages")
 
     @property
     def records(self) -> DataFrame:
         """Archived records, parsed but not cleaned. Rows with the same ``seq`` are copies."""
-        return self._read("raw_pins", f"seq bigint, ingest_ts timestamp, {schema.ddl(_RECORD_TYPES)}")
+        return self._read("raw_pins")
 
     @property
     def objects(self) -> DataFrame:
         """An older archive, with one stored object per record."""
-        return self._read("archive_objects", "object_key string, modified_ts timestamp, body string")
+        return self._read("archive_objects")
 
     @property
     def served(self) -> DataFrame:
         """The serving table as earlier loads left it."""
-        return self._read("served_pins", schema.ddl(schema.CLEAN_TYPES))
+        return self._read("served_pins")
 
     @property
     def attempts(self) -> DataFrame:
         """The scheduler's log of the daily task."""
-        return self._read("scheduled_runs", "run_id bigint, run_date date, outcome string")
+        return self._read("scheduled_runs")
 
     @property
     def rule_table(self) -> DataFrame:
         """The hand-kept list of values that mean "missing"."""
-        return self._read("placeholder_rules", "field_name string, placeholder string")
+        return self._read("placeholder_rules")
+
+    def request_stream(self) -> DataFrame:
+        """``requests`` as a stream, read where they lie."""
+        path = self._path("pin_requests")
+        return DropFolder(self.spark, path, schema.REQUEST_SCHEMA, _BATCH_LIMIT).read_stream()
+
+    def topic(self, *, in_one_batch: bool = False) -> FolderTopic:
+        """``messages`` as a topic to subscribe to, read where they lie.
+
+        The files have no order, so a job that relies on the order of batches needs them all in one.
+        """
+        limit = None if in_one_batch else _BATCH_LIMIT
+        return FolderTopic(self.spark, self._path("pin_messages"), limit)

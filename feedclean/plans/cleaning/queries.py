@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedclean.functions.times import day_to_clean
 from feedclean.jobs import daily
@@ -15,7 +14,7 @@ from feedclean.plans.sandbox import Sandbox, in_parts
 from feedclean.rules import CONTENT_KEY
 from feedclean.sources.archive import with_archive_day
 from feedclean.sources.tables import FolderTable
-from feedclean.streaming.cleaning import start_archive_follower
+from feedclean.streaming.latest import start_archive_follower
 from feedclean.streaming.running import await_all
 
 RUN_DATE = date(2024, 1, 6)
@@ -85,12 +84,12 @@ def incremental_clean(spark: SparkSession, data_dir: str, loads: int = 3) -> Dat
     return project_output(table.read(), "first_day")
 
 
-def stream_archive_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_archive_clean(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """The daily tables that a stream keeps current while files land in the archive."""
     box = Sandbox(spark)
     archive = box.archive()
     table = FolderTable(spark, box.location("daily"), partition_by=["archive_day"])
-    for part in in_parts(Capture(spark, data_dir).records, F.col("seq")):
+    for part in in_parts(Capture(spark, data_dir).records, "seq", parts):
         archive.write(part)
         await_all(start_archive_follower(archive, table, box.progress))
     return project_output(table.read(), "archive_day", "seq")

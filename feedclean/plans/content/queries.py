@@ -43,14 +43,12 @@ def trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags that are used together, and how much more often than by chance."""
-    pins = latest_pins(Capture(spark, data_dir).records, ["unique_id", "tag_list"])
-    return tag_network.tag_pairs(pins)
+    return tag_network.tag_pairs(latest_pins(Capture(spark, data_dir).records, ["tag_list"]))
 
 
 def tag_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each tag is among the tags that are used together."""
-    pins = latest_pins(Capture(spark, data_dir).records, ["unique_id", "tag_list"])
-    return tag_network.tag_rank(pins)
+    return tag_network.tag_rank(latest_pins(Capture(spark, data_dir).records, ["tag_list"]))
 
 
 def repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

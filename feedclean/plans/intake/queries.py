@@ -8,13 +8,14 @@ from feedclean.jobs.daily import clean_archive_days
 from feedclean.jobs.intake import publish_requests, replay_objects
 from feedclean.operators import messages, validation
 from feedclean.plans.capture import Capture
-from feedclean.plans.sandbox import Sandbox, in_offset_order, in_parts
+from feedclean.plans.sandbox import Sandbox
 from feedclean.reports.reconcile import serving_against_daily
 from feedclean.schema import MESSAGE_POSITION, RECORD_COLUMNS
 from feedclean.sources.archive import Archive
 from feedclean.sources.tables import Table
 from feedclean.streaming.feed import Feed, run_feed
 from feedclean.streaming.intake import start_archiver, start_topic_copy
+from feedclean.streaming.running import await_all
 
 
 def _filed_records(archive: Archive) -> DataFrame:
@@ -22,19 +23,16 @@ def _filed_records(archive: Archive) -> DataFrame:
     return records.withColumn("day_folder", day_folder(F.col("archive_day")))
 
 
-def _replay_requests(box: Sandbox, requests: DataFrame, serving: Table | None = None) -> Archive:
-    """Send the requests through the feed, with a stop and a restart halfway."""
+def _run_feed(capture: Capture, box: Sandbox, serving: Table | None = None) -> Archive:
     feed = Feed(box.topic(), box.table("rejects"), box.archive(), box.table("set_aside"), serving)
-    log = box.request_log()
-    for part in in_parts(requests, F.col("request_id")):
-        log.deliver(part)
-        run_feed(log.read_stream(), feed, box.progress)
+    run_feed(capture.request_stream(), feed, box.progress)
     return feed.archive
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every request, with its coerced values or its failing fields."""
-    return validation.validate_records(Capture(spark, data_dir).requests).drop("received_ts", "body")
+    verdicts = validation.validate_records(Capture(spark, data_dir).requests)
+    return verdicts.drop("received_ts", "body")
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +43,9 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that a subscriber receives from the earliest offsets on, with its bytes."""
-    box = Sandbox(spark)
+    topic, box = Capture(spark, data_dir).topic(), Sandbox(spark)
     copy = box.table("copy")
-    box.replay(in_offset_order(Capture(spark, data_dir).messages), start_topic_copy, copy)
+    await_all(start_topic_copy(topic, copy, box.progress))
     return copy.read().select(*MESSAGE_POSITION, "msg_ts", F.hex("msg_value").alias("value_hex"))
 
 
@@ -78,11 +76,10 @@ def archive_replay_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive after the topic was drained into it, with a restart on the way."""
-    box = Sandbox(spark)
+    """The archive after the topic was drained into it."""
+    topic, box = Capture(spark, data_dir).topic(), Sandbox(spark)
     archive = box.archive()
-    parts = in_offset_order(Capture(spark, data_dir).messages)
-    box.replay(parts, start_archiver, archive, box.table("set_aside"))
+    await_all(*start_archiver(topic, archive, box.table("set_aside"), box.progress))
     return _filed_records(archive).select(
         *MESSAGE_POSITION, F.col("ingest_ts").alias("msg_ts"), "day_folder", *RECORD_COLUMNS
     )
@@ -90,7 +87,7 @@ def topic_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the requests were validated, published and drained into it."""
-    archive = _replay_requests(Sandbox(spark), Capture(spark, data_dir).requests)
+    archive = _run_feed(Capture(spark, data_dir), Sandbox(spark))
     return _filed_records(archive).select("day_folder", *RECORD_COLUMNS)
 
 
@@ -98,6 +95,6 @@ def feed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the serving table and the daily tables differ, after one topic has fed both."""
     box = Sandbox(spark)
     serving, daily = box.table("serving"), box.day_table("daily")
-    archive = _replay_requests(box, Capture(spark, data_dir).requests, serving)
+    archive = _run_feed(Capture(spark, data_dir), box, serving)
     clean_archive_days(archive, daily, archive.days())
     return serving_against_daily(serving.read(), daily.read())

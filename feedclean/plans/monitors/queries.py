@@ -1,10 +1,10 @@
-"""Plans for the streams that watch the topic. Each is stopped and resumed along the way."""
+"""Plans for the streams that watch the topic."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedclean.plans.capture import Capture
-from feedclean.plans.sandbox import Sandbox, in_offset_order, in_parts
+from feedclean.plans.sandbox import Sandbox
 from feedclean.streaming.cleaning import start_dead_letter_router
 from feedclean.streaming.lateness import start_lateness_monitor
 from feedclean.streaming.publish_audit import start_publish_audit
@@ -15,55 +15,48 @@ from feedclean.streaming.volume import start_hourly_volume, start_placeholder_al
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the stream cleaner cannot use, with the reason and their bytes."""
-    box = Sandbox(spark)
+    topic, box = Capture(spark, data_dir).topic(), Sandbox(spark)
     dead_letters = box.table("dead_letters")
-    parts = in_offset_order(Capture(spark, data_dir).messages)
-    box.replay(parts, start_dead_letter_router, box.table("usable"), dead_letters)
+    await_all(start_dead_letter_router(topic, box.table("usable"), dead_letters, box.progress))
     return dead_letters.read().withColumn("value_hex", F.hex("msg_value")).drop("msg_value")
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, distinct pins, downloads and the largest audience per hour and category."""
-    box = Sandbox(spark)
+    topic, box = Capture(spark, data_dir).topic(), Sandbox(spark)
     figures = box.table("figures")
-    box.replay(in_offset_order(Capture(spark, data_dir).messages), start_hourly_volume, figures)
+    await_all(start_hourly_volume(topic, figures, box.progress))
     return figures.read()
 
 
 def stream_placeholder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholder counts in sliding windows, with an alert where the scraper is failing."""
-    box = Sandbox(spark)
+    topic, box = Capture(spark, data_dir).topic(), Sandbox(spark)
     windows = box.table("windows")
-    parts = in_offset_order(Capture(spark, data_dir).messages)
-    box.replay(parts, start_placeholder_alerts, windows)
+    await_all(start_placeholder_alerts(topic, windows, box.progress))
     return windows.read()
 
 
 def stream_resend_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts in which a pin was sent more than once."""
-    box = Sandbox(spark)
+    topic, box = Capture(spark, data_dir).topic(), Sandbox(spark)
     sessions = box.table("sessions")
-    box.replay(in_offset_order(Capture(spark, data_dir).messages), start_session_tracker, sessions)
+    await_all(start_session_tracker(topic, sessions, box.progress))
     return resend_bursts(sessions)
 
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that came more than ten minutes behind their partition's newest time."""
-    box = Sandbox(spark)
+    topic, box = Capture(spark, data_dir).topic(in_one_batch=True), Sandbox(spark)
     late = box.table("late")
-    parts = in_offset_order(Capture(spark, data_dir).messages)
-    box.replay(parts, start_lateness_monitor, late, box.table("marks"))
+    await_all(start_lateness_monitor(topic, late, box.table("marks"), box.progress))
     return late.read()
 
 
 def stream_publish_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted request, and whether its pin showed up in the topic within a minute."""
     capture, box = Capture(spark, data_dir), Sandbox(spark)
-    log, topic = box.request_log(), box.topic()
-    verdicts, sightings = box.table("verdicts"), box.table("sightings")
-    request_parts = in_parts(capture.requests, F.col("request_id"))
-    for requests, messages in zip(request_parts, in_offset_order(capture.messages), strict=True):
-        log.deliver(requests)
-        topic.deliver(messages)
-        await_all(start_publish_audit(log.read_stream(), topic, verdicts, sightings, box.progress))
+    requests, topic = capture.request_stream(), capture.topic()
+    verdicts = box.table("verdicts")
+    await_all(start_publish_audit(requests, topic, verdicts, box.table("sightings"), box.progress))
     return verdicts.read()

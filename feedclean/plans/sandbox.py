@@ -1,44 +1,30 @@
-"""Scratch stores for a plan to run against, and the replay of captured tables into them."""
+"""Scratch stores for a plan to write to."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator
 from urllib.parse import urlparse
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from feedclean.schema import REQUEST_SCHEMA
 from feedclean.sources.archive import Archive
 from feedclean.sources.jdbc import JdbcTable
 from feedclean.sources.tables import DayTable, FolderTable
-from feedclean.sources.topics import DropFolder, FolderTopic
-from feedclean.sources.workspace import runs_in_one_process, scratch_folder
-from feedclean.streaming.running import Progress, await_all
+from feedclean.sources.topics import FolderTopic
+from feedclean.streaming.running import Progress
+from feedclean.workspace import runs_in_one_process, scratch_folder
 
 # The session setting that names a database in which plans may create tables.
 DATABASE_SETTING = "spark.feedclean.scratchDatabase"
 
 
-def in_parts(
-    rows: DataFrame, position: Column, parts: int = 2, per: Sequence[str] = ()
-) -> list[DataFrame]:
-    """Cut a table into consecutive parts along an integer ``position``, as they would arrive."""
-    place = position.cast("double")
-    ranges = rows.groupBy(*per).agg(
-        F.min(place).alias("start"), (F.max(place) - F.min(place) + 1).alias("width")
-    )
-    if per:
-        placed = rows.join(ranges, list(per))
-    else:
-        placed = rows.withColumns({name: F.lit(x) for name, x in ranges.first().asDict().items()})
-    part = F.least(F.floor((place - F.col("start")) / F.col("width") * parts), F.lit(parts - 1))
-    return [placed.where(part == number).select(*rows.columns) for number in range(parts)]
-
-
-def in_offset_order(messages: DataFrame, parts: int = 2) -> list[DataFrame]:
-    """``in_parts`` for a topic: every part takes the next offsets of each partition."""
-    return in_parts(messages, F.col("msg_offset"), parts, per=["msg_partition"])
+def in_parts(rows: DataFrame, order: str, parts: int) -> Iterator[DataFrame]:
+    """A table in consecutive parts of like size along the filled column ``order``."""
+    shares = [number / parts for number in range(1, parts)]
+    for border in rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []:
+        yield rows.where(F.col(order) <= border)
+        rows = rows.where(F.col(order) > border)
+    yield rows
 
 
 class Sandbox:
@@ -70,9 +56,6 @@ class Sandbox:
     def topic(self) -> FolderTopic:
         return FolderTopic(self._spark, self.location("topic"))
 
-    def request_log(self) -> DropFolder:
-        return DropFolder(self._spark, self.location("requests"), REQUEST_SCHEMA)
-
     def database_table(self) -> JdbcTable:
         """A new table in the scratch database, or else in a database embedded in this process."""
         url = self._spark.conf.get(DATABASE_SETTING, None)
@@ -81,19 +64,3 @@ class Sandbox:
                 raise ValueError(f"Set {DATABASE_SETTING} to a JDBC URL that executors can reach")
             url = f"jdbc:derby:{urlparse(self.location('database')).path};create=true"
         return JdbcTable(self._spark, url, f"pins_{uuid4().hex[:12]}")
-
-    def replay(
-        self,
-        parts: Sequence[DataFrame],
-        start: Callable[..., StreamingQuery | list[StreamingQuery]],
-        *outputs: object,
-    ) -> None:
-        """Run ``start(topic, *outputs, progress)`` on messages that arrive in ``parts``.
-
-        The job stops after each part, and resumes from its checkpoint for the next.
-        """
-        topic = self.topic()
-        for part in parts:
-            topic.deliver(part)
-            started = start(topic, *outputs, self.progress)
-            await_all(*started if isinstance(started, list) else [started])

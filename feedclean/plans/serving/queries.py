@@ -1,15 +1,16 @@
 """Plans for the serving table. A folder table stands in for it unless the plan is about JDBC."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedclean.jobs import serving
-from feedclean.operators.cleaning import clean_values, project_output
+from feedclean.operators.cleaning import project_output
+from feedclean.operators.joins import join_lookup
 from feedclean.plans.capture import Capture
-from feedclean.plans.sandbox import Sandbox, in_offset_order, in_parts
+from feedclean.plans.sandbox import Sandbox, in_parts
 from feedclean.rules import CONTENT_KEY
 from feedclean.schema import MESSAGE_POSITION
 from feedclean.streaming import cleaning
+from feedclean.streaming.latest import start_latest_upserter
 from feedclean.streaming.running import append_to, await_all
 
 
@@ -34,7 +35,7 @@ def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = Capture(spark, data_dir)
     table = Sandbox(spark).table("serving", holding=capture.served)
     actions = serving.upsert_latest(capture.records, table)
-    return table.read().join(actions, "unique_id", "left").fillna({"merge_action": "kept"})
+    return join_lookup(table.read(), actions, "unique_id", "left").fillna({"merge_action": "kept"})
 
 
 def serving_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,18 +51,18 @@ def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving table that the stream cleaner fills from the topic, with a restart on the way."""
-    box = Sandbox(spark)
+    """The serving table that the stream cleaner fills from the topic."""
+    topic, box = Capture(spark, data_dir).topic(), Sandbox(spark)
     table = box.table("serving")
-    box.replay(in_offset_order(Capture(spark, data_dir).messages), cleaning.start_cleaner, table)
+    await_all(cleaning.start_cleaner(topic, table, box.progress))
     return table.read()
 
 
 def stream_clean_to_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """``stream_clean_to_table`` into a database, read back over JDBC."""
-    box = Sandbox(spark)
+    topic, box = Capture(spark, data_dir).topic(), Sandbox(spark)
     table = box.database_table()
-    box.replay(in_offset_order(Capture(spark, data_dir).messages), cleaning.start_cleaner, table)
+    await_all(cleaning.start_cleaner(topic, table, box.progress))
     return table.read()
 
 
@@ -71,13 +72,10 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable records of the archive, handed to a table batch by batch as their files land."""
-    box = Sandbox(spark)
-    archive, table = box.archive(), box.table("usable")
-    for part in in_parts(Capture(spark, data_dir).records, F.col("seq")):
-        archive.write(part)
-        usable = project_output(clean_values(archive.read_stream()), "seq")
-        await_all(append_to(usable, table, box.progress))
+    """The topic's usable records, duplicates included, handed to a table batch by batch."""
+    topic, box = Capture(spark, data_dir).topic(), Sandbox(spark)
+    table = box.table("usable")
+    await_all(append_to(cleaning.usable_pins(topic), table, box.progress))
     return table.read()
 
 
@@ -85,23 +83,26 @@ def stream_resume_without_checkpoint(spark: SparkSession, data_dir: str) -> Data
     """The rows that a filled serving table gains when the cleaner starts over without progress."""
     capture, box = Capture(spark, data_dir), Sandbox(spark)
     table = box.table("serving", holding=capture.served)
-    box.replay(in_offset_order(capture.messages), cleaning.resume_cleaner, table)
+    await_all(cleaning.resume_cleaner(capture.topic(), table, box.progress))
     return table.read().exceptAll(capture.served)
 
 
-def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that pass a cleaner which forgets each key after an hour."""
+def stream_dedup_bounded(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
+    """The messages that pass a cleaner which forgets each key after an hour.
+
+    The messages arrive in time order, and the cleaner resumes from its checkpoint for each part.
+    """
     box = Sandbox(spark)
-    passed = box.table("passed")
-    parts = in_parts(Capture(spark, data_dir).messages, F.unix_seconds("msg_ts"), parts=3)
-    box.replay(parts, cleaning.start_bounded_cleaner, passed)
+    topic, passed = box.topic(), box.table("passed")
+    for part in in_parts(Capture(spark, data_dir).messages, "msg_ts", parts):
+        topic.deliver(part)
+        await_all(cleaning.start_bounded_cleaner(topic, passed, box.progress))
     return passed.read().select(*MESSAGE_POSITION, "msg_ts", *CONTENT_KEY)
 
 
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of one current row per pin, kept up to date from the topic."""
-    box = Sandbox(spark)
+    topic, box = Capture(spark, data_dir).topic(), Sandbox(spark)
     current = box.table("current")
-    parts = in_offset_order(Capture(spark, data_dir).messages)
-    box.replay(parts, cleaning.start_latest_upserter, current)
+    await_all(start_latest_upserter(topic, current, box.progress))
     return current.read()

@@ -1,3 +1,4 @@
-SELECT seq, unique_id, title, description, follower_count, tag_list, is_image_or_video, image_src,
-       downloaded, save_location, category
-FROM ${cleaned raw_pins}
+WITH topic AS ${messages}
+SELECT msg_ts, msg_partition, msg_offset, unique_id, title, description, follower_count, tag_list,
+       is_image_or_video, image_src, downloaded, save_location, category
+FROM ${cleaned topic}

@@ -1,15 +1,20 @@
 """Who sees the pins: follower counts by category, over time, and behind unsaved images."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedclean.functions.fields import flag_to_boolean, is_web_address, parse_count
 from feedclean.operators.cleaning import clean_projection
-from feedclean.operators.groups import join_null_safe, top_per_group
+from feedclean.operators.groups import top_per_group
+from feedclean.operators.joins import join_null_safe
 from feedclean.operators.ordered import exact_median
 from feedclean.operators.pins import latest_pins
 
 _DIMENSIONS = ("category", "is_image_or_video")
+
+# In the order of Spark's grouping ids.
 _GROUPINGS = {
     "both": _DIMENSIONS,
     "category": ("category",),
@@ -18,30 +23,29 @@ _GROUPINGS = {
 }
 
 
+def _in_all_groupings(rows: DataFrame, also_by: Sequence[str], *figures: Column) -> DataFrame:
+    sets = [[*also_by, *dimensions] for dimensions in _GROUPINGS.values()]
+    name = F.get(F.lit(list(_GROUPINGS)), F.grouping_id().cast("int")).alias("grouped_by")
+    return rows.groupingSets(sets, *also_by, *_DIMENSIONS).agg(name, *figures)
+
+
 def category_media_summary(records: DataFrame) -> DataFrame:
     """The clean table by category and media type, with subtotals, a total and exact medians."""
     group = ["grouped_by", *_DIMENSIONS]
-    groupings = [
-        F.struct(
-            F.lit(grouping).alias("grouped_by"),
-            *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in _DIMENSIONS),
-        )
-        for grouping, kept in _GROUPINGS.items()
-    ]
-    measures = ("unique_id", "downloaded", "follower_count")
-    rows = clean_projection(records, *_DIMENSIONS, *measures).select(
-        F.inline(F.array(*groupings)), *measures
-    )
+    pins = clean_projection(records, *_DIMENSIONS, "unique_id", "downloaded", "follower_count")
     # A decimal sum cannot overflow, and does not depend on the order of the rows.
     followers = F.sum(F.col("follower_count").cast("decimal(28, 0)")).cast("double")
-    figures = rows.groupBy(*group).agg(
+    figures = _in_all_groupings(
+        pins,
+        [],
         F.count("*").alias("row_total"),
         F.count_distinct("unique_id").alias("pin_total"),
         F.count_if("downloaded").alias("downloaded_total"),
         F.try_divide(followers, F.count("follower_count")).alias("mean_followers"),
         F.max("follower_count").alias("max_followers"),
     )
-    medians = exact_median(rows, group, "follower_count")
+    tallies = _in_all_groupings(pins, ["follower_count"], F.count("*").alias("row_total"))
+    medians = exact_median(tallies, group, "follower_count", "row_total")
     return join_null_safe(figures, medians, group, "left").select(
         *group,
         "row_total",

@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedclean.operators.cleaning import clean_projection, clean_records, null_placeholders
-from feedclean.operators.groups import join_null_safe, top_per_group
+from feedclean.operators.groups import top_per_group
+from feedclean.operators.joins import join_lookup, join_null_safe
 from feedclean.operators.sketches import frequent_values, probe_seen_filter
+from feedclean.schema import CLEAN_COLUMNS
 from feedclean.sources.archive import with_archive_day
+from feedclean.workspace import materialize
 
 # 2 ** 15 registers: 16 kB a day, with a standard error of 0.6%.
 SKETCH_BITS = 15
@@ -84,9 +87,12 @@ def possibly_served(records: DataFrame, served_filter: DataFrame) -> DataFrame:
 def review_sample(records: DataFrame, size: int = 20, seed: int = 42) -> DataFrame:
     """A random sample of ``size`` clean rows from each category, for checking by hand.
 
-    Rows are drawn by a hash of the seed and their ``seq``, so the order of the input is irrelevant.
+    Rows are drawn by a hash of the seed and their ``seq``, so the input's order is irrelevant. The
+    draw is among narrow rows, and only the winners fetch their text.
     """
-    pins = clean_records(records, keep=["seq"])
+    pins = clean_projection(records, "category")
     drawn = top_per_group(pins, "category", [F.xxhash64(F.lit(seed), "seq"), "seq"], size)
     sizes = pins.groupBy("category").agg(F.count("*").alias("category_rows"))
-    return join_null_safe(drawn, sizes, ["category"]).drop("rank_no")
+    winners = materialize(join_null_safe(drawn, sizes, ["category"]).select("seq", "category_rows"))
+    sample = clean_records(join_lookup(records, winners, "seq"), keep=winners.columns)
+    return sample.select("seq", *CLEAN_COLUMNS, "category_rows")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedclean.functions.object_keys import OBJECT_SUFFIX
 from feedclean.functions.times import utc_day
 from feedclean.operators.json_objects import json_kind, with_json_map
+from feedclean.operators.ordered import with_row_number
 from feedclean.operators.validation import with_failure_reasons
 from feedclean.schema import INTEGER_MEMBERS, MEMBER_TYPES
 
@@ -84,12 +85,13 @@ def infer_schema(objects: DataFrame) -> DataFrame:
         .when(is_numeric & F.array_contains(types, "decimal"), "decimal")
         .otherwise("string")
     )
-    return (
+    fields = (
         _members(spelled)
         .withColumn("kind", json_kind(F.col("variant_type")))
         .select(F.col("name").alias("field_name"), value_type.alias("value_type"))
         .distinct()
         .groupBy("field_name")
         .agg(widest.alias("inferred_type"))
-        .withColumn("field_no", F.row_number().over(Window.orderBy("field_name")))
     )
+    numbered = with_row_number(fields, "field_no", ["field_name"])
+    return numbered.withColumn("field_no", F.col("field_no").cast("int"))

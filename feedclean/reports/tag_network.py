@@ -1,39 +1,43 @@
-"""The network of tags that are used together. The inputs have one row per ``unique_id``."""
+"""The network of tags that are used together. The inputs have one ``tag_list`` per pin."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedclean.functions.text import tags_of
 from feedclean.operators.groups import count_of
-from feedclean.sources.workspace import cached, materialize
+from feedclean.operators.joins import SkewedKey, join_lookup
+from feedclean.workspace import cached, materialize
 
 # A long tag list is cut into strips of this many leading tags, which different tasks pair up.
 STRIP_TAGS = 64
 
 # Scores are broadcast, at 16 bytes a tag, only while there are no more tags than this.
-MAX_BROADCAST_TAGS = 4_000_000
-
-# Otherwise they are joined, and a tag's uses are split into shards of about this many pins.
-SHARD_PINS = 1_000_000
+MAX_BROADCAST_TAGS = 2_000_000
 
 _STEPS_PER_CHECKPOINT = 5
 
 
-def _tag_uses(pins: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The tagged pins, the tags with their figures, and one row per use of a tag by a pin.
+class _Network(NamedTuple):
+    """Pins and tags go by number here, which keeps every later shuffle narrow."""
 
-    A tag's ``strength`` is its number of meetings with other tags; ``tag_no`` is a short name.
-    """
-    tagged = materialize(pins.select("unique_id", tags_of("tag_list").alias("tags")))
-    uses = tagged.select(
-        "unique_id", (F.size("tags") - 1).alias("others"), F.explode("tags").alias("tag")
-    )
-    tags = materialize(
-        uses.groupBy("tag")
-        .agg(F.count("*").alias("pins"), F.sum("others").alias("strength"))
-        .withColumn("tag_no", F.monotonically_increasing_id())
-    )
-    return tagged.where(F.size("tags") > 0), tags, uses.join(tags, "tag")
+    # ``pin_no`` and ``tags``, for the pins that have any.
+    pins: DataFrame
+    # ``tag_no``, ``tag``, its number of ``pins``, and ``strength``: its meetings with other tags.
+    tags: DataFrame
+    # A tag's row for each of its pins, with ``pin_no`` and the pin's number of ``others``.
+    uses: DataFrame
+
+
+def _network(pins: DataFrame) -> _Network:
+    number = F.monotonically_increasing_id()
+    tagged = materialize(pins.select(number.alias("pin_no"), tags_of("tag_list").alias("tags")))
+    others = (F.size("tags") - 1).alias("others")
+    uses = tagged.select("pin_no", others, F.explode("tags").alias("tag"))
+    figures = uses.groupBy("tag").agg(F.count("*").alias("pins"), F.sum("others").alias("strength"))
+    tags = materialize(figures.withColumn("tag_no", number))
+    return _Network(tagged.where(F.size("tags") > 0), tags, join_lookup(uses, tags, "tag"))
 
 
 def _count_pairs(uses: DataFrame) -> DataFrame:
@@ -41,7 +45,7 @@ def _count_pairs(uses: DataFrame) -> DataFrame:
 
     Equal lists are paired once, with a weight, and pairs are summed in the task that makes them.
     """
-    lists = uses.groupBy("unique_id").agg(F.sort_array(F.collect_list("tag_no")).alias("tags"))
+    lists = uses.groupBy("pin_no").agg(F.sort_array(F.collect_list("tag_no")).alias("tags"))
     size = F.size("tags")
     strips = (
         lists.where(size > 1)
@@ -62,14 +66,16 @@ def tag_pairs(pins: DataFrame, min_pins: int = 3) -> DataFrame:
 
     A tag with fewer pins is in no such pair, so it is left out before any pair is formed.
     """
-    tagged, tags, uses = _tag_uses(pins)
+    network = _network(pins)
     is_common = F.col("pins") >= min_pins
-    pairs = _count_pairs(uses.where(is_common)).where(F.col("pair_pins") >= min_pins)
+    counted = _count_pairs(network.uses.where(is_common))
+    frequent = pairs = materialize(counted.where(F.col("pair_pins") >= min_pins))
+    names = network.tags.where(is_common).select("tag_no", F.struct("tag", "pins"))
     for end in ("a", "b"):
-        named = tags.where(is_common).select("tag_no", F.struct("tag", "pins"))
-        pairs = pairs.join(named.toDF(end, f"{end}_tag"), end)
+        pairs = SkewedKey(frequent, end).join(pairs, names.toDF(end, f"{end}_tag"))
+
     first, second = F.least("a_tag", "b_tag"), F.greatest("a_tag", "b_tag")
-    together = F.col("pair_pins").cast("double") * count_of(tagged)
+    together = F.col("pair_pins").cast("double") * count_of(network.pins)
     return pairs.select(
         first["tag"].alias("tag_a"),
         second["tag"].alias("tag_b"),
@@ -87,7 +93,7 @@ def _neighbour_totals(uses: DataFrame) -> DataFrame:
     rather than paired.
     """
     shared = uses.where(F.col("pins") > 1)
-    shared_others = F.count("*").over(Window.partitionBy("unique_id")) - 1
+    shared_others = F.count("*").over(Window.partitionBy("pin_no")) - 1
     lone = shared.select("tag_no", (F.col("others") - shared_others).alias("met"))
     paired = _count_pairs(shared).select(F.explode(F.array("a", "b")), F.lit(1))
     return lone.union(paired).groupBy("tag_no").agg(F.sum("met").alias("neighbour_total"))
@@ -101,49 +107,35 @@ def tag_rank(
 ) -> DataFrame:
     """Weighted PageRank of the tags, where a link weighs the number of pins with both its ends.
 
-    The links are never formed. What a tag receives through one pin is what all the pin's tags
-    offer, less its own offer, so a step is linear in the number of tag uses.
+    The steps need no links. What a tag receives through one pin is what all the pin's tags offer,
+    less its own offer, so a step is linear in the number of tag uses.
     """
-    _, tags, uses = _tag_uses(pins)
-    tags, uses = tags.where(F.col("strength") > 0), uses.where(F.col("others") > 0)
+    network = _network(pins)
+    tags = network.tags.where(F.col("strength") > 0)
     tag_total = max(tags.count(), 1)
-    shards = F.ceil(F.col("pins") / SHARD_PINS)
-    links = uses.select(
-        "unique_id",
-        "tag_no",
-        "strength",
-        shards.alias("shards"),
-        F.pmod(F.xxhash64("unique_id"), shards).alias("shard"),
-    )
+    uses = network.uses.where(F.col("others") > 0).drop("tag")
 
-    offer = F.col("offer")
-    received = F.sum(offer).over(Window.partitionBy("unique_id")) - offer
-    score = (1 - damping) / tag_total + damping * F.sum("received")
-    offered = (F.col("score") / F.col("strength")).alias("offer")
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    offer = (F.col("score") / F.col("strength")).alias("offer")
+    received = F.sum("offer").over(Window.partitionBy("pin_no")) - F.col("offer")
+    score = ((1 - damping) / tag_total + damping * F.sum("received")).alias("score")
 
-    scores = tags.withColumns({"score": F.lit(1 / tag_total), "shards": shards})
-    with cached(links.repartition("unique_id").sortWithinPartitions("unique_id")) as links:
+    scores = tags.withColumn("score", F.lit(1 / tag_total))
+    with cached(uses.repartition("pin_no").sortWithinPartitions("pin_no")) as uses:
+        neighbours = materialize(_neighbour_totals(uses))
+        by_tag = SkewedKey(uses, "tag_no")
         for step in range(1, iterations + 1):
+            offers = scores.select("tag_no", offer)
             if tag_total <= max_broadcast_tags:
-                met = links.join(F.broadcast(scores.select("tag_no", offered)), "tag_no")
+                met = uses.join(F.broadcast(offers), "tag_no")
             else:
-                met = links.join(scores.select("tag_no", offered, every_shard), ["tag_no", "shard"])
-            scores = (
-                met.withColumn("received", received)
-                .groupBy("tag_no", "strength", "shards")
-                .agg(score.alias("score"))
-            )
+                met = by_tag.salted_join(uses, offers)
+            scores = met.withColumn("received", received).groupBy("tag_no", "strength").agg(score)
             if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
                 scores = materialize(scores)
 
+    neighbour_total = F.coalesce("neighbour_total", "strength").alias("neighbour_total")
     return (
         tags.join(scores.select("tag_no", "score"), "tag_no")
-        .join(_neighbour_totals(uses), "tag_no", "left")
-        .select(
-            "tag",
-            F.coalesce("neighbour_total", "strength").alias("neighbour_total"),
-            "strength",
-            "score",
-        )
+        .join(neighbours, "tag_no", "left")
+        .select("tag", neighbour_total, "strength", "score")
     )

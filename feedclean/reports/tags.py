@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedclean.functions.text import tags_of
-from feedclean.operators.groups import join_null_safe, top_per_group
+from feedclean.operators.groups import top_per_group
+from feedclean.operators.joins import join_null_safe
 
 TREND_DAYS = 7
 

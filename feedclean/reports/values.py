@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from feedclean import rules
 from feedclean.functions.fields import digest, is_web_address, names_where
 from feedclean.operators.cleaning import clean_projection, clean_records
-from feedclean.operators.groups import count_of
+from feedclean.operators.joins import join_lookup
 from feedclean.schema import CLEAN_COLUMNS
 from feedclean.sources.archive import with_archive_day
+from feedclean.workspace import materialize
 
 FREE_TEXT_FIELDS = ("title", "description", "tag_list", "image_src")
 
@@ -106,7 +107,7 @@ def discover_placeholders(
         .where(F.isnotnull("field_value"))
         .withColumn("hash", F.xxhash64(*value))
     )
-    all_pins = count_of(records.select("unique_id").distinct())
+    all_pins = records.select("unique_id").distinct().count()
 
     def widespread(rows: DataFrame, keys: list[str]) -> DataFrame:
         return (
@@ -116,7 +117,8 @@ def discover_placeholders(
             .where((F.col("pin_total") >= min_pins) & (F.col("pin_share") >= min_share))
         )
 
-    suspects = cells.join(widespread(cells, ["hash"]), "hash", "left_semi")
+    suspect_hashes = materialize(widespread(cells, ["hash"]).select("hash"))
+    suspects = join_lookup(cells, suspect_hashes, "hash", "left_semi")
     listed = rule_table.select(
         "field_name", F.col("placeholder").alias("field_value"), F.lit(True).alias("is_listed")
     )

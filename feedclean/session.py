@@ -4,9 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These can only be chosen when the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the source line of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Results are the same without these. Each applies only if the deployment has not set it.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The default type has no statistics, so a filter on time could not skip any file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot keys of a join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Exact deduplication remembers every key, which is more than the heap can hold.
@@ -18,8 +27,8 @@ PREFERRED_SETTINGS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` win over the preferred ones."""
-    options = {"spark.ui.enabled": "false", **(settings or {})}
+    """Start or join a session. ``settings`` win over those above."""
+    options = {**STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
     for key, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:

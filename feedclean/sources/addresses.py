@@ -1,31 +1,33 @@
-"""Open topics and tables by address."""
+"""Open topics, tables and raw records by address."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from feedclean.schema import MEMBER_COLUMNS
+from feedclean.sources.archive import ARCHIVE_SCHEMA, Archive
 from feedclean.sources.jdbc import JdbcTable
 from feedclean.sources.tables import FolderTable, Table
 from feedclean.sources.topics import FolderTopic, KafkaTopic, Topic
 
 _KAFKA_SCHEME = "kafka://"
 
+Options = Mapping[str, str] | None
+
 
 def open_topic(
-    spark: SparkSession, address: str, kafka_options: Mapping[str, str] | None = None
+    spark: SparkSession, address: str, kafka_options: Options = None, file_options: Options = None
 ) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else in a folder."""
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, file_options)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not (servers and name):
         raise ValueError("A Kafka address looks like kafka://host:port/topic")
     return KafkaTopic(spark, servers, name, kafka_options)
 
 
-def open_table(
-    spark: SparkSession, address: str, jdbc_options: Mapping[str, str] | None = None
-) -> Table:
+def open_table(spark: SparkSession, address: str, jdbc_options: Options = None) -> Table:
     """The table at ``<JDBC URL>#name``, or else in a folder."""
     if not address.startswith("jdbc:"):
         return FolderTable(spark, address)
@@ -33,3 +35,20 @@ def open_table(
     if not (url and name):
         raise ValueError("A database address looks like jdbc:postgresql://host/database#table")
     return JdbcTable(spark, url, name, jdbc_options)
+
+
+def read_rows(spark: SparkSession, address: str, jdbc_options: Options = None) -> DataFrame:
+    """The rows of the table at an address, or else of plain Parquet files there."""
+    table = open_table(spark, address, jdbc_options)
+    if isinstance(table, FolderTable) and not table.exists():
+        return spark.read.parquet(address)
+    return table.read()
+
+
+def read_records(spark: SparkSession, address: str, jdbc_options: Options = None) -> DataFrame:
+    """Raw records from files named ``*.json``, from a whole archive, or else by ``read_rows``."""
+    if address.endswith(".json"):
+        return spark.read.json(address, ARCHIVE_SCHEMA).withColumnsRenamed(MEMBER_COLUMNS)
+    if not address.startswith("jdbc:") and (archive := Archive(spark, address)).exists():
+        return archive.read_days(archive.days())
+    return read_rows(spark, address, jdbc_options)

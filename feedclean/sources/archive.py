@@ -1,13 +1,13 @@
 """The raw archive: uncleaned records as JSON, in ``raw_data/year=YYYY/month=MM/day=DD`` folders."""
 
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedclean.functions.object_keys import ARCHIVE_PREFIX, folder_of
+from feedclean.functions.object_keys import ARCHIVE_PREFIX, day_of, folder_of
 from feedclean.functions.times import date_partition_columns, days_between, utc_day
 from feedclean.schema import MEMBER_COLUMNS, MEMBER_TYPES, ddl
 from feedclean.sources.files import Folder
@@ -21,9 +21,10 @@ ARRIVAL_TYPES = {
 }
 ARRIVAL_ORDER = tuple(ARRIVAL_TYPES)
 
+ARCHIVE_SCHEMA = ddl(ARRIVAL_TYPES | MEMBER_TYPES)
 DAY_LEVELS = ("year", "month", "day")
 
-_SCHEMA = ddl(ARRIVAL_TYPES | MEMBER_TYPES)
+_STREAM_LOG = f"{ARCHIVE_PREFIX}/_spark_metadata"
 _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
@@ -39,8 +40,8 @@ def with_archive_day(records: DataFrame) -> DataFrame:
 class Archive:
     """The archive under ``root``, on any Hadoop file system.
 
-    Records are only ever added, many to a file. Fill an archive either with ``write`` or with one
-    stream: once a stream keeps its log of finished files here, only those files are read.
+    Records are only ever added, many to a file. An archive is filled either with ``write`` or by
+    one stream, because Spark reads only the files in a stream's log wherever it finds such a log.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -48,22 +49,28 @@ class Archive:
         self._root = Folder(spark, root)
         self._records = self._root.uri_of(ARCHIVE_PREFIX)
 
+    def exists(self) -> bool:
+        return self._root.exists(ARCHIVE_PREFIX)
+
     def write(self, records: DataFrame) -> None:
         """Add records, each to the folder of its ``ingest_ts``."""
+        if self._root.exists(_STREAM_LOG):
+            raise ValueError(f"A stream fills {self._records}; its log would hide other files")
         writer = _as_filed(records).write.options(**_WRITE_OPTIONS)
         writer.partitionBy(*DAY_LEVELS).json(self._records, mode="append")
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """``write`` for a stream. With a checkpoint, each record is filed exactly once."""
+        if self.exists() and not self._root.exists(_STREAM_LOG) and self.days():
+            raise ValueError(f"A stream's log would hide the files that {self._records} has")
         writer = _as_filed(records).writeStream.options(path=self._records, **_WRITE_OPTIONS)
         return writer.partitionBy(*DAY_LEVELS).format("json")
 
     def days(self) -> list[date]:
-        """The days that have a folder."""
+        """The days that have a folder. Folders that name no real day are passed over."""
         self._require()
         folders = self._root.glob(f"{ARCHIVE_PREFIX}/year=*/month=*/day=*")
-        layout = f"{ARCHIVE_PREFIX}/year=%Y/month=%m/day=%d"
-        return sorted(datetime.strptime(folder, layout).date() for folder in folders)
+        return sorted(filter(None, map(day_of, folders)))
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The records of some days, with ``archive_day``. No other day is listed or opened.
@@ -71,8 +78,8 @@ class Archive:
         A day without a folder adds nothing, but a missing archive is an error.
         """
         self._require()
-        reader = self._spark.read.schema(f"{_SCHEMA}, year int, month int, day int")
-        if self._root.exists(f"{ARCHIVE_PREFIX}/_spark_metadata"):
+        reader = self._spark.read.schema(f"{ARCHIVE_SCHEMA}, year int, month int, day int")
+        if self._root.exists(_STREAM_LOG):
             # Only a read of the root consults the stream's log, which hides unfinished files.
             filed = reader.json(self._records)
         else:
@@ -88,13 +95,13 @@ class Archive:
 
     def read_inferred(self) -> DataFrame:
         """Everything in the archive, with whatever members it holds. This reads it twice."""
-        return self._spark.read.json(self._records, None if self.days() else _SCHEMA)
+        return self._spark.read.json(self._records, None if self.days() else ARCHIVE_SCHEMA)
 
     def read_stream(self, **options: str) -> DataFrame:
         """The records of each file that lands in the archive, once, with ``archive_day``."""
         self._require()
         reader = self._spark.readStream.options(recursiveFileLookup="true", **options)
-        return _as_records(with_archive_day(reader.json(self._records, _SCHEMA)))
+        return _as_records(with_archive_day(reader.json(self._records, ARCHIVE_SCHEMA)))
 
     def read_objects(self, day: date | None = None) -> DataFrame:
         """Each file as one row of ``object_key``, ``modified_ts`` and ``body``.
@@ -116,7 +123,7 @@ class Archive:
         )
 
     def _require(self) -> None:
-        if not self._root.exists(ARCHIVE_PREFIX):
+        if not self.exists():
             raise FileNotFoundError(f"There is no archive at {self._records}")
 
 

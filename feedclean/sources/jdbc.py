@@ -10,24 +10,18 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedclean.sources.database import Database
 from feedclean.sources.files import load_label
 from feedclean.sources.tables import IS_DELETED, no_rows
-from feedclean.sources.workspace import materialize
+from feedclean.workspace import materialize
 
 # Tables that are created here get this generated key, along which reads are split.
 ROW_ID = "row_id"
 
-# ``numPartitions`` is the most connections that a job opens at a time.
-DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "5000", "fetchsize": "5000"}
-
-# The SQL states by which databases report an unknown table or schema.
-_UNKNOWN_TABLE = {"42P01", "42S02", "42X05", "42Y07"}
-
 
 class JdbcTable:
     """A ``Table`` in a database. ``options`` are Spark's JDBC options, credentials included."""
@@ -36,36 +30,51 @@ class JdbcTable:
         self, spark: SparkSession, url: str, name: str, options: Mapping[str, str] | None = None
     ):
         self._spark = spark
-        self._url = url
+        self._database = Database(spark, url, options)
         self._name = name
         self._ledger = f"{name}_loads"
-        self._options = {**DEFAULT_OPTIONS, **(options or {})}
 
     def exists(self) -> bool:
-        return self._has_table(self._name)
+        return self._database.has_table(self._name)
 
     def create(self, schema: StructType) -> None:
         if not self.exists():
             self._create(self._name, no_rows(self._spark, schema).drop(IS_DELETED))
+            self._database.execute(f'ALTER TABLE {self._name} ADD PRIMARY KEY ("{ROW_ID}")')
 
     def read(self) -> DataFrame:
         """The table's rows, fetched in parallel if it has a ``row_id`` or the options say how."""
-        options = dict(self._options)
-        if self._is_derby:
-            options["pushDownPredicate"] = "false"
-        rows = self._spark.read.jdbc(self._url, self._name, properties=options)
-        if ROW_ID in rows.columns and "partitionColumn" not in options:
-            options["partitionColumn"] = ROW_ID
-            for bound, end in (("lowerBound", "MIN"), ("upperBound", "MAX")):
-                options[bound] = str(self._number(f'SELECT {end}("{ROW_ID}") FROM {self._name}'))
-            rows = self._spark.read.jdbc(self._url, self._name, properties=options)
-        return rows.drop(ROW_ID)
+        rows = self._database.read(self._name)
+        if ROW_ID not in rows.columns:
+            return rows
+        bounds = {
+            bound: str(self._database.number(f'SELECT {end}("{ROW_ID}") FROM {self._name}'))
+            for bound, end in (("lowerBound", "MIN"), ("upperBound", "MAX"))
+        }
+        return self._database.read(self._name, partitionColumn=ROW_ID, **bounds).drop(ROW_ID)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         return self._load(rows, load_id, lambda stage: [])
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], load_id: str | None = None) -> bool:
-        return self._load(rows, load_id, lambda stage: self._delete_matches(stage, keys))
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        load_id: str | None = None,
+        version: Sequence[str] = (),
+    ) -> bool:
+        """The ``version`` columns must be filled, and a removed key leaves no version behind."""
+
+        def make_room(stage: str) -> list[str]:
+            matches = self._key_matches(stage, dict(rows.select(*keys).dtypes))
+            displaced = [_delete_from(self._name, stage, match) for match in matches]
+            if not version:
+                return displaced
+            is_outdated = _is_greater(self._name, stage, version)
+            outdated = (f"{match} AND {is_outdated}" for match in matches)
+            return [*(_delete_from(stage, self._name, match) for match in outdated), *displaced]
+
+        return self._load(rows, load_id, make_room)
 
     def replace(self, rows: DataFrame) -> None:
         self._load(rows, None, lambda stage: [f"DELETE FROM {self._name}"])
@@ -73,17 +82,17 @@ class JdbcTable:
     def _load(
         self, rows: DataFrame, load_id: str | None, make_room: Callable[[str], list[str]]
     ) -> bool:
-        label = load_label(load_id)
-        if not self._has_table(self._ledger):
-            self._execute(f"CREATE TABLE {self._ledger} (load_label CHAR(32) PRIMARY KEY)")
-        if self._number(f"SELECT COUNT(*) FROM {self._ledger} WHERE load_label = '{label}'"):
+        database, label = self._database, load_label(load_id)
+        if not database.has_table(self._ledger):
+            database.execute(f"CREATE TABLE {self._ledger} (load_label CHAR(32) PRIMARY KEY)")
+        if database.number(f"SELECT COUNT(*) FROM {self._ledger} WHERE load_label = '{label}'"):
             return False
         self.create(rows.schema)
 
         columns = ", ".join(f'"{name}"' for name in rows.columns if name != IS_DELETED)
         wanted = f' WHERE NOT COALESCE("{IS_DELETED}", FALSE)' if IS_DELETED in rows.columns else ""
         with self._staged(rows) as stage:
-            self._execute(
+            database.execute(
                 f"INSERT INTO {self._ledger} VALUES ('{label}')",
                 *make_room(stage),
                 f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {stage}{wanted}",
@@ -93,92 +102,51 @@ class JdbcTable:
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """A temporary table that holds each of ``rows`` once, however often its task ran."""
+        database = self._database
         numbered = materialize(rows.withColumn("staged_no", F.monotonically_increasing_id()))
         stage = f"{self._name}_{uuid4().hex[:12]}"
         self._create(stage, numbered)
         try:
-            self._write(stage, numbered)
-            if self._number(f'SELECT COUNT(*) - COUNT(DISTINCT "staged_no") FROM {stage}'):
-                self._execute(
-                    f"DELETE FROM {stage} WHERE EXISTS (SELECT 1 FROM {stage} other"
-                    f' WHERE other."staged_no" = {stage}."staged_no"'
-                    f' AND other."{ROW_ID}" < {stage}."{ROW_ID}")'
+            database.write(stage, numbered)
+            if database.number(f'SELECT COUNT(*) - COUNT(DISTINCT "staged_no") FROM {stage}'):
+                is_repeat = (
+                    f'earlier."staged_no" = {stage}."staged_no"'
+                    f' AND earlier."{ROW_ID}" < {stage}."{ROW_ID}"'
                 )
+                database.execute(_delete_from(stage, f"{stage} earlier", is_repeat))
             yield stage
         finally:
-            self._execute(f"DROP TABLE {stage}")
-
-    def _delete_matches(self, stage: str, keys: Sequence[str]) -> list[str]:
-        """Delete stored rows with a staged key. Null keys go apart, to keep the main join fast."""
-        # Derby stores text as CLOB, which it cannot compare.
-        shape = 'CAST({}."{}" AS VARCHAR(32672))' if self._is_derby else '{}."{}"'
-        types = dict(self._spark.read.jdbc(self._url, stage, properties=self._options).dtypes)
-
-        def equal(key: str) -> str:
-            side = shape if types[key] == "string" else '{}."{}"'
-            return f"{side.format('s', key)} = {side.format(self._name, key)}"
-
-        def alike(key: str) -> str:
-            return f'({equal(key)} OR s."{key}" IS NULL AND {self._name}."{key}" IS NULL)'
-
-        conditions = [" AND ".join(map(equal, keys))]
-        has_null = " OR ".join(f's."{key}" IS NULL' for key in keys)
-        if self._number(f"SELECT COUNT(*) FROM {stage} s WHERE {has_null}"):
-            conditions.append(f"({has_null}) AND " + " AND ".join(map(alike, keys)))
-        return [
-            f"DELETE FROM {self._name} WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {condition})"
-            for condition in conditions
-        ]
-
-    @property
-    def _is_derby(self) -> bool:
-        return self._url.startswith("jdbc:derby:")
+            database.execute(f"DROP TABLE {stage}")
+
+    def _key_matches(self, stage: str, key_types: Mapping[str, str]) -> list[str]:
+        """When a stored row has a staged key. Null keys go apart, to keep the main join fast."""
+        equal, alike = [], []
+        for key, kind in key_types.items():
+            sides = [f'{table}."{key}"' for table in (stage, self._name)]
+            values = map(self._database.comparable_text, sides) if kind == "string" else sides
+            equal.append(" = ".join(values))
+            alike.append(f"({equal[-1]} OR {sides[0]} IS NULL AND {sides[1]} IS NULL)")
+
+        matches = [" AND ".join(equal)]
+        has_null = " OR ".join(f'{stage}."{key}" IS NULL' for key in key_types)
+        if self._database.number(f"SELECT COUNT(*) FROM {stage} WHERE {has_null}"):
+            matches.append(" AND ".join([f"({has_null})", *alike]))
+        return matches
 
     def _create(self, table: str, like: DataFrame) -> None:
-        self._write(table, like.limit(0))
-        self._execute(
-            f'ALTER TABLE {table} ADD COLUMN "{ROW_ID}" BIGINT GENERATED ALWAYS AS IDENTITY',
-            f'ALTER TABLE {table} ADD PRIMARY KEY ("{ROW_ID}")',
+        self._database.write(table, like.limit(0))
+        self._database.execute(
+            f'ALTER TABLE {table} ADD COLUMN "{ROW_ID}" BIGINT GENERATED ALWAYS AS IDENTITY'
         )
 
-    def _write(self, table: str, rows: DataFrame) -> None:
-        rows.write.jdbc(self._url, table, mode="append", properties=self._options)
 
-    def _has_table(self, table: str) -> bool:
-        try:
-            self._number(f"SELECT COUNT(*) FROM {table} WHERE 1 = 0")
-        except Py4JJavaError as error:
-            if error.java_exception.getSQLState() in _UNKNOWN_TABLE:
-                return False
-            raise
-        return True
-
-    def _number(self, query: str) -> int:
-        with self._transaction() as statement:
-            result = statement.executeQuery(query)
-            result.next()
-            return result.getLong(1)
+def _delete_from(table: str, other: str, match: str) -> str:
+    return f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {other} WHERE {match})"
 
-    def _execute(self, *commands: str) -> None:
-        with self._transaction() as statement:
-            for command in commands:
-                statement.execute(command)
 
-    @contextmanager
-    def _transaction(self) -> Iterator:
-        """A statement on a connection that is opened the way Spark opens its own."""
-        jvm = self._spark._jvm
-        settings = jvm.PythonUtils.toScalaMap(self._options)
-        options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
-        dialect = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self._url)
-        connect = dialect.createConnectionFactory(options(self._url, self._name, settings))
-        connection = connect.apply(-1)
-        try:
-            connection.setAutoCommit(False)
-            yield connection.createStatement()
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
+def _is_greater(table: str, other: str, columns: Sequence[str]) -> str:
+    """Compare two tables' rows by one column after the other."""
+    mine, theirs = (f'{side}."{columns[0]}"' for side in (table, other))
+    if len(columns) == 1:
+        return f"{mine} > {theirs}"
+    return f"({mine} > {theirs} OR {mine} = {theirs} AND {_is_greater(table, other, columns[1:])})"

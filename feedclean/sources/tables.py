@@ -49,8 +49,18 @@ class Table(Protocol):
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add ``rows``."""
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], load_id: str | None = None) -> bool:
-        """Put ``rows``, one per key, in the place of all stored rows with their keys."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        load_id: str | None = None,
+        version: Sequence[str] = (),
+    ) -> bool:
+        """Put ``rows``, one per key, in the place of all stored rows with their keys.
+
+        A stored row that is greater in the ``version`` columns stays, and the new one is dropped.
+        All upserts into a table must name the same keys and version.
+        """
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
@@ -58,7 +68,8 @@ class Table(Protocol):
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame, which the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
 
 
 class _Load(NamedTuple):
@@ -94,7 +105,7 @@ class _LoadFolders:
         self, rows: DataFrame, kind: str, load_id: str | None = None, **details: Sequence[str]
     ) -> bool:
         label = load_label(load_id)
-        if any(self._root.glob(f"_load.*.{label}")):
+        if load_id and any(self._root.glob(f"_load.*.{label}")):
             return False
         load = self._next_load(kind, label)
         rows.write.partitionBy(*self._partition_by).parquet(self._root.uri_of(load.folder))
@@ -129,14 +140,22 @@ class FolderTable(_LoadFolders):
 
     def create(self, schema: StructType) -> None:
         if not self.exists():
-            load = self._next_load("create", load_label(None))
-            self._commit(load, schema)
+            self._commit(self._next_load("create", load_label(None)), schema)
+
+    def read(self) -> DataFrame:
+        return self._winners().where(~F.col(IS_DELETED).eqNullSafe(True)).drop(IS_DELETED)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         return self._add(rows, "append", load_id)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], load_id: str | None = None) -> bool:
-        written = self._add(rows, "upsert", load_id, keys=keys)
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        load_id: str | None = None,
+        version: Sequence[str] = (),
+    ) -> bool:
+        written = self._add(rows, "upsert", load_id, keys=keys, version=version)
         if sum(load.kind == "upsert" for load in self._live_loads()) >= MAX_PENDING_UPSERTS:
             self.compact()
         return written
@@ -145,27 +164,15 @@ class FolderTable(_LoadFolders):
         self._add(rows, "replace")
 
     def compact(self) -> None:
-        """Rewrite many small loads as one. The ids of earlier loads stay known."""
-        self.replace(self.read().hint("rebalance", *self._partition_by))
-
-    def read(self) -> DataFrame:
-        loads = self._live_loads()
-        columns = [field for field in self._schema(loads) if field.name != IS_DELETED]
-        schema = StructType([*columns]).add(IS_DELETED, "boolean").add("load_no", "long")
-        loads = [load for load in loads if load.kind != "create"]
-        rows = self._scan([load.folder for load in loads], schema)
-        if upserts := [load for load in loads[:-1] if load.kind == "upsert"]:
-            later = self._scan([load.folder for load in upserts], schema)
-            keys = self._details(upserts[0])["keys"]
-            same_key = [rows[name].eqNullSafe(later[name]) for name in keys]
-            rows = rows.join(later, [*same_key, rows["load_no"] < later["load_no"]], "left_anti")
-        return rows.where(~F.col(IS_DELETED).eqNullSafe(True)).select(*(f.name for f in columns))
+        """Rewrite many small loads as one. Removed keys and the ids of earlier loads stay known."""
+        self.replace(self._winners().hint("rebalance", *self._partition_by))
 
     def superseded_folders(self) -> list[str]:
         """The folders that new reads no longer use."""
         oldest_live = min((load.number for load in self._live_loads()), default=0)
-        superseded = (load for load in self._loads() if load.number < oldest_live)
-        return [self._root.uri_of(load.folder) for load in superseded]
+        folders = self._root.glob("load_no=*")
+        superseded = (name for name in folders if int(name.partition("=")[2]) < oldest_live)
+        return sorted(map(self._root.uri_of, superseded))
 
     def _live_loads(self) -> list[_Load]:
         """The loads back to the last replacement, newest first."""
@@ -176,6 +183,23 @@ class FolderTable(_LoadFolders):
                 break
         return live
 
+    def _winners(self) -> DataFrame:
+        """The rows that no upsert has displaced, those that stand for a removal included."""
+        live = self._live_loads()
+        columns = [field for field in self._schema(live) if field.name != IS_DELETED]
+        schema = StructType([*columns]).add(IS_DELETED, "boolean").add("load_no", "long")
+        loads = [load for load in live if load.kind != "create"]
+        rows = self._scan([load.folder for load in loads], schema)
+        if upserts := [load for load in loads[:-1] if load.kind == "upsert"]:
+            details = self._details(upserts[0])
+            contenders = loads if details["version"] else upserts
+            rivals = self._scan([load.folder for load in contenders], schema)
+            rank = [*details["version"], "load_no"]
+            mine, theirs = (F.struct(*(side[name] for name in rank)) for side in (rows, rivals))
+            same_key = [rows[name].eqNullSafe(rivals[name]) for name in details["keys"]]
+            rows = rows.join(rivals, [*same_key, mine < theirs], "left_anti")
+        return rows.select(*(field.name for field in columns), IS_DELETED)
+
 
 class DayTable(_LoadFolders):
     """A table divided by ``archive_day``, in which a load replaces whole days.
@@ -192,6 +216,11 @@ class DayTable(_LoadFolders):
             rows = rows.hint("rebalance", "archive_day")
         self._add(rows, "days", days=sorted(map(str, days)))
 
+    def days(self) -> list[date]:
+        """The days that have been stored, empty ones included."""
+        stored = {day for load in self._loads() for day in self._details(load)["days"]}
+        return sorted(map(date.fromisoformat, stored))
+
     def read(self) -> DataFrame:
         """The current rows of all days. A filter on ``archive_day`` opens only those days."""
         loads = list(self._loads())
@@ -212,5 +241,6 @@ class DayTable(_LoadFolders):
             for day in self._details(load)["days"]
         ]
         newest = set(dict(versions).values())
-        filled = {folder for _, folder in versions} & set(self._root.glob("load_no=*/archive_day=*"))
-        return sorted(filled & newest), sorted(filled - newest)
+        written = set(self._root.glob("load_no=*/archive_day=*"))
+        landed = written & {folder for _, folder in versions}
+        return sorted(landed & newest), sorted(landed - newest)

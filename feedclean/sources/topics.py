@@ -21,6 +21,9 @@ _ROW_BITS = 33
 class Topic(Protocol):
     """What the jobs ask of a topic. Messages are read with ``schema.MESSAGE_SCHEMA``."""
 
+    def create(self) -> None:
+        """Let consumers subscribe before the first message is published."""
+
     def read(self) -> DataFrame:
         """All messages so far."""
 
@@ -78,6 +81,9 @@ class KafkaTopic:
             **shared,
         }
 
+    def create(self) -> None:
+        """Kafka's topics are set up on the broker."""
+
     def read(self) -> DataFrame:
         return from_kafka_columns(self._spark.read.load(format="kafka", **self.read_options))
 
@@ -92,6 +98,7 @@ class DropFolder:
     """A folder in which deliveries of Parquet files appear whole, to be followed as a stream.
 
     A delivery is renamed into place, so the file system must rename folders atomically.
+    ``options`` are those of Spark's file source, such as ``maxBytesPerTrigger``.
     """
 
     def __init__(
@@ -102,6 +109,9 @@ class DropFolder:
         self._schema = schema
         self._options = {"recursiveFileLookup": "true", **(options or {})}
 
+    def create(self) -> None:
+        self._root.make()
+
     def read(self) -> DataFrame:
         return self._spark.read.load(self._root.uri, "parquet", self._schema, **self._options)
 
@@ -122,8 +132,6 @@ class FolderTopic(DropFolder):
 
     def __init__(self, spark: SparkSession, root: str, options: Mapping[str, str] | None = None):
         super().__init__(spark, root, MESSAGE_SCHEMA, options)
-        # Consumers may subscribe before the first message is published.
-        self._root.make()
 
     def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
         """Each task writes one partition, in a range of offsets above all earlier deliveries."""

@@ -17,6 +17,7 @@ def start_publisher(
     requests: DataFrame, topic: Topic, rejects: Table, progress: Progress
 ) -> StreamingQuery:
     """Validate a stream of requests, publish the accepted ones and keep the rejected ones."""
+    topic.create()
     return for_each_batch(
         requests, lambda batch, load_id: publish_requests(batch, topic, rejects, load_id), progress
     )

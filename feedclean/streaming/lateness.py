@@ -9,11 +9,13 @@ from feedclean.operators.messages import with_earlier_maximum
 from feedclean.schema import MESSAGE_POSITION
 from feedclean.sources.tables import Table
 from feedclean.sources.topics import Topic
-from feedclean.sources.workspace import cached
+from feedclean.workspace import cached
 from feedclean.streaming.running import Progress, for_each_batch
 
 LATE_AFTER_SECONDS = 10 * 60
 
+_BEFORE_ALL_OFFSETS = -(2**63)
+
 
 def late_messages(
     messages: DataFrame, marks: DataFrame | None, tolerance_seconds: int = LATE_AFTER_SECONDS
@@ -23,8 +25,7 @@ def late_messages(
     ``marks`` has a ``msg_ts`` for each ``msg_partition``: the newest before these messages.
     """
     if marks is not None:
-        # Without an offset, a mark sorts ahead of its partition's messages.
-        messages = messages.unionByName(marks, allowMissingColumns=True)
+        messages = messages.unionByName(marks.withColumn("msg_offset", F.lit(_BEFORE_ALL_OFFSETS)))
     delay = micros_between("msg_ts", "newest_ts")
     return (
         with_earlier_maximum(messages, "newest_ts", "msg_ts")

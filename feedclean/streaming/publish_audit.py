@@ -15,7 +15,7 @@ from feedclean.operators.ordered import with_next_event
 from feedclean.operators.validation import validate_records
 from feedclean.sources.tables import Table
 from feedclean.sources.topics import Topic
-from feedclean.sources.workspace import cached
+from feedclean.workspace import cached
 from feedclean.streaming.running import Progress, for_each_batch
 
 # A message matches a request for the same pin from this long before it to this long after it.
@@ -49,9 +49,10 @@ class _Neighbourhood:
 def _changed_verdicts(requests: DataFrame, sightings: DataFrame) -> DataFrame:
     """The verdicts on requests that are new, or that now have an earlier match than before."""
     since = add_seconds("received_ts", -CLOCK_SKEW_SECONDS)
-    first = F.least("first_msg_ts", "event_ts")
+    in_time = F.col("event_ts") <= add_seconds("received_ts", PUBLISH_DELAY_SECONDS)
+    first = F.least("first_msg_ts", F.when(in_time, F.col("event_ts")))
     return (
-        with_next_event(requests, sightings, "unique_id", since, _SEARCH_SECONDS)
+        with_next_event(requests, sightings, "unique_id", since, "request_id")
         .where(F.isnull("published") | ~first.eqNullSafe(F.col("first_msg_ts")))
         .withColumns({"published": F.isnotnull(first), "first_msg_ts": first})
         .drop("event_ts")

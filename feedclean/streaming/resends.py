@@ -13,7 +13,7 @@ from feedclean.operators.messages import parse_messages
 from feedclean.operators.ordered import with_session_start
 from feedclean.sources.tables import IS_DELETED, Table
 from feedclean.sources.topics import Topic
-from feedclean.sources.workspace import cached
+from feedclean.workspace import cached
 from feedclean.streaming.running import Progress, for_each_batch
 
 SESSION_GAP_SECONDS = 30 * 60

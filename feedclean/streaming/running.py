@@ -53,6 +53,11 @@ def for_each_batch(
     return query
 
 
+def is_first_batch(load_id: str) -> bool:
+    """Whether a load id from ``for_each_batch`` is that of a checkpoint's very first batch."""
+    return load_id.endswith("/0")
+
+
 def append_to(stream: DataFrame, table: Table, progress: Progress) -> StreamingQuery:
     """Append a stream to a table, each batch once."""
     table.create(stream.schema)

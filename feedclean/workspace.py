@@ -1,4 +1,4 @@
-"""Scratch space and intermediate results that outlive the loss of an executor."""
+"""Scratch space, and intermediate results that outlive the loss of an executor."""
 
 import tempfile
 from collections.abc import Iterator
@@ -14,22 +14,23 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's part of the folder that ``spark.checkpoint.dir`` names.
+    """The folder that ``spark.checkpoint.dir`` names.
 
     A local session without the setting gets a temporary folder. A cluster must name one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        named = spark.conf.get("spark.checkpoint.dir", None)
-        if not named and not runs_in_one_process(spark):
-            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="feedclean-"))
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named.rstrip("/")
+    if not runs_in_one_process(spark):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedclean-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    """An unused location in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/feedclean-{application}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several outputs are written from them."""
+    """Keep ``rows`` on the executors while they are used again. Lost blocks are recomputed."""
     rows.persist()
     try:
         yield rows
