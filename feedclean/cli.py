@@ -12,31 +12,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedclean.commands import COMMANDS
+from feedclean.plans import all_plans
 from feedclean.schema import REQUEST_SCHEMA
 from feedclean.session import build_session
-from feedclean.sources.addresses import open_table, open_topic
+from feedclean.sources.addresses import open_table, open_topic, read_records, read_rows
 from feedclean.sources.archive import Archive
 from feedclean.sources.tables import DayTable, FolderTable, Table
 from feedclean.sources.topics import DropFolder, Topic
 from feedclean.streaming.running import Progress, await_all
 
 _TOPIC_HELP = "kafka://host:port/topic, or a folder"
+_SETTINGS_HELP = 'a JSON file of options and credentials under "jdbc", "kafka", "files" and "spark"'
 
 # What an option takes, by its parameter's type; for a DataFrame, by the parameter's name.
 _HELP = {
     Topic: _TOPIC_HELP,
     Table: "<JDBC URL>#table, or a folder",
+    FolderTable: "the folder of a table",
     DayTable: "the folder of a daily table",
     Archive: "the folder that holds raw_data",
     date: "YYYY-MM-DD",
     "messages": _TOPIC_HELP,
     "objects": "the folder that holds raw_data, with one record per object",
     "requests": f"a folder of Parquet files with the columns {REQUEST_SCHEMA}",
-    "records": "Parquet files or a folder table of raw records",
-    "rule_table": "Parquet files or a folder table of field_name and placeholder",
+    "records": "raw records: JSON files (*.json), an archive, a table or Parquet files",
+    "served": "the serving table: <JDBC URL>#table, a folder or Parquet files",
+    "rule_table": "a table or Parquet files with the columns field_name and placeholder",
 }
 
 
+def _about(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
+
+
+def _summary(function: Callable) -> str:
+    return _about(function).splitlines()[0]
+
+
 def _kind(parameter: inspect.Parameter) -> type:
     """A parameter's type, without a trailing ``| None``."""
     return next(iter(get_args(parameter.annotation)), parameter.annotation)
@@ -55,19 +67,23 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
                 type={date: date.fromisoformat, int: int}.get(kind, str),
                 help=_HELP.get(name if kind is DataFrame else kind),
             )
-    parser.add_argument(
-        "--settings",
-        type=Path,
-        help='a JSON file of options, credentials included, under "jdbc", "kafka" and "spark"',
-    )
+    parser.add_argument("--settings", type=Path, help=_SETTINGS_HELP)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand for each of ``COMMANDS``, described by its function's docstring."""
     parser = argparse.ArgumentParser(prog="feedclean", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
-        about = inspect.getdoc(command).replace("``", "")
-        _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), command)
+        subparser = commands.add_parser(
+            name,
+            help=_summary(command),
+            description=_about(command),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_options(subparser, command)
+    plans = (f"  {name}: {_summary(plan)}" for name, plan in sorted(all_plans().items()))
+    commands.choices["plan"].epilog = "\n".join(["plans:", *plans])
     return parser
 
 
@@ -77,9 +93,11 @@ class _Opener:
     def __init__(self, spark: SparkSession, options: argparse.Namespace, settings: Mapping):
         self._spark = spark
         self._options = options
-        self._settings = settings
+        self._jdbc = settings.get("jdbc")
+        self._kafka = settings.get("kafka")
+        self._files = settings.get("files")
 
-    def argument(self, parameter: inspect.Parameter):
+    def argument(self, parameter: inspect.Parameter) -> object:
         kind, value = _kind(parameter), getattr(self._options, parameter.name, None)
         if kind is SparkSession:
             return self._spark
@@ -92,34 +110,39 @@ class _Opener:
         if kind is Topic:
             return self._topic(value)
         if kind is Table:
-            return open_table(self._spark, value, self._settings.get("jdbc"))
-        return kind(self._spark, value) if kind in (Archive, DayTable) else value
+            return open_table(self._spark, value, self._jdbc)
+        return kind(self._spark, value) if kind in (Archive, DayTable, FolderTable) else value
 
     def _topic(self, address: str) -> Topic:
-        return open_topic(self._spark, address, self._settings.get("kafka"))
+        return open_topic(self._spark, address, self._kafka, self._files)
 
     def _frame(self, name: str, address: str) -> DataFrame:
-        if name == "messages":
-            return self._topic(address).read()
-        if name == "objects":
-            return Archive(self._spark, address).read_objects()
-        if name == "requests":
-            log = DropFolder(self._spark, address, REQUEST_SCHEMA)
-            return log.read_stream() if "checkpoint" in self._options else log.read()
-        table = FolderTable(self._spark, address)
-        return table.read() if table.exists() else self._spark.read.parquet(address)
+        match name:
+            case "messages":
+                return self._topic(address).read()
+            case "objects":
+                return Archive(self._spark, address).read_objects()
+            case "requests":
+                log = DropFolder(self._spark, address, REQUEST_SCHEMA, self._files)
+                return log.read_stream() if "checkpoint" in self._options else log.read()
+            case "records":
+                return read_records(self._spark, address, self._jdbc)
+            case _:
+                return read_rows(self._spark, address, self._jdbc)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Wait for the streams that it starts, or show the rows that it returns."""
+    """Run one command. Wait for the streams that it starts, or print what it returns."""
     options = build_parser().parse_args(arguments)
     settings = json.loads(options.settings.read_text()) if options.settings else {}
     spark = build_session(f"feedclean {options.command}", settings.get("spark"))
     command, opener = COMMANDS[options.command], _Opener(spark, options, settings)
-    result = command(*map(opener.argument, inspect.signature(command).parameters.values()))
-    if isinstance(result, DataFrame):
-        result.show()
-    elif isinstance(result, StreamingQuery):
-        await_all(result)
-    elif isinstance(result, list):
-        await_all(*result)
+    match command(*map(opener.argument, inspect.signature(command).parameters.values())):
+        case DataFrame() as rows:
+            rows.show()
+        case StreamingQuery() as query:
+            await_all(query)
+        case [StreamingQuery(), *_] as queries:
+            await_all(*queries)
+        case [_, *_] as lines:
+            print(*lines, sep="\n")

@@ -4,17 +4,20 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from feedclean.functions.times import day_to_clean, days_between
-from feedclean.jobs import daily, intake, objects, quarantine, serving
+from feedclean.jobs import daily, intake, objects, quarantine, serving, summaries
+from feedclean.models import categories, tags
 from feedclean.operators.cleaning import clean_records
+from feedclean.operators.pins import latest_pins
 from feedclean.operators.preview import first_rows
 from feedclean.plans import all_plans
 from feedclean.rules import CONTENT_KEY
-from feedclean.sources.archive import Archive
-from feedclean.sources.tables import DayTable, Table
+from feedclean.sources.archive import ARRIVAL_ORDER, Archive
+from feedclean.sources.tables import DayTable, FolderTable, Table
 from feedclean.sources.topics import Topic
-from feedclean.streaming import cleaning, lateness, publish_audit, resends, volume
+from feedclean.streaming import cleaning, lateness, latest, publish_audit, resends, volume
 from feedclean.streaming.feed import Feed, run_feed
 from feedclean.streaming.intake import start_archiver, start_topic_copy
 from feedclean.streaming.running import Progress
@@ -36,8 +39,12 @@ def feed(
 def clean(
     records: DataFrame, rule_table: DataFrame | None = None, into: Table | None = None
 ) -> DataFrame:
-    """Clean any table of raw records, store the result if asked to, and show its first rows."""
-    pins = clean_records(records, rule_table=rule_table)
+    """Clean any table of raw records, store the result if asked to, and show its first rows.
+
+    Of duplicates, the first to arrive is kept, as far as the records say when they arrived.
+    """
+    order = [name for name in ARRIVAL_ORDER if name in records.columns]
+    pins = clean_records(records, order, rule_table=rule_table)
     return first_rows(_stored(pins, into), CONTENT_KEY)
 
 
@@ -58,6 +65,33 @@ def backfill(
     daily.clean_archive_days(archive, table, days)
 
 
+def follow_archive(
+    spark: SparkSession, archive: Archive, table: str, progress: Progress
+) -> StreamingQuery:
+    """Keep the daily clean rows in the folder ``table`` current as archive files land."""
+    by_day = FolderTable(spark, table, partition_by=["archive_day"])
+    return latest.start_archive_follower(archive, by_day, progress)
+
+
+def learn_categories(records: DataFrame, model: Table, report: Table, into: Table) -> DataFrame:
+    """Store a category model and its prediction for every pin, and show its accuracy."""
+    pins = latest_pins(records, categories.INPUT_COLUMNS)
+    into.replace(categories.train_and_predict(pins, model, report))
+    return report.read()
+
+
+def predict_categories(records: DataFrame, model: Table, into: Table | None = None) -> DataFrame:
+    """Predict the categories of a later load with a stored model."""
+    described = categories.describe(latest_pins(records, categories.INPUT_COLUMNS))
+    return _stored(categories.predict(described, model).drop("data_split"), into)
+
+
+def learn_tags(records: DataFrame, model: Table, report: Table, into: Table) -> DataFrame:
+    """Store a tag model and its suggestions for pins without tags, and show its hit rate."""
+    into.replace(tags.train_and_suggest(latest_pins(records, tags.INPUT_COLUMNS), model, report))
+    return report.read()
+
+
 def scan(archive: Archive, first_day: date, last_day: date, into: Table | None = None) -> DataFrame:
     """Read the raw records of a range of days from the archive."""
     return _stored(archive.read_range(first_day, last_day), into)
@@ -73,6 +107,12 @@ def show_days(table: DayTable) -> DataFrame:
     return table.read().groupBy("archive_day").count().orderBy("archive_day", ascending=False)
 
 
+def compact(table: FolderTable) -> list[str]:
+    """Rewrite a folder table's loads as one, and list the folders that it no longer uses."""
+    table.compact()
+    return table.superseded_folders()
+
+
 def plan(spark: SparkSession, name: str, data_dir: str, into: Table | None = None) -> DataFrame:
     """Run a job or report on a capture of the feed."""
     plans = all_plans()
@@ -95,12 +135,13 @@ COMMANDS: dict[str, Callable] = {
     "serve": cleaning.start_cleaner,
     "serve-resume": cleaning.resume_cleaner,
     "serve-bounded": cleaning.start_bounded_cleaner,
-    "serve-latest": cleaning.start_latest_upserter,
+    "serve-latest": latest.start_latest_upserter,
     "clean": clean,
     "daily": daily.daily_clean,
     "daily-objects": daily_objects,
     "backfill": backfill,
-    "follow-archive": cleaning.start_archive_follower,
+    "catch-up": daily.catch_up,
+    "follow-archive": follow_archive,
     "load-new": daily.load_new_content,
     "quarantine": quarantine.quarantine_dropped,
     "append": serving.append_clean,
@@ -118,8 +159,14 @@ COMMANDS: dict[str, Callable] = {
     "watch-resends": resends.start_session_tracker,
     "watch-lateness": lateness.start_lateness_monitor,
     "watch-publishing": publish_audit.start_publish_audit,
+    "summarize-days": summaries.store_day_summaries,
+    "summarize-served": summaries.store_served_filter,
+    "learn-categories": learn_categories,
+    "predict-categories": predict_categories,
+    "learn-tags": learn_tags,
     "scan": scan,
     "show": show,
     "show-days": show_days,
+    "compact": compact,
     "plan": plan,
 }

@@ -34,6 +34,15 @@ def daily_clean(archive: Archive, table: DayTable, run_date: date | None = None)
     return day
 
 
+def catch_up(archive: Archive, table: DayTable, run_date: date | None = None) -> list[date]:
+    """Clean all archive days before ``run_date`` that the table lacks, and say which they were."""
+    stored, last_day = set(table.days()), day_to_clean(run_date)
+    missed = [day for day in archive.days() if day <= last_day and day not in stored]
+    if missed:
+        clean_archive_days(archive, table, missed)
+    return missed
+
+
 def apply_attempts(archive: Archive, table: DayTable, attempts: DataFrame) -> None:
     """Bring the clean table to the state that a log of the daily task's attempts implies.
 

@@ -37,6 +37,7 @@ def upsert_objects(messages: DataFrame, store: Table, set_aside: Table) -> DataF
         F.col("payload").alias("body"),
         *MESSAGE_POSITION,
     )
+    store.create(writes.select(*OBJECT_COLUMNS).schema)
     stored = store.read().select("object_key", F.col("modified_ts").alias("stored_ts"))
     action = F.when(F.isnull("stored_ts"), "inserted").when(
         F.col("modified_ts") >= F.col("stored_ts"), "replaced"

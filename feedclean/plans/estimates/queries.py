@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedclean.operators.sketches import build_seen_filter
+from feedclean.jobs.summaries import store_day_summaries, store_served_filter
 from feedclean.plans.capture import Capture
 from feedclean.plans.sandbox import Sandbox
 from feedclean.reports import estimates
@@ -10,9 +10,7 @@ from feedclean.reports import estimates
 
 def approx_distinct_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct pins per day, per trailing week and to date, from stored daily sketches."""
-    summaries = estimates.summarize_days(Capture(spark, data_dir).records)
-    stored = Sandbox(spark).table("day_summaries", holding=summaries)
-    return estimates.distinct_pins_by_day(stored.read())
+    return store_day_summaries(Capture(spark, data_dir).records, Sandbox(spark).table("summaries"))
 
 
 def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +25,8 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_seen_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which incoming ids are certainly new, going by a stored filter of the served ones."""
-    capture = Capture(spark, data_dir)
-    words = build_seen_filter(capture.served, "unique_id")
-    stored = Sandbox(spark).table("served_filter", holding=words)
+    capture, stored = Capture(spark, data_dir), Sandbox(spark).table("served_filter")
+    store_served_filter(capture.served, stored)
     return estimates.possibly_served(capture.records, stored.read())
 
 

@@ -15,6 +15,7 @@ import json
 import time
 from collections.abc import Collection, Iterator, Sequence
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,11 +91,17 @@ class _LoadFolders:
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
         self._spark = spark
         self._root = Folder(spark, root)
-        self._partition_by = partition_by
+        self._first_partition_by = partition_by
 
     def exists(self) -> bool:
         return any(self._loads())
 
+    @cached_property
+    def _partition_by(self) -> Sequence[str]:
+        """A table keeps the folder levels that it was created with."""
+        newest = next(self._loads(), None)
+        return self._details(newest)["partition_by"] if newest else self._first_partition_by
+
     def _loads(self) -> Iterator[_Load]:
         """The loads that have landed, newest first."""
         for marker in self._root.glob("_load.*"):
@@ -118,7 +125,8 @@ class _LoadFolders:
         return _Load(max(time.time_ns() // 1000, newest + 1), kind, label)
 
     def _commit(self, load: _Load, schema: StructType, **details: Sequence[str]) -> None:
-        self._root.write_text(load.marker, json.dumps({"schema": schema.jsonValue(), **details}))
+        layout = {"schema": schema.jsonValue(), "partition_by": self._partition_by}
+        self._root.write_text(load.marker, json.dumps(layout | details))
 
     def _details(self, load: _Load) -> dict:
         return json.loads(self._root.read_text(load.marker))
@@ -178,6 +186,8 @@ class FolderTable(_LoadFolders):
         """The loads back to the last replacement, newest first."""
         live = []
         for load in self._loads():
+            if load.kind == "days":
+                raise ValueError(f"{self._root.uri} holds a daily table")
             live.append(load)
             if load.kind == "replace":
                 break
