@@ -4,15 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _distinct_pieces(text: Column, separator: str) -> Column:
-    return F.array_distinct(F.array_remove(F.split(F.lower(text), separator), ""))
+def _distinct_matches(text: Column, pattern: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
 
 
 def tags_of(tag_list: Column | str) -> Column:
     """The distinct tags of a comma-separated list, in lower case and without outer spaces."""
-    return _distinct_pieces(F.trim(F.coalesce(tag_list, F.lit(""))), " *, *")
+    return _distinct_matches(F.coalesce(tag_list, F.lit("")), "[^, ](?:[^,]*[^, ])?")
 
 
 def words_of(*texts: Column | str) -> Column:
     """The distinct words of some texts, in lower case. A null text has none."""
-    return _distinct_pieces(F.concat_ws(" ", *texts), r"[^\p{L}\p{M}\p{N}]+")
+    return _distinct_matches(F.concat_ws(" ", *texts), r"[\p{L}\p{M}\p{N}]+")

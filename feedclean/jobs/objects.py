@@ -9,47 +9,53 @@ from pyspark.sql import functions as F
 
 from feedclean.functions.object_keys import key_day, key_name, object_key, sanitize_id
 from feedclean.functions.times import date_partition_columns, utc_day
-from feedclean.operators.dedup import last_per_key
 from feedclean.operators.messages import parse_json, parse_messages, unfiled_reason
 from feedclean.schema import MESSAGE_POSITION
 from feedclean.sources.archive import DAY_LEVELS
 from feedclean.sources.tables import FolderTable, Table
-from feedclean.workspace import cached, materialize
+from feedclean.workspace import cached
 
 OBJECT_COLUMNS = ("object_key", "modified_ts", "body")
 
 
-def upsert_objects(messages: DataFrame, store: Table, set_aside: Table) -> DataFrame:
-    """Write messages into the keyed archive, where the last write to a day and id wins.
+def _winning_writes(writes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The last write to each key, unless the stored object is as new. Its body is not read."""
+    rivals = stored.drop("body").withColumn("is_stored", F.lit(True))
+    last = F.max(F.struct("modified_ts", *MESSAGE_POSITION, "is_stored", "body"))
+    action = F.when(F.bool_or("is_stored"), "replaced").otherwise("inserted")
+    return (
+        writes.unionByName(rivals, allowMissingColumns=True)
+        .groupBy("object_key")
+        .agg(last.alias("last"), action.alias("merge_action"))
+        .select("*", "last.*")
+        .where(F.isnull("is_stored"))
+        .select(*writes.columns, "merge_action")
+    )
+
+
+def upsert_objects(
+    messages: DataFrame, objects: DataFrame, store: FolderTable, set_aside: Table
+) -> None:
+    """Merge messages into a copy of the keyed archive, where the last write to a day and id wins.
 
-    A message beats a stored object of the same time. Returns the keys that were written, with the
-    ``merge_action`` ``inserted`` or ``replaced``.
+    The first run starts ``store`` from ``objects``. A written object notes its message's position
+    and its ``merge_action``, ``inserted`` or ``replaced``. The original objects have neither, so a
+    message beats one of the same time, while a message that is applied again changes nothing.
     """
+    if not store.exists():
+        store.replace(objects)
     parsed = parse_messages(messages, ["unique_id"]).withColumn("reason", unfiled_reason())
     unfiled = parsed.where(F.isnotnull("reason"))
     set_aside.upsert(
         unfiled.select(*MESSAGE_POSITION, "msg_ts", "msg_value", "reason"), MESSAGE_POSITION
     )
-
     writes = parsed.where(F.isnull("reason")).select(
         object_key(utc_day("msg_ts"), sanitize_id(F.col("unique_id"))).alias("object_key"),
         F.col("msg_ts").alias("modified_ts"),
         F.col("payload").alias("body"),
         *MESSAGE_POSITION,
     )
-    store.create(writes.select(*OBJECT_COLUMNS).schema)
-    stored = store.read().select("object_key", F.col("modified_ts").alias("stored_ts"))
-    action = F.when(F.isnull("stored_ts"), "inserted").when(
-        F.col("modified_ts") >= F.col("stored_ts"), "replaced"
-    )
-    changes = (
-        last_per_key(writes, ["object_key"], ["modified_ts", *MESSAGE_POSITION])
-        .join(stored, "object_key", "left")
-        .select(*OBJECT_COLUMNS, action.alias("merge_action"))
-    )
-    changes = materialize(changes.where(F.isnotnull("merge_action")))
-    store.upsert(changes.select(*OBJECT_COLUMNS), ["object_key"])
-    return changes.select("object_key", "merge_action")
+    store.upsert(_winning_writes(writes, store.read()), ["object_key"])
 
 
 def compact_objects(objects: DataFrame, target: str, quarantine: Table) -> FolderTable:

@@ -24,6 +24,9 @@ MIN_GAIN = 0.05
 
 _MILLIONTHS = 1_000_000
 
+# No real feature is empty text, so it stands for one that every pin has.
+_EVERY_PIN = ""
+
 
 def is_held_out() -> Column:
     """Whether a pin is kept from training."""
@@ -49,7 +52,7 @@ def fit(examples: DataFrame, fallbacks: int) -> DataFrame:
     """Learn from pins with arrays of distinct ``features`` and distinct ``labels``.
 
     The model has rows of ``feature``, ``label``, ``prior`` and ``vote``. The ``fallbacks``
-    commonest labels also get a row without a feature, which applies to every pin.
+    commonest labels also get a row that applies to every pin.
     """
     tally = materialize(_tally(examples))
     any_feature, any_label = F.isnull("feature"), F.isnull("label")
@@ -69,7 +72,7 @@ def fit(examples: DataFrame, fallbacks: int) -> DataFrame:
     )
     commonest = labels.orderBy(F.desc("share"), "label").limit(fallbacks)
     return votes.unionByName(commonest, allowMissingColumns=True).select(
-        "feature",
+        F.coalesce("feature", F.lit(_EVERY_PIN)).alias("feature"),
         "label",
         F.floor(F.col("share") * _MILLIONTHS).alias("prior"),
         F.floor(F.zeroifnull("gain") * _MILLIONTHS).alias("vote"),
@@ -77,17 +80,15 @@ def fit(examples: DataFrame, fallbacks: int) -> DataFrame:
 
 
 def rank_labels(pins: DataFrame, model: DataFrame, count: int) -> DataFrame:
-    """Replace each pin's ``features`` by its best ``count`` labels: ``label`` and ``rank_no``."""
+    """Replace each pin's ``features`` by its best ``count`` labels: ``label`` and ``rank_no``.
+
+    The pins are partitioned first, so with a small model their many votes are never shuffled.
+    """
     carried = [name for name in pins.columns if name != "features"]
-    uses = pins.select(*carried, F.explode("features").alias("feature"))
-    votes = join_lookup(uses, model, "feature").drop("feature")
-    fallbacks = model.where(F.isnull("feature")).select(
-        F.collect_list(F.struct("label", "prior", "vote"))
-    )
+    feature = F.explode(F.array_append("features", _EVERY_PIN)).alias("feature")
+    uses = pins.repartition("unique_id").select(*carried, feature)
     scored = (
-        pins.withColumn("fallbacks", fallbacks.scalar())
-        .select(*carried, F.inline("fallbacks"))
-        .unionByName(votes)
+        join_lookup(uses, model, "feature")
         .groupBy(*carried, "label")
         .agg((F.max("prior") + F.sum("vote")).alias("score"))
     )

@@ -15,8 +15,8 @@ from feedclean.functions.object_keys import sanitize_id
 # The number of tasks that share a hot key in a stream. Saved stream state depends on it.
 STREAM_SHARDS = 256
 
-# Writes that agree in these columns overwrite each other.
-DAY_OBJECT = ("archive_day", "object_name")
+# Writes that agree in these columns overwrite each other. With the name first, they sort faster.
+DAY_OBJECT = ("object_name", "archive_day")
 
 
 def _pick_per_key(

@@ -25,18 +25,17 @@ def _with_object(rows: DataFrame, name: str, text: Column, shape: str, member: s
     On its own, Spark's parser ignores whatever follows the first value, and carries on after an
     error within a member. In the frame, the mark comes second only if the text is one whole value,
     and any error shows in ``damaged``. Exploding the result keeps the optimizer from copying the
-    parse into every later filter.
+    parse and its checks into every later filter.
     """
+
+    def only_value(frame: Column) -> Column:
+        values = frame[_MARK]
+        is_marked = (F.size(values) == 2) & (F.get(values, 1)[member].cast("string") == _MARK)
+        return F.when(F.isnull(frame["damaged"]) & is_marked, F.get(values, 0))
+
     framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{member}":"{_MARK}"}}]}}'))
     parsed = F.from_json(framed, f"{_MARK} array<{shape}>, damaged string", _STRICT)
-    values = F.col(name)[_MARK]
-    is_whole = (
-        F.isnull(F.col(name)["damaged"])
-        & (F.size(values) == 2)
-        & (F.get(values, 1)[member].cast("string") == _MARK)
-    )
-    frames = rows.withColumn(name, F.explode(F.array(parsed)))
-    return frames.withColumn(name, F.when(is_whole, F.get(values, 0)))
+    return rows.withColumn(name, F.explode(F.transform(F.array(parsed), only_value)))
 
 
 def with_json_struct(

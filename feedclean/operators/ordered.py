@@ -81,24 +81,53 @@ def with_row_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFra
     return counted.select(*rows.columns, (F.zeroifnull("earlier") + 1).alias(name))
 
 
+def _runs_in_blocks(rows: DataFrame, key: str, order: Sequence[str], state: str) -> DataFrame:
+    """The first row of each run within a block, with its ``run_no`` there and ``row_total``."""
+    along = Window.partitionBy(key, "block").orderBy(*order)
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = rows.withColumns(
+        {
+            "opens": ~F.col(state).eqNullSafe(F.lag(state).over(along)),
+            "rows_left": F.count("*").over(whole) - F.row_number().over(along) + 1,
+        }
+    )
+    row_total = F.col("rows_left") - F.lead("rows_left", default=0).over(along)
+    return marked.where("opens").select(
+        *rows.columns, F.row_number().over(along).alias("run_no"), row_total.alias("row_total")
+    )
+
+
+def _runs_before_blocks(runs: DataFrame, key: str, state: str) -> DataFrame:
+    """For each block of the groups that were cut, how many of the group's runs end before it."""
+    along = Window.partitionBy(key).orderBy("block")
+    continues = F.col("first_state").eqNullSafe(F.lag("last_state").over(along))
+    return (
+        runs.where(F.isnotnull("block"))
+        .groupBy(key, "block")
+        .agg(
+            F.count("*").alias("runs"),
+            F.min_by(state, "run_no").alias("first_state"),
+            F.max_by(state, "run_no").alias("last_state"),
+        )
+        .withColumn("new_runs", F.col("runs") - continues.cast("int"))
+        .select(key, "block", (F.sum("new_runs").over(along) - F.col("runs")).alias("earlier"))
+    )
+
+
 def find_runs(rows: DataFrame, key: str, order: Sequence[str], state: str) -> DataFrame:
     """One row for each unbroken run of the same non-null ``state`` among a key's ordered rows.
 
     The result has ``key``, ``run_no`` from 1, the ``order`` columns of the run's first row, and
     ``row_total``. ``order`` must leave no ties.
     """
-    steps = with_blocks(rows, key, order).withColumn("step", F.struct(*order, state))
-    opens = ~F.col(state).eqNullSafe(F.col("previous")[state])
-    marked = with_running(steps, "previous", F.max, "step", key, order).select(
-        key, "block", *order, opens.cast("bigint").alias("opens")
-    )
+    runs = materialize(_runs_in_blocks(with_blocks(rows, key, order), key, order, state))
+    # A cut makes at most two blocks, so this table has about 2 * MAX_CUTS rows at most.
+    offsets = F.broadcast(materialize(_runs_before_blocks(runs, key, state)))
     return (
-        with_running(marked, "earlier_runs", F.sum, "opens", key, order)
-        .groupBy(key, (F.zeroifnull("earlier_runs") + F.col("opens")).alias("run_no"))
-        .agg(
-            *(F.max(F.when(F.col("opens") == 1, F.col(name))).alias(name) for name in order),
-            F.count("*").alias("row_total"),
-        )
+        runs.join(offsets, [key, "block"], "left")
+        .groupBy(key, (F.zeroifnull("earlier") + F.col("run_no")).alias("run_no"))
+        .agg(F.min(F.struct(*order)).alias("start"), F.sum("row_total").alias("row_total"))
+        .select(key, "run_no", "start.*", "row_total")
     )
 
 

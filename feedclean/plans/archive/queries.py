@@ -47,9 +47,9 @@ def archive_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_upsert_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed archive after the topic was merged into it, and what happened to each key."""
     capture, box = Capture(spark, data_dir), Sandbox(spark)
-    store = box.table("objects", holding=capture.objects)
-    actions = objects.upsert_objects(capture.messages, store, box.table("set_aside"))
-    return store.read().join(actions, "object_key", "left").fillna({"merge_action": "kept"})
+    store = box.table("objects")
+    objects.upsert_objects(capture.messages, capture.objects, store, box.table("set_aside"))
+    return store.read().drop(*MESSAGE_POSITION).fillna({"merge_action": "kept"})
 
 
 def archive_compact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedclean.jobs import serving
 from feedclean.operators.cleaning import project_output
-from feedclean.operators.joins import join_lookup
 from feedclean.plans.capture import Capture
 from feedclean.plans.sandbox import Sandbox, in_parts
 from feedclean.rules import CONTENT_KEY
 from feedclean.schema import MESSAGE_POSITION
 from feedclean.streaming import cleaning
 from feedclean.streaming.latest import start_latest_upserter
-from feedclean.streaming.running import append_to, await_all
+from feedclean.streaming.running import await_all
 
 
 def serving_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +33,8 @@ def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after each pin's newest state was merged in, and what happened to a row."""
     capture = Capture(spark, data_dir)
     table = Sandbox(spark).table("serving", holding=capture.served)
-    actions = serving.upsert_latest(capture.records, table)
-    return join_lookup(table.read(), actions, "unique_id", "left").fillna({"merge_action": "kept"})
+    serving.upsert_latest(capture.records, table, action_column="merge_action")
+    return table.read().fillna({"merge_action": "kept"})
 
 
 def serving_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,19 +65,6 @@ def stream_clean_to_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The content keys that the stream lets through: each once, across batches and restarts."""
-    return stream_clean_to_table(spark, data_dir).select(*CONTENT_KEY)
-
-
-def stream_foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's usable records, duplicates included, handed to a table batch by batch."""
-    topic, box = Capture(spark, data_dir).topic(), Sandbox(spark)
-    table = box.table("usable")
-    await_all(append_to(cleaning.usable_pins(topic), table, box.progress))
-    return table.read()
-
-
 def stream_resume_without_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a filled serving table gains when the cleaner starts over without progress."""
     capture, box = Capture(spark, data_dir), Sandbox(spark)

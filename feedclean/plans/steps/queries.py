@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from feedclean.functions import fields, object_keys, times
 from feedclean.operators import cleaning, dedup, messages
 from feedclean.plans.capture import Capture
+from feedclean.plans.sandbox import Sandbox
 from feedclean.rules import CONTENT_KEY, PLACEHOLDERS
 from feedclean.schema import MESSAGE_POSITION
 from feedclean.sources.archive import with_archive_day
+from feedclean.streaming.cleaning import usable_pins
+from feedclean.streaming.running import append_to, await_all
 
 
 def null_if_equal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +133,21 @@ def previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return covered.join(volumes, "archive_day", "left").select(
         "run_id", "run_date", "archive_day", F.coalesce("count", F.lit(0)).alias("raw_rows")
     )
+
+
+def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content keys of the readable messages, sparse ones too, each let through once."""
+    topic, box = Capture(spark, data_dir).topic(), Sandbox(spark)
+    readable = messages.parse_messages(topic.read_stream()).where(F.col("status") == "ok")
+    keys = cleaning.null_placeholders(readable).select(*MESSAGE_POSITION, *CONTENT_KEY)
+    firsts, table = dedup.dedup_by_key(keys, CONTENT_KEY, MESSAGE_POSITION), box.table("firsts")
+    await_all(append_to(firsts, table, box.progress))
+    return table.read().select(*CONTENT_KEY)
+
+
+def stream_foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's usable records, duplicates included, handed to a table batch by batch."""
+    topic, box = Capture(spark, data_dir).topic(), Sandbox(spark)
+    table = box.table("usable")
+    await_all(append_to(usable_pins(topic), table, box.progress))
+    return table.read()

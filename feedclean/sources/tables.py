@@ -144,7 +144,10 @@ class _LoadFolders:
 
 
 class FolderTable(_LoadFolders):
-    """A ``Table`` in a folder, for one writer at a time."""
+    """A ``Table`` in a folder, for one writer at a time.
+
+    It has the columns of its newest load. Earlier rows are null in those that they lack.
+    """
 
     def create(self, schema: StructType) -> None:
         if not self.exists():
@@ -198,19 +201,33 @@ class FolderTable(_LoadFolders):
         live = self._live_loads()
         columns = [field for field in self._schema(live) if field.name != IS_DELETED]
         schema = StructType([*columns]).add(IS_DELETED, "boolean").add("load_no", "long")
+
+        def rows_of(some: Sequence[_Load]) -> DataFrame:
+            return self._scan([load.folder for load in some], schema)
+
         loads = [load for load in live if load.kind != "create"]
-        rows = self._scan([load.folder for load in loads], schema)
-        if upserts := [load for load in loads[:-1] if load.kind == "upsert"]:
-            details = self._details(upserts[0])
-            contenders = loads if details["version"] else upserts
-            rivals = self._scan([load.folder for load in contenders], schema)
-            rank = [*details["version"], "load_no"]
-            mine, theirs = (F.struct(*(side[name] for name in rank)) for side in (rows, rivals))
-            same_key = [rows[name].eqNullSafe(rivals[name]) for name in details["keys"]]
-            rows = rows.join(rivals, [*same_key, mine < theirs], "left_anti")
+        upserts = [load for load in loads[:-1] if load.kind == "upsert"]
+        if not upserts:
+            rows = rows_of(loads)
+        elif (how := self._details(upserts[0]))["version"]:
+            rows = _unbeaten(rows_of(loads), rows_of(loads), how["keys"], how["version"])
+        else:
+            border = loads.index(upserts[0]) + 1
+            older = _unbeaten(rows_of(loads[border:]), rows_of(upserts), how["keys"])
+            rows = rows_of(loads[:border]).unionByName(older)
         return rows.select(*(field.name for field in columns), IS_DELETED)
 
 
+def _unbeaten(
+    rows: DataFrame, rivals: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
+) -> DataFrame:
+    """The rows whose key has no rival of a greater version, or of the same from a later load."""
+    rank = [*version, "load_no"]
+    mine, theirs = (F.struct(*(side[name] for name in rank)) for side in (rows, rivals))
+    same_key = [rows[name].eqNullSafe(rivals[name]) for name in keys]
+    return rows.join(rivals, [*same_key, mine < theirs], "left_anti")
+
+
 class DayTable(_LoadFolders):
     """A table divided by ``archive_day``, in which a load replaces whole days.
 

@@ -56,6 +56,19 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
+    assert actual.dtypes == expected.dtypes
+    assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def sql_rows(data_dir: str, statement: str, **views: str) -> list[tuple]:
+    """The rows of a statement over a capture. ``views`` give names to the library's SQL files."""
+    with connect(data_dir) as connection:
+        for view, name in views.items():
+            connection.sql(plain_sql(name)).create_view(view)
+        return connection.sql(statement).fetchall()
+
+
 def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
     """The frame has the columns and the rows of the SQL statement ``name``."""
     with connect(data_dir) as connection:
