@@ -131,10 +131,19 @@ class _Opener:
                 return read_rows(self._spark, address, self._jdbc)
 
 
+def _read_settings(file: Path | None) -> dict[str, dict[str, str]]:
+    """The file's sections, with numbers and booleans spelled as text, as Spark's options are."""
+    sections = json.loads(file.read_text(encoding="utf-8")) if file else {}
+    return {
+        name: {key: x if isinstance(x, str) else json.dumps(x) for key, x in section.items()}
+        for name, section in sections.items()
+    }
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Wait for the streams that it starts, or print what it returns."""
     options = build_parser().parse_args(arguments)
-    settings = json.loads(options.settings.read_text()) if options.settings else {}
+    settings = _read_settings(options.settings)
     spark = build_session(f"feedclean {options.command}", settings.get("spark"))
     command, opener = COMMANDS[options.command], _Opener(spark, options, settings)
     match command(*map(opener.argument, inspect.signature(command).parameters.values())):

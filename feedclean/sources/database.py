@@ -36,8 +36,9 @@ class Database:
         rows.write.jdbc(self._url, table, mode="append", properties=self._options)
 
     def comparable_text(self, column: str) -> str:
-        """A text column in a form that the database can test for equality."""
-        return column if self._compares_text else f"CAST({column} AS VARCHAR(32672))"
+        """A text column in a form that the database can test for exact equality."""
+        # Without the closing mark, Derby would ignore trailing spaces.
+        return column if self._compares_text else f"CAST({column} || '.' AS VARCHAR(32672))"
 
     def has_table(self, table: str) -> bool:
         with self._transaction() as statement:

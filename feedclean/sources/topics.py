@@ -14,6 +14,9 @@ from feedclean.sources.files import Folder, load_label
 TIME_HEADER = "sent-micros"
 SEQ_HEADER = "seq"
 
+# The last microsecond of the year 9999, and so of the last day that an archive folder can name.
+_LATEST_MICROS = 253_402_300_799_999_999
+
 # ``monotonically_increasing_id`` counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -35,16 +38,21 @@ class Topic(Protocol):
 
 
 def from_kafka_columns(rows: DataFrame) -> DataFrame:
-    """Turn the rows of Spark's Kafka source into messages."""
+    """Turn the rows of Spark's Kafka source into messages.
+
+    A message without a plausible time in its header has the time that the broker reports.
+    """
 
     def header(name: str) -> Column:
         found = F.get(F.filter("headers", lambda header: header["key"] == name), 0)
         return found["value"].cast("string").try_cast("bigint")
 
+    sent = header(TIME_HEADER)
+    sent_ts = F.when(sent.between(0, _LATEST_MICROS), F.timestamp_micros(sent))
     return rows.select(
         F.col("partition").cast("bigint").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
-        F.coalesce(F.timestamp_micros(header(TIME_HEADER)), "timestamp").alias("msg_ts"),
+        F.coalesce(sent_ts, "timestamp").alias("msg_ts"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
         header(SEQ_HEADER).alias("seq"),

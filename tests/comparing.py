@@ -1,6 +1,8 @@
 """Compare Spark's results with DuckDB's."""
 
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -75,3 +77,10 @@ def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
         expected = connection.sql(plain_sql(name))
         assert frame.columns == expected.columns
         assert_same_rows(rows_of(frame), expected.fetchall())
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints for a frame."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

@@ -8,9 +8,13 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import SparkSession
 
+from feedclean.plans.capture import Capture
 from feedclean.session import build_session
+from feedclean.sources.archive import Archive
 from feedclean.sources.jdbc import JdbcTable
 from feedclean.sources.tables import FolderTable, Table
+from feedclean.sources.topics import FolderTopic
+from feedclean.streaming.running import Progress
 from tests.captures import write_awkward_capture, write_empty_capture
 
 
@@ -82,3 +86,23 @@ def any_table(request: pytest.FixtureRequest, spark, new_table, database_url) ->
     if request.param == "folder":
         return new_table()
     return JdbcTable(spark, database_url, f"t_{uuid4().hex[:8]}")
+
+
+@pytest.fixture(scope="session")
+def awkward(spark: SparkSession, awkward_dir: str) -> Capture:
+    return Capture(spark, awkward_dir)
+
+
+@pytest.fixture
+def archive(spark: SparkSession, tmp_path: Path) -> Archive:
+    return Archive(spark, str(tmp_path / "archive"))
+
+
+@pytest.fixture
+def topic(spark: SparkSession, tmp_path: Path) -> FolderTopic:
+    return FolderTopic(spark, str(tmp_path / "topic"))
+
+
+@pytest.fixture
+def progress(tmp_path: Path) -> Progress:
+    return Progress(str(tmp_path / "progress"))

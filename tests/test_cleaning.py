@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedclean.operators.cleaning import clean_days, clean_records, null_listed_placeholders
-from feedclean.plans.capture import Capture
 from feedclean.rules import PLACEHOLDERS
 from feedclean.schema import CLEAN_TYPES
 from feedclean.sources.archive import with_archive_day
@@ -71,23 +70,20 @@ def test_last_writes(spark, case):
 
 
 @pytest.mark.parametrize("order", [["seq"], []])
-def test_the_order_of_the_input_does_not_matter(spark, awkward_dir, order):
-    records = Capture(spark, awkward_dir).records
+def test_the_order_of_the_input_does_not_matter(awkward, order):
+    records = awkward.records
     scrambled = records.union(records).repartition(5).sortWithinPartitions(F.rand(3))
     assert_same_frames(clean_records(scrambled, order), clean_records(records, order))
 
 
-def test_the_usual_rules_as_a_table_change_nothing(spark, awkward_dir):
-    records = Capture(spark, awkward_dir).records
+def test_the_usual_rules_as_a_table_change_nothing(spark, awkward):
     usual = frame(spark, RULES, (dict(zip(RULES.names, rule)) for rule in PLACEHOLDERS.items()))
-    assert_same_frames(clean_records(records, rule_table=usual), clean_records(records))
+    by_table = clean_records(awkward.records, rule_table=usual)
+    assert_same_frames(by_table, clean_records(awkward.records))
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
-def test_a_long_rule_table_is_joined_to_the_same_effect(
-    spark, setting, awkward_dir, broadcast_limit
-):
+def test_a_long_rule_table_is_joined_to_the_same_effect(setting, awkward, broadcast_limit):
     setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
-    capture = Capture(spark, awkward_dir)
-    joined = null_listed_placeholders(capture.records, capture.rule_table, max_inline_rules=2)
-    assert_same_frames(joined, null_listed_placeholders(capture.records, capture.rule_table))
+    joined = null_listed_placeholders(awkward.records, awkward.rule_table, max_inline_rules=2)
+    assert_same_frames(joined, null_listed_placeholders(awkward.records, awkward.rule_table))

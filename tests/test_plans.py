@@ -1,5 +1,7 @@
 """Every plan gives the rows of its plain SQL statement, and copes with having no input."""
 
+import re
+
 import pytest
 
 from feedclean.plans import all_plans
@@ -15,7 +17,9 @@ ROWS_WITHOUT_INPUT = {"column_profile": 20, "dedup_horizon_coverage": 7}
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_plan_matches_its_sql(spark, capture_dir, name):
-    assert_matches_sql(PLANS[name](spark, capture_dir), name, capture_dir)
+    result = PLANS[name](spark, capture_dir)
+    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", physical_plan(result))
+    assert_matches_sql(result, name, capture_dir)
 
 
 @pytest.mark.parametrize("name", sorted(PLANS))
