@@ -25,6 +25,11 @@ def null_placeholders(
     )
 
 
+def is_usable_rule() -> Column:
+    """Whether a row of a rule table has a ``placeholder`` and names a text field."""
+    return (F.col("field_name").isin(*TEXT_MEMBERS) & F.isnotnull("placeholder")).eqNullSafe(True)
+
+
 def null_listed_placeholders(
     records: DataFrame, rule_table: DataFrame, max_inline_rules: int = MAX_INLINE_RULES
 ) -> DataFrame:
@@ -32,11 +37,7 @@ def null_listed_placeholders(
 
     Rules that are incomplete or name no text field are ignored.
     """
-    usable = (
-        rule_table.where(F.col("field_name").isin(*TEXT_MEMBERS) & F.isnotnull("placeholder"))
-        .select("field_name", "placeholder")
-        .distinct()
-    )
+    usable = rule_table.where(is_usable_rule()).select("field_name", "placeholder").distinct()
     inline_rules = usable.take(max_inline_rules + 1)
     if len(inline_rules) > max_inline_rules:
         return _null_by_joins(records, usable)

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedclean.functions.times import MICROS_PER_SECOND
+
 # The number of pieces that a hot group is cut into.
 SALTS = 1024
 
@@ -45,3 +47,26 @@ def top_per_group(
 def count_of(rows: DataFrame) -> Column:
     """The number of ``rows``, as a scalar subquery to use in another frame's expressions."""
     return rows.select(F.count("*")).scalar()
+
+
+def tally_delays(
+    rows: DataFrame, micros: Column, name: str, limits_seconds: Sequence[int]
+) -> DataFrame:
+    """For each limit, in the column ``name``: the rows whose delay it catches, and the others."""
+    tallies = [
+        F.struct(
+            F.lit(seconds).cast("bigint").alias(name),
+            F.count_if(micros <= seconds * MICROS_PER_SECOND).alias("caught_total"),
+        )
+        for seconds in limits_seconds
+    ]
+    return (
+        rows.agg(F.array(*tallies).alias("tallies"), F.count("*").alias("total"))
+        .select(F.inline("tallies"), "total")
+        .select(
+            name,
+            "caught_total",
+            (F.col("total") - F.col("caught_total")).alias("missed_total"),
+            F.try_divide("caught_total", "total").alias("caught_share"),
+        )
+    )

@@ -74,11 +74,18 @@ def with_running(
     )
 
 
+def with_running_overall(
+    rows: DataFrame, name: str, aggregate: Mergeable, value: Column, order: Sequence[str]
+) -> DataFrame:
+    """``with_running`` over a whole table, without bringing it into one task."""
+    blocked = with_blocks(rows.withColumns({"whole": F.lit(0), "term": value}), "whole", order)
+    return with_running(blocked, name, aggregate, "term", "whole", order).select(*rows.columns, name)
+
+
 def with_row_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Number all rows from 1 by ``order``, without bringing them into one task."""
-    blocked = with_blocks(rows.withColumns({"whole": F.lit(0), "one": F.lit(1)}), "whole", order)
-    counted = with_running(blocked, "earlier", F.sum, "one", "whole", order)
-    return counted.select(*rows.columns, (F.zeroifnull("earlier") + 1).alias(name))
+    """Number all rows from 1 by ``order``."""
+    counted = with_running_overall(rows, name, F.sum, F.lit(1), order)
+    return counted.withColumn(name, F.zeroifnull(name) + 1)
 
 
 def _runs_in_blocks(rows: DataFrame, key: str, order: Sequence[str], state: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedclean.jobs.quarantine import quarantine_dropped
 from feedclean.plans.capture import Capture
 from feedclean.plans.sandbox import Sandbox
-from feedclean.reports import cleaner, flow, payloads, reconcile, values
+from feedclean.reports import cleaner, flow, payloads, placeholders, reconcile, values
 
 
 def clean_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,18 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def placeholder_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that so many pins share that they may be placeholders."""
     capture = Capture(spark, data_dir)
-    return values.discover_placeholders(capture.records, capture.rule_table)
+    return placeholders.discover_placeholders(capture.records, capture.rule_table)
+
+
+def placeholder_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each rule of the rule table changes and drops, and which rules are idle."""
+    capture = Capture(spark, data_dir)
+    return placeholders.audit_rules(capture.records, capture.rule_table)
+
+
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories that are only another spelling of a commoner one, and split its figures."""
+    return values.category_spellings(Capture(spark, data_dir).records)
 
 
 def field_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +70,11 @@ def reject_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.reject_reasons_daily(Capture(spark, data_dir).requests)
 
 
+def rejected_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected request, and whether its pin got through later or was lost."""
+    return payloads.rejected_request_outcomes(Capture(spark, data_dir).requests)
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON members and kinds of value that senders use, and since when."""
     return payloads.schema_drift(Capture(spark, data_dir).requests)
@@ -69,12 +85,23 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.topic_partition_audit(Capture(spark, data_dir).messages)
 
 
+def lateness_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of messages that come in time, by how long a stream waits for late ones."""
+    return flow.lateness_coverage(Capture(spark, data_dir).messages)
+
+
 def missed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive day, and whether the schedule left it waiting for a backfill."""
     capture = Capture(spark, data_dir)
     return flow.missed_days(capture.records, capture.attempts)
 
 
+def stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned day, and whether records that arrived after its run call for another."""
+    capture = Capture(spark, data_dir)
+    return flow.stale_days(capture.records, capture.attempts)
+
+
 def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour's intake, marked as a drop or a spike against the week before."""
     return flow.hourly_volume_anomalies(Capture(spark, data_dir).records)

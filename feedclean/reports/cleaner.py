@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from feedclean import rules
 from feedclean.functions.fields import digest, is_sparse, names_where, parse_count
 from feedclean.functions.object_keys import object_key, sanitize_id
-from feedclean.functions.times import MICROS_PER_SECOND, micros_between
+from feedclean.functions.times import micros_between
 from feedclean.operators.cleaning import clean_values, null_placeholders
-from feedclean.operators.groups import with_group_totals
+from feedclean.operators.groups import tally_delays, with_group_totals
 from feedclean.sources.archive import with_archive_day
 
 HORIZONS_SECONDS = (1, 60, 600, 3600, 21600, 86400, 604800)
@@ -109,23 +109,7 @@ def dedup_horizon_coverage(
         F.col("seq") != F.col("first.seq")
     )
     delay = micros_between("first.ingest_ts", "ingest_ts")
-    horizons = [
-        F.struct(
-            F.lit(seconds).cast("bigint").alias("horizon_seconds"),
-            F.count_if(delay <= seconds * MICROS_PER_SECOND).alias("caught_total"),
-        )
-        for seconds in horizons_seconds
-    ]
-    return (
-        duplicates.agg(F.array(*horizons).alias("horizons"), F.count("*").alias("total"))
-        .select(F.inline("horizons"), "total")
-        .select(
-            "horizon_seconds",
-            "caught_total",
-            (F.col("total") - F.col("caught_total")).alias("missed_total"),
-            F.try_divide("caught_total", "total").alias("caught_share"),
-        )
-    )
+    return tally_delays(duplicates, delay, "horizon_seconds", horizons_seconds)
 
 
 def object_key_collisions(records: DataFrame) -> DataFrame:

@@ -1,15 +1,21 @@
 """Whether the feed flows as it should: gaps in the topic, missed runs, outages and rushes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedclean.functions.times import HOUR_SECONDS, previous_day, time_slot, utc_day
-from feedclean.operators.groups import count_of
+from feedclean.functions.times import HOUR_SECONDS, micros_between, previous_day, time_slot, utc_day
+from feedclean.operators.groups import count_of, tally_delays
+from feedclean.operators.joins import join_lookup
 from feedclean.operators.messages import with_earlier_maximum
+from feedclean.operators.ordered import with_running_overall
 from feedclean.schema import MESSAGE_POSITION
 
 BASELINE_DAYS = 7
 
+ALLOWANCES_SECONDS = (0, 60, 600, 3600, 21600, 86400, 259200, 604800)
+
 
 def topic_partition_audit(messages: DataFrame) -> DataFrame:
     """Each partition's share of the load, and the gaps in its offsets."""
@@ -33,6 +39,19 @@ def topic_partition_audit(messages: DataFrame) -> DataFrame:
     )
 
 
+def lateness_coverage(
+    messages: DataFrame, allowances_seconds: Sequence[int] = ALLOWANCES_SECONDS
+) -> DataFrame:
+    """How many messages come within each of some allowances behind their partition's newest time.
+
+    The others are those that a watermark with that delay puts at risk.
+    """
+    timed = messages.select(*MESSAGE_POSITION, "msg_ts")
+    delay = F.zeroifnull(micros_between("msg_ts", "newest_ts"))
+    marked = with_earlier_maximum(timed, "newest_ts", "msg_ts")
+    return tally_delays(marked, delay, "allowance_seconds", allowances_seconds)
+
+
 def _every_step(rows: DataFrame, step: str) -> DataFrame:
     """All values of a day or hour column from its least to its greatest, absent ones included."""
     return rows.agg(F.sequence(F.min(step), F.max(step)).alias("steps")).select(
@@ -61,6 +80,28 @@ def missed_days(records: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def stale_days(records: DataFrame, attempts: DataFrame) -> DataFrame:
+    """For each cleaned day with records, how many came too late for its last successful run.
+
+    A record surely arrived after the run began if it follows one that was sent after that moment.
+    """
+    successes = attempts.where(F.col("outcome") == "success")
+    cleaned = successes.groupBy(previous_day("run_date").alias("archive_day")).agg(
+        F.max("started_ts").alias("cleaned_ts")
+    )
+    arrivals = records.select("seq", "ingest_ts").distinct()
+    timed = with_running_overall(arrivals, "newest_ts", F.max, F.col("ingest_ts"), ["seq"])
+    return (
+        join_lookup(timed.withColumn("archive_day", utc_day("ingest_ts")), cleaned, "archive_day")
+        .groupBy("archive_day", "cleaned_ts")
+        .agg(
+            F.count("*").alias("record_total"),
+            F.count_if(F.col("newest_ts") > F.col("cleaned_ts")).alias("late_total"),
+        )
+        .withColumn("needs_rerun", F.col("late_total") > 0)
+    )
+
+
 def hourly_volume_anomalies(records: DataFrame) -> DataFrame:
     """Each hour's intake against the median of the same hour in the week before."""
     timed = records.withColumn("hour", time_slot("ingest_ts", HOUR_SECONDS))

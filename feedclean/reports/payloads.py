@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from feedclean.functions.object_keys import OBJECT_SUFFIX
 from feedclean.functions.times import utc_day
 from feedclean.operators.json_objects import json_kind, with_json_map
-from feedclean.operators.ordered import with_row_number
-from feedclean.operators.validation import with_failure_reasons
+from feedclean.operators.messages import parse_json
+from feedclean.operators.ordered import with_next_event, with_row_number
+from feedclean.operators.validation import validate_records, with_failure_reasons
 from feedclean.schema import INTEGER_MEMBERS, MEMBER_TYPES
+from feedclean.workspace import materialize
 
 
 def reject_reasons_daily(requests: DataFrame) -> DataFrame:
@@ -30,6 +32,31 @@ def reject_reasons_daily(requests: DataFrame) -> DataFrame:
     )
 
 
+def rejected_request_outcomes(requests: DataFrame) -> DataFrame:
+    """What became of each rejected request's pin: it was ``resent``, ``lost`` or is ``unknown``.
+
+    A pin was resent if a request for it was accepted at the same time or later, first at
+    ``accepted_ts``. It is unknown if no id can be read from the rejected body.
+    """
+    accepted = F.col("accepted")
+    judged = validate_records(requests).withColumn("body", F.when(~accepted, F.col("body")))
+    shown = ["request_id", "unique_id", "received_ts", "failed_fields"]
+    verdicts = materialize(
+        parse_json(judged, "body", ["unique_id"])
+        .withColumn("unique_id", F.coalesce("unique_id", "record.unique_id"))
+        .select(*shown, accepted)
+    )
+    rejected, is_named = verdicts.where(~accepted).select(*shown), F.isnotnull("unique_id")
+    successes = verdicts.where(accepted).withColumnRenamed("received_ts", "event_ts")
+    followed = with_next_event(
+        rejected.where(is_named), successes, "unique_id", F.col("received_ts"), "request_id"
+    )
+    outcome = F.when(~is_named, "unknown").when(F.isnull("event_ts"), "lost").otherwise("resent")
+    return followed.unionByName(rejected.where(~is_named), allowMissingColumns=True).select(
+        *shown, outcome.alias("outcome"), F.col("event_ts").alias("accepted_ts")
+    )
+
+
 def _members(rows: DataFrame) -> DataFrame:
     """One row per top-level member of each ``body``, with its ``name`` and ``variant_type``."""
     return (

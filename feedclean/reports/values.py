@@ -6,12 +6,8 @@ from pyspark.sql import functions as F
 from feedclean import rules
 from feedclean.functions.fields import digest, is_web_address, names_where
 from feedclean.operators.cleaning import clean_projection, clean_records
-from feedclean.operators.joins import join_lookup
 from feedclean.schema import CLEAN_COLUMNS
 from feedclean.sources.archive import with_archive_day
-from feedclean.workspace import materialize
-
-FREE_TEXT_FIELDS = ("title", "description", "tag_list", "image_src")
 
 _USUAL_ID = r"\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 _DIGEST_BYTES = 32
@@ -93,37 +89,26 @@ def column_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def discover_placeholders(
-    records: DataFrame, rule_table: DataFrame, min_pins: int = 3, min_share: float = 0.001
-) -> DataFrame:
-    """Whole values that suspiciously many pins share, and whether the rule table lists them.
+def category_spellings(records: DataFrame) -> DataFrame:
+    """The categories that differ from a commoner one only in case, spaces, ``-`` and ``_``.
 
-    A first pass counts hashes, which can only overcount. Just the text behind the hashes that
-    qualify is then shuffled and counted exactly.
+    The ``usual_spelling`` is the one with the most records, and among those the least.
     """
-    value = ["field_name", "field_value"]
-    cells = (
-        records.unpivot("unique_id", list(FREE_TEXT_FIELDS), *value)
-        .where(F.isnotnull("field_value"))
-        .withColumn("hash", F.xxhash64(*value))
+    folded = F.trim(F.regexp_replace(F.lower("category"), "[ _-]+", " "))
+    spellings = (
+        records.groupBy("category")
+        .agg(F.count_distinct("seq").alias("record_total"))
+        .withColumn("folded", folded)
     )
-    all_pins = records.select("unique_id").distinct().count()
-
-    def widespread(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return (
-            rows.groupBy(*keys)
-            .agg(F.count_distinct("unique_id").alias("pin_total"))
-            .withColumn("pin_share", F.col("pin_total") / all_pins)
-            .where((F.col("pin_total") >= min_pins) & (F.col("pin_share") >= min_share))
-        )
-
-    suspect_hashes = materialize(widespread(cells, ["hash"]).select("hash"))
-    suspects = join_lookup(cells, suspect_hashes, "hash", "left_semi")
-    listed = rule_table.select(
-        "field_name", F.col("placeholder").alias("field_value"), F.lit(True).alias("is_listed")
+    commonest = F.min(F.struct(-F.col("record_total"), "category"))["category"]
+    usual = spellings.groupBy("folded").agg(
+        commonest.alias("usual_spelling"), F.max("record_total").alias("usual_total")
+    )
+    return (
+        spellings.join(usual, "folded")
+        .where(F.col("category") != F.col("usual_spelling"))
+        .drop("folded")
     )
-    found = widespread(suspects, value).join(listed.distinct(), value, "left")
-    return found.fillna({"is_listed": False})
 
 
 def failed_consistency_checks(records: DataFrame) -> DataFrame:

@@ -120,6 +120,7 @@ def _awkward_tables(dice: _Dice) -> dict[str, list[dict]]:
             {
                 "run_id": number,
                 "run_date": date(2024, 1, 6) + timedelta(days=dice.choice([*_DAYS, -5, 30])),
+                "started_ts": rows.at(2 * DAY + _MOMENTS[number % len(_MOMENTS)]),
                 "outcome": dice.choice(["success", "failed", "Success", None]),
             }
             for number in range(16)

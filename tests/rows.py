@@ -33,7 +33,9 @@ MESSAGES = pa.schema(
 )
 OBJECTS = pa.schema({"object_key": pa.string(), "modified_ts": _INSTANT, "body": pa.string()})
 SERVED = pa.schema({name: _TYPES[kind] for name, kind in CLEAN_TYPES.items()})
-ATTEMPTS = pa.schema({"run_id": pa.int64(), "run_date": pa.date32(), "outcome": pa.string()})
+ATTEMPTS = pa.schema(
+    {"run_id": pa.int64(), "run_date": pa.date32(), "started_ts": _INSTANT, "outcome": pa.string()}
+)
 RULES = pa.schema({"field_name": pa.string(), "placeholder": pa.string()})
 
 

@@ -6,13 +6,13 @@ import pytest
 
 from feedclean.plans import all_plans
 from feedclean.plans.sql import sql_files
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 
 PLANS = all_plans()
 WITH_SQL = sorted(PLANS.keys() & sql_files().keys())
 
 # These report on a fixed list of columns or horizons.
-ROWS_WITHOUT_INPUT = {"column_profile": 20, "dedup_horizon_coverage": 7}
+ROWS_WITHOUT_INPUT = {"column_profile": 20, "dedup_horizon_coverage": 7, "lateness_coverage": 8}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
