@@ -22,7 +22,7 @@ from feedclean.sources.topics import DropFolder, Topic
 from feedclean.streaming.running import Progress, await_all
 
 _TOPIC_HELP = "kafka://host:port/topic, or a folder"
-_SETTINGS_HELP = 'a JSON file of options and credentials under "jdbc", "kafka", "files" and "spark"'
+_SETTINGS_HELP = "a JSON file of options and credentials: jdbc, kafka, files, archive and spark"
 
 # What an option takes, by its parameter's type; for a DataFrame, by the parameter's name.
 _HELP = {
@@ -96,6 +96,7 @@ class _Opener:
         self._jdbc = settings.get("jdbc")
         self._kafka = settings.get("kafka")
         self._files = settings.get("files")
+        self._archive = settings.get("archive")
 
     def argument(self, parameter: inspect.Parameter) -> object:
         kind, value = _kind(parameter), getattr(self._options, parameter.name, None)
@@ -111,7 +112,9 @@ class _Opener:
             return self._topic(value)
         if kind is Table:
             return open_table(self._spark, value, self._jdbc)
-        return kind(self._spark, value) if kind in (Archive, DayTable, FolderTable) else value
+        if kind is Archive:
+            return Archive(self._spark, value, self._archive)
+        return kind(self._spark, value) if kind in (DayTable, FolderTable) else value
 
     def _topic(self, address: str) -> Topic:
         return open_topic(self._spark, address, self._kafka, self._files)

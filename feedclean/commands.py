@@ -48,12 +48,21 @@ def clean(
     return first_rows(_stored(pins, into), CONTENT_KEY)
 
 
+def daily_task(archive: Archive, table: DayTable, run_date: date | None = None) -> DataFrame:
+    """Clean and store the archive day before the run date, and show its first rows.
+
+    The run date is today in UTC unless it is given. Running it again is safe.
+    """
+    return _preview_day(table, daily.daily_clean(archive, table, run_date))
+
+
 def daily_objects(
     archive: Archive, table: DayTable, damaged: DayTable, run_date: date | None = None
-) -> None:
+) -> DataFrame:
     """Run the daily task on an archive that holds one record per object."""
     day = day_to_clean(run_date)
     daily.clean_object_day(archive.read_objects(day), table, damaged, day)
+    return _preview_day(table, day)
 
 
 def backfill(
@@ -121,6 +130,11 @@ def plan(spark: SparkSession, name: str, data_dir: str, into: Table | None = Non
     return _stored(plans[name](spark, data_dir), into)
 
 
+def _preview_day(table: DayTable, day: date) -> DataFrame:
+    pins = table.read()
+    return first_rows(pins.where(pins["archive_day"] == day), CONTENT_KEY)
+
+
 def _stored(rows: DataFrame, table: Table | None) -> DataFrame:
     if table is None:
         return rows
@@ -137,7 +151,7 @@ COMMANDS: dict[str, Callable] = {
     "serve-bounded": cleaning.start_bounded_cleaner,
     "serve-latest": latest.start_latest_upserter,
     "clean": clean,
-    "daily": daily.daily_clean,
+    "daily": daily_task,
     "daily-objects": daily_objects,
     "backfill": backfill,
     "catch-up": daily.catch_up,

@@ -1,6 +1,7 @@
 """Scratch stores for a plan to write to."""
 
 from collections.abc import Iterator
+from pathlib import Path
 from urllib.parse import urlparse
 from uuid import uuid4
 
@@ -58,9 +59,14 @@ class Sandbox:
 
     def database_table(self) -> JdbcTable:
         """A new table in the scratch database, or else in a database embedded in this process."""
-        url = self._spark.conf.get(DATABASE_SETTING, None)
-        if url is None:
-            if not runs_in_one_process(self._spark):
-                raise ValueError(f"Set {DATABASE_SETTING} to a JDBC URL that executors can reach")
-            url = f"jdbc:derby:{urlparse(self.location('database')).path};create=true"
+        url = self._spark.conf.get(DATABASE_SETTING, None) or self._embedded_database()
         return JdbcTable(self._spark, url, f"pins_{uuid4().hex[:12]}")
+
+    def _embedded_database(self) -> str:
+        if not runs_in_one_process(self._spark):
+            raise ValueError(f"Set {DATABASE_SETTING} to a JDBC URL that executors can reach")
+        home = Path(urlparse(self._root).path)
+        home.mkdir(parents=True, exist_ok=True)
+        # Derby would otherwise leave its log in the working directory.
+        self._spark._jvm.System.setProperty("derby.stream.error.file", str(home / "derby.log"))
+        return f"jdbc:derby:{home / 'database'};create=true"

@@ -1,6 +1,6 @@
 """The raw archive: uncleaned records as JSON, in ``raw_data/year=YYYY/month=MM/day=DD`` folders."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +42,12 @@ class Archive:
 
     Records are only ever added, many to a file. An archive is filled either with ``write`` or by
     one stream, because Spark reads only the files in a stream's log wherever it finds such a log.
+    ``options`` are those of Spark's JSON writer, such as ``compression``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, options: Mapping[str, str] | None = None):
         self._spark = spark
+        self._options = {**_WRITE_OPTIONS, **(options or {})}
         self._root = Folder(spark, root)
         self._records = self._root.uri_of(ARCHIVE_PREFIX)
 
@@ -56,14 +58,14 @@ class Archive:
         """Add records, each to the folder of its ``ingest_ts``."""
         if self._root.exists(_STREAM_LOG):
             raise ValueError(f"A stream fills {self._records}; its log would hide other files")
-        writer = _as_filed(records).write.options(**_WRITE_OPTIONS)
+        writer = _as_filed(records).write.options(**self._options)
         writer.partitionBy(*DAY_LEVELS).json(self._records, mode="append")
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """``write`` for a stream. With a checkpoint, each record is filed exactly once."""
         if self.exists() and not self._root.exists(_STREAM_LOG) and self.days():
             raise ValueError(f"A stream's log would hide the files that {self._records} has")
-        writer = _as_filed(records).writeStream.options(path=self._records, **_WRITE_OPTIONS)
+        writer = _as_filed(records).writeStream.options(path=self._records, **self._options)
         return writer.partitionBy(*DAY_LEVELS).format("json")
 
     def days(self) -> list[date]:

@@ -42,6 +42,15 @@ def test_odd_text_comes_back_from_the_archive(spark, archive):
     assert_same_frames(archive.read_days([JANUARY_5]).select(*records.columns), records)
 
 
+def test_compressed_and_plain_files_are_read_together(spark, archive, tmp_path):
+    zipped = Archive(spark, str(tmp_path / "archive"), {"compression": "gzip"})
+    zipped.write(frame(spark, RECORDS, [record(1)]))
+    archive.write(frame(spark, RECORDS, [record(2)]))
+    found = archive.read_days([JANUARY_5])
+    assert sorted(row.seq for row in found.collect()) == [1, 2]
+    assert sorted(file.rpartition(".")[2] for file in found.inputFiles()) == ["gz", "json"]
+
+
 def test_a_range_opens_only_its_own_days(spark, archive):
     archive.write(frame(spark, RECORDS, (record(day, day * DAY) for day in (-9, -5, 0, 1))))
     found = archive.read_range(date(2023, 12, 30), JANUARY_5)
