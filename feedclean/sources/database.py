@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # ``numPartitions`` is the most connections that a job opens at a time.
 DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "5000", "fetchsize": "5000"}
@@ -13,6 +14,15 @@ DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "5000", "fetchsize": "500
 _UNKNOWN_TABLE = {"42P01", "42S02", "42X05", "42Y07"}
 
 
+def without_nul(rows: DataFrame) -> DataFrame:
+    """Put the replacement character in the place of U+0000 in all text.
+
+    PostgreSQL refuses that character, so a single message with it would stop a stream for good.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: F.replace(name, F.lit("\0"), F.lit("\ufffd")) for name in texts})
+
+
 class Database:
     """The database at a JDBC URL. ``options`` are Spark's JDBC options, credentials included."""
 
@@ -33,6 +43,8 @@ class Database:
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Insert rows from the executors, creating the table if need be. This is not atomic."""
+        if self._url.startswith("jdbc:postgresql:"):
+            rows = without_nul(rows)
         rows.write.jdbc(self._url, table, mode="append", properties=self._options)
 
     def comparable_text(self, column: str) -> str:

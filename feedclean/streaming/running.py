@@ -7,7 +7,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedclean.session import STREAM_STATE_SETTINGS, defaulting_to
 from feedclean.sources.tables import Table
+from feedclean.workspace import short_lived_steps
 
 
 @dataclass(frozen=True)
@@ -45,10 +47,12 @@ def for_each_batch(
     stream_id: Future[str] = Future()
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        if write(batch, f"{stream_id.result()}/{batch_no}") is False:
-            batch.write.save(format="noop", mode="append")
+        with short_lived_steps(batch.sparkSession):
+            if write(batch, f"{stream_id.result()}/{batch_no}") is False:
+                batch.write.save(format="noop", mode="append")
 
-    query = progress.start(stream.writeStream.outputMode(output_mode).foreachBatch(handle))
+    with defaulting_to(stream.sparkSession, STREAM_STATE_SETTINGS):
+        query = progress.start(stream.writeStream.outputMode(output_mode).foreachBatch(handle))
     stream_id.set_result(query.id)
     return query
 

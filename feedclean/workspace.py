@@ -3,10 +3,14 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that ``materialize`` has made inside the current ``short_lived_steps`` block.
+_own_steps: ContextVar[list[str]] = ContextVar("own_steps")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where all tasks share one machine and one JVM."""
@@ -39,10 +43,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and tells the planner the true size of the result.
     """
     location = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(location)
+    rows.write.parquet(location, mode="errorifexists")
+    _own_steps.get([]).append(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that ``materialize`` made inside it.
+
+    Without this, a stream would fill the shared folder for as long as it runs.
+    """
+    made: list[str] = []
+    token = _own_steps.set(made)
+    try:
+        yield
+    finally:
+        _own_steps.reset(token)
+        for location in made:
+            step = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+            step.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(step, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while they are used again. Lost blocks are recomputed."""

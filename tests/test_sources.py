@@ -2,7 +2,9 @@
 
 import json
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +15,7 @@ from feedclean.sources.archive import Archive
 from feedclean.sources.jdbc import JdbcTable
 from feedclean.sources.tables import FolderTable
 from feedclean.sources.topics import FolderTopic, from_kafka_columns, to_kafka_columns
-from feedclean.workspace import materialize, shared_folder
+from feedclean.workspace import materialize, shared_folder, short_lived_steps
 from tests.comparing import assert_same_frames, rows_of
 from tests.rows import DAY, RECORDS, at, body, failing_midway, frame, members, record, utc
 
@@ -134,6 +136,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_only_the_steps_made_inside_a_block_end_with_it(spark):
+    earlier = materialize(spark.range(3))
+    with short_lived_steps(spark):
+        files = [Path(urlparse(file).path) for file in materialize(earlier).inputFiles()]
+        assert {file.exists() for file in files} == {True}
+    assert {file.exists() for file in files} == {False}
+    assert materialize(earlier).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})

@@ -20,6 +20,7 @@ from feedclean.plans.serving import queries as serving_plans
 from feedclean.reports.reconcile import serving_against_daily
 from feedclean.rules import CONTENT_KEY, DETAIL_FIELDS
 from feedclean.schema import MESSAGE_POSITION, RECORD_COLUMNS, REQUEST_SCHEMA
+from feedclean.session import STREAM_STATE_SETTINGS, defaulting_to
 from feedclean.sources.tables import DayTable
 from feedclean.sources.topics import DropFolder
 from feedclean.streaming import cleaning, latest, volume
@@ -271,3 +272,17 @@ def test_a_stream_with_an_interval_keeps_running(spark, topic, new_table, tmp_pa
     finally:
         query.stop()
     assert sorted(row.title for row in serving.read().collect()) == ["One", "Two"]
+
+
+@pytest.mark.parametrize("chosen", [None, "HDFSBacked"])
+def test_state_is_off_the_heap_unless_the_session_says_otherwise(
+    spark, awkward, new_table, progress, chosen
+):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    own = {key: STREAM_STATE_SETTINGS[key].replace("RocksDB", chosen)} if chosen else {}
+    with defaulting_to(spark, own):
+        query = cleaning.start_cleaner(awkward.topic(), new_table(), progress)
+        await_all(query)
+        assert spark.conf.get(key, None) == own.get(key)
+    metrics = query.lastProgress.stateOperators[0].customMetrics
+    assert any(name.startswith("rocksdb") for name in metrics) == (chosen is None)

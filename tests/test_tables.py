@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedclean.sources import tables
-from feedclean.sources.database import Database
+from feedclean.sources.database import Database, without_nul
 from feedclean.sources.jdbc import JdbcTable
 from feedclean.sources.tables import IS_DELETED, DayTable, FolderTable
 from tests.comparing import assert_same_rows, rows_of
@@ -160,3 +160,8 @@ def test_a_database_table_is_read_in_parallel(spark, database_url):
     table = JdbcTable(spark, database_url, f"t_{uuid4().hex[:8]}", {"numPartitions": "4"})
     table.append(spark.range(100))
     assert table.read().select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_text_can_be_made_fit_for_postgresql(pairs):
+    fit = without_nul(pairs(("a\0b\0", 1), (None, 2)))
+    assert rows_of(fit) == [("a\ufffdb\ufffd", 1), (None, 2)]
