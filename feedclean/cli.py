@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
@@ -146,6 +147,8 @@ def _read_settings(file: Path | None) -> dict[str, dict[str, str]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Wait for the streams that it starts, or print what it returns."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("feedclean").setLevel(logging.INFO)
     settings = _read_settings(options.settings)
     spark = build_session(f"feedclean {options.command}", settings.get("spark"))
     command, opener = COMMANDS[options.command], _Opener(spark, options, settings)

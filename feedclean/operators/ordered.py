@@ -79,7 +79,8 @@ def with_running_overall(
 ) -> DataFrame:
     """``with_running`` over a whole table, without bringing it into one task."""
     blocked = with_blocks(rows.withColumns({"whole": F.lit(0), "term": value}), "whole", order)
-    return with_running(blocked, name, aggregate, "term", "whole", order).select(*rows.columns, name)
+    summed = with_running(blocked, name, aggregate, "term", "whole", order)
+    return summed.select(*rows.columns, name)
 
 
 def with_row_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
@@ -148,7 +149,9 @@ def with_next_event(
     it has no ``probe_id``.
     """
     asked = probes.withColumn("countdown", -F.unix_micros(since))
-    offered = events.select(key, "event_ts", (-F.unix_micros("event_ts")).alias("countdown"))
+    # Repeats of an event share one place in the order, so no cut could part them.
+    instants = events.select(key, "event_ts").distinct()
+    offered = instants.withColumn("countdown", -F.unix_micros("event_ts"))
     order = ["countdown", probe_id]
     walk = with_blocks(asked.unionByName(offered, allowMissingColumns=True), key, order)
     return (

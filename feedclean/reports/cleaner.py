@@ -17,7 +17,7 @@ HORIZONS_SECONDS = (1, 60, 600, 3600, 21600, 86400, 604800)
 
 
 def row_outcomes(records: DataFrame) -> DataFrame:
-    """Say for every record whether it is ``kept``, a ``duplicate`` or ``sparse``, and what it lost."""
+    """Say whether each record is ``kept``, a ``duplicate`` or ``sparse``, and what it lost."""
     nulled = names_where({name: F.col(name) == text for name, text in rules.PLACEHOLDERS.items()})
     count = F.col("follower_count")
     judged = (

@@ -107,9 +107,8 @@ def hourly_volume_anomalies(records: DataFrame) -> DataFrame:
     timed = records.withColumn("hour", time_slot("ingest_ts", HOUR_SECONDS))
     volumes = timed.groupBy("hour").agg(F.count_distinct("seq").alias("record_total"))
     total, baseline = F.col("record_total"), F.col("baseline")
-    week_before = (
-        Window.partitionBy(F.pmod("hour", F.lit(24))).orderBy("hour").rowsBetween(-BASELINE_DAYS, -1)
-    )
+    same_clock_hour = Window.partitionBy(F.pmod("hour", F.lit(24))).orderBy("hour")
+    week_before = same_clock_hour.rowsBetween(-BASELINE_DAYS, -1)
     earlier = F.sort_array(F.collect_list(total).over(week_before))
     median = F.when(F.size(earlier) == BASELINE_DAYS, F.get(earlier, BASELINE_DAYS // 2))
     finding = (

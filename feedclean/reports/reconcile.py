@@ -23,9 +23,8 @@ def topic_against_archive(messages: DataFrame, records: DataFrame) -> DataFrame:
             F.max("msg_ts").alias("last_msg_ts"),
         )
     )
-    archived = (
-        with_archive_day(records).groupBy(*pair).agg(F.count_distinct("seq").alias("archived_total"))
-    )
+    dated = with_archive_day(records)
+    archived = dated.groupBy(*pair).agg(F.count_distinct("seq").alias("archived_total"))
     held = F.col("archived_total")
     finding = F.when(held == 0, "absent").otherwise("short").alias("finding")
     return (

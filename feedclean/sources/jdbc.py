@@ -6,6 +6,7 @@ to the target and notes the load in a ledger, ``<table>_loads``. The statements
 as PostgreSQL and Derby speak it.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
@@ -22,6 +23,8 @@ from feedclean.workspace import materialize
 # Tables that are created here get this generated key, along which reads are split.
 ROW_ID = "row_id"
 
+_log = logging.getLogger(__name__)
+
 
 class JdbcTable:
     """A ``Table`` in a database. ``options`` are Spark's JDBC options, credentials included."""
@@ -86,6 +89,7 @@ class JdbcTable:
         if not database.has_table(self._ledger):
             database.execute(f"CREATE TABLE {self._ledger} (load_label CHAR(32) PRIMARY KEY)")
         if database.number(f"SELECT COUNT(*) FROM {self._ledger} WHERE load_label = '{label}'"):
+            _log.info("Skipped load %s, which %s has already", load_id, self._name)
             return False
         self.create(rows.schema)
 
@@ -97,6 +101,7 @@ class JdbcTable:
                 *make_room(stage),
                 f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {stage}{wanted}",
             )
+        _log.info("Committed load %s to %s", load_id or label, self._name)
         return True
 
     @contextmanager

@@ -12,6 +12,7 @@ stays valid. ``superseded_folders`` lists what the table's owner may clear away.
 """
 
 import json
+import logging
 import time
 from collections.abc import Collection, Iterator, Sequence
 from datetime import date
@@ -30,6 +31,8 @@ IS_DELETED = "is_deleted"
 # Reading a table gets slower with every upsert, so after this many it is rewritten as one load.
 MAX_PENDING_UPSERTS = 64
 
+_log = logging.getLogger(__name__)
+
 
 class Table(Protocol):
     """What the jobs ask of a table. Every change is atomic.
@@ -113,10 +116,12 @@ class _LoadFolders:
     ) -> bool:
         label = load_label(load_id)
         if load_id and any(self._root.glob(f"_load.*.{label}")):
+            _log.info("Skipped load %s, which %s has already", load_id, self._root.uri)
             return False
         load = self._next_load(kind, label)
         rows.write.partitionBy(*self._partition_by).parquet(self._root.uri_of(load.folder))
         self._commit(load, rows.schema, **details)
+        _log.info("Committed %s (%s)", self._root.uri_of(load.folder), kind)
         return True
 
     def _next_load(self, kind: str, label: str) -> _Load:
@@ -221,7 +226,10 @@ class FolderTable(_LoadFolders):
 def _unbeaten(
     rows: DataFrame, rivals: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows whose key has no rival of a greater version, or of the same from a later load."""
+    """The rows whose key has no rival of a greater version, or of the same from a later load.
+
+    A key has one rival per load at most. Adaptive execution splits a key that is hot in ``rows``.
+    """
     rank = [*version, "load_no"]
     mine, theirs = (F.struct(*(side[name] for name in rank)) for side in (rows, rivals))
     same_key = [rows[name].eqNullSafe(rivals[name]) for name in keys]

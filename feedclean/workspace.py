@@ -62,7 +62,8 @@ def short_lived_steps(spark: SparkSession) -> Iterator[None]:
         _own_steps.reset(token)
         for location in made:
             step = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-            step.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(step, True)
+            settings = spark._jsparkSession.sessionState().newHadoopConf()
+            step.getFileSystem(settings).delete(step, True)
 
 
 @contextmanager

@@ -57,10 +57,13 @@ def test_a_replay_lists_what_it_skips(awkward, topic, new_table):
 
 
 def test_the_daily_task_replaces_only_its_own_day(spark, archive, day_table):
-    archive.write(frame(spark, rows.RECORDS, [record(1, -DAY, title="old"), record(2, title="old")]))
+    def write_two_days(seq, title):
+        archive.write(frame(spark, rows.RECORDS, (record(seq, x, title=title) for x in (-DAY, 0))))
+
+    write_two_days(1, "old")
     daily.daily_clean(archive, day_table, JANUARY_5)
     daily.daily_clean(archive, day_table, JANUARY_6)
-    archive.write(frame(spark, rows.RECORDS, [record(3, -DAY, title="new"), record(4, title="new")]))
+    write_two_days(2, "new")
     assert daily.daily_clean(archive, day_table, JANUARY_6) == JANUARY_5
     assert _titles(day_table) == [(4, "old"), (5, "new")]
 
@@ -164,7 +167,8 @@ def test_a_repeated_upsert_changes_nothing(awkward, any_table):
     any_table.append(awkward.served)
     for _ in range(2):
         serving.upsert_latest(awkward.records, any_table)
-    merged = sql_rows(awkward.data_dir, "SELECT * EXCLUDE (merge_action) FROM t", t="serving_upsert")
+    statement = "SELECT * EXCLUDE (merge_action) FROM t"
+    merged = sql_rows(awkward.data_dir, statement, t="serving_upsert")
     assert_same_rows(rows_of(any_table.read()), merged)
 
 

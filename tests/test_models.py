@@ -83,7 +83,8 @@ def test_suggested_tags_beat_the_commonest_ones(pins, data_dir, new_table):
     own, report = _tags_by_pin(data_dir), new_table()
     uses = Counter(tag for x in own if not x.endswith(HELD_OUT) for tag in own[x])
     commonest = set(sorted(uses, key=lambda tag: (-uses[tag], tag))[:5])
-    tested = tags.train_and_suggest(pins, new_table(), report).where("data_split = 'test'").collect()
+    suggestions = tags.train_and_suggest(pins, new_table(), report)
+    tested = suggestions.where("data_split = 'test'").collect()
     hits = sum(row.tag in own[row.unique_id] for row in tested)
     assert hits >= 1.5 * sum(len(own[x] & commonest) for x in own if x.endswith(HELD_OUT))
     assert rows_of(report.read()) == [(len(tested), pytest.approx(hits / len(tested)))]

@@ -45,7 +45,9 @@ def test_a_filter_on_the_day_prunes_the_daily_table(spark, data_dir):
     assert re.search(r"PartitionFilters: .*archive_day#\d+ = 2024-01-05", physical_plan(one_day))
 
 
-@pytest.mark.parametrize("name", ["top_pins_per_category", "top_tags_per_category", "trending_tags"])
+@pytest.mark.parametrize(
+    "name", ["top_pins_per_category", "top_tags_per_category", "trending_tags"]
+)
 def test_rankings_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 

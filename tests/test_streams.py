@@ -31,7 +31,7 @@ from feedclean.streaming.publish_audit import start_publish_audit
 from feedclean.streaming.resends import resend_bursts, start_session_tracker
 from feedclean.streaming.running import Progress, await_all
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.rows import DAY, HOUR, MESSAGES, RECORDS, body, frame, message, record, utc
+from tests.rows import HOUR, MESSAGES, RECORDS, body, frame, message, record, utc
 
 KEY_FIRST = (*CONTENT_KEY, *DETAIL_FIELDS)
 KEY_WIDTH = len(CONTENT_KEY)
@@ -266,7 +266,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, topic, new_table, tmp_pa
     query = cleaning.start_cleaner(topic, serving, Progress(str(tmp_path / "live"), "1 second"))
     try:
         for offset, title in enumerate(["One", "One", "Two"]):
-            topic.deliver(frame(spark, MESSAGES, [message(offset, body(title=title), offset * DAY)]))
+            topic.deliver(frame(spark, MESSAGES, [message(offset, body(title=title))]))
             query.processAllAvailable()
         assert query.isActive
     finally:

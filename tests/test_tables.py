@@ -1,5 +1,6 @@
 """Loads land whole and once, in a folder and in a database alike."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from uuid import uuid4
@@ -110,6 +111,19 @@ def test_compaction_remembers_removals_and_load_ids(monkeypatch, new_table, pair
     assert_holds(table, ("b", 1))
 
 
+def test_a_hot_key_among_old_rows_is_read_by_several_tasks(spark, setting, new_table):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10kb")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10kb")
+    table, numbers = new_table(), spark.range(80_000, numPartitions=8)
+    table.append(numbers.withColumn("name", F.when(F.col("id") < 100, F.col("id"))))
+    table.upsert(spark.range(10).withColumn("name", F.col("id")), ["name"])
+    placed = table.read().select(F.spark_partition_id(), "id")
+    task_rows = Counter(task for task, _ in rows_of(placed))
+    assert task_rows.total() == 80_000
+    assert max(task_rows.values()) < 60_000
+
+
 def test_a_missing_folder_table_is_an_error(new_table):
     with pytest.raises(FileNotFoundError):
         new_table().read()
