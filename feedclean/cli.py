@@ -16,10 +16,10 @@ from feedclean.commands import COMMANDS
 from feedclean.plans import all_plans
 from feedclean.schema import REQUEST_SCHEMA
 from feedclean.session import build_session
-from feedclean.sources.addresses import open_table, open_topic, read_records, read_rows
+from feedclean.sources import addresses
 from feedclean.sources.archive import Archive
 from feedclean.sources.tables import DayTable, FolderTable, Table
-from feedclean.sources.topics import DropFolder, Topic
+from feedclean.sources.topics import Topic
 from feedclean.streaming.running import Progress, await_all
 
 _TOPIC_HELP = "kafka://host:port/topic, or a folder"
@@ -35,10 +35,11 @@ _HELP = {
     date: "YYYY-MM-DD",
     "messages": _TOPIC_HELP,
     "objects": "the folder that holds raw_data, with one record per object",
-    "requests": f"a folder of Parquet files with the columns {REQUEST_SCHEMA}",
+    "requests": f"JSON files (*.json) with a body per line, or Parquet files of {REQUEST_SCHEMA}",
     "records": "raw records: JSON files (*.json), an archive, a table or Parquet files",
     "served": "the serving table: <JDBC URL>#table, a folder or Parquet files",
     "rule_table": "a table or Parquet files with the columns field_name and placeholder",
+    "attempts": "a table or Parquet files of the daily task's attempts",
 }
 
 
@@ -112,13 +113,13 @@ class _Opener:
         if kind is Topic:
             return self._topic(value)
         if kind is Table:
-            return open_table(self._spark, value, self._jdbc)
+            return addresses.open_table(self._spark, value, self._jdbc)
         if kind is Archive:
             return Archive(self._spark, value, self._archive)
         return kind(self._spark, value) if kind in (DayTable, FolderTable) else value
 
     def _topic(self, address: str) -> Topic:
-        return open_topic(self._spark, address, self._kafka, self._files)
+        return addresses.open_topic(self._spark, address, self._kafka, self._files)
 
     def _frame(self, name: str, address: str) -> DataFrame:
         match name:
@@ -127,12 +128,12 @@ class _Opener:
             case "objects":
                 return Archive(self._spark, address).read_objects()
             case "requests":
-                log = DropFolder(self._spark, address, REQUEST_SCHEMA, self._files)
-                return log.read_stream() if "checkpoint" in self._options else log.read()
+                streams = "checkpoint" in self._options
+                return addresses.read_requests(self._spark, address, self._files, as_stream=streams)
             case "records":
-                return read_records(self._spark, address, self._jdbc)
+                return addresses.read_records(self._spark, address, self._jdbc)
             case _:
-                return read_rows(self._spark, address, self._jdbc)
+                return addresses.read_rows(self._spark, address, self._jdbc)
 
 
 def _read_settings(file: Path | None) -> dict[str, dict[str, str]]:

@@ -13,6 +13,7 @@ from feedclean.operators.cleaning import clean_records
 from feedclean.operators.pins import latest_pins
 from feedclean.operators.preview import first_rows
 from feedclean.plans import all_plans
+from feedclean.plans.capture import Capture, numbered_records
 from feedclean.rules import CONTENT_KEY
 from feedclean.sources.archive import ARRIVAL_ORDER, Archive
 from feedclean.sources.tables import DayTable, FolderTable, Table
@@ -122,6 +123,32 @@ def compact(table: FolderTable) -> list[str]:
     return table.superseded_folders()
 
 
+def capture(
+    spark: SparkSession,
+    data_dir: str,
+    requests: DataFrame | None = None,
+    messages: DataFrame | None = None,
+    archive: Archive | None = None,
+    objects: DataFrame | None = None,
+    served: DataFrame | None = None,
+    attempts: DataFrame | None = None,
+    rule_table: DataFrame | None = None,
+) -> None:
+    """Copy live stores into a new capture, on which the plans can run."""
+    tables = {
+        "pin_requests": requests,
+        "pin_messages": messages,
+        "raw_pins": numbered_records(archive) if archive else None,
+        "archive_objects": objects,
+        "served_pins": served,
+        "scheduled_runs": attempts,
+        "placeholder_rules": rule_table,
+    }
+    for name, rows in tables.items():
+        if rows is not None:
+            Capture(spark, data_dir).add(name, rows)
+
+
 def plan(spark: SparkSession, name: str, data_dir: str, into: Table | None = None) -> DataFrame:
     """Run a job or report on a capture of the feed."""
     plans = all_plans()
@@ -182,5 +209,6 @@ COMMANDS: dict[str, Callable] = {
     "show": show,
     "show-days": show_days,
     "compact": compact,
+    "capture": capture,
     "plan": plan,
 }

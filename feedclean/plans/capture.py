@@ -3,8 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedclean import schema
+from feedclean.functions.times import DAY_SECONDS
+from feedclean.operators.ordered import with_row_number
+from feedclean.sources.archive import ARRIVAL_ORDER, Archive
 from feedclean.sources.topics import DropFolder, FolderTopic
 
 _RECORD_TYPES = {schema.MEMBER_COLUMNS[name]: kind for name, kind in schema.MEMBER_TYPES.items()}
@@ -23,6 +28,21 @@ _TABLES = {
 _BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 2**30)}
 
 
+def numbered_records(archive: Archive) -> DataFrame:
+    """A whole archive as a capture holds it, where every record has a ``seq`` and a time.
+
+    A record without a time gets the start of its day. If any lacks a ``seq``, all are numbered
+    anew in the archive's order of arrival.
+    """
+    midnight = F.timestamp_seconds(F.unix_date("archive_day").cast("bigint") * DAY_SECONDS)
+    records = archive.read_days(archive.days())
+    records = records.withColumn("ingest_ts", F.coalesce("ingest_ts", midnight))
+    if records.where(F.isnull("seq")).isEmpty():
+        return records
+    numbered = with_row_number(records, "arrival_no", [*ARRIVAL_ORDER, "unique_id"])
+    return numbered.withColumn("seq", F.col("arrival_no"))
+
+
 @dataclass(frozen=True)
 class Capture:
     """The tables in ``data_dir``, each a file or a folder named ``<table>.parquet``."""
@@ -36,6 +56,10 @@ class Capture:
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.schema(_TABLES[table]).parquet(self._path(table))
 
+    def add(self, table: str, rows: DataFrame) -> None:
+        """Store one of the tables, which the capture must not have yet."""
+        rows.select(*StructType.fromDDL(_TABLES[table]).names).write.parquet(self._path(table))
+
     @property
     def requests(self) -> DataFrame:
         """The bodies that clients posted, unchecked."""

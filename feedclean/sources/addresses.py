@@ -1,16 +1,18 @@
-"""Open topics, tables and raw records by address."""
+"""Open topics, tables, requests and raw records by address."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedclean.schema import MEMBER_COLUMNS
+from feedclean.schema import MEMBER_COLUMNS, REQUEST_SCHEMA
 from feedclean.sources.archive import ARCHIVE_SCHEMA, Archive
 from feedclean.sources.jdbc import JdbcTable
 from feedclean.sources.tables import FolderTable, Table
-from feedclean.sources.topics import FolderTopic, KafkaTopic, Topic
+from feedclean.sources.topics import DropFolder, FolderTopic, KafkaTopic, Topic
 
 _KAFKA_SCHEME = "kafka://"
+_JSON_LINES = (".json", ".jsonl")
 
 Options = Mapping[str, str] | None
 
@@ -47,8 +49,26 @@ def read_rows(spark: SparkSession, address: str, jdbc_options: Options = None) -
 
 def read_records(spark: SparkSession, address: str, jdbc_options: Options = None) -> DataFrame:
     """Raw records from files named ``*.json``, from a whole archive, or else by ``read_rows``."""
-    if address.endswith(".json"):
+    if address.endswith(_JSON_LINES):
         return spark.read.json(address, ARCHIVE_SCHEMA).withColumnsRenamed(MEMBER_COLUMNS)
     if not address.startswith("jdbc:") and (archive := Archive(spark, address)).exists():
         return archive.read_days(archive.days())
     return read_rows(spark, address, jdbc_options)
+
+
+def read_requests(
+    spark: SparkSession, address: str, file_options: Options = None, *, as_stream: bool = False
+) -> DataFrame:
+    """The requests in a folder of Parquet files, or one for each line of files named ``*.json``.
+
+    A line has no ``request_id``, and was received when its file was written.
+    """
+    if not address.endswith(_JSON_LINES):
+        log = DropFolder(spark, address, REQUEST_SCHEMA, file_options)
+        return log.read_stream() if as_stream else log.read()
+    reader = spark.readStream if as_stream else spark.read
+    return reader.load(address, "text", **(file_options or {})).select(
+        F.lit(None).cast("bigint").alias("request_id"),
+        F.col("_metadata.file_modification_time").alias("received_ts"),
+        F.col("value").alias("body"),
+    )

@@ -68,8 +68,10 @@ def start_publish_audit(
     """
     accepted = validate_records(requests).where("accepted")
     messages = parse_messages(topic.read_stream(), ["unique_id"]).where(F.isnotnull("unique_id"))
-    events = accepted.select("request_id", "unique_id", F.col("received_ts").alias("event_ts"))
-    events = events.unionByName(
+    request_id = F.coalesce("request_id", F.raise_error("The audit needs numbered requests"))
+    events = accepted.select(
+        request_id.alias("request_id"), "unique_id", F.col("received_ts").alias("event_ts")
+    ).unionByName(
         messages.select("unique_id", F.col("msg_ts").alias("event_ts")), allowMissingColumns=True
     )
 

@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import shlex
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from feedclean.operators.cleaning import project_output
 from feedclean.reports.reconcile import serving_against_daily
 from feedclean.sources.addresses import open_table
 from feedclean.sources.tables import DayTable
-from tests.comparing import assert_matches_sql, assert_same_frames
+from tests.comparing import assert_matches_sql, assert_same_frames, rows_of
 from tests.rows import body
 
 
@@ -20,7 +21,7 @@ from tests.rows import body
 def run(spark, tmp_path, awkward_dir, database_url):
     """Run a command line in which ``{out}``, ``{data}`` and ``{db}`` stand for locations."""
     places = {"out": tmp_path, "data": awkward_dir, "db": database_url}
-    return lambda line: main([word.format(**places) for word in line.split()])
+    return lambda line: main([word.format(**places) for word in shlex.split(line)])
 
 
 @pytest.fixture
@@ -76,8 +77,88 @@ def test_an_archive_of_single_records_can_be_cleaned_in_three_ways(run, spark, s
         assert_same_frames(project_output(day), stored("clean"))
 
 
-def test_a_plan_is_run_by_name(run, stored, awkward_dir):
-    run("plan --name missed_days --data-dir {data} --into {out}/missed")
-    assert_matches_sql(stored("missed"), "missed_days", awkward_dir)
+def test_lines_of_json_are_archived_captured_and_reported_on(run, stored, tmp_path):
+    (tmp_path / "in").mkdir()
+    lines = [body(title="First"), body(index="cannot be read"), body(title="Last")]
+    (tmp_path / "in/posted.json").write_text("\n".join(lines))
+    run(
+        "feed --requests {out}/in/*.json --topic {out}/topic --rejects {out}/rejects"
+        " --archive {out}/archive --set-aside {out}/set_aside --checkpoint {out}/progress"
+    )
+    assert [row.failed_fields for row in stored("rejects").collect()] == ["index"]
+
+    run("capture --data-dir {out}/capture --archive {out}/archive --messages {out}/topic")
+    for name in ("pin_history", "topic_archive_reconcile"):
+        run(f"plan --name {name} --data-dir {{out}}/capture --into {{out}}/{name}")
+    versions = stored("pin_history").select("version_no", "title")
+    assert sorted(rows_of(versions)) == [(1, "First"), (2, "Last")]
+    assert stored("topic_archive_reconcile").isEmpty()
+
+
+def test_an_unknown_plan_is_refused(run):
     with pytest.raises(ValueError, match="no plan 'missed_nights'"):
         run("plan --name missed_nights --data-dir {data}")
+
+
+RECORDS = "--records {data}/raw_pins.parquet"
+TOPIC = "--topic {data}/pin_messages.parquet --checkpoint {out}/progress"
+OBJECTS = "--objects {out}/objects"
+
+# Command lines that, run in order, leave rows in the table {out}/t.
+SESSIONS = [
+    ["serve --serving {out}/t " + TOPIC],
+    ["serve-resume --serving {out}/t " + TOPIC],
+    ["serve-bounded --passed {out}/t --horizon '3 days' " + TOPIC],
+    ["serve-latest --current {out}/t " + TOPIC],
+    ["copy-topic --copy {out}/t " + TOPIC],
+    ["dead-letters --usable {out}/u --dead-letters {out}/t " + TOPIC],
+    ["watch-volume --figures {out}/t " + TOPIC],
+    ["watch-placeholders --windows {out}/t " + TOPIC],
+    ["watch-resends --sessions {out}/t --gap-seconds 60 " + TOPIC],
+    ["watch-lateness --late {out}/t --marks {out}/m " + TOPIC],
+    [
+        "watch-publishing --requests {data}/pin_requests.parquet --verdicts {out}/t"
+        " --sightings {out}/s " + TOPIC
+    ],
+    ["publish --requests {data}/pin_requests.parquet --topic {out}/topic --rejects {out}/t"],
+    [
+        "archive --archive {out}/a --set-aside {out}/s " + TOPIC,
+        "backfill --archive {out}/a --table {out}/d",
+        "show-days --table {out}/d",
+        "scan --archive {out}/a --first-day 2024-01-01 --last-day 2024-01-05",
+        "follow-archive --archive {out}/a --table {out}/t --checkpoint {out}/follower",
+    ],
+    [
+        "append --serving {out}/s --load-id first " + RECORDS,
+        "upsert --serving {out}/s " + RECORDS,
+        "compact --table {out}/s",
+        "repair --serving {out}/s",
+        "show --table {out}/s",
+        "summarize-served --served {out}/s --served-filter {out}/f",
+        "export --serving {out}/s --target {out}/t",
+    ],
+    ["load-new --table {out}/t --first-day 2024-01-01 --last-day 2024-01-05 " + RECORDS],
+    ["quarantine --quarantine {out}/t " + RECORDS],
+    ["summarize-days --summaries {out}/t " + RECORDS],
+    [
+        "learn-categories --model {out}/m --report {out}/r --into {out}/p " + RECORDS,
+        "predict-categories --model {out}/m --into {out}/t " + RECORDS,
+    ],
+    ["learn-tags --model {out}/m --report {out}/r --into {out}/t " + RECORDS],
+    [
+        "replay-objects --topic {out}/topic --skipped {out}/s " + OBJECTS,
+        "upsert-objects --messages {out}/topic --store {out}/t --set-aside {out}/u " + OBJECTS,
+    ],
+    ["compact-objects --target {out}/t --quarantine {out}/q " + OBJECTS],
+    ["refile-objects --corrected {out}/t " + OBJECTS],
+]
+
+
+@pytest.mark.parametrize("lines", SESSIONS, ids=lambda lines: lines[0].split()[0])
+def test_commands_reach_their_jobs(run, stored, tmp_path, lines):
+    folder = tmp_path / "objects/raw_data/year=2024/month=01/day=05"
+    folder.mkdir(parents=True)
+    (folder / "a_1.json").write_text(body())
+    for line in lines:
+        run(line)
+    assert not stored("t").isEmpty()
