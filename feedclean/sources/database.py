@@ -41,6 +41,14 @@ class Database:
         """A table's rows. The database's own options win over ``options``."""
         return self._spark.read.jdbc(self._url, table, properties={**options, **self._options})
 
+    def read_by_remainder(self, table: str, number: str) -> DataFrame:
+        """All of a table's rows, shared among the connections by a non-negative SQL expression."""
+        if "partitionColumn" in self._options:
+            return self.read(table)
+        parts = int(self._options["numPartitions"])
+        shares = [f"MOD({number}, {parts}) = {part}" for part in range(parts)]
+        return self._spark.read.jdbc(self._url, table, predicates=shares, properties=self._options)
+
     def write(self, table: str, rows: DataFrame) -> None:
         """Insert rows from the executors, creating the table if need be. This is not atomic."""
         if self._url.startswith("jdbc:postgresql:"):

@@ -46,10 +46,16 @@ class JdbcTable:
             self._database.execute(f'ALTER TABLE {self._name} ADD PRIMARY KEY ("{ROW_ID}")')
 
     def read(self) -> DataFrame:
-        """The table's rows, fetched in parallel if it has a ``row_id`` or the options say how."""
-        rows = self._database.read(self._name)
-        if ROW_ID not in rows.columns:
-            return rows
+        """The table's rows, fetched in parallel.
+
+        Unless the options say how, they are split by ``row_id``. A table that was made elsewhere
+        has none, and is split by the length of its rows' text.
+        """
+        types = dict(self._database.read(self._name).dtypes)
+        if ROW_ID not in types:
+            texts = (name for name, kind in types.items() if kind == "string")
+            length = " + ".join(f'COALESCE(LENGTH("{name}"), 0)' for name in texts)
+            return self._database.read_by_remainder(self._name, length or "0")
         bounds = {
             bound: str(self._database.number(f'SELECT {end}("{ROW_ID}") FROM {self._name}'))
             for bound, end in (("lowerBound", "MIN"), ("upperBound", "MAX"))

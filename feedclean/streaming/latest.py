@@ -1,8 +1,8 @@
 """Keep tables of current rows, whatever order the records come in.
 
 These streams have no state. Each batch is reduced to its own newest rows and upserted with their
-versions, so a batch costs the same however large the table is, and an old row never replaces a
-newer one, not even after the checkpoint was lost.
+versions, so the stream does not have to read the table, and an old row never replaces a newer one,
+not even after the checkpoint was lost.
 """
 
 from collections.abc import Sequence

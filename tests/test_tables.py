@@ -176,6 +176,14 @@ def test_a_database_table_is_read_in_parallel(spark, database_url):
     assert table.read().select(F.spark_partition_id()).distinct().count() == 4
 
 
+def test_a_database_table_without_a_key_is_read_whole_and_in_parallel(spark, database_url, pairs):
+    name, stored = f"t_{uuid4().hex[:8]}", [(None, 0), *(("é" * size, size) for size in range(9))]
+    pairs(*stored).write.jdbc(database_url, name)
+    table = JdbcTable(spark, database_url, name, {"numPartitions": "4"})
+    assert_holds(table, *stored)
+    assert table.read().select(F.spark_partition_id()).distinct().count() == 4
+
+
 def test_text_can_be_made_fit_for_postgresql(pairs):
     fit = without_nul(pairs(("a\0b\0", 1), (None, 2)))
     assert rows_of(fit) == [("a\ufffdb\ufffd", 1), (None, 2)]
