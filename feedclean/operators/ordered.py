@@ -44,7 +44,8 @@ def with_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     if row_total <= MIN_BLOCK_ROWS:
         return rows.withColumn("block", F.lit(None).cast("int"))
     position = F.struct(*order)
-    drawn = rows.sample(min(1 / MIN_BLOCK_ROWS, MAX_CUTS / row_total), seed=0).groupBy(key)
+    share = min(1 / MIN_BLOCK_ROWS, 0.9 * MAX_CUTS / row_total)
+    drawn = rows.sample(share, seed=0).limit(MAX_CUTS).groupBy(key)
     cuts = materialize(drawn.agg(F.sort_array(F.collect_list(position)).alias("cuts")))
     block = F.when(F.isnotnull("cuts"), _count_up_to(F.col("cuts"), position))
     return rows.join(F.broadcast(cuts), key, "left").withColumn("block", block).drop("cuts")
@@ -129,7 +130,7 @@ def find_runs(rows: DataFrame, key: str, order: Sequence[str], state: str) -> Da
     ``row_total``. ``order`` must leave no ties.
     """
     runs = materialize(_runs_in_blocks(with_blocks(rows, key, order), key, order, state))
-    # A cut makes at most two blocks, so this table has about 2 * MAX_CUTS rows at most.
+    # A cut makes at most two blocks, so this table has at most 2 * MAX_CUTS rows.
     offsets = F.broadcast(materialize(_runs_before_blocks(runs, key, state)))
     return (
         runs.join(offsets, [key, "block"], "left")

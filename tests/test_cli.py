@@ -1,4 +1,4 @@
-"""The command line, from its arguments to the stores that it fills."""
+"""The command line, from its arguments to the stores that it fills. All pins are made up."""
 
 import inspect
 import json

@@ -1,4 +1,7 @@
-"""What the batch jobs store beside their results, and that they are safe to run again."""
+"""What the batch jobs store beside their results, and that they are safe to run again.
+
+The inputs are made up for the tests, and some are damaged on purpose.
+"""
 
 from datetime import date, timedelta
 
@@ -172,6 +175,14 @@ def test_a_repeated_upsert_changes_nothing(awkward, any_table):
     assert_same_rows(rows_of(any_table.read()), merged)
 
 
+def test_an_upsert_can_note_what_it_did(spark, any_table):
+    for ids in (["a", "b"], ["b", "c"]):
+        records = frame(spark, rows.RECORDS, (record(1, unique_id=x) for x in ids))
+        serving.upsert_latest(records, any_table, action_column="last_action")
+    actions = dict(rows_of(any_table.read().select("unique_id", "last_action")))
+    assert actions == {"a": "inserted", "b": "updated", "c": "inserted"}
+
+
 def test_a_repair_rewrites_the_table(awkward, any_table):
     any_table.append(awkward.served)
     serving.repair(any_table)

@@ -2,6 +2,7 @@
 
 Most tests deliver their input in parts with the times all mixed up. After the first part, a batch
 fails once its rows have been written, so that the restart is handed the same batch again.
+The messages and the failures are made up for the tests.
 """
 
 from collections import defaultdict
@@ -31,7 +32,19 @@ from feedclean.streaming.publish_audit import start_publish_audit
 from feedclean.streaming.resends import resend_bursts, start_session_tracker
 from feedclean.streaming.running import Progress, await_all
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.rows import HOUR, MESSAGES, RECORDS, body, frame, message, record, utc
+from tests.rows import (
+    HOUR,
+    MESSAGES,
+    RECORDS,
+    REQUESTS,
+    at,
+    body,
+    frame,
+    message,
+    record,
+    request,
+    utc,
+)
 
 KEY_FIRST = (*CONTENT_KEY, *DETAIL_FIELDS)
 KEY_WIDTH = len(CONTENT_KEY)
@@ -144,6 +157,13 @@ def test_the_bounded_cleaner_remembers_across_restarts_and_then_forgets(
     assert sorted(row.msg_offset for row in passed.read().collect()) == [0, 2, 3]
 
 
+def test_the_bounded_cleaner_starts_with_an_unset_clock(spark, topic, new_table, progress):
+    passed = new_table()
+    topic.deliver(frame(spark, MESSAGES, [message(0, body(), -at(0).timestamp())]))
+    await_all(cleaning.start_bounded_cleaner(topic, passed, progress))
+    assert passed.read().count() == 1
+
+
 def test_every_message_reaches_one_output(awkward, topic, flaky, new_table, progress, consume):
     usable = new_table()
     consume(lambda: cleaning.start_dead_letter_router(topic, usable, flaky, progress), flaky)
@@ -203,6 +223,20 @@ def test_requests_await_their_match(spark, awkward, topic, flaky, new_table, pro
     assert_matches_sql(flaky.read(), "stream_publish_audit", awkward.data_dir)
 
 
+def test_a_batch_of_nothing_usable_changes_nothing(spark, topic, new_table, progress, tmp_path):
+    log = DropFolder(spark, str(tmp_path / "requests"), REQUEST_SCHEMA)
+    log.deliver(frame(spark, REQUESTS, [request(1, body())]))
+    sessions, verdicts, sightings = new_table(), new_table(), new_table()
+    for offset, value in enumerate([body(), None]):
+        topic.deliver(frame(spark, MESSAGES, [message(offset, value)]))
+        await_all(
+            start_session_tracker(topic, sessions, Progress(str(tmp_path / "sessions"))),
+            start_publish_audit(log.read_stream(), topic, verdicts, sightings, progress),
+        )
+    assert [row.message_total for row in sessions.read().collect()] == [1]
+    assert [row.published for row in verdicts.read().collect()] == [True]
+
+
 def test_the_archive_follower_corrects_earlier_days(awkward, archive, flaky, progress):
     def run():
         await_all(latest.start_archive_follower(archive, flaky, progress))

@@ -1,4 +1,4 @@
-"""Loads land whole and once, in a folder and in a database alike."""
+"""Loads land whole and once, in a folder and in a database alike. The rows are made up."""
 
 from collections import Counter
 from datetime import date
