@@ -39,10 +39,12 @@ def start_archiver(
         .select(*MESSAGE_POSITION, "msg_ts", "msg_value", unfiled_reason().alias("reason"))
         .where(F.isnotnull("reason"))
     )
-    return [
-        progress.of("filed").start(filing),
-        append_to(unfiled, set_aside, progress.of("set_aside")),
-    ]
+    filed = progress.of("filed").start(filing)
+    try:
+        return [filed, append_to(unfiled, set_aside, progress.of("set_aside"))]
+    except BaseException:
+        filed.stop()
+        raise
 
 
 def start_topic_copy(topic: Topic, copy: Table, progress: Progress) -> StreamingQuery:

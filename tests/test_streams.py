@@ -10,6 +10,7 @@ from datetime import timedelta
 from itertools import pairwise
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from feedclean.reports.reconcile import serving_against_daily
 from feedclean.rules import CONTENT_KEY, DETAIL_FIELDS
 from feedclean.schema import MESSAGE_POSITION, RECORD_COLUMNS, REQUEST_SCHEMA
 from feedclean.session import STREAM_STATE_SETTINGS, defaulting_to
+from feedclean.sources.jdbc import JdbcTable
 from feedclean.sources.tables import DayTable
 from feedclean.sources.topics import DropFolder
 from feedclean.streaming import cleaning, latest, volume
@@ -278,6 +280,22 @@ def test_a_stream_refuses_to_hide_an_archives_files(spark, topic, archive, new_t
         start_archiver(topic, archive, new_table(), progress)
 
 
+def test_an_archiver_that_cannot_start_leaves_nothing_running(spark, topic, archive, progress):
+    topic.create()
+    unreachable = JdbcTable(spark, "jdbc:derby:memory:absent", "set_aside")
+    with pytest.raises(Py4JJavaError, match="not found"):
+        start_archiver(topic, archive, unreachable, progress)
+    assert spark.streams.active == []
+
+
+def test_the_audit_refuses_requests_without_numbers(spark, topic, new_table, progress, tmp_path):
+    topic.create()
+    log = DropFolder(spark, str(tmp_path / "requests"), REQUEST_SCHEMA)
+    log.deliver(frame(spark, REQUESTS, [request(None, body())]))
+    with pytest.raises(StreamingQueryException, match="needs numbered requests"):
+        await_all(start_publish_audit(log.read_stream(), topic, new_table(), new_table(), progress))
+
+
 def test_the_whole_feed_resumes(spark, awkward, topic, archive, new_table, progress, tmp_path):
     log = DropFolder(spark, str(tmp_path / "requests"), REQUEST_SCHEMA)
     feed = Feed(Flaky(topic), new_table(), archive, new_table(), serving=new_table())
