@@ -23,7 +23,7 @@ _BLOCKS_PER_DOUBLING = 256
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
-def _count_up_to(ascending: Column, value: Column) -> Column:
+def count_up_to(ascending: Column, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search."""
 
     def advance(found: Column, step: Column) -> Column:
@@ -47,7 +47,7 @@ def with_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     share = min(1 / MIN_BLOCK_ROWS, 0.9 * MAX_CUTS / row_total)
     drawn = rows.sample(share, seed=0).limit(MAX_CUTS).groupBy(key)
     cuts = materialize(drawn.agg(F.sort_array(F.collect_list(position)).alias("cuts")))
-    block = F.when(F.isnotnull("cuts"), _count_up_to(F.col("cuts"), position))
+    block = F.when(F.isnotnull("cuts"), count_up_to(F.col("cuts"), position))
     return rows.join(F.broadcast(cuts), key, "left").withColumn("block", block).drop("cuts")
 
 
