@@ -23,6 +23,9 @@ LANDING_SIZE = 12
 
 # In the landing, being one document off is as bad as being off by this share of its mean size.
 _DOCUMENT_COST = 0.05
+
+# A document of more than this many times the mean size is outsized.
+_OUTSIZED = 4
 _TOLERANCE = 1e-9
 
 
@@ -30,25 +33,60 @@ def _undecided(chances: np.ndarray) -> np.ndarray:
     return np.flatnonzero((chances > 0) & (chances < 1))
 
 
+def _reach(chances: np.ndarray, direction: np.ndarray) -> np.ndarray:
+    """How far each row of chances can move in its direction before one of them is 0 or 1."""
+    with np.errstate(divide="ignore"):
+        return (np.where(direction > 0, 1 - chances, chances) / abs(direction)).min(axis=-1)
+
+
+def _snapped(chances: np.ndarray) -> np.ndarray:
+    return np.where(abs(chances - chances.round()) < _TOLERANCE, chances.round(), chances)
+
+
+def _decide_longest(
+    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator
+) -> np.ndarray | None:
+    """Decide the first of some documents of falling size, while all others make up for it.
+
+    The longer half of them moves against it and the shorter half with it. If they can make up for
+    only one of its two outcomes, that one is taken. None if they can for neither.
+    """
+    is_longer = np.arange(1, len(sizes)) <= len(sizes) // 2
+    halves = np.array([is_longer, ~is_longer]) * (chances * (1 - chances))[1:]
+    totals = np.array([np.ones(len(sizes)), sizes])
+    shares, _, rank, _ = np.linalg.lstsq(totals[:, 1:] @ halves.T, -totals[:, 0], _TOLERANCE)
+    direction = np.append(1, shares @ halves)
+    drawn = int(random.random() < chances[0])
+    for step in (drawn - chances[0], 1 - drawn - chances[0]):
+        if rank == 2 and _reach(chances, step * direction) >= 1:
+            return _snapped(chances + step * direction)
+    return None
+
+
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Decide all but ``LANDING_SIZE`` chances, keeping their sum and their sum weighted by size.
 
-    For three documents, the null space of the two totals is spanned by the cross product of their
-    sizes with (1, 1, 1). Each triple moves along it until one of them reaches 0 or 1.
+    Outsized documents go first, as nothing could balance them at the end. The others go in triples
+    of like size. For three documents, the null space of the two totals is spanned by the cross
+    product of their sizes with (1, 1, 1), along which they move until one of them is decided.
     """
-    chances = chances.copy()
+    order = np.argsort(-sizes, kind="stable")
+    chances, sizes = chances[order], sizes[order]
+    while len(waiting := _undecided(chances)) > LANDING_SIZE:
+        if sizes[waiting[0]] <= _OUTSIZED * sizes[waiting].mean():
+            break
+        if (moved := _decide_longest(chances[waiting], sizes[waiting], random)) is None:
+            break
+        chances[waiting] = moved
     while (surplus := len(waiting := _undecided(chances)) - LANDING_SIZE) > 0:
         triples = waiting[: 3 * min(len(waiting) // 3, surplus)].reshape(-1, 3)
         direction = np.cross(sizes[triples], np.ones(3))
         direction[~direction.any(axis=1)] = (1, -1, 0)
-        now = chances[triples]
-        with np.errstate(divide="ignore"):
-            forward = (np.where(direction > 0, 1 - now, now) / abs(direction)).min(axis=1)
-            backward = (np.where(direction > 0, now, 1 - now) / abs(direction)).min(axis=1)
+        forward, backward = (_reach(chances[triples], way) for way in (direction, -direction))
         advances = random.random(len(triples)) * (forward + backward) < backward
-        moved = now + np.where(advances, forward, -backward)[:, None] * direction
-        chances[triples] = np.where(abs(moved - moved.round()) < _TOLERANCE, moved.round(), moved)
-    return chances
+        steps = np.where(advances, forward, -backward)[:, None] * direction
+        chances[triples] = _snapped(chances[triples] + steps)
+    return chances[np.argsort(order)]
 
 
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -64,8 +102,7 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _decide_block(block: pa.Table) -> pa.Table:
-    # Neighbours in size form the triples, so long documents are decided against each other.
-    block = block.sort_by([("size", "descending"), ("ticket", "ascending")])
+    block = block.sort_by("ticket")
     sizes, block_count = block["size"].to_numpy(), block["blocks"][0].as_py()
     random = np.random.default_rng([block_count, block["ticket"][0].as_py() % 2**64])
     chances = fly(block["chance"].to_numpy(), sizes, random)
@@ -103,8 +140,9 @@ def plan_mix(
     all documents by weight, but none gives more than ``max_copies`` times its own. The result has
     ``doc_id``, ``source``, ``size`` in words, the source's ``source_size`` and ``target``,
     ``copies`` and the words ``taken``. A source misses its target by less than its longest
-    document, and usually by a few words. Only the ``LANDING_SIZE`` last documents of a source are
-    not drawn with exactly their probability. The same seed gives the same mix on any cluster.
+    document, and usually by a few words. Each document is drawn with exactly its probability, but
+    for the ``LANDING_SIZE`` last of a source and those too long for the rest to make up for. The
+    same seed gives the same mix on any cluster.
 
     A null text has no words. Null is a source, and an id, like any other. A source whose weight is
     missing, null or negative gives nothing, and of its several weights the greatest counts. Rows
