@@ -101,7 +101,7 @@ def drop_contaminated(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def cut_contaminated(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """All rows of ``docs``, with each hit word and the separators after it taken out of ``text``."""
+    """All rows of ``docs``, with each hit word and the separators after it cut from ``text``."""
     hit = saved(findings.where(F.size("hit_words") > 0).select("doc_id", "text_hash", "hit_words"))
     text = F.make_valid_utf8("row.text")
     pieces = F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)

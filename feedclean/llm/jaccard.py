@@ -9,6 +9,10 @@ that share a *prefix* shingle form a tile. A set's prefix is so many of its rare
 similar sets must have one of them in common (Chaudhuri, Ganti and Kaushik, "A primitive operator
 for similarity joins in data cleaning", 2006). Most documents share none and enter no tile, and
 boilerplate is too common to be in a prefix. Every pair is in at most one tile, and none is lost.
+
+Counting the links among n near copies takes n * n comparisons, though in bounded tiles. Where only
+the groups are wanted, such a crowd is first tied to one of its blocks, in n steps, and what hangs
+together by then is not compared again.
 """
 
 from collections.abc import Iterator
@@ -30,6 +34,10 @@ from feedclean.operators.joins import join_lookup
 
 # A block holds about this many sets at most, however small they are.
 _BLOCK_SETS = 512
+
+# A shelf of this many blocks is a crowd: below it, comparing them all is cheaper than two passes.
+_CROWD_BLOCKS = 8
+
 _ROWS_PER_BATCH = 10_000
 
 
@@ -89,57 +97,77 @@ def _sets(chunks: Chunks, similarity: Similarity) -> DataFrame:
     return saved(chunks.receive(shared, describe, schema))
 
 
-def _blocks(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``block`` of each set: a bounded part of one size band of one family.
+def _shelves(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``shelf`` of each set that could link: one size band of one family.
 
     A set's family is the smallest id with which it shares a prefix shingle. This puts near copies
-    into the same blocks and strangers into different ones, which keeps the tiles few.
+    together and strangers apart, which keeps the tiles few.
     """
+    postings = sets.select("doc_id", "n_shingles", F.explode("prefix").alias("shingle"))
     firsts = (
         postings.groupBy("shingle")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
     # Each band is a little wider than the threshold allows, so links reach only the next band.
-    band = F.floor(F.log(1.001 / similarity.ratio, "n_shingles"))
-    banded = saved(
+    band = F.floor(F.log(1.001 / similarity.ratio, "n_shingles")).alias("band")
+    shelf = F.struct(F.min("first_id").alias("family"), F.lit(False).alias("is_connected"), band)
+    return saved(
         join_lookup(postings, saved(firsts.drop("holders")), "shingle")
         .groupBy("doc_id", "n_shingles")
-        .agg(F.struct(F.min("first_id").alias("family"), band.alias("band")).alias("shelf"))
-    )
-    load = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / _BLOCK_SETS))
-    crowded = banded.groupBy("shelf").agg(F.ceil(F.sum(load)).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
-    return saved(
-        join_lookup(banded, saved(crowded), "shelf", "left").select(
-            "doc_id", F.col("shelf").withField("part", part).alias("block")
-        )
+        .agg(shelf.alias("shelf"))
     )
 
 
-def _tiled(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set once for every tile that its block is in, sorted as ``tiles_in`` needs them."""
-    sets = sets.where(F.isnotnull("prefix"))
-    postings = sets.select("doc_id", "n_shingles", F.explode("prefix").alias("shingle"))
-    blocks = _blocks(postings, similarity)
+def _blocks(shelves: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``block`` of each set, which is one of the bounded ``parts`` of its shelf."""
+    share = F.col("n_shingles") / similarity.block_shingles
+    load = F.least(F.greatest(share, F.lit(1 / _BLOCK_SETS)), F.lit(1.0))
+    crowded = shelves.groupBy("shelf").agg(F.ceil(F.sum(load)).alias("parts")).where("parts > 1")
+    block = F.struct("shelf", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
+    parted = join_lookup(shelves, saved(crowded), "shelf", "left").fillna({"parts": 1})
+    return saved(parted.select("doc_id", block.alias("block"), "parts"))
+
 
-    held = blocks.join(sets, "doc_id").select(F.explode("prefix"), "block").distinct()
+def _tiles(sets: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``left`` and ``right`` blocks of each tile that may hold a link that is still needed."""
+    shelf = F.struct("block.shelf", "parts")
+    held = blocks.join(sets, "doc_id").select(F.explode("prefix"), shelf).distinct()
     neighbours = (
-        held.toDF("shingle", "left")
-        .join(held.toDF("shingle", "right"), "shingle")
-        .where("left < right and abs(left.band - right.band) <= 1")
-        .select("left", "right")
+        held.toDF("shingle", "a")
+        .join(held.toDF("shingle", "b"), "shingle")
+        .where("a < b and abs(a.shelf.band - b.shelf.band) <= 1")
+        .select("a", "b")
     )
-    tiles = neighbours.union(blocks.select("block", "block")).distinct()
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+    in_one_family = F.col("a.shelf.family") == F.col("b.shelf.family")
+    a_parts, b_parts = (F.sequence(F.lit(0), F.col(f"{end}.parts") - 1) for end in "ab")
     return (
-        sides.join(blocks, "block")
-        .join(sets.select("doc_id", "shingles"), "doc_id")
+        neighbours.union(blocks.select(shelf, shelf))
+        .where(~(F.expr("a.shelf.is_connected and b.shelf.is_connected") & in_one_family))
+        .distinct()
+        .withColumn("a_part", F.explode(a_parts))
+        .withColumn("b_part", F.explode(b_parts))
+        .select(*(F.struct(f"{end}.shelf", F.col(f"{end}_part").alias("part")) for end in "ab"))
+        .toDF("left", "right")
+        .where("left <= right")
+    )
+
+
+def _filled(tiles: DataFrame, blocks: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set once for every tile that its block is in, sorted as ``tiles_in`` needs them."""
+    return (
+        tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+        .join(blocks.drop("parts"), "block")
+        .join(sets.select("doc_id", "shingles").dropna(), "doc_id")
         .repartition("left", "right")
         .sortWithinPartitions("left", "right", "block")
     )
 
 
+def _tiled(sets: DataFrame, blocks: DataFrame) -> DataFrame:
+    return _filled(_tiles(sets.where(F.isnotnull("prefix")), blocks), blocks, sets)
+
+
 @keeping_only_result
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """All links, as ``left_id`` < ``right_id``, their ``jaccard`` and ``is_copy``.
@@ -159,7 +187,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     chunks = Chunks.of(docs, similarity.chunk_bytes)
     sets = _sets(chunks, similarity)
     schema = "left_id bigint, right_id bigint, jaccard double"
-    links = _tiled(sets, similarity).mapInArrow(list_links, schema)
+    blocks = _blocks(_shelves(sets, similarity), similarity)
+    links = _tiled(sets, blocks).mapInArrow(list_links, schema)
     worded = sets.where("n_shingles > 0").select(F.col("doc_id").alias("original_id"))
     copies = join_lookup(chunks.copies, worded, "original_id")
     return links.withColumn("is_copy", F.lit(False)).union(
@@ -167,7 +196,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     )
 
 
-def _tile_groups(tiled: DataFrame, ratio: Fraction) -> DataFrame:
+def _tile_groups(tiled: DataFrame, ratio: Fraction, count_links: bool) -> DataFrame:
     """For each linked set of each tile: its ``n_links`` there, and the least id that they reach.
 
     A tile of near copies thus gives one row per set, however many links it holds.
@@ -177,7 +206,7 @@ def _tile_groups(tiled: DataFrame, ratio: Fraction) -> DataFrame:
         rows = []
         for tile in tiles_in(batches):
             roots, degrees = tile.doc_ids.copy(), np.zeros(len(tile.doc_ids), np.int64)
-            for row, others, _ in tile.links(ratio):
+            for row, others, _ in tile.links(ratio, None if count_links else roots):
                 degrees[row] += len(others)
                 degrees[others] += 1
                 if (roots[others] != roots[row]).any():
@@ -214,23 +243,51 @@ def _components(tile_groups: DataFrame) -> DataFrame:
     )
 
 
+def _connect(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """``_components`` of all sets. Its ``n_links`` holds only if links are counted."""
+    shelves, ratio = _shelves(sets, similarity), similarity.ratio
+    blocks = _blocks(shelves, similarity)
+    if count_links or (crowds := blocks.where(F.col("parts") >= _CROWD_BLOCKS)).isEmpty():
+        return _components(_tile_groups(_tiled(sets, blocks), ratio, count_links))
+
+    hub = F.col("block").withField("part", F.lit(0).cast("bigint"))
+    spokes = crowds.select(hub.alias("left"), F.col("block").alias("right")).distinct()
+    early = _tile_groups(_filled(spokes, crowds, sets), ratio, count_links)
+    # The greatest group on a crowded shelf becomes a family, whose members need no more tiles.
+    tied = saved(shelves.join(_components(early), "doc_id", "left"))
+    greatest = saved(
+        tied.groupBy("shelf", "component_id")
+        .count()
+        .dropna()
+        .groupBy("shelf")
+        .agg(F.max(F.struct("count", "component_id"))["component_id"].alias("greatest_id"))
+    )
+    moved = F.col("shelf").withField("family", F.col("greatest_id"))
+    moved = moved.withField("is_connected", F.lit(True))
+    shelf = F.when(F.col("component_id") == F.col("greatest_id"), moved).otherwise(F.col("shelf"))
+    shelves = saved(join_lookup(tied, greatest, "shelf", "left").withColumn("shelf", shelf))
+    late = _tile_groups(_tiled(sets, _blocks(shelves, similarity)), ratio, count_links)
+    return _components(early.unionByName(late))
+
+
 @keeping_only_result
-def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similarity_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, count_links: bool = True
+) -> DataFrame:
     """One row for each id: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, the document's own included. ``n_links``
-    counts the other distinct texts that its text links to, and ``original_id`` is the smallest id
-    with the very same text.
+    counts the other distinct texts that its text links to, and is null without ``count_links``.
+    ``original_id`` is the smallest id with the very same text.
 
     A null text has no words, rows without an id are left out, an id with several rows counts once
     with its greatest text, and other columns are ignored.
     """
     chunks = Chunks.of(docs, similarity.chunk_bytes)
     sets = _sets(chunks, similarity)
-    linked = _components(_tile_groups(_tiled(sets, similarity), similarity.ratio))
     originals = saved(
         sets.select("doc_id", "n_shingles")
-        .join(linked, "doc_id", "left")
+        .join(_connect(sets, similarity, count_links), "doc_id", "left")
         .withColumnRenamed("doc_id", "original_id")
     )
     everyone = originals.withColumn("doc_id", F.col("original_id")).unionByName(
@@ -241,13 +298,13 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
         "doc_id",
         "n_shingles",
         F.coalesce(reached, "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        F.when(F.lit(count_links), F.zeroifnull("n_links")).alias("n_links"),
         "original_id",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs``, unchanged, whose id is the smallest of its group or null."""
-    groups = similarity_groups(docs, similarity)
+    groups = similarity_groups(docs, similarity, count_links=False)
     later = groups.where("doc_id > component_id").select("doc_id")
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")

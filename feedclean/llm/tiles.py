@@ -67,26 +67,32 @@ def _overlaps(members: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tile:
-    """The first ``split`` sets against the others, or against each other if there are no others."""
+    """The first ``split`` sets against the others or, without a split, all against each other."""
 
     doc_ids: np.ndarray
     sets: Sequence[np.ndarray]
-    split: int
+    split: int | None = None
 
-    def links(self, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """A set's number, the numbers of the sets that it links to, and their similarities."""
+    def links(
+        self, threshold: Fraction, groups: np.ndarray | None = None
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """A set's number, the numbers of the sets that it links to, and their similarities.
+
+        Sets with the same entry in ``groups``, which the caller may update, are not compared.
+        """
         sizes, bitmaps = np.array(list(map(len, self.sets))), _bitmaps(self.sets)
 
         def suffices(overlap: np.ndarray, total: np.ndarray) -> np.ndarray:
             return overlap * threshold.denominator >= (total - overlap) * threshold.numerator
 
-        for row in range(min(self.split, len(sizes) - 1)):
-            first = self.split if self.split < len(sizes) else row + 1
+        for row in range(len(sizes) - 1 if self.split is None else self.split):
+            first = row + 1 if self.split is None else self.split
             totals = sizes[row] + sizes[first:]
             # Each bit that differs stands for at least one member that only one of the two has.
             unshared = np.bitwise_count(bitmaps[first:] ^ bitmaps[row]).sum(axis=1, dtype=np.int64)
             at_most = np.minimum((totals - unshared) // 2, np.minimum(sizes[first:], sizes[row]))
-            possible = np.flatnonzero(suffices(at_most, totals))
+            are_apart = True if groups is None else groups[first:] != groups[row]
+            possible = np.flatnonzero(suffices(at_most, totals) & are_apart)
             if len(possible):
                 others, totals = first + possible, totals[possible]
                 shared = _overlaps(self.sets[row], [self.sets[other] for other in others.tolist()])
@@ -97,10 +103,10 @@ class Tile:
 def tiles_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Tile]:
     """Gather rows that come sorted by ``left``, ``right`` and ``block``, one tile at a time."""
     rows = (row for batch in batches for row in batch.to_pylist())
-    for (left, _), members in groupby(rows, itemgetter("left", "right")):
+    for (left, right), members in groupby(rows, itemgetter("left", "right")):
         members = list(members)
         yield Tile(
             np.array([member["doc_id"] for member in members]),
             [np.frombuffer(member["shingles"], np.uint64) for member in members],
-            sum(member["block"] == left for member in members),
+            None if left == right else sum(member["block"] == left for member in members),
         )

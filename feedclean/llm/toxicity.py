@@ -133,7 +133,7 @@ def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> np.
 
 
 def _example_rows(examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Each distinct row of features, with its ``count`` of examples and the ``toxic`` among them."""
+    """Each distinct row of features, with its ``count`` of examples and of ``toxic`` ones."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _sliced(batches):

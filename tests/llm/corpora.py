@@ -17,8 +17,8 @@ ODD_TEXTS = [None, "", " \t\n", "x", "É é ß \U0001f9f6 a\x00b", "line\r\nbre
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "address block chance copies count digest end hash hashes hit_words keys kind length original_id"
-    " origin part place rank row shard size start term text_hash ticket unit weight window words x"
+    "address block chance copies count digest end hash hashes hit_words keys kind length origin"
+    " original_id part place rank row shard size start term text_hash unit weight window words x"
 ).split()
 
 

@@ -36,7 +36,8 @@ def _scan(spark, rows):
 
 
 def test_ownership_tells_examples_from_live_credentials(spark):
-    copied, own, opaque = "token=q8Zr2LmX0vTp", "api_key: 'h4Kd9sWq1BnM'", "tk_9fQ2xLm7Vb3Zr8Kd1Wp5Hs6Y"
+    copied, own = "token=q8Zr2LmX0vTp", "api_key: 'h4Kd9sWq1BnM'"
+    opaque = "tk_9fQ2xLm7Vb3Zr8Kd1Wp5Hs6Y"
     rows = [(n, f"{copied} {opaque[::-1]}", f"o{n % 3}/r{n % 2}") for n in range(300)]
     rows += [(1000 + n, f"{own} {opaque}", f"me/r{n}") for n in range(9)]
     rows += [(2000, "secret=Zx81mQp0LkT4", None), (2001, "secret=Zx81mQp0LkT4", "you/r")] * 2
@@ -55,7 +56,8 @@ def test_spans_are_counted_in_code_points_and_failing_matches_use_up_text(spark)
     dice = random.Random(7)
     splinters = ["Token", "ſecret", "SECRET", "apikey", ": ", "=", '"', " ", "AKIA", "ZZZZ999", "é"]
     splinters += ["0123abcd", "deadbee", "\U0001f9f6", "token: secret: ", "passwd="]
-    texts = ["".join(dice.choices(splinters, k=count)) for count in [30] * 400 + [30_000]] + ODD_TEXTS
+    texts = ["".join(dice.choices(splinters, k=count)) for count in [30] * 400 + [30_000]]
+    texts += ODD_TEXTS
     found = _scan(spark, enumerate(texts)).where("kind <> 'opaque'")
     expected = [(doc_id, *span) for doc_id, text in enumerate(texts) for span in _spans(text)]
     assert {kind for _, kind, _, _ in expected} == _PLAIN.keys()

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from feedclean.llm import tiles
+from feedclean.llm import jaccard, tiles
 from feedclean.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_groups
 from feedclean.llm.queries import jaccard_groups, plain_sql
 from tests.comparing import assert_same_frames, assert_same_rows, rows_of
@@ -75,6 +75,25 @@ def test_groups_and_link_counts_are_exact(spark, setting, relatives, similarity)
     assert_same_rows(rows_of(found), expected.groups())
 
 
+def test_a_crowd_is_grouped_without_tiles_among_its_connected_members(
+    spark, relatives, monkeypatch
+):
+    tile_counts, filled = [], jaccard._filled
+
+    def counting(planned, *others):
+        tile_counts.append(planned.count())
+        return filled(planned, *others)
+
+    monkeypatch.setattr(jaccard, "_filled", counting)
+    notice = " ".join(prose(random.Random(3), 100))
+    rows = relatives + [(1000 + number, f"{notice} {number}") for number in range(300)]
+    similarity, expected = Similarity(block_shingles=300), BruteForce(rows, 5, 0.75).groups()
+    found = similarity_groups(documents(spark, rows), similarity, count_links=False)
+    assert_same_rows([row[:3] for row in rows_of(found)], [row[:3] for row in expected])
+    # The 300 notices alone fill about 100 blocks, which would make 5,000 tiles.
+    assert sum(tile_counts) < 1500
+
+
 def test_no_link_is_lost_and_copies_are_listed_once(spark, relatives):
     expected = BruteForce(relatives, 5, 0.75)
     assert 0.75 in expected.links.values()
@@ -97,7 +116,12 @@ def test_bitmaps_spare_strangers_the_intersection(monkeypatch):
     dice = np.random.default_rng(0)
     sets = [np.sort(dice.integers(2**64, size=200, dtype=np.uint64)) for _ in range(50)]
     monkeypatch.delattr(tiles, "_overlaps")
-    assert list(tiles.Tile(np.arange(50), sets, 50).links(Fraction(3, 4))) == []
+    assert list(tiles.Tile(np.arange(50), sets).links(Fraction(3, 4))) == []
+
+
+def test_a_block_that_faces_an_empty_one_is_not_compared_with_itself():
+    twins = [np.arange(9, dtype=np.uint64)] * 2
+    assert list(tiles.Tile(np.arange(2), twins, split=2).links(Fraction(3, 4))) == []
 
 
 def test_a_useless_threshold_is_refused():

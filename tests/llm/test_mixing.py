@@ -31,12 +31,14 @@ def test_the_flight_keeps_both_totals_and_every_probability():
 
 
 def test_the_landing_finds_the_rounding_that_fits():
-    assert land(np.array([1, 0.5, 0.5, 0.5, 0.5]), np.array([9, 1, 2, 7, 8])) @ [9, 1, 2, 7, 8] == 18
+    sizes = np.array([9, 1, 2, 7, 8])
+    assert land(np.array([1, 0.5, 0.5, 0.5, 0.5]), sizes) @ sizes == 18
 
 
 def test_a_hot_source_meets_its_target_through_many_blocks(spark):
     dice = random.Random(1)
-    rows = [(n, "w " * int(dice.lognormvariate(3, 1)), "hot" if n % 4 else "b") for n in range(1200)]
+    texts = ("w " * int(dice.lognormvariate(3, 1)) for _ in range(1200))
+    rows = [(n, text, "hot" if n % 4 else "b") for n, text in enumerate(texts)]
     docs = documents(spark, rows)
     weights = spark.sql("VALUES ('hot', 1), ('b', 1)").toDF("source", "weight")
     plan = plan_mix(docs, weights, 0.7, block_rows=100)
@@ -52,7 +54,7 @@ def test_a_hot_source_meets_its_target_through_many_blocks(spark):
 
 def test_what_exceeds_a_limit_is_shared_again(spark):
     sizes = {"B": 10, "a": 100, "é": 50, None: 40}
-    docs = documents(spark, [(n, "w " * size, name) for n, (name, size) in enumerate(sizes.items())])
+    docs = documents(spark, [(n, "w " * sizes[name], name) for n, name in enumerate(sizes)])
     targets = dict(rows_of(recipe.mix_plan(docs).select("source", "target")))
     assert targets == pytest.approx({"B": 20, "a": 100, "é": 100, None: 80})
 

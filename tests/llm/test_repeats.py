@@ -27,7 +27,7 @@ def _by_brute_force(texts, window):
             if content in seen:
                 gone[at : at + window] = b"\1" * window
         seen.update(windows)
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
+        runs = [list(run) for goes, run in groupby(range(len(data)), gone.__getitem__) if goes]
         kept = bytes(byte for byte, is_gone in zip(data, gone, strict=True) if not is_gone)
         results[doc_id] = (len(data), [(run[0], run[-1] + 1) for run in runs], kept)
     return results
@@ -95,7 +95,7 @@ def test_merged_shards_equal_the_sorted_suffixes_of_their_union(shards):
     text = np.concatenate(shards).tobytes()
     suffixes = sorted((text[at : text.index(0, at)], at) for at in range(len(text)))
     firsts = np.cumsum([0, *map(len, shards)])
-    positions = np.concatenate([order + first for order, first in zip(orders, firsts, strict=False)])
+    positions = np.concatenate(list(map(np.add, orders, firsts)))
     assert positions[rows].tolist() == [at for _, at in suffixes]
     for (before, _), (suffix, _), length in zip(suffixes, suffixes[1:], common[1:], strict=False):
         assert length == max(n for n in range(len(before) + 1) if before[:n] == suffix[:n])

@@ -10,13 +10,14 @@ from tests.llm.corpora import documents
 
 
 def _pages(spark, urls):
-    pages = documents(spark, enumerate(urls)).withColumnsRenamed({"doc_id": "page_id", "text": "url"})
+    names = {"doc_id": "page_id", "text": "url"}
+    pages = documents(spark, enumerate(urls)).withColumnsRenamed(names)
     return pages.withColumns(dict.fromkeys(["host", "canonical", "is_listed"], F.lit("extra")))
 
 
 def test_spellings_of_one_page_are_made_equal(spark):
     cases = {
-        "HTTPS://me@WWW.Shop.Example.:443//a//B/?z=1&utm_source=x&a=2#top": "shop.example/a/B?a=2&z=1",
+        "HTTPS://me@WWW.Shop.Test.:443//a//B/?z=1&utm_source=x&a=2#top": "shop.test/a/B?a=2&z=1",
         " shop.example/ ": "shop.example",
         "http://shop.example:8080?gclid=1&": "shop.example:8080",
         "shop.example/go?to=http://other.example/": "shop.example/go?to=http://other.example/",
@@ -60,9 +61,9 @@ def test_exactly_the_listed_pages_are_blocked_however_full_the_filter_is(spark,
 def test_the_filter_passes_all_its_keys_and_few_others(spark):
     bloom = BlockedBloomFilter.of(spark.range(20_000), "id")
     passed = bloom.probe(spark.range(120_000), "id", "passes").where("passes")
-    own, others = passed.agg(F.count_if(F.col("id") < 20_000), F.count_if(F.col("id") >= 20_000)).first()
+    own, everyone = passed.agg(F.count_if(F.col("id") < 20_000), F.count("*")).first()
     assert own == 20_000
-    assert 0 < others < 200
+    assert 0 < everyone - own < 200
 
 
 def test_empty_tables(spark):
