@@ -18,6 +18,34 @@ _STRICT = {
 # Random, so that no sender can forge it.
 _MARK = f"mark{uuid4().hex}"
 
+# From the end of the last match: strings, plain integers and punctuation, then any other number.
+_UP_TO_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!-0)-?[0-9]{1,18}+(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
+
+# How the parser spells a number that it has passed through a double, or a value that may hold one.
+_MAYBE_RESPELLED = r'\A(?:[\[{]|(?:0|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|"-?Infinity")\z)'
+
+
+def hide_numbers(text: Column) -> Column:
+    """Turn the numbers that the parser would respell, such as ``1.50``, into marked strings."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2"')
+
+
+def restore_numbers(text: Column) -> Column:
+    """Undo ``hide_numbers``, in JSON or in the text of a value that was taken out of it."""
+    return F.regexp_replace(text, f'"?{_MARK}([^"]*)"?', "$1")
+
+
+def as_sent(value: Column, text: Column, member: str) -> Column:
+    """A member that was read from ``text`` as a string, with its numbers spelled as they came.
+
+    Only the rare values that may have been respelled are looked up again.
+    """
+    exact = restore_numbers(F.get_json_object(hide_numbers(text), f"$.{member}"))
+    return F.coalesce(F.when(value.rlike(_MAYBE_RESPELLED), exact), value)
+
 
 def _with_object(rows: DataFrame, name: str, text: Column, shape: str, member: str) -> DataFrame:
     """Parse ``text`` inside the frame ``{"MARK": [text, {"member": "MARK"}]}``.

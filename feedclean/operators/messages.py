@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedclean.operators.json_objects import with_json_struct
+from feedclean.operators.json_objects import as_sent, with_json_struct
 from feedclean.operators.ordered import with_running
 from feedclean.schema import INTEGER_MEMBERS, MEMBER_COLUMNS
 
@@ -37,15 +37,15 @@ def with_members(
 def parse_json(rows: DataFrame, text: str, members: Sequence[str] = ALL_MEMBERS) -> DataFrame:
     """Add ``record``: the column ``text`` read leniently, null if it is not one JSON object.
 
-    A missing member is null. A text member takes any other value as its JSON text, and an integer
-    member is null unless it holds a JSON integer of 32 bits.
+    A missing member is null. A text member takes any other value as its JSON text, with numbers as
+    they were written. An integer member is null unless it holds a JSON integer of 32 bits.
     """
 
     def value(member: str) -> Column:
         sent = F.col(f"record.{member}")
         if member in INTEGER_MEMBERS:
             return F.when(F.schema_of_variant(sent) == "BIGINT", sent.try_cast("int"))
-        return sent
+        return as_sent(sent, F.col(text), member)
 
     record = F.struct(*(value(member).alias(MEMBER_COLUMNS[member]) for member in members))
     sent = with_members(rows, "record", F.col(text), members)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedclean.functions.fields import names_where
-from feedclean.operators.json_objects import with_json_struct
+from feedclean.operators.json_objects import as_sent, with_json_struct
 from feedclean.operators.messages import with_members
 from feedclean.schema import INTEGER_MEMBERS, MEMBER_COLUMNS, RECORD_COLUMNS, TEXT_MEMBERS
 
@@ -16,9 +16,14 @@ def _as_integer(sent: Column) -> Column:
 
 
 def _as_text(member: str) -> Column:
-    """Any single value counts as its text; objects and arrays do not."""
-    is_nested = F.schema_of_variant(F.col(f"typed.{member}")).rlike("^(OBJECT|ARRAY)")
-    return F.when(F.isnull("typed") | ~is_nested, F.col(f"sent.{member}"))
+    """Any single value counts as its text; objects and arrays do not.
+
+    A value that starts like one of these passes only if its type shows that it is a string.
+    """
+    sent = F.col(f"sent.{member}")
+    is_string = F.schema_of_variant(F.col(f"typed.{member}")) == "STRING"
+    is_plain = ~F.substring(sent, 1, 1).isin("{", "[")
+    return F.when(is_plain | is_string, sent)
 
 
 def _coerce(rows: DataFrame) -> DataFrame:
@@ -55,11 +60,13 @@ def validate_records(rows: DataFrame) -> DataFrame:
     failing = names_where({member: F.isnull(column) for member, column in MEMBER_COLUMNS.items()})
     judged = _coerce(rows).withColumn("failed", F.when(F.isnull("sent"), "body").otherwise(failing))
     accepted = F.col("failed") == ""
+    values = {name: F.col(name) for name in RECORD_COLUMNS}
+    values |= {name: as_sent(values[name], F.col("body"), name) for name in TEXT_MEMBERS}
     return judged.select(
         *rows.columns,
         accepted.alias("accepted"),
         F.when(~accepted, F.col("failed")).alias("failed_fields"),
-        *(F.when(accepted, F.col(name)).alias(name) for name in RECORD_COLUMNS),
+        *(F.when(accepted, value).alias(name) for name, value in values.items()),
     )
 
 

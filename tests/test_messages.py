@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from feedclean.operators.cleaning import clean_values
 from feedclean.operators.messages import encode_json, parse_messages
 from feedclean.operators.validation import validate_records, with_failure_reasons
 from feedclean.schema import INTEGER_MEMBERS, MEMBER_COLUMNS, RECORD_COLUMNS
@@ -101,6 +102,24 @@ def test_a_text_member_takes_other_values_as_json(spark):
     assert [json.loads(row.title) for row in parsed] == others
 
 
+def test_numbers_in_text_members_stay_as_they_were_written(spark):
+    numbers = ["12345678.0", "25000000.5", "1.50", "1e400", "-0", "0", "-1E+2", "1" + "0" * 40]
+    nested = ['[1.50,{"n":1e400,"s":"2.50\\\",3.0]"},-7]']
+    template = body(title='a:1.50,"b":2.0}', follower_count="?", index=7.5, image_src="1.50")
+    bodies = [template.replace('"?"', f" {value}\n") for value in numbers + nested]
+    parsed = _parsed(spark, bodies)
+    assert [row.follower_count for row in parsed] == numbers + nested
+    assert {(row.title, row.image_src) for row in parsed} == {('a:1.50,"b":2.0}', "1.50")}
+    verdicts = validate_records(_requests(spark, bodies)).orderBy("request_id")
+    assert [row.follower_count for row in verdicts.collect()] == [*numbers, None]
+    assert [row.follower_count for row in clean_values(verdicts).take(2)] == [12345678, 25000000]
+
+
+def test_repeated_names_inside_an_object_do_not_get_it_accepted(spark):
+    sent = body(title={"a": 1}, tag_list="?").replace('"?"', '{"a": 1, "a": 2}')
+    assert [row.failed_fields for row in _verdicts(spark, [sent])] == ["tag_list,title"]
+
+
 def test_integers_are_coerced(spark):
     cases = [("7", 7), (" -7 ", -7), ("+007", 7), (7.9, 7), (-7.9, -7), (True, 1), (False, 0)]
     cases += [(2**31 - 0.5, 2**31 - 1), (-(2**31), -(2**31)), ("0" * 30 + "1", 1), (1e-300, 0)]
