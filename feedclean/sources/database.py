@@ -1,6 +1,6 @@
 """A relational database: Spark moves the rows, and short SQL statements do the rest."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -13,14 +13,31 @@ DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "5000", "fetchsize": "500
 # The SQL states by which databases report an unknown table or schema.
 _UNKNOWN_TABLE = {"42P01", "42S02", "42X05", "42Y07"}
 
+# The longest text that Derby can compare, with a closing mark.
+_DERBY_TEXT_LIMIT = 32672
 
-def without_nul(rows: DataFrame) -> DataFrame:
-    """Put the replacement character in the place of U+0000 in all text.
+# Unicode sets U+FDD0 aside for uses like this: it escapes itself and U+0000.
+_NUL_ESCAPES = (("\ufdd0", "\ufdd01"), ("\0", "\ufdd00"))
+
+
+def _replacing(rows: DataFrame, replacements: Iterable[tuple[str, str]]) -> DataFrame:
+    texts = {name: F.col(name) for name, kind in rows.dtypes if kind == "string"}
+    for old, new in replacements:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return rows.withColumns(texts)
+
+
+def escape_nul(rows: DataFrame) -> DataFrame:
+    """Spell U+0000 in another way in all text, such that different texts stay different.
 
     PostgreSQL refuses that character, so a single message with it would stop a stream for good.
     """
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: F.replace(name, F.lit("\0"), F.lit("\ufffd")) for name in texts})
+    return _replacing(rows, _NUL_ESCAPES)
+
+
+def unescape_nul(rows: DataFrame) -> DataFrame:
+    """Undo ``escape_nul``."""
+    return _replacing(rows, ((escaped, plain) for plain, escaped in reversed(_NUL_ESCAPES)))
 
 
 class Database:
@@ -29,8 +46,10 @@ class Database:
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
         self._spark = spark
         self._url = url
+        self._refuses_nul = url.startswith("jdbc:postgresql:")
+        self._is_derby = url.startswith("jdbc:derby:")
         # Derby stores text as CLOB, which it cannot compare.
-        self._compares_text = not url.startswith("jdbc:derby:")
+        self._compares_text = not self._is_derby
         self._options = {
             **DEFAULT_OPTIONS,
             "pushDownPredicate": str(self._compares_text).lower(),
@@ -39,7 +58,7 @@ class Database:
 
     def read(self, table: str, **options: str) -> DataFrame:
         """A table's rows. The database's own options win over ``options``."""
-        return self._spark.read.jdbc(self._url, table, properties={**options, **self._options})
+        return self._read(table, properties={**options, **self._options})
 
     def read_by_remainder(self, table: str, number: str) -> DataFrame:
         """All of a table's rows, shared among the connections by a non-negative SQL expression."""
@@ -47,18 +66,32 @@ class Database:
             return self.read(table)
         parts = int(self._options["numPartitions"])
         shares = [f"MOD({number}, {parts}) = {part}" for part in range(parts)]
-        return self._spark.read.jdbc(self._url, table, predicates=shares, properties=self._options)
+        return self._read(table, predicates=shares, properties=self._options)
+
+    def _read(self, table: str, **how) -> DataFrame:
+        rows = self._spark.read.jdbc(self._url, table, **how)
+        return unescape_nul(rows) if self._refuses_nul else rows
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Insert rows from the executors, creating the table if need be. This is not atomic."""
-        if self._url.startswith("jdbc:postgresql:"):
-            rows = without_nul(rows)
+        if self._refuses_nul:
+            rows = escape_nul(rows)
+        if self._is_derby:
+            # Derby now and then fails connections that draw generated keys at the same time.
+            rows = rows.repartition(1)
         rows.write.jdbc(self._url, table, mode="append", properties=self._options)
 
     def comparable_text(self, column: str) -> str:
         """A text column in a form that the database can test for exact equality."""
         # Without the closing mark, Derby would ignore trailing spaces.
-        return column if self._compares_text else f"CAST({column} || '.' AS VARCHAR(32672))"
+        marked = f"CAST({column} || '.' AS VARCHAR({_DERBY_TEXT_LIMIT}))"
+        return column if self._compares_text else marked
+
+    def require_comparable(self, table: str, column: str) -> None:
+        """Refuse a text column of which ``comparable_text`` would see only the beginning."""
+        longest = f'SELECT MAX(LENGTH("{column}")) FROM {table}'
+        if not self._compares_text and self.number(longest) + 1 >= _DERBY_TEXT_LIMIT:
+            raise ValueError(f"A value of the key {column} is too long for Derby to compare")
 
     def has_table(self, table: str) -> bool:
         with self._transaction() as statement:

@@ -1,11 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import posixpath
 from collections.abc import Iterator
 from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The locations that this run has made. Nothing else is ever removed.
+_made_here: set[str] = set()
+
 
 def load_label(load_id: str | None) -> str:
     """A name for a load that is safe in any path. A load without an id gets a new name."""
@@ -43,9 +47,44 @@ class Folder:
         for match in reversed(self._system.globStatus(self._path(pattern)) or []):
             yield "/".join(match.getPath().toString().split("/")[-depth:])
 
+    def last_number(self, pattern: str, known: int = 0) -> int:
+        """The last of the names ``pattern.format(1)``, ``2``, ... that exist without gaps, or 0.
+
+        It takes a logarithmic number of probes from ``known`` on, and no listing.
+        """
+        step = 1
+        while self.exists(pattern.format(known + step)):
+            known, step = known + step, step * 2
+        while step := step // 2:
+            if self.exists(pattern.format(known + step)):
+                known += step
+        return known
+
+    def claim(self, name: str) -> str:
+        """The URI of a location that does not exist yet, and that the caller is about to make."""
+        if self.exists(name):
+            raise FileExistsError(self.uri_of(name))
+        _made_here.add(self.uri_of(name))
+        return self.uri_of(name)
+
+    def _is_own(self, name: str) -> bool:
+        levels = name.split("/")
+        parents = ("/".join(levels[: depth + 1]) for depth in range(len(levels)))
+        return any(self.uri_of(parent) in _made_here for parent in parents)
+
+    def discard(self, name: str) -> bool:
+        """Remove a file or folder if this run has made it, and say whether it had."""
+        if is_own := self._is_own(name):
+            self._system.delete(self._path(name), True)
+            _made_here.discard(self.uri_of(name))
+        return is_own
+
     def rename(self, name: str, new_name: str) -> None:
         if self.exists(new_name) or not self._system.rename(self._path(name), self._path(new_name)):
-            raise OSError(f"Cannot rename {self.uri_of(name)} to {self.uri_of(new_name)}")
+            error = FileExistsError if self.exists(new_name) else OSError
+            raise error(f"Cannot rename {self.uri_of(name)} to {self.uri_of(new_name)}")
+        if self._is_own(name):
+            _made_here.add(self.uri_of(new_name))
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
@@ -56,7 +95,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears complete or not at all."""
-        draft = f"_draft-{uuid4().hex}"
+        draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid4().hex}")
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())

@@ -1,9 +1,13 @@
 """A relational table whose loads land whole, and once.
 
-Spark commits a JDBC write task by task, and a retried task writes its rows again. So the
-executors fill a staging table in parallel, and one transaction inside the database moves its rows
-to the target and notes the load in a ledger, ``<table>_loads``. The statements are standard SQL,
-as PostgreSQL and Derby speak it.
+Spark commits a JDBC write task by task, and a retried task writes its rows again. An append
+therefore labels each row with its attempt, task and place, and the executors insert straight into
+the table. Repeats are then deleted by their labels, and the load is noted in a ledger,
+``<table>_loads``. Until then ``<table>_attempts`` names the attempt, whose rows do not count and
+are deleted if it fails or is made again.
+
+Upserts, replacements and appends to a table without the label columns go through a staging table,
+whose rows one transaction moves. The statements are standard SQL, as PostgreSQL and Derby speak it.
 """
 
 import logging
@@ -23,6 +27,12 @@ from feedclean.workspace import materialize
 # Tables that are created here get this generated key, along which reads are split.
 ROW_ID = "row_id"
 
+# They also get these columns, which label the appended rows.
+_LABELS = ("load_attempt", "load_row", "load_task")
+
+# ``monotonically_increasing_id`` counts a task's rows below this number.
+_ROWS_PER_TASK = 2**33
+
 _log = logging.getLogger(__name__)
 
 
@@ -36,6 +46,7 @@ class JdbcTable:
         self._database = Database(spark, url, options)
         self._name = name
         self._ledger = f"{name}_loads"
+        self._attempts = f"{name}_attempts"
 
     def exists(self) -> bool:
         return self._database.has_table(self._name)
@@ -43,7 +54,16 @@ class JdbcTable:
     def create(self, schema: StructType) -> None:
         if not self.exists():
             self._create(self._name, no_rows(self._spark, schema).drop(IS_DELETED))
-            self._database.execute(f'ALTER TABLE {self._name} ADD PRIMARY KEY ("{ROW_ID}")')
+            name, labels = self._name, ", ".join(f'"{label}"' for label in _LABELS)
+            self._database.execute(
+                f'ALTER TABLE {name} ADD PRIMARY KEY ("{ROW_ID}")',
+                *(f'ALTER TABLE {name} ADD COLUMN "{label}" BIGINT' for label in _LABELS),
+                f"CREATE INDEX labels_{uuid4().hex[:12]} ON {name} ({labels})",
+            )
+
+    def has_load(self, load_id: str) -> bool:
+        entry = f"SELECT COUNT(*) FROM {self._ledger} WHERE load_label = '{load_label(load_id)}'"
+        return self._database.has_table(self._ledger) and self._database.number(entry) > 0
 
     def read(self) -> DataFrame:
         """The table's rows, fetched in parallel.
@@ -60,10 +80,20 @@ class JdbcTable:
             bound: str(self._database.number(f'SELECT {end}("{ROW_ID}") FROM {self._name}'))
             for bound, end in (("lowerBound", "MIN"), ("upperBound", "MAX"))
         }
-        return self._database.read(self._name, partitionColumn=ROW_ID, **bounds).drop(ROW_ID)
+        landed = self._name
+        if set(_LABELS) <= types.keys() and self._database.has_table(self._attempts):
+            is_open = f'EXISTS (SELECT 1 FROM {self._attempts} WHERE attempt = "load_attempt")'
+            landed = f"(SELECT * FROM {self._name} WHERE NOT {is_open}) landed"
+        return self._database.read(landed, partitionColumn=ROW_ID, **bounds).drop(ROW_ID, *_LABELS)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
-        return self._load(rows, load_id, lambda stage: [])
+        if not self._prepare(rows, load_id):
+            return False
+        if set(_LABELS) <= set(self._database.read(self._name).columns):
+            self._insert(rows, load_label(load_id))
+        else:
+            self._move_in(rows, load_label(load_id), lambda stage: [])
+        return True
 
     def upsert(
         self,
@@ -83,32 +113,87 @@ class JdbcTable:
             outdated = (f"{match} AND {is_outdated}" for match in matches)
             return [*(_delete_from(stage, self._name, match) for match in outdated), *displaced]
 
-        return self._load(rows, load_id, make_room)
+        if is_due := self._prepare(rows, load_id):
+            self._move_in(rows, load_label(load_id), make_room)
+        return is_due
 
     def replace(self, rows: DataFrame) -> None:
-        self._load(rows, None, lambda stage: [f"DELETE FROM {self._name}"])
+        self._prepare(rows, None)
+        self._move_in(rows, load_label(None), lambda stage: [f"DELETE FROM {self._name}"])
 
-    def _load(
-        self, rows: DataFrame, load_id: str | None, make_room: Callable[[str], list[str]]
-    ) -> bool:
-        database, label = self._database, load_label(load_id)
-        if not database.has_table(self._ledger):
-            database.execute(f"CREATE TABLE {self._ledger} (load_label CHAR(32) PRIMARY KEY)")
-        if database.number(f"SELECT COUNT(*) FROM {self._ledger} WHERE load_label = '{label}'"):
+    def erase(self, values: DataFrame) -> list[str]:
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table {self._name}")
+        self.upsert(values.withColumn(IS_DELETED, F.lit(True)), values.columns)
+        return []
+
+    def _prepare(self, rows: DataFrame, load_id: str | None) -> bool:
+        """Create the tables that are missing, and say whether the load has yet to land."""
+        if load_id and self.has_load(load_id):
             _log.info("Skipped load %s, which %s has already", load_id, self._name)
             return False
+        books = {
+            self._ledger: "load_label CHAR(32) PRIMARY KEY",
+            self._attempts: "attempt BIGINT PRIMARY KEY, load_label CHAR(32)",
+        }
+        for table, columns in books.items():
+            if not self._database.has_table(table):
+                self._database.execute(f"CREATE TABLE {table} ({columns})")
         self.create(rows.schema)
+        return True
 
+    def _insert(self, rows: DataFrame, label: str) -> None:
+        database, table, attempt = self._database, self._name, uuid4().int >> 65
+        place = F.monotonically_increasing_id() % _ROWS_PER_TASK
+        labels = (value.cast("bigint") for value in (F.lit(attempt), place, F.spark_partition_id()))
+        # In a fixed order, a task that runs twice gives each row the same place both times.
+        ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+        self._undo_attempts(label)
+        database.execute(f"INSERT INTO {self._attempts} VALUES ({attempt}, '{label}')")
+        try:
+            database.write(table, ordered.withColumns(dict(zip(_LABELS, labels, strict=True))))
+            database.execute(
+                *self._repeats_of(attempt),
+                f"INSERT INTO {self._ledger} VALUES ('{label}')",
+                f"DELETE FROM {self._attempts} WHERE attempt = {attempt}",
+            )
+        except Exception:
+            self._undo_attempts(label)
+            raise
+        _log.info("Committed load %s to %s", label, table)
+
+    def _repeats_of(self, attempt: int) -> list[str]:
+        """What deletes the repeats of tasks that ran twice, which show in their first rows."""
+        table = self._name
+        own = f'{table}."load_attempt" = {attempt}'
+        firsts = f'FROM {table} WHERE {own} AND "load_row" = 0'
+        if not self._database.number(f'SELECT COUNT(*) - COUNT(DISTINCT "load_task") {firsts}'):
+            return []
+        same = " AND ".join(f'earlier."{label}" = {table}."{label}"' for label in _LABELS)
+        is_repeat = f'{same} AND earlier."{ROW_ID}" < {table}."{ROW_ID}"'
+        return [f"{_delete_from(table, f'{table} earlier', is_repeat)} AND {own}"]
+
+    def _undo_attempts(self, label: str) -> None:
+        """Delete what unfinished attempts at a load have written.
+
+        None of it can be kept, as a stream that replays a batch may pick other rows for its keys.
+        The attempts stay listed, so rows that a straggling task still commits never count.
+        """
+        unfinished = f"FROM {self._attempts} WHERE load_label = '{label}'"
+        if self._database.number(f"SELECT COUNT(*) {unfinished}"):
+            is_theirs = f'"load_attempt" IN (SELECT attempt {unfinished})'
+            self._database.execute(f"DELETE FROM {self._name} WHERE {is_theirs}")
+
+    def _move_in(self, rows: DataFrame, label: str, make_room: Callable[[str], list[str]]) -> None:
         columns = ", ".join(f'"{name}"' for name in rows.columns if name != IS_DELETED)
         wanted = f' WHERE NOT COALESCE("{IS_DELETED}", FALSE)' if IS_DELETED in rows.columns else ""
         with self._staged(rows) as stage:
-            database.execute(
+            self._database.execute(
                 f"INSERT INTO {self._ledger} VALUES ('{label}')",
                 *make_room(stage),
                 f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {stage}{wanted}",
             )
-        _log.info("Committed load %s to %s", load_id or label, self._name)
-        return True
+        _log.info("Committed load %s to %s", label, self._name)
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
@@ -133,8 +218,10 @@ class JdbcTable:
         """When a stored row has a staged key. Null keys go apart, to keep the main join fast."""
         equal, alike = [], []
         for key, kind in key_types.items():
-            sides = [f'{table}."{key}"' for table in (stage, self._name)]
-            values = map(self._database.comparable_text, sides) if kind == "string" else sides
+            sides = values = [f'{table}."{key}"' for table in (stage, self._name)]
+            if kind == "string":
+                self._database.require_comparable(stage, key)
+                values = map(self._database.comparable_text, sides)
             equal.append(" = ".join(values))
             alike.append(f"({equal[-1]} OR {sides[0]} IS NULL AND {sides[1]} IS NULL)")
 

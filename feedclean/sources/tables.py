@@ -1,36 +1,31 @@
 """Parquet tables whose loads land whole, and once.
 
-Each load is an ordinary Spark write into a new folder, and counts from the moment that its marker
-file exists::
-
-    <root>/load_no=<number>/...
-    <root>/_load.<number>.<kind>.<label>
-
-Nothing is overwritten or deleted, and no data is moved after the write. A run that stops midway
-thus leaves the table as it was, also on an object store, and a DataFrame that was read earlier
-stays valid. ``superseded_folders`` lists what the table's owner may clear away.
+Each load is an ordinary Spark write into a new folder, ``load_no=<number>``, and counts from the
+moment that a manifest lists it. Nothing is overwritten, and no data is moved after the write. A run
+that stops midway thus leaves the table as it was, also on an object store.
 """
 
-import json
 import logging
 import time
-from collections.abc import Collection, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from datetime import date
-from functools import cached_property
-from typing import NamedTuple, Protocol
+from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedclean.sources.files import Folder, load_label
+from feedclean.operators.dedup import last_per_key
+from feedclean.operators.joins import join_lookup
+from feedclean.sources.files import Folder
+from feedclean.sources.manifests import Manifest, Manifests, load_no_of, partition_of
 
 # In an upsert, a row with true in this optional column only removes its key.
 IS_DELETED = "is_deleted"
 
-# Reading a table gets slower with every upsert, so after this many it is rewritten as one load.
-MAX_PENDING_UPSERTS = 64
-
 _log = logging.getLogger(__name__)
 
 
@@ -50,6 +45,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The table's rows."""
 
+    def has_load(self, load_id: str) -> bool:
+        """Whether a load with this id has landed."""
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add ``rows``."""
 
@@ -69,6 +67,12 @@ class Table(Protocol):
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
 
+    def erase(self, values: DataFrame) -> list[str]:
+        """Remove for good the rows that have one of the distinct ``values`` in its only column.
+
+        Returns the locations of older copies that are left for the table's owner to delete.
+        """
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame, which the optimizer knows to be empty."""
@@ -76,93 +80,172 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-class _Load(NamedTuple):
-    number: int
-    kind: str
-    label: str
-
-    @property
-    def folder(self) -> str:
-        return f"load_no={self.number}"
-
-    @property
-    def marker(self) -> str:
-        return f"_load.{self.number}.{self.kind}.{self.label}"
+def _unbeaten(rows: DataFrame, rivals: DataFrame, manifest: Manifest) -> DataFrame:
+    """The rows whose key has no rival of a greater version, or of the same from a later load."""
+    rank = [*manifest.version, "load_no"]
+    mine, theirs = (F.struct(*(side[name] for name in rank)) for side in (rows, rivals))
+    same_key = [rows[name].eqNullSafe(rivals[name]) for name in manifest.keys]
+    return rows.join(rivals, [*same_key, mine < theirs], "left_anti")
 
 
 class _LoadFolders:
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
         self._spark = spark
         self._root = Folder(spark, root)
-        self._first_partition_by = partition_by
+        self._manifests = Manifests(self._root)
+        self._blank = Manifest(partition_by=partition_by)
 
     def exists(self) -> bool:
-        return any(self._loads())
+        return self._manifests.newest().edition > 0
+
+    def erase(self, values: DataFrame) -> list[str]:
+        """Rewrite the partitions that hold one of ``values``; see ``Table.erase``."""
+        manifest, (column,) = self._manifest(), values.columns
+        depth = len(manifest.partition_by)
+        levels = F.array_join(F.slice(F.split("_metadata.file_path", "/"), -depth - 1, depth), "/")
+        if manifest.parts:
+            stored = self._scan(manifest, manifest.parts).select(column, levels.alias("levels"))
+            found = join_lookup(stored, values, column, "left_semi").select("levels").distinct()
+            self._rewrite(
+                manifest,
+                {unquote(row.levels) for row in found.collect()},
+                lambda rows: join_lookup(rows, values, column, "left_anti"),
+            )
+        superseded = self._superseded()
+        return [self._root.uri_of(part) for part in superseded if not self._root.discard(part)]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that new reads do not use. Ask while no load is being written."""
+        return [self._root.uri_of(part) for part in self._superseded()]
+
+    def _superseded(self) -> list[str]:
+        manifest = self._manifest()
+        return sorted(set(self._parts_of("*", manifest.partition_by)) - manifest.parts.keys())
+
+    def _manifest(self) -> Manifest:
+        if not (manifest := self._manifests.newest()).edition:
+            raise FileNotFoundError(f"There is no table at {self._root.uri}")
+        if (manifest.days is not None) != isinstance(self, DayTable):
+            raise ValueError(f"{self._root.uri} is opened as a daily table only if it is one")
+        return manifest
 
-    @cached_property
-    def _partition_by(self) -> Sequence[str]:
-        """A table keeps the folder levels that it was created with."""
-        newest = next(self._loads(), None)
-        return self._details(newest)["partition_by"] if newest else self._first_partition_by
+    def _parts_of(self, load_no: int | str, levels: Sequence[str]) -> list[str]:
+        return list(self._root.glob("/".join([f"load_no={load_no}", *(f"{x}=*" for x in levels)])))
 
-    def _loads(self) -> Iterator[_Load]:
-        """The loads that have landed, newest first."""
-        for marker in self._root.glob("_load.*"):
-            _, number, kind, label = marker.split(".")
-            yield _Load(int(number), kind, label)
+    def _write(self, rows: DataFrame, levels: Sequence[str], load_no: int) -> list[str]:
+        while self._root.exists(f"load_no={load_no}"):
+            load_no += 1
+        rows.write.partitionBy(*levels).parquet(self._root.claim(f"load_no={load_no}"))
+        return self._parts_of(load_no, levels)
 
     def _add(
-        self, rows: DataFrame, kind: str, load_id: str | None = None, **details: Sequence[str]
+        self,
+        rows: DataFrame,
+        prepare: Callable[[Manifest], Manifest],
+        load_id: str | None = None,
+        *,
+        is_upsert: bool = False,
     ) -> bool:
-        label = load_label(load_id)
-        if load_id and any(self._root.glob(f"_load.*.{label}")):
+        """Write ``rows``, and add them to what ``prepare`` leaves of the table."""
+        if load_id and self._manifests.has_load(load_id):
             _log.info("Skipped load %s, which %s has already", load_id, self._root.uri)
             return False
-        load = self._next_load(kind, label)
-        rows.write.partitionBy(*self._partition_by).parquet(self._root.uri_of(load.folder))
-        self._commit(load, rows.schema, **details)
-        _log.info("Committed %s (%s)", self._root.uri_of(load.folder), kind)
+        before = self._manifest() if self.exists() else self._blank
+        # The clock keeps writers of different days out of each other's folders.
+        load_no = max([time.time_ns() // 1000, *(load_no_of(part) + 2 for part in before.parts)])
+        added = dict.fromkeys(self._write(rows, before.partition_by, load_no), is_upsert)
+        schema = rows.drop(IS_DELETED).schema.jsonValue()
+
+        def change(manifest: Manifest) -> Manifest:
+            parts = {**(manifest := prepare(manifest)).parts, **added}
+            return replace(manifest, schema=schema, partition_by=before.partition_by, parts=parts)
+
+        self._manifests.commit(change, load_id)
+        _log.info("Committed load %s to %s", load_id or load_no, self._root.uri)
         return True
 
-    def _next_load(self, kind: str, label: str) -> _Load:
-        # The clock keeps a retry out of the folder that a stopped attempt left behind.
-        newest = next((load.number for load in self._loads()), 0)
-        return _Load(max(time.time_ns() // 1000, newest + 1), kind, label)
+    def _rewrite(
+        self,
+        manifest: Manifest,
+        partitions: Collection[str],
+        sieve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Fold the loads of some partitions into one, ranked below any that lands meanwhile."""
+        if not (folded := {part for part in manifest.parts if partition_of(part) in partitions}):
+            return
+        rows = sieve(self._merged(manifest, folded)).hint("rebalance", *manifest.partition_by)
+        written = self._write(rows, manifest.partition_by, max(map(load_no_of, folded)) + 1)
+
+        def change(newest: Manifest) -> Manifest:
+            if not folded <= newest.parts.keys():
+                raise RuntimeError(f"{self._root.uri} was rewritten meanwhile; try again")
+            kept = _without(newest, folded.__contains__).parts
+            return replace(newest, parts={**kept, **dict.fromkeys(written, False)})
+
+        self._manifests.commit(change)
+
+    def _scan(self, manifest: Manifest, parts: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        schema = schema.add(IS_DELETED, "boolean").add("load_no", "long")
+        if not parts:
+            return no_rows(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", self._root.uri)
+        return reader.parquet(*map(self._root.uri_of, parts))
 
-    def _commit(self, load: _Load, schema: StructType, **details: Sequence[str]) -> None:
-        layout = {"schema": schema.jsonValue(), "partition_by": self._partition_by}
-        self._root.write_text(load.marker, json.dumps(layout | details))
+    def _merged(self, manifest: Manifest, parts: Collection[str]) -> DataFrame:
+        """The rows of some parts that no upsert has displaced, with those that mark a removal.
 
-    def _details(self, load: _Load) -> dict:
-        return json.loads(self._root.read_text(load.marker))
+        The upserts are reduced to one row per key, and only these are joined to the other rows.
+        """
+        upserted = [part for part in parts if manifest.parts[part]]
+        settled = [part for part in parts if not manifest.parts[part]]
+        rows = self._scan(manifest, upserted or settled)
+        if len(set(map(load_no_of, upserted))) > 1:
+            rows = last_per_key(rows, manifest.keys, [*manifest.version, "load_no"])
+        if upserted and settled:
+            base = self._scan(manifest, settled)
+            changes = _unbeaten(rows, base, manifest) if manifest.version else rows
+            rows = _unbeaten(base, rows, manifest).unionByName(changes)
+        return rows.select(*StructType.fromJson(manifest.schema).names, IS_DELETED)
 
-    def _schema(self, loads: Sequence[_Load]) -> StructType:
-        if not loads:
-            raise FileNotFoundError(f"There is no table at {self._root.uri}")
-        return StructType.fromJson(self._details(loads[0])["schema"])
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return no_rows(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._root.uri)
-        return reader.parquet(*map(self._root.uri_of, folders))
+def _without(manifest: Manifest, is_dropped: Callable[[str], bool]) -> Manifest:
+    kept = {part: upserted for part, upserted in manifest.parts.items() if not is_dropped(part)}
+    return replace(manifest, parts=kept)
 
 
 class FolderTable(_LoadFolders):
-    """A ``Table`` in a folder, for one writer at a time.
+    """A ``Table`` in a folder, for one writer at a time, beside which ``compact`` may run.
 
-    It has the columns of its newest load. Earlier rows are null in those that they lack.
+    An upsert writes only its own rows, which take effect when the table is read. The table has the
+    columns of its newest load, and the folder levels that it was created with.
     """
 
     def create(self, schema: StructType) -> None:
         if not self.exists():
-            self._commit(self._next_load("create", load_label(None)), schema)
+            columns = StructType([field for field in schema if field.name != IS_DELETED])
+            empty = replace(self._blank, schema=columns.jsonValue())
+            self._manifests.commit(lambda manifest: manifest if manifest.edition else empty)
 
-    def read(self) -> DataFrame:
-        return self._winners().where(~F.col(IS_DELETED).eqNullSafe(True)).drop(IS_DELETED)
+    def has_load(self, load_id: str) -> bool:
+        return self._manifests.has_load(load_id)
+
+    def last_load_no(self) -> int:
+        """A number that ``read`` takes to give only what is loaded from now on."""
+        return max(map(load_no_of, self._manifest().parts), default=0)
+
+    def read(self, after_load_no: int = 0) -> DataFrame:
+        rows = self.read_with_removals(after_load_no)
+        return rows.where(~F.col(IS_DELETED).eqNullSafe(True)).drop(IS_DELETED)
+
+    def read_with_removals(self, after_load_no: int = 0) -> DataFrame:
+        """``read``, and also the rows by which upserts removed keys, marked by ``IS_DELETED``."""
+        manifest = self._manifest()
+        parts = [part for part in manifest.parts if load_no_of(part) > after_load_no]
+        return self._merged(manifest, parts)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
-        return self._add(rows, "append", load_id)
+        return self._add(rows, lambda manifest: manifest, load_id)
 
     def upsert(
         self,
@@ -171,69 +254,26 @@ class FolderTable(_LoadFolders):
         load_id: str | None = None,
         version: Sequence[str] = (),
     ) -> bool:
-        written = self._add(rows, "upsert", load_id, keys=keys, version=version)
-        if sum(load.kind == "upsert" for load in self._live_loads()) >= MAX_PENDING_UPSERTS:
-            self.compact()
-        return written
+        return self._add(
+            rows, lambda old: replace(old, keys=keys, version=version), load_id, is_upsert=True
+        )
 
     def replace(self, rows: DataFrame) -> None:
-        self._add(rows, "replace")
+        self._add(rows, lambda manifest: replace(manifest, parts={}))
 
-    def compact(self) -> None:
-        """Rewrite many small loads as one. Removed keys and the ids of earlier loads stay known."""
-        self.replace(self._winners().hint("rebalance", *self._partition_by))
+    def drop_partitions(self, is_dropped: Callable[[str], bool]) -> None:
+        """Take out whole partitions, chosen by their folder levels, without reading anything."""
+        if dropped := {part for part in self._manifest().parts if is_dropped(partition_of(part))}:
+            self._manifests.commit(lambda manifest: _without(manifest, dropped.__contains__))
+            for part in dropped:
+                self._root.discard(part)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that new reads no longer use."""
-        oldest_live = min((load.number for load in self._live_loads()), default=0)
-        folders = self._root.glob("load_no=*")
-        superseded = (name for name in folders if int(name.partition("=")[2]) < oldest_live)
-        return sorted(map(self._root.uri_of, superseded))
-
-    def _live_loads(self) -> list[_Load]:
-        """The loads back to the last replacement, newest first."""
-        live = []
-        for load in self._loads():
-            if load.kind == "days":
-                raise ValueError(f"{self._root.uri} holds a daily table")
-            live.append(load)
-            if load.kind == "replace":
-                break
-        return live
-
-    def _winners(self) -> DataFrame:
-        """The rows that no upsert has displaced, those that stand for a removal included."""
-        live = self._live_loads()
-        columns = [field for field in self._schema(live) if field.name != IS_DELETED]
-        schema = StructType([*columns]).add(IS_DELETED, "boolean").add("load_no", "long")
-
-        def rows_of(some: Sequence[_Load]) -> DataFrame:
-            return self._scan([load.folder for load in some], schema)
-
-        loads = [load for load in live if load.kind != "create"]
-        upserts = [load for load in loads[:-1] if load.kind == "upsert"]
-        if not upserts:
-            rows = rows_of(loads)
-        elif (how := self._details(upserts[0]))["version"]:
-            rows = _unbeaten(rows_of(loads), rows_of(loads), how["keys"], how["version"])
-        else:
-            border = loads.index(upserts[0]) + 1
-            older = _unbeaten(rows_of(loads[border:]), rows_of(upserts), how["keys"])
-            rows = rows_of(loads[:border]).unionByName(older)
-        return rows.select(*(field.name for field in columns), IS_DELETED)
-
-
-def _unbeaten(
-    rows: DataFrame, rivals: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
-) -> DataFrame:
-    """The rows whose key has no rival of a greater version, or of the same from a later load.
-
-    A key has one rival per load at most. Adaptive execution splits a key that is hot in ``rows``.
-    """
-    rank = [*version, "load_no"]
-    mine, theirs = (F.struct(*(side[name] for name in rank)) for side in (rows, rivals))
-    same_key = [rows[name].eqNullSafe(rivals[name]) for name in keys]
-    return rows.join(rivals, [*same_key, mine < theirs], "left_anti")
+    def compact(self) -> None:
+        """Rewrite each partition that has several loads as one. Removed keys stay known."""
+        manifest = self._manifest()
+        loads = Counter(map(partition_of, manifest.parts))
+        keys_roam = any(manifest.parts.values()) and set(manifest.partition_by) - set(manifest.keys)
+        self._rewrite(manifest, [name for name, count in loads.items() if count > 1 or keys_roam])
 
 
 class DayTable(_LoadFolders):
@@ -247,35 +287,19 @@ class DayTable(_LoadFolders):
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the content of ``days``, all at once. A day without rows becomes empty."""
-        if len(days) > 1:
-            rows = rows.hint("rebalance", "archive_day")
-        self._add(rows, "days", days=sorted(map(str, days)))
+        partitions = {f"archive_day={day}" for day in days}
+
+        def make_room(manifest: Manifest) -> Manifest:
+            kept = _without(manifest, lambda part: partition_of(part) in partitions)
+            return replace(kept, days=sorted({*(manifest.days or ()), *map(str, days)}))
+
+        self._add(rows.hint("rebalance", "archive_day") if len(days) > 1 else rows, make_room)
 
     def days(self) -> list[date]:
         """The days that have been stored, empty ones included."""
-        stored = {day for load in self._loads() for day in self._details(load)["days"]}
-        return sorted(map(date.fromisoformat, stored))
+        return list(map(date.fromisoformat, self._manifests.newest().days or ()))
 
     def read(self) -> DataFrame:
         """The current rows of all days. A filter on ``archive_day`` opens only those days."""
-        loads = list(self._loads())
-        schema = self._schema(loads)
-        current, _ = self._day_folders(loads)
-        return self._scan(current, schema).select(*schema.names)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that new reads no longer use."""
-        _, superseded = self._day_folders(list(self._loads()))
-        return [self._root.uri_of(folder) for folder in superseded]
-
-    def _day_folders(self, loads: Sequence[_Load]) -> tuple[list[str], list[str]]:
-        """The folders of each day's newest load, and those of its earlier ones."""
-        versions = [
-            (day, f"{load.folder}/archive_day={day}")
-            for load in reversed(loads)
-            for day in self._details(load)["days"]
-        ]
-        newest = set(dict(versions).values())
-        written = set(self._root.glob("load_no=*/archive_day=*"))
-        landed = written & {folder for _, folder in versions}
-        return sorted(landed & newest), sorted(landed - newest)
+        manifest = self._manifest()
+        return self._merged(manifest, manifest.parts).drop(IS_DELETED)

@@ -20,6 +20,9 @@ _LATEST_MICROS = 253_402_300_799_999_999
 # ``monotonically_increasing_id`` counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
+# A folder topic notes each range of offsets that it has given out under this name.
+_OFFSET_RANGE = "_offsets/{}"
+
 
 class Topic(Protocol):
     """What the jobs ask of a topic. Messages are read with ``schema.MESSAGE_SCHEMA``."""
@@ -73,7 +76,7 @@ class KafkaTopic:
     """A ``Topic`` on a Kafka cluster. ``options`` are those of Spark's Kafka connector.
 
     The connector delivers at least once. A message that is sent twice keeps its ``seq``, and
-    both cleaners count it once.
+    the archiver and the cleaners count it once.
     """
 
     def __init__(
@@ -143,7 +146,9 @@ class FolderTopic(DropFolder):
 
     def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
         """Each task writes one partition, in a range of offsets above all earlier deliveries."""
-        first_offset = len(list(self._root.glob("delivery-*"))) << _ROW_BITS
+        taken = self._root.last_number(_OFFSET_RANGE)
+        self._root.make(_OFFSET_RANGE.format(taken + 1))
+        first_offset = taken << _ROW_BITS
         row_no = F.monotonically_increasing_id() % (1 << _ROW_BITS)
         placed = messages.select(
             F.spark_partition_id().cast("bigint").alias("msg_partition"),

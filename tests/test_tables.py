@@ -1,5 +1,7 @@
 """Loads land whole and once, in a folder and in a database alike. The rows are made up."""
 
+import json
+import re
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -10,11 +12,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from feedclean.sources import tables
-from feedclean.sources.database import Database, without_nul
+from feedclean.sources.database import Database, escape_nul, unescape_nul
+from feedclean.sources.files import Folder
 from feedclean.sources.jdbc import JdbcTable
 from feedclean.sources.tables import IS_DELETED, DayTable, FolderTable
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_frames, assert_same_rows, physical_plan, rows_of
 from tests.rows import failing_midway, frame
 
 PAIRS = pa.schema({"name": pa.string(), "amount": pa.int64()})
@@ -97,11 +99,11 @@ def test_a_table_can_be_replaced_by_rows_computed_from_it(any_table, pairs):
     assert_holds(any_table, ("a", 1))
 
 
-def test_compaction_remembers_removals_and_load_ids(monkeypatch, new_table, pairs):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+def test_compaction_remembers_removals_and_load_ids(new_table, pairs):
     table, versioned = new_table(), {"keys": ["name"], "version": ["amount"]}
     table.upsert(pairs(("a", 1), ("b", 1)), load_id="first", **versioned)
     table.upsert(pairs(("a", 5)).withColumn(IS_DELETED, F.lit(True)), **versioned)
+    table.compact()
     superseded = table.superseded_folders()
     assert len(superseded) == 2
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
@@ -111,6 +113,49 @@ def test_compaction_remembers_removals_and_load_ids(monkeypatch, new_table, pair
     assert_holds(table, ("b", 1))
 
 
+def test_upserts_rewrite_nothing_and_compaction_only_what_they_touched(spark, tmp_path, pairs):
+    table = FolderTable(spark, str(tmp_path), partition_by=["name"])
+    table.append(pairs(("a", 0), ("b", 0)))
+    first_files = set(table.read().inputFiles())
+    for amount in (3, 1, 2):
+        table.upsert(pairs(("a", amount)), ["name"], version=["amount"])
+    assert first_files < set(table.read().inputFiles())
+    assert "partial_max" in physical_plan(table.read())
+    table.compact()
+    untouched = first_files.intersection(table.read().inputFiles())
+    assert [file.split("/")[-2] for file in untouched] == ["name=b"]
+    assert_holds(table, ("a", 3), ("b", 0))
+
+
+def test_a_load_that_lands_during_compaction_stays_on_top(spark, tmp_path, monkeypatch, pairs):
+    writer, compactor = (FolderTable(spark, str(tmp_path)) for _ in range(2))
+    for load in (pairs(("a", 1), ("b", 1)), pairs(("b", 2))):
+        writer.upsert(load, ["name"])
+    write = compactor._write
+
+    def overtaken(*arguments):
+        writer.upsert(pairs(("a", 3)), ["name"])
+        return write(*arguments)
+
+    monkeypatch.setattr(compactor, "_write", overtaken)
+    compactor.compact()
+    assert_holds(writer, ("a", 3), ("b", 2))
+
+
+def test_an_old_table_is_opened_without_listing_its_history(spark, tmp_path, monkeypatch, pairs):
+    FolderTable(spark, str(tmp_path)).append(pairs(("a", 1)))
+    first = json.loads((tmp_path / "_manifests/1.json").read_text())
+    for edition in range(2, 2001):
+        text = json.dumps(first | {"edition": edition})
+        (tmp_path / f"_manifests/{edition}.json").write_text(text)
+    probes, exists = [], Folder.exists
+    monkeypatch.delattr(Folder, "glob")
+    monkeypatch.setattr(Folder, "exists", lambda *where: probes.append(where) or exists(*where))
+    assert_holds(FolderTable(spark, str(tmp_path)), ("a", 1))
+    assert len(probes) < 25
+    assert {"_manifests/2000.json", "_manifests/2001.json"} <= {name for _, name in probes}
+
+
 def test_a_hot_key_among_old_rows_is_read_by_several_tasks(spark, setting, new_table):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10kb")
@@ -162,6 +207,41 @@ def test_rows_that_a_retried_task_inserts_again_land_once(spark, database_url, m
     assert_holds(table, ("a", 1), ("a", 1), ("b", 2))
 
 
+def test_an_append_runs_no_ddl_and_copies_no_rows(spark, database_url, monkeypatch, pairs):
+    table = JdbcTable(spark, database_url, f"t_{uuid4().hex[:8]}")
+    table.append(pairs(("a", 1)), "first")
+    statements, execute = [], Database.execute
+    monkeypatch.setattr(Database, "execute", lambda *x: statements.extend(x[1:]) or execute(*x))
+    table.append(pairs(("b", 2)), "second")
+    assert not re.search("CREATE|ALTER|DROP|SELECT", " ".join(statements))
+    assert_holds(table, ("a", 1), ("b", 2))
+
+
+def test_rows_of_an_append_that_was_killed_never_count(spark, database_url, monkeypatch, pairs):
+    name, write = f"t_{uuid4().hex[:8]}", Database.write
+    table = JdbcTable(spark, database_url, name)
+    table.append(pairs(("old", 0)))
+
+    def die_midway(database, target, rows):
+        write(database, target, rows.limit(1))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Database, "write", die_midway)
+        table.append(pairs(("a", 1), ("b", 2)), "load")
+    assert_holds(table, ("old", 0))
+    assert table.append(pairs(("a", 1), ("b", 2)), "load")
+    assert Database(spark, database_url).number(f"SELECT COUNT(*) FROM {name}") == 3
+
+
+def test_a_key_that_derby_cannot_compare_whole_is_refused(spark, database_url, pairs):
+    table, long = JdbcTable(spark, database_url, f"t_{uuid4().hex[:8]}"), "k" * 40_000
+    table.append(pairs((f"{long}1", 1)))
+    with pytest.raises(ValueError, match="too long"):
+        table.upsert(pairs((f"{long}2", 2)), ["name"])
+    assert_holds(table, (f"{long}1", 1))
+
+
 def test_a_database_table_made_elsewhere_takes_loads(spark, database_url, pairs):
     name = f"t_{uuid4().hex[:8]}"
     pairs(("old", 1)).write.jdbc(database_url, name)
@@ -185,5 +265,7 @@ def test_a_database_table_without_a_key_is_read_whole_and_in_parallel(spark, dat
 
 
 def test_text_can_be_made_fit_for_postgresql(pairs):
-    fit = without_nul(pairs(("a\0b\0", 1), (None, 2)))
-    assert rows_of(fit) == [("a\ufffdb\ufffd", 1), (None, 2)]
+    texts = ["a\0b\0", "a\ufffdb\ufffd", "\ufdd00", "\ufdd01\0", "\ufdd0\ufdd0", "\0001", None]
+    rows = pairs(*((text, 1) for text in texts))
+    assert escape_nul(rows).where(F.col("name").contains("\0")).isEmpty()
+    assert_same_frames(unescape_nul(escape_nul(rows)), rows)
