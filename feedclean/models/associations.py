@@ -9,7 +9,7 @@ table need not fit one machine, however many words and labels there are.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedclean.operators.groups import top_per_group
+from feedclean.operators.groups import count_of, top_per_group
 from feedclean.operators.joins import join_lookup
 from feedclean.workspace import materialize
 
@@ -23,6 +23,7 @@ SMOOTHING_PINS = 3
 MIN_GAIN = 0.05
 
 _MILLIONTHS = 1_000_000
+_STRIP_FEATURES = 256
 
 # No real feature is empty text, so it stands for one that every pin has.
 _EVERY_PIN = ""
@@ -33,41 +34,50 @@ def is_held_out() -> Column:
     return F.right("unique_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
 
 
-def _tally(examples: DataFrame) -> DataFrame:
-    """The number of ``pins`` for each ``feature`` and ``label``, where null stands for "any"."""
+def _gain(pins: Column) -> Column:
+    """By how much a feature raises a label's share if so many of its pins have the label.
+
+    The count is taken one standard deviation lower, so that chance alone earns no vote.
+    """
+    return (pins - F.sqrt(pins)) / (F.col("feature_pins") + SMOOTHING_PINS) - F.col("share")
+
+
+def _counts(examples: DataFrame, kind: str) -> DataFrame:
+    uses = examples.select(F.explode(f"{kind}s").alias(kind))
+    return uses.groupBy(kind).agg(F.count("*").alias(f"{kind}_pins"))
 
-    def each_and_any(name: str) -> Column:
-        return F.explode(F.array_append(name, F.lit(None).cast("string")))
 
-    return (
-        examples.select("labels", each_and_any("features").alias("feature"))
-        .select("feature", each_and_any("labels").alias("label"))
-        .groupBy("feature", "label")
-        .agg(F.count("*").alias("pins"))
-        .where(F.isnull("feature") | (F.col("pins") > 1))
+def _promising_pairs(examples: DataFrame, features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each pin's pairs of a feature and a label that could earn a vote if they always met.
+
+    That leaves out, above all, common words with rare tags. A long pin is shared among tasks in
+    strips of its features.
+    """
+    strips = F.sequence(F.lit(0), F.floor(F.size("features") / _STRIP_FEATURES))
+    feature_uses = examples.select(
+        "unique_id", F.posexplode("features").alias("place", "feature")
+    ).select("unique_id", F.floor(F.col("place") / _STRIP_FEATURES).alias("strip"), "feature")
+    label_uses = examples.select(
+        "unique_id", F.explode(strips).alias("strip"), F.explode("labels").alias("label")
     )
+    feature_uses = join_lookup(feature_uses, features.where("feature_pins > 1"), "feature")
+    label_uses = join_lookup(label_uses, labels.where("label_pins > 1"), "label")
+    could_vote = _gain(F.least("feature_pins", "label_pins")) >= MIN_GAIN
+    return feature_uses.join(label_uses, ["unique_id", "strip"]).where(could_vote)
 
 
 def fit(examples: DataFrame, fallbacks: int) -> DataFrame:
-    """Learn from pins with arrays of distinct ``features`` and distinct ``labels``.
+    """Learn from pins with a ``unique_id`` and arrays of distinct ``features`` and ``labels``.
 
     The model has rows of ``feature``, ``label``, ``prior`` and ``vote``. The ``fallbacks``
     commonest labels also get a row that applies to every pin.
     """
-    tally = materialize(_tally(examples))
-    any_feature, any_label = F.isnull("feature"), F.isnull("label")
-    pin_total = tally.where(any_feature & any_label).select("pins").scalar()
-    labels = tally.where(any_feature & ~any_label).select(
-        "label", (F.col("pins") / pin_total).alias("share")
-    )
-    features = tally.where(any_label).select("feature", F.col("pins").alias("feature_pins"))
-
-    # The count is taken one standard deviation lower, so that chance alone earns no vote.
-    sure_share = (F.col("pins") - F.sqrt("pins")) / (F.col("feature_pins") + SMOOTHING_PINS)
-    pairs = join_lookup(tally.where(~any_feature & ~any_label), features, "feature")
+    share = F.col("label_pins") / count_of(examples)
+    labels = materialize(_counts(examples, "label").withColumn("share", share))
     votes = (
-        join_lookup(pairs.where(sure_share >= MIN_GAIN), labels, "label")
-        .select("feature", "label", "share", (sure_share - F.col("share")).alias("gain"))
+        _promising_pairs(examples, materialize(_counts(examples, "feature")), labels)
+        .groupBy("feature", "label", "feature_pins", "share")
+        .agg(_gain(F.count("*")).alias("gain"))
         .where(F.col("gain") >= MIN_GAIN)
     )
     commonest = labels.orderBy(F.desc("share"), "label").limit(fallbacks)

@@ -1,101 +1,106 @@
 """Discover themes finer than the categories, by label propagation between pins and their terms.
 
-A term is a word, or a tag written with a leading ``#``. Every topical term starts as a theme of
-its own. Then, in turn, each pin joins the theme that its terms vote for, and each term joins the
-theme that most of its pins are in. Terms that occur together end up in one theme within a few
-steps, and the number of themes comes out of the data.
+A term is a word, or a tag written with a leading ``#``. Each pin starts in the theme of its most
+telling term. Then, in turn, each term leans to the theme in which it is most overrepresented, and
+each pin joins the theme that its terms lean to most, until no pin moves any more. Everyday words
+lean nowhere and so hardly vote, and the number of themes comes out of the data.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedclean.functions.text import tags_of, words_of
-from feedclean.operators.groups import count_of, top_per_group
+from feedclean.operators.groups import top_per_group
 from feedclean.operators.joins import SkewedKey, join_lookup
 from feedclean.workspace import cached, materialize
 
 INPUT_COLUMNS = ("unique_id", "category", "title", "description", "tag_list")
 
-PROPAGATION_STEPS = 3
 TYPICAL_WORDS = 10
 
-# A term is topical if it takes one category this far from its usual share towards certainty.
-MIN_CONCENTRATION = 1 / 3
+# How good a start a term is without leaning to any category; one that keeps to a single one adds 1.
+_BASE_PROMISE = 0.1
 
 # Votes are whole numbers, so that their sums do not depend on the order of the rows.
-_FULL_VOTE = 1000
-
-
-def _topical_terms(pins: DataFrame) -> DataFrame:
-    """The terms that cling to one category, unlike everyday words, each as its own theme."""
-    # Wrapped in a struct, the null category joins like any other.
-    home = F.struct("category").alias("home")
-    shares = pins.groupBy(home).agg((F.count("*") / count_of(pins)).alias("usual_share"))
-    busiest = F.max(F.struct("pins", "home"))
-    terms = (
-        pins.select(home, F.explode("terms").alias("term"))
-        .groupBy("home", "term")
-        .agg(F.count("*").alias("pins"))
-        .groupBy("term")
-        .agg(
-            F.sum("pins").alias("pins"),
-            busiest["home"].alias("home"),
-            busiest["pins"].alias("home_pins"),
-        )
-    )
-    usual = F.col("usual_share")
-    sure_share = (F.col("home_pins") - F.sqrt("home_pins")) / F.col("pins")
-    return (
-        join_lookup(terms, materialize(shares), "home")
-        .where(sure_share >= usual + (1 - usual) * MIN_CONCENTRATION)
-        .select("term", F.col("term").alias("theme"), "pins", F.col("pins").alias("vote"))
+_FULL_VOTE = 1_000_000
+
+
+def _sizes(members: DataFrame) -> DataFrame:
+    """Each theme's ``theme_pins``, and a ``checksum`` of who they are."""
+    checksum = F.bit_xor(F.xxhash64("unique_id", "theme")).alias("checksum")
+    return materialize(members.groupBy("theme").agg(F.count("*").alias("theme_pins"), checksum))
+
+
+def _leanings(uses: DataFrame, members: DataFrame, sizes: DataFrame, pin_total: int) -> DataFrame:
+    """Each term's ``theme``, its ``pins`` there, and the ``gain`` of that share over chance."""
+    tallies = uses.join(members, "unique_id").groupBy("term", "term_pins", "theme").count()
+    # The count is taken one standard deviation lower, so that chance alone gives no gain.
+    sure_share = (F.col("count") - F.sqrt("count")) / F.col("term_pins")
+    gain = (sure_share - F.col("theme_pins") / pin_total).alias("gain")
+    best = F.max(F.struct(gain, "theme", F.col("count").alias("pins")))
+    return materialize(
+        join_lookup(tallies, sizes, "theme")
+        .groupBy("term", "term_pins")
+        .agg(best.alias("best"))
+        .select("term", "term_pins", "best.*")
+        .withColumn("gain", F.greatest("gain", F.lit(0.0)))
     )
 
 
-def _themes_of_pins(votes: DataFrame) -> DataFrame:
-    tallies = votes.groupBy("unique_id", "theme").agg(F.sum("vote").alias("votes"))
-    winner = F.max(F.struct("votes", "theme"))["theme"]
-    return tallies.groupBy("unique_id").agg(winner.alias("theme"))
-
-
-def _themes_of_terms(uses: DataFrame, pins: DataFrame) -> DataFrame:
-    tallies = uses.join(pins, "unique_id").groupBy("term", "theme").agg(F.count("*").alias("pins"))
-    winner = F.max(F.struct("pins", "theme"))
-    return tallies.groupBy("term").agg(
-        winner["theme"].alias("theme"),
-        winner["pins"].alias("pins"),
-        F.ceil(winner["pins"] * _FULL_VOTE / F.sum("pins")).alias("vote"),
-    )
+def _propagate(pins: DataFrame, uses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The themes' members and sizes, and the leanings of the terms that put the members there."""
+    pin_total, by_term = max(pins.count(), 1), SkewedKey(uses, "term")
+    ballots = uses.select("unique_id", "term")
+
+    # A telling term is neither rare nor everywhere. The categories are only a hint, for the start.
+    homes = pins.select("unique_id", F.struct("category").alias("theme"))
+    spread = F.log("term_pins") * F.log(pin_total / F.col("term_pins"))
+    seed = F.max(F.struct(spread * (_BASE_PROMISE + F.col("gain")), "term"))["term"]
+    hinted = by_term.join(ballots, _leanings(uses, homes, _sizes(homes), pin_total))
+    members = materialize(hinted.groupBy("unique_id").agg(seed.alias("theme")))
+
+    # An assignment that comes round again ends it too, should a few pins keep changing sides.
+    sizes, seen = _sizes(members), set()
+    while (checksum := sizes.agg(F.bit_xor("checksum")).first()[0]) not in seen:
+        seen.add(checksum)
+        terms = _leanings(uses, members, sizes, pin_total)
+        members = materialize(
+            by_term.join(ballots, terms)
+            .groupBy("unique_id", "theme")
+            .agg(F.sum(F.floor(F.col("gain") ** 2 * _FULL_VOTE) + 1).alias("votes"))
+            .groupBy("unique_id")
+            .agg(F.max(F.struct("votes", "theme"))["theme"].alias("theme"))
+        )
+        sizes = _sizes(members)
+    return members, sizes, terms
 
 
-def _portraits(terms: DataFrame, members: DataFrame) -> DataFrame:
-    """Each theme's size and most used terms. The first of these names it."""
-    typical = top_per_group(terms, "theme", [F.desc("pins"), "term"], TYPICAL_WORDS)
+def _portraits(terms: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each theme's size and most typical terms. The first of these names it."""
+    order = [F.desc(F.col("pins") * F.col("gain")), "term"]
     words = F.sort_array(F.collect_list(F.struct("rank_no", "term")))["term"]
-    described = typical.groupBy("theme").agg(
-        F.get(words, 0).alias("theme_name"), F.array_join(words, ", ").alias("typical_words")
+    return (
+        top_per_group(terms, "theme", order, TYPICAL_WORDS)
+        .groupBy("theme")
+        .agg(F.get(words, 0).alias("theme_name"), F.array_join(words, ", ").alias("typical_words"))
+        .join(sizes, "theme")
     )
-    return described.join(members.groupBy("theme").agg(F.count("*").alias("theme_pins")), "theme")
 
 
-def find_themes(pins: DataFrame, steps: int = PROPAGATION_STEPS) -> DataFrame:
+def find_themes(pins: DataFrame) -> DataFrame:
     """Each pin's ``theme_name``, ``theme_pins`` and ``typical_words``.
 
-    All three are null for a pin without a topical term.
+    All three are null only for a pin that has neither a word nor a tag.
     """
     tags = F.transform(tags_of("tag_list"), lambda tag: F.concat(F.lit("#"), tag))
     all_terms = F.concat(words_of("title", "description"), tags)
     described = materialize(pins.select("unique_id", "category", all_terms.alias("terms")))
-    terms = materialize(_topical_terms(described))
     every_use = described.select("unique_id", F.explode("terms").alias("term"))
-    topical_uses = join_lookup(every_use, terms, "term", "left_semi")
-    with cached(topical_uses.repartition("unique_id")) as uses:
-        by_term = SkewedKey(uses, "term")
-        for _ in range(steps):
-            terms = materialize(_themes_of_terms(uses, _themes_of_pins(by_term.join(uses, terms))))
-        members = materialize(_themes_of_pins(by_term.join(uses, terms)))
-
-    themed = join_lookup(members, materialize(_portraits(terms, members)), "theme")
+    frequencies = materialize(every_use.groupBy("term").agg(F.count("*").alias("term_pins")))
+    with cached(join_lookup(every_use, frequencies, "term").repartition("unique_id")) as uses:
+        members, sizes, terms = _propagate(described, uses)
+
+    themed = join_lookup(members, materialize(_portraits(terms, sizes)), "theme")
     return described.join(themed, "unique_id", "left").select(
         "unique_id", "category", "theme_name", "theme_pins", "typical_words"
     )

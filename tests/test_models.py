@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedclean.models import categories, tags, themes
+from feedclean.models import associations, categories, tags, themes
 from feedclean.operators.pins import latest_pins
 from feedclean.plans.capture import Capture
 from feedclean.plans.learning import queries as plans
@@ -90,14 +91,29 @@ def test_suggested_tags_beat_the_commonest_ones(pins, data_dir, new_table):
     assert rows_of(report.read()) == [(len(tested), pytest.approx(hits / len(tested)))]
 
 
-def test_planted_themes_are_found_inside_their_categories(spark):
+def test_pairing_only_promising_words_and_tags_loses_no_vote(pins):
+    examples = tags.describe(pins).where("data_split = 'train'")
+    found = associations.fit(examples, 0).select("feature", "label")
+    rows = examples.collect()
+    words = Counter(word for row in rows for word in row.features)
+    labels = Counter(tag for row in rows for tag in row.labels)
+    pairs = Counter(pair for row in rows for pair in product(row.features, row.labels))
+    assert set(rows_of(found)) == {
+        (word, tag)
+        for (word, tag), count in pairs.items()
+        if (count - count**0.5) / (words[word] + 3) - labels[tag] / len(rows) >= 0.05
+    }
+
+
+@pytest.mark.parametrize("homes", [["kites", "ink", None], ["kites"] * 3])
+def test_planted_themes_are_found_inside_their_categories(spark, homes):
     dice = random.Random(2)
 
     def pin(number):
         words = [f"theme{number % 6}word{n}" for n in dice.sample(range(8), 5)]
         return {
             "unique_id": str(number),
-            "category": ["kites", "ink", None][number % 3],
+            "category": homes[number % 3],
             "title": " ".join(words[:2]),
             "description": f"the {words[2]} and a {words[3]}",
             "tag_list": words[4],
@@ -105,11 +121,11 @@ def test_planted_themes_are_found_inside_their_categories(spark):
 
     plain = [{"unique_id": "everyday", "title": "the and a"}, {"unique_id": "wordless"}]
     found = themes.find_themes(frame(spark, SERVED, [*map(pin, range(360)), *plain])).collect()
-    assert {row.unique_id for row in found if row.theme_name is None} == {"everyday", "wordless"}
-    themed = [row for row in found if row.theme_name]
-    assert len({row.theme_name for row in themed}) == 6
-    for row in themed:
-        assert row.theme_pins == 60
+    assert {row.unique_id for row in found if row.theme_name is None} == {"wordless"}
+    planted = [row for row in found if row.unique_id.isdigit()]
+    assert list(Counter(row.theme_name for row in planted).values()) == [60] * 6
+    for row in planted:
+        assert row.theme_pins == sum(other.theme_name == row.theme_name for other in found)
         assert row.typical_words.count(f"theme{int(row.unique_id) % 6}") == themes.TYPICAL_WORDS
 
 
