@@ -1,6 +1,6 @@
 """Clean the archive day by day."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 from feedclean.functions.fields import digest
 from feedclean.functions.object_keys import OBJECT_SUFFIX, folder_of
 from feedclean.functions.times import day_to_clean, previous_day, within_days
-from feedclean.operators.cleaning import clean_days, clean_records, clean_values, project_output
-from feedclean.operators.dedup import first_per_key
+from feedclean.operators.cleaning import (
+    clean_days,
+    clean_records,
+    clean_values,
+    marked_writes,
+    project_output,
+)
+from feedclean.operators.dedup import first_per_key, last_writes
 from feedclean.operators.messages import flatten_struct, parse_json
+from feedclean.schema import CLEAN_COLUMNS
 from feedclean.sources.archive import ARRIVAL_ORDER, Archive, with_archive_day
 from feedclean.sources.tables import DayTable, Table
+from feedclean.workspace import cached
 
 
 def days_of(records: DataFrame) -> list[date]:
@@ -22,9 +30,15 @@ def days_of(records: DataFrame) -> list[date]:
     return sorted(row.archive_day for row in days.collect())
 
 
-def clean_archive_days(archive: Archive, table: DayTable, days: Collection[date]) -> None:
+def clean_archive_days(
+    archive: Archive,
+    table: DayTable,
+    days: Collection[date],
+    columns: Sequence[str] = CLEAN_COLUMNS,
+) -> None:
     """Replace ``days`` in the clean table, in one pass over just their archive folders."""
-    table.replace_days(clean_days(archive.read_days(days), ARRIVAL_ORDER), days)
+    winners = last_writes(marked_writes(archive.read_days(days), ARRIVAL_ORDER, columns))
+    table.replace_days(winners.where("not is_sparse").select("archive_day", *columns), days)
 
 
 def daily_clean(archive: Archive, table: DayTable, run_date: date | None = None) -> date:
@@ -70,9 +84,10 @@ def clean_object_day(objects: DataFrame, table: DayTable, damaged: DayTable, day
     is_direct = F.locate("/", key, len(folder) + 1) == 0
     in_folder = objects.where(key.startswith(folder) & key.endswith(OBJECT_SUFFIX) & is_direct)
     parsed = parse_json(in_folder.withColumn("archive_day", F.lit(day)), "body")
-    damaged.replace_days(parsed.where(F.isnull("record")).drop("record"), [day])
-    pins = clean_records(flatten_struct(parsed), ["object_key"], keep=["archive_day"])
-    table.replace_days(pins, [day])
+    with cached(parsed.withColumn("body", F.when(F.isnull("record"), F.col("body")))) as read:
+        damaged.replace_days(read.where(F.isnull("record")).drop("record"), [day])
+        pins = clean_records(flatten_struct(read), ["object_key"], keep=["archive_day"])
+        table.replace_days(pins, [day])
 
 
 def load_new_content(records: DataFrame, table: Table, first_day: date, last_day: date) -> None:

@@ -44,18 +44,18 @@ def upsert_objects(
     """
     if not store.exists():
         store.replace(objects)
-    parsed = parse_messages(messages, ["unique_id"]).withColumn("reason", unfiled_reason())
-    unfiled = parsed.where(F.isnotnull("reason"))
-    set_aside.upsert(
-        unfiled.select(*MESSAGE_POSITION, "msg_ts", "msg_value", "reason"), MESSAGE_POSITION
+    parsed = parse_messages(messages, ["unique_id"]).select(
+        *MESSAGE_POSITION, "msg_ts", "msg_value", unfiled_reason().alias("reason"), "unique_id"
     )
-    writes = parsed.where(F.isnull("reason")).select(
-        object_key(utc_day("msg_ts"), sanitize_id(F.col("unique_id"))).alias("object_key"),
-        F.col("msg_ts").alias("modified_ts"),
-        F.col("payload").alias("body"),
-        *MESSAGE_POSITION,
-    )
-    store.upsert(_winning_writes(writes, store.read()), ["object_key"])
+    with cached(parsed):
+        set_aside.upsert(parsed.where(F.isnotnull("reason")).drop("unique_id"), MESSAGE_POSITION)
+        writes = parsed.where(F.isnull("reason")).select(
+            object_key(utc_day("msg_ts"), sanitize_id(F.col("unique_id"))).alias("object_key"),
+            F.col("msg_ts").alias("modified_ts"),
+            F.col("msg_value").cast("string").alias("body"),
+            *MESSAGE_POSITION,
+        )
+        store.upsert(_winning_writes(writes, store.read()), ["object_key"])
 
 
 def compact_objects(objects: DataFrame, target: str, quarantine: Table) -> FolderTable:

@@ -15,6 +15,12 @@ from feedclean.functions.object_keys import sanitize_id
 # The number of tasks that share a hot key in a stream. Saved stream state depends on it.
 STREAM_SHARDS = 256
 
+# How long a shard remembers a key, by Spark's own clock, which must never step back further.
+SHARD_MEMORY = "1 minute"
+
+# The order of archived writes when their numbers cannot tell.
+TIME_ORDER = ("ingest_ts", "msg_partition", "msg_offset")
+
 # Writes that agree in these columns overwrite each other. With the name first, they sort faster.
 DAY_OBJECT = ("object_name", "archive_day")
 
@@ -55,22 +61,46 @@ def latest_per_day(records: DataFrame, order: Sequence[str] = ("seq",)) -> DataF
     return last_per_key(with_object_name(records), DAY_OBJECT, order).drop("object_name")
 
 
-def stream_dedup(
-    stream: DataFrame, key: Column, position: Sequence[str], *, within_watermark: bool = False
-) -> DataFrame:
+def last_writes(writes: DataFrame) -> DataFrame:
+    """``latest_per_day`` for an archive that several senders fill, with ``object_name``.
+
+    Where all rivals have a ``seq``, the highest wins. Once one has none, numbers cannot tell: the
+    last in ``TIME_ORDER`` wins, and loses its ``seq``. Where that one is not the winner, it is kept
+    in the struct ``runner_up``, so the two together can stand for all rivals against later writes.
+    """
+    fields = [*TIME_ORDER, *(x for x in writes.columns if x not in (*DAY_OBJECT, *TIME_ORDER))]
+    write = F.struct(*fields)
+    newest, highest = F.max(write), F.max(F.struct("seq", write.alias("write")))["write"]
+    all_numbered = F.every(F.isnotnull("seq"))
+    by_time = newest.withField("seq", F.lit(None).cast("bigint"))
+    return (
+        with_object_name(writes)
+        .groupBy(*DAY_OBJECT)
+        .agg(
+            F.when(all_numbered, highest).otherwise(by_time).alias("winner"),
+            F.when(all_numbered & (newest != highest), newest).alias("runner_up"),
+        )
+        .select(*DAY_OBJECT, "winner.*", "runner_up")
+    )
+
+
+def stream_dedup(stream: DataFrame, key: Column, position: Sequence[str]) -> DataFrame:
     """Pass on one row the first time that a key is seen, across batches and restarts.
 
     Streaming deduplication does not combine rows before its shuffle. A first pass therefore
     spreads each key over shards by the rows' ``position``, and the second pass sees at most one
-    row per shard. Keys are remembered for ever, unless ``within_watermark`` lets them expire.
+    row per shard. The shards soon forget, so only the second pass keeps state: one row per key.
     """
-    rows = stream.withColumns(
-        {"dedup_key": key, "dedup_shard": F.pmod(F.xxhash64(*position), F.lit(STREAM_SHARDS))}
+    shard = F.pmod(F.xxhash64(*position), F.lit(STREAM_SHARDS))
+    added = {"dedup_key": key, "dedup_shard": shard, "dedup_clock": F.current_timestamp()}
+    return (
+        stream.withColumns(added)
+        .withWatermark("dedup_clock", SHARD_MEMORY)
+        .dropDuplicatesWithinWatermark(["dedup_key", "dedup_shard"])
+        .drop("dedup_shard", "dedup_clock")
+        .dropDuplicates(["dedup_key"])
+        .drop("dedup_key")
     )
-    for keys in (["dedup_key", "dedup_shard"], ["dedup_key"]):
-        drop = rows.dropDuplicatesWithinWatermark if within_watermark else rows.dropDuplicates
-        rows = drop(keys)
-    return rows.drop("dedup_key", "dedup_shard")
 
 
 def dedup_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedclean.plans.capture import Capture
-from feedclean.plans.sandbox import Sandbox
+from feedclean.plans.sandbox import Sandbox, in_parts
 from feedclean.streaming.cleaning import start_dead_letter_router
 from feedclean.streaming.lateness import start_lateness_monitor
 from feedclean.streaming.publish_audit import start_publish_audit
@@ -45,11 +45,17 @@ def stream_resend_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return resend_bursts(sessions)
 
 
-def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that came more than ten minutes behind their partition's newest time."""
-    topic, box = Capture(spark, data_dir).topic(in_one_batch=True), Sandbox(spark)
-    late = box.table("late")
-    await_all(start_lateness_monitor(topic, late, box.table("marks"), box.progress))
+def stream_late_messages(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
+    """The messages that came more than ten minutes behind their partition's newest time.
+
+    The messages arrive in ranges of offsets, and the monitor resumes from its checkpoint for each.
+    """
+    box = Sandbox(spark)
+    topic, late = box.topic(), box.table("late")
+    times = Capture(spark, data_dir).messages.drop("msg_key", "msg_value")
+    for part in in_parts(times, "msg_offset", parts):
+        topic.deliver(part)
+        await_all(start_lateness_monitor(topic, late, box.table("marks"), box.progress))
     return late.read()
 
 

@@ -28,6 +28,8 @@ STREAM_STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No output waits for a watermark, so expired state can wait for the next batch with rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

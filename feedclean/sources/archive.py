@@ -1,18 +1,22 @@
 """The raw archive: uncleaned records as JSON, in ``raw_data/year=YYYY/month=MM/day=DD`` folders."""
 
-from collections.abc import Collection, Mapping
+import re
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
+from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from feedclean.functions.object_keys import ARCHIVE_PREFIX, day_of, folder_of
 from feedclean.functions.times import date_partition_columns, days_between, utc_day
-from feedclean.schema import MEMBER_COLUMNS, MEMBER_TYPES, ddl
-from feedclean.sources.files import Folder
+from feedclean.operators.dedup import first_per_key
+from feedclean.operators.joins import join_lookup
+from feedclean.schema import MEMBER_COLUMNS, MEMBER_TYPES, MESSAGE_POSITION, ddl
+from feedclean.sources.files import Folder, load_label
 
-# What the archive notes about a record's arrival. The last write is the greatest in this order.
+# What the archive notes about a record's arrival.
 ARRIVAL_TYPES = {
     "seq": "bigint",
     "ingest_ts": "timestamp",
@@ -24,7 +28,17 @@ ARRIVAL_ORDER = tuple(ARRIVAL_TYPES)
 ARCHIVE_SCHEMA = ddl(ARRIVAL_TYPES | MEMBER_TYPES)
 DAY_LEVELS = ("year", "month", "day")
 
-_STREAM_LOG = f"{ARCHIVE_PREFIX}/_spark_metadata"
+_DAY_FOLDERS = "year=*/month=*/day=*"
+_ALL_DAYS = (f"{ARCHIVE_PREFIX}/{_DAY_FOLDERS}",)
+
+# Messages that agree in these are one record that its publisher delivered more than once.
+_DELIVERY = ["seq", "ingest_ts", "unique_id"]
+
+# The name of a file of numbered messages holds their range. That of a rewritten file holds its
+# edition, and puts the earlier editions out of use.
+_SEQ_RANGE = re.compile(r"seq_(-?\d+)_(-?\d+)_")
+_EDITION = re.compile(r"(?s)(.*)/(?:edition-(\d+)-)?(.*?)(?:\.json(?:\.\w+)?)?")
+
 _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
@@ -40,9 +54,9 @@ def with_archive_day(records: DataFrame) -> DataFrame:
 class Archive:
     """The archive under ``root``, on any Hadoop file system.
 
-    Records are only ever added, many to a file. An archive is filled either with ``write`` or by
-    one stream, because Spark reads only the files in a stream's log wherever it finds such a log.
-    ``options`` are those of Spark's JSON writer, such as ``compression``.
+    A load is written to a draft folder, with its rows gathered by day, and is noted as complete
+    before its files move into the day folders. These thus hold only whole, plain JSON files, which
+    any program can read. ``options`` are those of Spark's JSON writer, such as ``compression``.
     """
 
     def __init__(self, spark: SparkSession, root: str, options: Mapping[str, str] | None = None):
@@ -54,24 +68,87 @@ class Archive:
     def exists(self) -> bool:
         return self._root.exists(ARCHIVE_PREFIX)
 
-    def write(self, records: DataFrame) -> None:
-        """Add records, each to the folder of its ``ingest_ts``."""
-        if self._root.exists(_STREAM_LOG):
-            raise ValueError(f"A stream fills {self._records}; its log would hide other files")
-        writer = _as_filed(records).write.options(**self._options)
-        writer.partitionBy(*DAY_LEVELS).json(self._records, mode="append")
+    def write(self, records: DataFrame, load_id: str | None = None) -> None:
+        """Add records, each to the folder of its ``ingest_ts``.
+
+        A load that is repeated under its ``load_id`` is finished if need be, and lands once.
+        """
+        self._write(records, load_id, "")
 
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        """``write`` for a stream. With a checkpoint, each record is filed exactly once."""
-        if self.exists() and not self._root.exists(_STREAM_LOG) and self.days():
-            raise ValueError(f"A stream's log would hide the files that {self._records} has")
-        writer = _as_filed(records).writeStream.options(path=self._records, **self._options)
-        return writer.partitionBy(*DAY_LEVELS).format("json")
+    def write_messages(self, records: DataFrame, load_id: str) -> None:
+        """``write``, but leave out the numbered records that have been delivered before.
+
+        Only the files of the same days whose range of ``seq`` overlaps the new one are read.
+        """
+        numbered = records.where(F.isnotnull("seq"))
+        summary = F.min("seq"), F.max("seq"), F.collect_set(utc_day("ingest_ts"))
+        low, high, days = numbered.agg(*summary).first()
+        if not days:
+            return self.write(records, load_id)
+        fresh = first_per_key(numbered, _DELIVERY, MESSAGE_POSITION)
+        overlapping = [
+            self._root.uri_of(file)
+            for day in days
+            for file in self._root.glob(f"{folder_of(day)}/*seq_*")
+            if (held := _SEQ_RANGE.search(file)) and int(held[1]) <= high and low <= int(held[2])
+        ]
+        if overlapping:
+            filed = self._spark.read.json(overlapping, ARCHIVE_SCHEMA)
+            fresh = fresh.join(filed, _DELIVERY, "left_anti")
+        wanted = fresh.unionByName(records.where(F.isnull("seq")))
+        return self._write(wanted, load_id, f"seq_{low}_{high}_")
+
+    def _write(self, records: DataFrame, load_id: str | None, prefix: str) -> None:
+        root, note = self._root, f"_loads/{load_label(load_id)}"
+        if root.exists(note):
+            draft = root.read_text(note)
+        else:
+            draft = f"_drafts/{uuid4().hex}"
+            writer = _as_filed(records).hint("rebalance", *DAY_LEVELS).write
+            writer.options(**self._options).partitionBy(*DAY_LEVELS).json(root.claim(draft))
+            root.write_text(note, draft)
+        root.make(ARCHIVE_PREFIX)
+        for file in root.glob(f"{draft}/{_DAY_FOLDERS}/part-*"):
+            folder, _, name = file.replace(draft, ARCHIVE_PREFIX).rpartition("/")
+            root.make(folder)
+            root.rename(file, f"{folder}/{prefix}{name}")
+        root.discard(draft)
+
+    def erase(self, ids: DataFrame) -> list[str]:
+        """Remove the records with one of the distinct ``ids``, and leave all other lines alone.
+
+        Each file that holds one gets a new edition, which replaces it in one step. Returns the old
+        editions that are left for the archive's owner to delete.
+        """
+        root = self._root
+        everything = self._lines(map(folder_of, self.days()))
+        found = join_lookup(everything.drop("value"), ids, "unique_id", "left_semi")
+        if files := [row.file for row in found.select("file").distinct().collect()]:
+            self._reissue(files, join_lookup(self._lines(files), ids, "unique_id", "left_anti"))
+        return [root.uri_of(file) for file in self._outdated() if not root.discard(file)]
+
+    def _reissue(self, files: Iterable[str], lines: DataFrame) -> None:
+        """Make ``lines`` the next edition of their files. A file without any gets an empty one."""
+        root, draft = self._root, f"_drafts/{uuid4().hex}"
+        writer = lines.select("file", "value").repartition("file").write.partitionBy("file")
+        writer.options(**self._options | {"maxRecordsPerFile": "0"}).text(root.claim(draft))
+        written = {
+            unquote(part.split("/")[-2].removeprefix("file=")): part
+            for part in root.glob(f"{draft}/file=*/part-*")
+        }
+        for file in files:
+            edition, folder, name = _edition_of(file)
+            successor = f"{folder}/edition-{edition + 1}-{name}.json"
+            if part := written.get(file):
+                root.rename(part, successor + part.rpartition(".txt")[2])
+            else:
+                root.write_text(successor, "")
+        root.discard(draft)
 
     def days(self) -> list[date]:
         """The days that have a folder. Folders that name no real day are passed over."""
         self._require()
-        folders = self._root.glob(f"{ARCHIVE_PREFIX}/year=*/month=*/day=*")
+        folders = self._root.glob(f"{ARCHIVE_PREFIX}/{_DAY_FOLDERS}")
         return sorted(filter(None, map(day_of, folders)))
 
     def read_days(self, days: Collection[date]) -> DataFrame:
@@ -81,13 +158,9 @@ class Archive:
         """
         self._require()
         reader = self._spark.read.schema(f"{ARCHIVE_SCHEMA}, year int, month int, day int")
-        if self._root.exists(_STREAM_LOG):
-            # Only a read of the root consults the stream's log, which hides unfinished files.
-            filed = reader.json(self._records)
-        else:
-            folders = filter(self._root.exists, map(folder_of, sorted(set(days))))
-            reader = reader.option("basePath", self._records)
-            filed = reader.json([self._root.uri_of(folder) for folder in folders])
+        folders = list(filter(self._root.exists, map(folder_of, sorted(set(days)))))
+        reader = reader.option("basePath", self._records)
+        filed = self._current(reader.json(list(map(self._root.uri_of, folders))), folders)
         dated = filed.withColumn("archive_day", F.make_date(*DAY_LEVELS))
         return _as_records(dated.where(F.col("archive_day").isin(list(days))))
 
@@ -97,13 +170,15 @@ class Archive:
 
     def read_inferred(self) -> DataFrame:
         """Everything in the archive, with whatever members it holds. This reads it twice."""
-        return self._spark.read.json(self._records, None if self.days() else ARCHIVE_SCHEMA)
+        filed = self._spark.read.json(self._records, None if self.days() else ARCHIVE_SCHEMA)
+        return self._current(filed)
 
     def read_stream(self, **options: str) -> DataFrame:
         """The records of each file that lands in the archive, once, with ``archive_day``."""
         self._require()
         reader = self._spark.readStream.options(recursiveFileLookup="true", **options)
-        return _as_records(with_archive_day(reader.json(self._records, ARCHIVE_SCHEMA)))
+        filed = self._current(reader.json(self._records, ARCHIVE_SCHEMA))
+        return _as_records(with_archive_day(filed))
 
     def read_objects(self, day: date | None = None) -> DataFrame:
         """Each file as one row of ``object_key``, ``modified_ts`` and ``body``.
@@ -124,11 +199,42 @@ class Archive:
             F.col("content").cast("string").alias("body"),
         )
 
+    def _outdated(self, folders: Iterable[str] = _ALL_DAYS) -> list[str]:
+        """The files in some day folders of which there is a later edition."""
+        outdated = []
+        for pattern in folders:
+            if any(self._root.glob(f"{pattern}/edition-*")):
+                files = sorted(self._root.glob(f"{pattern}/*.json*"), key=_edition_of)
+                newest = {_edition_of(file)[1:]: file for file in files}
+                outdated += sorted(set(files) - set(newest.values()))
+        return outdated
+
+    def _current(self, filed: DataFrame, folders: Iterable[str] = _ALL_DAYS) -> DataFrame:
+        outdated = self._outdated(folders)
+        return filed.where(~_own_file().isin(outdated)) if outdated else filed
+
+    def _lines(self, names: Iterable[str]) -> DataFrame:
+        lines = self._current(self._spark.read.text(list(map(self._root.uri_of, names))))
+        unique_id = F.get_json_object("value", "$.unique_id").alias("unique_id")
+        return lines.select(_own_file().alias("file"), "value", unique_id)
+
     def _require(self) -> None:
         if not self.exists():
             raise FileNotFoundError(f"There is no archive at {self._records}")
 
 
+def _edition_of(file: str) -> tuple[int, str, str]:
+    """A file's edition, and the folder and the name that all its editions share."""
+    folder, edition, name = _EDITION.fullmatch(file).groups()
+    return int(edition or 0), folder, name
+
+
+def _own_file() -> Column:
+    """The file that a row was read from, relative to the archive's root."""
+    escaped = F.substring_index("_metadata.file_path", "/", -len(DAY_LEVELS) - 2)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 def _as_filed(records: DataFrame) -> DataFrame:
     levels = date_partition_columns(utc_day("ingest_ts"))
     return records.select(

@@ -8,8 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from feedclean.jobs.daily import clean_archive_days
+from feedclean.operators.dedup import TIME_ORDER
+from feedclean.schema import CLEAN_COLUMNS
 from feedclean.sources.archive import Archive
-from feedclean.sources.tables import Table
+from feedclean.sources.tables import DayTable, Table
 from feedclean.sources.topics import Topic
 from feedclean.streaming.cleaning import start_cleaner
 from feedclean.streaming.intake import start_archiver, start_publisher
@@ -37,10 +40,22 @@ def run_feed(requests: DataFrame, feed: Feed, progress: Progress) -> None:
     try:
         if progress.interval is None:
             await_all(*queries)
-        queries += start_archiver(feed.topic, feed.archive, feed.set_aside, progress.of("archiver"))
+        archiver = start_archiver(feed.topic, feed.archive, feed.set_aside, progress.of("archiver"))
+        queries.append(archiver)
         if feed.serving is not None:
             queries.append(start_cleaner(feed.topic, feed.serving, progress.of("cleaner")))
         await_all(*queries)
     finally:
         for query in queries:
             query.stop()
+
+
+def run_batch_path(
+    topic: Topic, archive: Archive, set_aside: Table, daily: DayTable, checkpoint: str
+) -> None:
+    """Drain the topic into the archive, and rebuild the daily tables of all archived days.
+
+    Beside the clean columns, each row keeps the time and the position of the message that won.
+    """
+    await_all(start_archiver(topic, archive, set_aside, Progress(checkpoint)))
+    clean_archive_days(archive, daily, archive.days(), [*TIME_ORDER, *CLEAN_COLUMNS])

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedclean.jobs.intake import publish_requests
 from feedclean.operators.messages import parse_messages, unfiled_reason
-from feedclean.schema import MESSAGE_POSITION
+from feedclean.schema import MESSAGE_POSITION, RECORD_COLUMNS
 from feedclean.sources.archive import Archive
 from feedclean.sources.tables import Table
 from feedclean.sources.topics import Topic
 from feedclean.streaming.running import Progress, append_to, for_each_batch
+from feedclean.workspace import cached
 
 
 def start_publisher(
@@ -25,26 +26,29 @@ def start_publisher(
 
 def start_archiver(
     topic: Topic, archive: Archive, set_aside: Table, progress: Progress
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """File every message under the day of its own time, uncleaned and with its position.
 
-    Messages that are unreadable or have no id go to ``set_aside`` with their bytes. They have a
-    stream of their own, as Spark's exactly-once file sink serves a single output.
+    Messages that are unreadable or have no id go to ``set_aside`` with their bytes. Each message is
+    fetched and parsed once, and one that its publisher delivered twice is filed once.
     """
-    messages = topic.read_stream()
-    records = parse_messages(messages).where(F.isnull(unfiled_reason()))
-    filing = archive.stream_writer(records.withColumnRenamed("msg_ts", "ingest_ts"))
-    unfiled = (
-        parse_messages(messages, ["unique_id"])
-        .select(*MESSAGE_POSITION, "msg_ts", "msg_value", unfiled_reason().alias("reason"))
-        .where(F.isnotnull("reason"))
+    is_filed = F.isnull("reason")
+    unfiled_columns = [*MESSAGE_POSITION, "msg_ts", "msg_value", "reason"]
+    routed = (
+        parse_messages(topic.read_stream())
+        .withColumn("reason", unfiled_reason())
+        .withColumn("msg_value", F.when(~is_filed, F.col("msg_value")))
+        .select(*unfiled_columns, "seq", *RECORD_COLUMNS)
     )
-    filed = progress.of("filed").start(filing)
-    try:
-        return [filed, append_to(unfiled, set_aside, progress.of("set_aside"))]
-    except BaseException:
-        filed.stop()
-        raise
+    set_aside.create(routed.select(*unfiled_columns).schema)
+
+    def write(batch: DataFrame, load_id: str) -> None:
+        with cached(batch):
+            records = batch.where(is_filed).withColumnRenamed("msg_ts", "ingest_ts")
+            archive.write_messages(records.drop("msg_value", "reason"), load_id)
+            set_aside.append(batch.where(~is_filed).select(*unfiled_columns), load_id)
+
+    return for_each_batch(routed, write, progress)
 
 
 def start_topic_copy(topic: Topic, copy: Table, progress: Progress) -> StreamingQuery:

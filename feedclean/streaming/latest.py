@@ -1,43 +1,43 @@
 """Keep tables of current rows, whatever order the records come in.
 
-These streams have no state. Each batch is reduced to its own newest rows and upserted with their
-versions, so the stream does not have to read the table, and an old row never replaces a newer one,
-not even after the checkpoint was lost.
+These streams have no state. Each batch is reduced to its own newest rows, and only those are
+written. An old row never replaces a newer one, not even after the checkpoint was lost.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedclean.operators.cleaning import marked_writes
-from feedclean.operators.dedup import DAY_OBJECT, last_per_key, with_object_name
+from feedclean.operators.dedup import DAY_OBJECT, last_per_key, last_writes
 from feedclean.schema import CLEAN_COLUMNS, MESSAGE_POSITION
 from feedclean.sources.archive import ARRIVAL_ORDER, Archive
 from feedclean.sources.tables import IS_DELETED, FolderTable, Table
 from feedclean.sources.topics import Topic
 from feedclean.streaming.cleaning import usable_pins
 from feedclean.streaming.running import Progress, for_each_batch
+from feedclean.workspace import cached, materialize
 
 _NEWEST_MESSAGE = ("msg_ts", *MESSAGE_POSITION)
 
 
-def _upsert_newest(
-    stream: DataFrame, table: Table, keys: Sequence[str], version: Sequence[str], progress: Progress
-) -> StreamingQuery:
-    def write(batch: DataFrame, load_id: str) -> bool:
-        return table.upsert(last_per_key(batch, keys, version), keys, load_id, version)
-
-    table.create(stream.schema)
-    return for_each_batch(stream, write, progress)
-
-
 def start_latest_upserter(topic: Topic, current: Table, progress: Progress) -> StreamingQuery:
     """Keep one row per pin, from its newest usable message."""
     pins = usable_pins(topic).where(F.isnotnull("unique_id"))
     versions = pins.select(*CLEAN_COLUMNS, *_NEWEST_MESSAGE)
-    return _upsert_newest(versions, current, ["unique_id"], _NEWEST_MESSAGE, progress)
+
+    def write(batch: DataFrame, load_id: str) -> None:
+        newest = last_per_key(batch, ["unique_id"], _NEWEST_MESSAGE)
+        current.upsert(newest, ["unique_id"], load_id, _NEWEST_MESSAGE)
+
+    current.create(versions.schema)
+    return for_each_batch(versions, write, progress)
+
+
+def _rivals(winners: DataFrame) -> DataFrame:
+    """The writes that the rows of ``last_writes`` stand for."""
+    runners_up = winners.where(F.isnotnull("runner_up")).select(*DAY_OBJECT, "runner_up.*")
+    return winners.drop("runner_up").unionByName(runners_up)
 
 
 def start_archive_follower(
@@ -45,8 +45,20 @@ def start_archive_follower(
 ) -> StreamingQuery:
     """Keep the daily clean rows current as archive files land, correcting any earlier day.
 
-    A pin's new last write replaces its row for that day, or removes the row if it is sparse.
+    A pin's new last write replaces its row for that day, or removes the row if it is sparse. Only
+    the days that a batch touches are read, and no stored file is rewritten.
     """
-    writes = with_object_name(marked_writes(archive.read_stream(), ARRIVAL_ORDER))
-    changes = writes.withColumnRenamed("is_sparse", IS_DELETED)
-    return _upsert_newest(changes, daily, DAY_OBJECT, ARRIVAL_ORDER, progress)
+    marked = marked_writes(archive.read_stream(), ARRIVAL_ORDER)
+    writes = marked.withColumnRenamed("is_sparse", IS_DELETED)
+
+    def write(batch: DataFrame, load_id: str) -> None:
+        with cached(last_writes(batch)) as fresh:
+            days = fresh.agg(F.collect_set("archive_day")).first()[0]
+            stored = daily.read_with_removals().where(F.col("archive_day").isin(days))
+            same_key = [stored[name].eqNullSafe(fresh[name]) for name in DAY_OBJECT]
+            both = fresh.unionByName(materialize(stored.join(fresh, same_key, "left_semi")))
+            winners = last_writes(_rivals(both)).hint("rebalance", "archive_day")
+            daily.upsert(winners, DAY_OBJECT, load_id)
+
+    daily.create(last_writes(writes).schema)
+    return for_each_batch(writes, write, progress)

@@ -4,10 +4,11 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedclean.session import STREAM_STATE_SETTINGS, defaulting_to
+from feedclean.sources.files import Folder
 from feedclean.sources.tables import Table
 from feedclean.workspace import short_lived_steps
 
@@ -27,6 +28,10 @@ class Progress:
         """The progress of one of a job's several streams."""
         return replace(self, checkpoint=f"{self.checkpoint}/{part}")
 
+    def has_begun(self, spark: SparkSession) -> bool:
+        """Whether a stream has planned a batch under this checkpoint."""
+        return any(Folder(spark, self.checkpoint).glob("offsets/[0-9]*"))
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()

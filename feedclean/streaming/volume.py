@@ -1,6 +1,6 @@
 """Live figures on how much the feed carries, and on how well the scraper works.
 
-Neither stream has a watermark: a message counts in its own window, however late it comes.
+No watermark follows the messages: each counts in its own window, however late it comes.
 """
 
 from pyspark.sql import DataFrame
@@ -34,16 +34,15 @@ def start_hourly_volume(topic: Topic, figures: Table, progress: Progress) -> Str
     and counted beside all messages.
     """
     group = ("hour_start", "category")
-    messages = _readable(topic, "category", "downloaded", "follower_count").select(
+    readable = _readable(topic, "category", "unique_id", "downloaded", "follower_count")
+    messages = readable.select(
         utc_hour("msg_ts").alias("hour_start"),
         "category",
         flag_to_boolean(F.col("downloaded")).alias("downloaded"),
         parse_count(F.col("follower_count")).alias("followers"),
     )
-    sightings = (
-        _readable(topic, "category", "unique_id")
-        .where(F.isnotnull("unique_id"))
-        .select(utc_hour("msg_ts").alias("hour_start"), "category", "unique_id", *MESSAGE_POSITION)
+    sightings = readable.where(F.isnotnull("unique_id")).select(
+        utc_hour("msg_ts").alias("hour_start"), "category", "unique_id", *MESSAGE_POSITION
     )
     pins = stream_dedup(sightings, F.struct(*group, "unique_id"), MESSAGE_POSITION)
     totals = (

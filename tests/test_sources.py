@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedclean.sources.addresses import open_table, open_topic
 from feedclean.sources.archive import Archive
+from feedclean.sources.files import Folder
 from feedclean.sources.jdbc import JdbcTable
 from feedclean.sources.tables import FolderTable
 from feedclean.sources.topics import FolderTopic, from_kafka_columns, to_kafka_columns
@@ -60,6 +61,37 @@ def test_a_range_opens_only_its_own_days(spark, archive):
     assert {file.split("/")[-2] for file in found.inputFiles()} == {"day=31", "day=05"}
 
 
+def test_mixed_partitions_give_one_file_a_day(spark, archive):
+    archive.write(frame(spark, RECORDS, (record(n, n % 3 * DAY) for n in range(90))).repartition(8))
+    assert len(archive.read_days(archive.days()).inputFiles()) == 3
+
+
+def test_a_load_that_stops_between_its_days_is_finished_once(spark, archive, monkeypatch):
+    records, rename = frame(spark, RECORDS, (record(n, n * DAY) for n in range(3))), Folder.rename
+
+    def stop_at_the_sixth(folder, name, new_name):
+        if "day=06" in new_name:
+            raise OSError("made to fail")
+        rename(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(Folder, "rename", stop_at_the_sixth)
+        archive.write(records, "load")
+    for _ in range(2):
+        archive.write(records, "load")
+    assert sorted(row.seq for row in archive.read_days(archive.days()).collect()) == [0, 1, 2]
+
+
+def test_only_what_this_run_made_is_ever_removed(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    folder = Folder(spark, str(tmp_path))
+    Path(folder.claim("ours")).mkdir()
+    with pytest.raises(FileExistsError):
+        folder.claim("theirs")
+    assert [folder.discard(name) for name in ("", "theirs", "ours")] == [False, False, True]
+    assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
+
+
 def test_files_are_read_as_objects(archive, tmp_path):
     bodies = {f"{JANUARY_5_FOLDER}/a b%20é.json": body(), "raw_data/stray/c.tmp": "cut {"}
     for key, text in bodies.items():

@@ -6,8 +6,9 @@ The messages and the failures are made up for the tests.
 """
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import pairwise
+from shutil import copytree
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedclean.functions.object_keys import day_folder
 from feedclean.jobs.daily import clean_archive_days
+from feedclean.operators import dedup
 from feedclean.operators.cleaning import project_output
 from feedclean.plans.sandbox import in_parts
 from feedclean.plans.serving import queries as serving_plans
@@ -34,16 +36,16 @@ from feedclean.streaming.publish_audit import start_publish_audit
 from feedclean.streaming.resends import resend_bursts, start_session_tracker
 from feedclean.streaming.running import Progress, await_all
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.failures import Flaky, run_with_restarts
 from tests.rows import (
+    DAY,
     HOUR,
     MESSAGES,
-    RECORDS,
     REQUESTS,
     at,
     body,
     frame,
     message,
-    record,
     request,
     utc,
 )
@@ -52,34 +54,6 @@ KEY_FIRST = (*CONTENT_KEY, *DETAIL_FIELDS)
 KEY_WIDTH = len(CONTENT_KEY)
 
 
-class Flaky:
-    """A table or topic that can lose the acknowledgement of one write."""
-
-    def __init__(self, store):
-        self._store = store
-        self.fails_next = False
-
-    def __getattr__(self, name):
-        def call(*arguments, **options):
-            result = getattr(self._store, name)(*arguments, **options)
-            if self.fails_next and name in ("append", "upsert", "replace", "publish"):
-                self.fails_next = False
-                raise ConnectionError("acknowledgement lost")
-            return result
-
-        return call
-
-
-def run_with_restarts(parts, deliver, run, flaky):
-    for number, part in enumerate(parts):
-        deliver(part)
-        if number == 1:
-            flaky.fails_next = True
-            with pytest.raises(StreamingQueryException, match="acknowledgement lost"):
-                run()
-        run()
-
-
 @pytest.fixture
 def flaky(new_table):
     return Flaky(new_table())
@@ -129,6 +103,33 @@ def test_a_cleaner_without_progress_skips_what_is_served(awkward, topic, flaky,
     assert flaky.read().count() == gained.count() + awkward.served.count()
 
 
+def test_old_digests_are_not_trusted_by_a_new_checkpoint(spark, topic, new_table, tmp_path):
+    serving = new_table()
+    topic.deliver(frame(spark, MESSAGES, [message(0, body())]))
+    await_all(cleaning.resume_cleaner(topic, serving, Progress(str(tmp_path / "whole"))))
+    copytree(tmp_path / "whole/cleaner/held_keys", tmp_path / "damaged/cleaner/held_keys")
+    await_all(cleaning.resume_cleaner(topic, serving, Progress(str(tmp_path / "damaged"))))
+    assert serving.read().count() == 1
+
+
+def test_a_hot_key_is_split_but_leaves_one_lasting_row(
+    spark, topic, new_table, progress, monkeypatch
+):
+    monkeypatch.setattr(dedup, "SHARD_MEMORY", "1 millisecond")
+    serving, held = new_table(), []
+    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    for batch in range(5):
+        sent = (message(100 * batch + n, body(title=str(batch // 2))) for n in range(40))
+        topic.deliver(frame(spark, MESSAGES, sent))
+        with defaulting_to(spark, counting):
+            await_all(query := cleaning.start_cleaner(topic, serving, progress))
+        held.append([operator.numRowsTotal for operator in query.lastProgress.stateOperators])
+    keys, shards = zip(*held, strict=True)
+    assert keys == (1, 1, 2, 2, 3)
+    assert 30 < min(shards) <= max(shards) <= 2 * 40
+    assert sorted(row.title for row in serving.read().collect()) == ["0", "1", "2"]
+
+
 def test_the_plan_for_resuming(spark, data_dir):
     gained = serving_plans.stream_resume_without_checkpoint(spark, data_dir)
     assert_one_message_per_key(gained, data_dir, served_keys(data_dir))
@@ -159,6 +160,18 @@ def test_the_bounded_cleaner_remembers_across_restarts_and_then_forgets(
     assert sorted(row.msg_offset for row in passed.read().collect()) == [0, 2, 3]
 
 
+def test_wrong_clocks_cost_the_bounded_cleaner_no_key(spark, topic, new_table, progress):
+    passed = new_table()
+    sent = [("a", 0), ("late", -3 * DAY), ("ahead", 365 * DAY), ("a", 60), ("b", 60)]
+    sent += [(name, 9 * HOUR) for name in "cde"]
+    for offset, (unique_id, seconds) in enumerate(sent):
+        topic.deliver(frame(spark, MESSAGES, [message(offset, body(unique_id=unique_id), seconds)]))
+        await_all(cleaning.start_bounded_cleaner(topic, passed, progress))
+    assert sorted(row.msg_offset for row in passed.read().collect()) == [0, 1, 2, 4, 5, 6, 7]
+    on_disk = spark.read.parquet(progress.of("recent_keys").checkpoint).select("msg_ts")
+    assert set(rows_of(on_disk)) == {(utc(9 * HOUR),), (utc(365 * DAY),)}
+
+
 def test_the_bounded_cleaner_starts_with_an_unset_clock(spark, topic, new_table, progress):
     passed = new_table()
     topic.deliver(frame(spark, MESSAGES, [message(0, body(), -at(0).timestamp())]))
@@ -189,6 +202,11 @@ def test_live_tables_take_late_messages(awkward, topic, any_table, progress, con
     assert_matches_sql(table.read(), name, awkward.data_dir)
 
 
+def test_the_hourly_figures_subscribe_once(awkward, new_table, progress):
+    await_all(query := volume.start_hourly_volume(awkward.topic(), new_table(), progress))
+    assert len(query.lastProgress.sources) == 1
+
+
 def test_sessions_carry_over(awkward, topic, flaky, progress, consume):
     consume(lambda: start_session_tracker(topic, flaky, progress), flaky)
     assert_matches_sql(resend_bursts(flaky), "stream_resend_sessions", awkward.data_dir)
@@ -255,10 +273,11 @@ def test_the_archive_follower_corrects_earlier_days(awkward, archive, flaky, pro
 
 def test_the_archiver_loses_and_doubles_nothing(awkward, topic, archive, flaky, progress, tmp_path):
     def run():
-        await_all(*start_archiver(topic, archive, flaky, progress))
+        await_all(start_archiver(topic, archive, flaky, progress))
 
     run_with_restarts(in_parts(awkward.messages, "msg_offset", 3), topic.deliver, run, flaky)
-    left_by_a_lost_task = tmp_path / "archive/raw_data/year=2024/month=01/day=05/part-lost.json"
+    left_by_a_lost_task = tmp_path / "archive/_drafts/x/year=2024/month=01/day=05/part-lost.json"
+    left_by_a_lost_task.parent.mkdir(parents=True)
     left_by_a_lost_task.write_text(body())
 
     filed = archive.read_days(archive.days()).select(
@@ -269,15 +288,43 @@ def test_the_archiver_loses_and_doubles_nothing(awkward, topic, archive, flaky,
     )
     assert_matches_sql(filed, "topic_to_archive", awkward.data_dir)
     assert filed.count() + flaky.read().count() == awkward.messages.count()
-    with pytest.raises(ValueError, match="A stream fills"):
-        archive.write(awkward.records)
+    one_day = archive.read_days([date(2024, 1, 5)]).inputFiles()
+    assert [file.split("/")[-2] for file in one_day] == ["day=05"] * 3
 
 
-def test_a_stream_refuses_to_hide_an_archives_files(spark, topic, archive, new_table, progress):
-    topic.create()
-    archive.write(frame(spark, RECORDS, [record(1)]))
-    with pytest.raises(ValueError, match="would hide"):
-        start_archiver(topic, archive, new_table(), progress)
+def _numbered(spark, sent):
+    """Messages from tuples of an offset, a ``seq`` or None, an id, a title and the hour."""
+    rows = (
+        message(offset, body(unique_id=unique_id, title=title), hour * HOUR) | {"seq": seq}
+        for offset, seq, unique_id, title, hour in sent
+    )
+    return frame(spark, MESSAGES.append(MESSAGES.field("msg_offset").with_name("seq")), rows)
+
+
+def test_a_batch_that_is_published_twice_is_filed_once(spark, topic, archive, new_table, progress):
+    deliveries = [[1, 2, 1, None], [2, 3, None], [1, 2, 3], [9]]
+    for number, seqs in enumerate(deliveries):
+        sent = [(10 * number + n, seq, "a", "One", 0) for n, seq in enumerate(seqs)]
+        topic.deliver(_numbered(spark, sent))
+        await_all(start_archiver(topic, archive, new_table(), progress))
+    filed = archive.read_days(archive.days()).select("seq", "msg_offset")
+    assert_same_rows(rows_of(filed), [(1, 0), (2, 1), (None, 3), (3, 11), (None, 12), (9, 30)])
+
+
+def test_any_senders_later_message_wins(spark, topic, archive, new_table, progress, tmp_path):
+    deliveries = [
+        [(0, 5, "mixed", "lost", 8), (1, 7, "numbered", "won", 8), (2, 6, "numbered", "lost", 20)],
+        [(3, None, "mixed", "won", 20), (4, 9, "three", "lost", 8), (5, 8, "three", "won", 20)],
+        [(6, 10, "mixed", "lost", 9), (7, None, "three", "lost", 12)],
+    ]
+    followed, daily = new_table(), DayTable(spark, str(tmp_path / "daily"))
+    for sent in deliveries:
+        topic.deliver(_numbered(spark, sent))
+        await_all(start_archiver(topic, archive, new_table(), progress.of("archiver")))
+        await_all(latest.start_archive_follower(archive, followed, progress.of("follower")))
+    clean_archive_days(archive, daily, archive.days())
+    for table in (daily, followed):
+        assert [row.title for row in table.read().collect()] == ["won"] * 3
 
 
 def test_an_archiver_that_cannot_start_leaves_nothing_running(spark, topic, archive, progress):
