@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from feedclean import schema
 from feedclean.functions.times import DAY_SECONDS
+from feedclean.operators.dedup import TIME_ORDER
 from feedclean.operators.ordered import with_row_number
-from feedclean.sources.archive import ARRIVAL_ORDER, Archive
+from feedclean.sources.archive import Archive
 from feedclean.sources.topics import DropFolder, FolderTopic
 
 _RECORD_TYPES = {schema.MEMBER_COLUMNS[name]: kind for name, kind in schema.MEMBER_TYPES.items()}
@@ -22,6 +23,8 @@ _TABLES = {
     "served_pins": schema.ddl(schema.CLEAN_TYPES),
     "scheduled_runs": "run_id bigint, run_date date, started_ts timestamp, outcome string",
     "placeholder_rules": "field_name string, placeholder string",
+    "pin_arrivals": "seq bigint, arrived_ts timestamp",
+    "takedown_requests": schema.TAKEDOWN_SCHEMA,
 }
 
 # A stream takes whole files, up to this much in one batch.
@@ -32,14 +35,14 @@ def numbered_records(archive: Archive) -> DataFrame:
     """A whole archive as a capture holds it, where every record has a ``seq`` and a time.
 
     A record without a time gets the start of its day. If any lacks a ``seq``, all are numbered
-    anew in the archive's order of arrival.
+    anew in the order of their times and positions.
     """
     midnight = F.timestamp_seconds(F.unix_date("archive_day").cast("bigint") * DAY_SECONDS)
     records = archive.read_days(archive.days())
     records = records.withColumn("ingest_ts", F.coalesce("ingest_ts", midnight))
     if records.where(F.isnull("seq")).isEmpty():
         return records
-    numbered = with_row_number(records, "arrival_no", [*ARRIVAL_ORDER, "unique_id"])
+    numbered = with_row_number(records, "arrival_no", [*TIME_ORDER, "seq", "unique_id"])
     return numbered.withColumn("seq", F.col("arrival_no"))
 
 
@@ -95,15 +98,27 @@ class Capture:
         """The hand-kept list of values that mean "missing"."""
         return self._read("placeholder_rules")
 
+    @property
+    def arrivals(self) -> DataFrame:
+        """The archiver's log of when each write of a record became readable."""
+        return self._read("pin_arrivals")
+
+    @property
+    def takedowns(self) -> DataFrame:
+        """The requests to remove a pin for good."""
+        return self._read("takedown_requests")
+
+    def _stream(self, table: str) -> DataFrame:
+        return DropFolder(self.spark, self._path(table), _TABLES[table], _BATCH_LIMIT).read_stream()
+
     def request_stream(self) -> DataFrame:
         """``requests`` as a stream, read where they lie."""
-        path = self._path("pin_requests")
-        return DropFolder(self.spark, path, schema.REQUEST_SCHEMA, _BATCH_LIMIT).read_stream()
+        return self._stream("pin_requests")
 
-    def topic(self, *, in_one_batch: bool = False) -> FolderTopic:
-        """``messages`` as a topic to subscribe to, read where they lie.
+    def takedown_stream(self) -> DataFrame:
+        """``takedowns`` as a stream, read where they lie."""
+        return self._stream("takedown_requests")
 
-        The files have no order, so a job that relies on the order of batches needs them all in one.
-        """
-        limit = None if in_one_batch else _BATCH_LIMIT
-        return FolderTopic(self.spark, self._path("pin_messages"), limit)
+    def topic(self) -> FolderTopic:
+        """``messages`` as a topic to subscribe to, read where they lie. Its files have no order."""
+        return FolderTopic(self.spark, self._path("pin_messages"), _BATCH_LIMIT)

@@ -99,7 +99,7 @@ def missed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned day, and whether records that arrived after its run call for another."""
     capture = Capture(spark, data_dir)
-    return flow.stale_days(capture.records, capture.attempts)
+    return flow.stale_days(capture.records, capture.arrivals, capture.attempts)
 
 
 def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,13 @@ from feedclean.functions.times import HOUR_SECONDS, micros_between, previous_day
 from feedclean.operators.groups import count_of, tally_delays
 from feedclean.operators.joins import join_lookup
 from feedclean.operators.messages import with_earlier_maximum
-from feedclean.operators.ordered import with_running_overall
 from feedclean.schema import MESSAGE_POSITION
 
 BASELINE_DAYS = 7
 
+# An arrival that is logged further than this from its record's day comes from a wrong clock.
+PLAUSIBLE_DAYS = 180
+
 ALLOWANCES_SECONDS = (0, 60, 600, 3600, 21600, 86400, 259200, 604800)
 
 
@@ -80,23 +82,32 @@ def missed_days(records: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def stale_days(records: DataFrame, attempts: DataFrame) -> DataFrame:
+def stale_days(records: DataFrame, arrivals: DataFrame, attempts: DataFrame) -> DataFrame:
     """For each cleaned day with records, how many came too late for its last successful run.
 
-    A record surely arrived after the run began if it follows one that was sent after that moment.
+    ``arrivals`` is the archiver's log. A record is late if its first write became readable after
+    the run began. Each record is judged by its own entries, so a wrong clock misleads about no
+    other. ``unknown_total`` counts the records without a plausible entry.
     """
     successes = attempts.where(F.col("outcome") == "success")
     cleaned = successes.groupBy(previous_day("run_date").alias("archive_day")).agg(
         F.max("started_ts").alias("cleaned_ts")
     )
-    arrivals = records.select("seq", "ingest_ts").distinct()
-    timed = with_running_overall(arrivals, "newest_ts", F.max, F.col("ingest_ts"), ["seq"])
+    days_apart = F.abs(F.date_diff(utc_day("arrived_ts"), "archive_day"))
+    firsts = (
+        records.select("seq", utc_day("ingest_ts").alias("archive_day"))
+        .distinct()
+        .join(arrivals.select("seq", "arrived_ts").distinct(), "seq", "left")
+        .groupBy("seq", "archive_day")
+        .agg(F.min(F.when(days_apart <= PLAUSIBLE_DAYS, F.col("arrived_ts"))).alias("arrived_ts"))
+    )
     return (
-        join_lookup(timed.withColumn("archive_day", utc_day("ingest_ts")), cleaned, "archive_day")
+        join_lookup(firsts, cleaned, "archive_day")
         .groupBy("archive_day", "cleaned_ts")
         .agg(
             F.count("*").alias("record_total"),
-            F.count_if(F.col("newest_ts") > F.col("cleaned_ts")).alias("late_total"),
+            F.count_if(F.col("arrived_ts") > F.col("cleaned_ts")).alias("late_total"),
+            F.count_if(F.isnull("arrived_ts")).alias("unknown_total"),
         )
         .withColumn("needs_rerun", F.col("late_total") > 0)
     )

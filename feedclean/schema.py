@@ -42,6 +42,7 @@ CLEAN_COLUMNS = tuple(CLEAN_TYPES)
 MESSAGE_POSITION = ("msg_partition", "msg_offset")
 
 REQUEST_SCHEMA = "request_id bigint, received_ts timestamp, body string"
+TAKEDOWN_SCHEMA = "takedown_id bigint, unique_id string, requested_ts timestamp"
 
 # ``seq`` is the publisher's own arrival number; messages from other senders have none.
 MESSAGE_SCHEMA = (

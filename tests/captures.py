@@ -20,6 +20,8 @@ SCHEMAS = {
     "served_pins": rows.SERVED,
     "scheduled_runs": rows.ATTEMPTS,
     "placeholder_rules": rows.RULES,
+    "pin_arrivals": rows.ARRIVALS,
+    "takedown_requests": rows.TAKEDOWNS,
 }
 
 _TEXTS = ["", " ", "Café", "Café", 'Say "hi"\n\\', "\U0001f9f6", "Ａ", "{brace", "[1]"]
@@ -46,6 +48,9 @@ _CHOICES = {
 # Moments on and just beside the borders that the jobs draw, from the start of a day.
 _MOMENTS = [0, 0, -1e-6, 1, 60, 60.000001, 61, 600, 600.000001, 1800, HOUR, HOUR + 1e-6, 9 * HOUR]
 _DAYS = [-11, -10, -7, -1, 0, 0, 0, 1, 2]
+_ARRIVALS = [-365 * DAY, 0, 365 * DAY, *(2 * DAY + moment for moment in _MOMENTS)]
+
+_TAKEN_DOWN = ["a-b", "a-b", "", None, "p1", "P2", "p3 ", "x/y", "\U0001f9f6", "never seen"]
 
 _ODD_VALUES = [None, 7, -7.9, True, "7", " +7 ", "7.9", "", 2**31, 10**20, [1], {"z": 1, "a": 2}]
 _NOT_OBJECTS = ["", " ", "null", "17", '"text"', "[]", "{'a': 1}", "a=1&b=2"]
@@ -126,6 +131,11 @@ def _awkward_tables(dice: _Dice) -> dict[str, list[dict]]:
             for number in range(16)
         ],
         "placeholder_rules": [{"field_name": name, "placeholder": text} for name, text in listed],
+        "pin_arrivals": [
+            {"seq": logged["seq"], "arrived_ts": dice.choice([None, *map(rows.at, _ARRIVALS)])}
+            for logged in [{"seq": -99}, *dice.choices(records, k=400)]
+        ],
+        "takedown_requests": [rows.takedown(*pair) for pair in enumerate(_TAKEN_DOWN)],
     }
 
 

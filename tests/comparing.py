@@ -19,6 +19,8 @@ TABLES = (
     "served_pins",
     "scheduled_runs",
     "placeholder_rules",
+    "pin_arrivals",
+    "takedown_requests",
 )
 
 

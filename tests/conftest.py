@@ -52,7 +52,9 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(folder, "sf0.01"))
 
 
 @pytest.fixture(scope="session")

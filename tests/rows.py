@@ -37,6 +37,10 @@ ATTEMPTS = pa.schema(
     {"run_id": pa.int64(), "run_date": pa.date32(), "started_ts": _INSTANT, "outcome": pa.string()}
 )
 RULES = pa.schema({"field_name": pa.string(), "placeholder": pa.string()})
+ARRIVALS = pa.schema({"seq": pa.int64(), "arrived_ts": _INSTANT})
+TAKEDOWNS = pa.schema(
+    {"takedown_id": pa.int64(), "unique_id": pa.string(), "requested_ts": _INSTANT}
+)
 
 
 def at(seconds: float) -> datetime:
@@ -90,6 +94,10 @@ def stored_object(key: str, text: str, seconds: float = 0) -> dict:
     return {"object_key": key, "modified_ts": at(seconds), "body": text}
 
 
+def takedown(takedown_id: int, unique_id: str | None) -> dict:
+    return {"takedown_id": takedown_id, "unique_id": unique_id, "requested_ts": at(0)}
+
+
 def frame(spark: SparkSession, schema: pa.Schema, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), schema))
 
