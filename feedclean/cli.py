@@ -14,12 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedclean.commands import COMMANDS
 from feedclean.plans import all_plans
-from feedclean.schema import REQUEST_SCHEMA
+from feedclean.schema import REQUEST_SCHEMA, TAKEDOWN_SCHEMA
 from feedclean.session import build_session
 from feedclean.sources import addresses
 from feedclean.sources.archive import Archive
 from feedclean.sources.tables import DayTable, FolderTable, Table
-from feedclean.sources.topics import Topic
+from feedclean.sources.topics import DropFolder, Topic
 from feedclean.streaming.running import Progress, await_all
 
 _TOPIC_HELP = "kafka://host:port/topic, or a folder"
@@ -39,6 +39,9 @@ _HELP = {
     "records": "raw records: JSON files (*.json), an archive, a table or Parquet files",
     "served": "the serving table: <JDBC URL>#table, a folder or Parquet files",
     "rule_table": "a table or Parquet files with the columns field_name and placeholder",
+    "takedowns": f"Parquet files of {TAKEDOWN_SCHEMA}",
+    "rejected": "the table of rejected requests, or Parquet files of any requests",
+    "arrivals": "a table or Parquet files with the columns seq and arrived_ts",
     "attempts": "a table or Parquet files of the daily task's attempts",
 }
 
@@ -122,14 +125,17 @@ class _Opener:
         return addresses.open_topic(self._spark, address, self._kafka, self._files)
 
     def _frame(self, name: str, address: str) -> DataFrame:
+        streams = "checkpoint" in self._options
         match name:
             case "messages":
                 return self._topic(address).read()
             case "objects":
                 return Archive(self._spark, address).read_objects()
             case "requests":
-                streams = "checkpoint" in self._options
                 return addresses.read_requests(self._spark, address, self._files, as_stream=streams)
+            case "takedowns":
+                log = DropFolder(self._spark, address, TAKEDOWN_SCHEMA, self._files)
+                return log.read_stream() if streams else log.read()
             case "records":
                 return addresses.read_records(self._spark, address, self._jdbc)
             case _:
@@ -158,7 +164,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
             rows.show()
         case StreamingQuery() as query:
             await_all(query)
-        case [StreamingQuery(), *_] as queries:
-            await_all(*queries)
         case [_, *_] as lines:
             print(*lines, sep="\n")

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedclean.functions.times import day_to_clean, days_between
-from feedclean.jobs import daily, intake, objects, quarantine, serving, summaries
+from feedclean.jobs import daily, erasure, intake, objects, quarantine, serving, summaries
+from feedclean.jobs.redrive import redrive_requests
+from feedclean.jobs.warehouse import Warehouse
 from feedclean.models import categories, tags
 from feedclean.operators.cleaning import clean_records
 from feedclean.operators.pins import latest_pins
@@ -19,9 +21,10 @@ from feedclean.sources.archive import ARRIVAL_ORDER, Archive
 from feedclean.sources.tables import DayTable, FolderTable, Table
 from feedclean.sources.topics import Topic
 from feedclean.streaming import cleaning, lateness, latest, publish_audit, resends, volume
-from feedclean.streaming.feed import Feed, run_feed
+from feedclean.streaming.feed import Feed, run_batch_path, run_feed
 from feedclean.streaming.intake import start_archiver, start_topic_copy
 from feedclean.streaming.running import Progress
+from feedclean.streaming.takedowns import start_takedown_cleaner
 
 
 def feed(
@@ -83,6 +86,19 @@ def follow_archive(
     return latest.start_archive_follower(archive, by_day, progress)
 
 
+def redrive(rejected: DataFrame, topic: Topic, unmended: Table, outcomes: Table) -> None:
+    """Mend rejected requests, publish once those that now pass, and quarantine the others."""
+    requests = rejected.select("request_id", "received_ts", "body")
+    redrive_requests(requests, topic, unmended, outcomes)
+
+
+def load_warehouse(
+    records: DataFrame, pin_table: Table, tag_table: Table, link_table: Table, load_no: int
+) -> None:
+    """Load each pin's newest state into linked tables of pins and tags with lasting keys."""
+    Warehouse(pin_table, tag_table, link_table).load(records, load_no)
+
+
 def learn_categories(records: DataFrame, model: Table, report: Table, into: Table) -> DataFrame:
     """Store a category model and its prediction for every pin, and show its accuracy."""
     pins = latest_pins(records, categories.INPUT_COLUMNS)
@@ -118,7 +134,7 @@ def show_days(table: DayTable) -> DataFrame:
 
 
 def compact(table: FolderTable) -> list[str]:
-    """Rewrite a folder table's loads as one, and list the folders that it no longer uses."""
+    """Fold the loads of each changed partition into one, and list the folders now unused."""
     table.compact()
     return table.superseded_folders()
 
@@ -133,6 +149,8 @@ def capture(
     served: DataFrame | None = None,
     attempts: DataFrame | None = None,
     rule_table: DataFrame | None = None,
+    arrivals: DataFrame | None = None,
+    takedowns: DataFrame | None = None,
 ) -> None:
     """Copy live stores into a new capture, on which the plans can run."""
     tables = {
@@ -143,6 +161,8 @@ def capture(
         "served_pins": served,
         "scheduled_runs": attempts,
         "placeholder_rules": rule_table,
+        "pin_arrivals": arrivals,
+        "takedown_requests": takedowns,
     }
     for name, rows in tables.items():
         if rows is not None:
@@ -172,11 +192,15 @@ def _stored(rows: DataFrame, table: Table | None) -> DataFrame:
 COMMANDS: dict[str, Callable] = {
     "feed": feed,
     "publish": intake.publish_requests,
+    "redrive": redrive,
     "archive": start_archiver,
+    "archive-and-clean": run_batch_path,
     "serve": cleaning.start_cleaner,
     "serve-resume": cleaning.resume_cleaner,
     "serve-bounded": cleaning.start_bounded_cleaner,
     "serve-latest": latest.start_latest_upserter,
+    "serve-takedowns": start_takedown_cleaner,
+    "erase": erasure.erase_pins,
     "clean": clean,
     "daily": daily_task,
     "daily-objects": daily_objects,
@@ -189,6 +213,7 @@ COMMANDS: dict[str, Callable] = {
     "upsert": serving.upsert_latest,
     "repair": serving.repair,
     "export": serving.export,
+    "load-warehouse": load_warehouse,
     "replay-objects": intake.replay_objects,
     "upsert-objects": objects.upsert_objects,
     "compact-objects": objects.compact_objects,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedclean.functions.object_keys import day_folder
 from feedclean.jobs.daily import clean_archive_days
 from feedclean.jobs.intake import publish_requests, replay_objects
+from feedclean.jobs.redrive import redrive_requests
 from feedclean.operators import messages, validation
 from feedclean.plans.capture import Capture
 from feedclean.plans.sandbox import Sandbox
@@ -13,7 +14,7 @@ from feedclean.reports.reconcile import serving_against_daily
 from feedclean.schema import MESSAGE_POSITION, RECORD_COLUMNS
 from feedclean.sources.archive import Archive
 from feedclean.sources.tables import Table
-from feedclean.streaming.feed import Feed, run_feed
+from feedclean.streaming.feed import Feed, run_batch_path, run_feed
 from feedclean.streaming.intake import start_archiver, start_topic_copy
 from feedclean.streaming.running import await_all
 
@@ -79,7 +80,7 @@ def topic_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the topic was drained into it."""
     topic, box = Capture(spark, data_dir).topic(), Sandbox(spark)
     archive = box.archive()
-    await_all(*start_archiver(topic, archive, box.table("set_aside"), box.progress))
+    await_all(start_archiver(topic, archive, box.table("set_aside"), box.progress))
     return _filed_records(archive).select(
         *MESSAGE_POSITION, F.col("ingest_ts").alias("msg_ts"), "day_folder", *RECORD_COLUMNS
     )
@@ -98,3 +99,19 @@ def feed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = _run_feed(Capture(spark, data_dir), box, serving)
     clean_archive_days(archive, daily, archive.days())
     return serving_against_daily(serving.read(), daily.read())
+
+
+def topic_to_daily_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily tables after the topic was archived and every day cleaned from its folder."""
+    topic, box = Capture(spark, data_dir).topic(), Sandbox(spark)
+    daily = box.day_table("daily")
+    run_batch_path(topic, box.archive(), box.table("set_aside"), daily, box.progress.checkpoint)
+    return daily.read().withColumnRenamed("ingest_ts", "msg_ts")
+
+
+def redrive_rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected request, and whether mending it won its pin back."""
+    box = Sandbox(spark)
+    requests, outcomes = Capture(spark, data_dir).requests, box.table("outcomes")
+    redrive_requests(requests, box.topic(), box.table("quarantine"), outcomes)
+    return outcomes.read().select("request_id", "recovered", "failed_fields", *RECORD_COLUMNS)

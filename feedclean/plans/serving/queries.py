@@ -1,8 +1,11 @@
 """Plans for the serving table. A folder table stands in for it unless the plan is about JDBC."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedclean.jobs import serving
+from feedclean.jobs.warehouse import Warehouse
 from feedclean.operators.cleaning import project_output
 from feedclean.plans.capture import Capture
 from feedclean.plans.sandbox import Sandbox, in_parts
@@ -12,6 +15,8 @@ from feedclean.streaming import cleaning
 from feedclean.streaming.latest import start_latest_upserter
 from feedclean.streaming.running import await_all
 
+FIRST_LOAD_UNTIL = datetime(2024, 1, 1, tzinfo=UTC)
+
 
 def serving_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after one load of clean pins was delivered to it twice."""
@@ -69,8 +74,9 @@ def stream_resume_without_checkpoint(spark: SparkSession, data_dir: str) -> Data
     """The rows that a filled serving table gains when the cleaner starts over without progress."""
     capture, box = Capture(spark, data_dir), Sandbox(spark)
     table = box.table("serving", holding=capture.served)
+    before = table.last_load_no()
     await_all(cleaning.resume_cleaner(capture.topic(), table, box.progress))
-    return table.read().exceptAll(capture.served)
+    return table.read(after_load_no=before)
 
 
 def stream_dedup_bounded(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
@@ -92,3 +98,13 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     current = box.table("current")
     await_all(start_latest_upserter(topic, current, box.progress))
     return current.read()
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linked pin and tag tables after a load of the old year's records and one of them all."""
+    records, box = Capture(spark, data_dir).records, Sandbox(spark)
+    warehouse = Warehouse(box.table("pins"), box.table("tags"), box.table("links"))
+    warehouse.load(records.where(records["ingest_ts"] < FIRST_LOAD_UNTIL), 1)
+    warehouse.load(records, 2)
+    keys = ["pin_key", "tag_key", "pin_load", "tag_load"]
+    return warehouse.tagged_pins().select("unique_id", "tag", *keys, "category", "follower_count")

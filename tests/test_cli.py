@@ -120,6 +120,20 @@ SESSIONS = [
         "watch-publishing --requests {data}/pin_requests.parquet --verdicts {out}/t"
         " --sightings {out}/s " + TOPIC
     ],
+    [
+        "serve-takedowns --takedowns {data}/takedown_requests.parquet --serving {out}/t"
+        " --barred {out}/b " + TOPIC,
+        "archive-and-clean --archive {out}/a --set-aside {out}/s --daily {out}/d " + TOPIC,
+        "erase --takedowns {data}/takedown_requests.parquet --archive {out}/a --daily {out}/d",
+    ],
+    [
+        "redrive --rejected {data}/pin_requests.parquet --topic {out}/topic --unmended {out}/t"
+        " --outcomes {out}/o"
+    ],
+    [
+        "load-warehouse --pin-table {out}/p --tag-table {out}/g --link-table {out}/t --load-no 1 "
+        + RECORDS
+    ],
     ["publish --requests {data}/pin_requests.parquet --topic {out}/topic --rejects {out}/t"],
     [
         "archive --archive {out}/a --set-aside {out}/s " + TOPIC,
