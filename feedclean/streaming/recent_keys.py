@@ -38,9 +38,9 @@ class RecentKeys:
         slots = fresh.select("slot", F.col("slot").alias("fresh_slot"))
         if self._table.exists():
             slots = slots.unionByName(self._table.read().select("slot"), allowMissingColumns=True)
-        medians = slots.agg(*(F.percentile_approx(name, 0.5) for name in slots.columns)).first()
-        if None not in medians:
-            oldest = min(medians) - 1
+        of_all, of_fresh = slots.agg(*(F.percentile_approx(x, 0.5) for x in slots.columns)).first()
+        if of_fresh is not None:
+            oldest = min(of_all, of_fresh) - 1
             kept = fresh.where(F.col("slot") >= oldest).hint("rebalance", "slot")
             self._table.append(kept, load_id)
             self._table.drop_partitions(lambda name: int(name.removeprefix("slot=")) < oldest)
