@@ -36,8 +36,8 @@ def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, and the number of its text's links."""
-    return similarity_groups(_documents(spark, data_dir))
+    """Each document's group of near duplicates, and the first document with the same text."""
+    return similarity_groups(_documents(spark, data_dir), count_links=False).drop("n_links")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

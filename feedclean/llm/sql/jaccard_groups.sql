@@ -26,5 +26,5 @@ WITH RECURSIVE copies AS (
 SELECT copies.doc_id, coalesce(len(shingles), 0) AS n_shingles,
   coalesce((SELECT min(reached_id) FROM reached WHERE reached.doc_id = original_id), copies.doc_id)
     AS component_id,
-  (SELECT count(*) FROM links WHERE links.doc_id = original_id) AS n_links, original_id
+  original_id
 FROM copies LEFT JOIN sets ON sets.doc_id = original_id
