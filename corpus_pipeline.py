@@ -6,6 +6,8 @@ or a column. A null text counts as empty. Each operator says how it treats other
 empty table passes through all stages. The settings are in ``feedclean.llm.recipe``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedclean.llm import recipe
@@ -14,6 +16,10 @@ from feedclean.llm.decontamination import drop_contaminated
 from feedclean.llm.jaccard import drop_near_duplicates
 from feedclean.llm.mixing import apply_mix
 from feedclean.llm.toxicity import drop_toxic
+from feedclean.session import build_session
+
+# The session setting that names the folder for the token store. Without it, scratch space is used.
+STORE_SETTING = "spark.feedclean.tokenStore"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row's token ids, and return each one's place and checksum as read back."""
-    return recipe.stored_tokens(docs)
+    return recipe.stored_tokens(docs, spark.conf.get(STORE_SETTING, None))
 
 
 STAGES = [
@@ -60,3 +66,16 @@ def _apply_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each reads what the one before it wrote as Parquet."""
     return _apply_stages(recipe.table(spark, sf_dir, "documents"), sf_dir)
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("store", help="an empty folder for the token store")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline", {STORE_SETTING: options.store})
+    run(spark, options.tables).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
