@@ -27,9 +27,13 @@ def erase_pins(spark: SparkSession, data_dir: str) -> DataFrame:
         "daily": daily.read(),
         "serving": serving.read(),
     }
-    named = (rows.withColumn("store", F.lit(name)) for name, rows in stores.items())
+    shown = ["archive_day", "seq", *CONTENT_KEY, "object_key", "body"]
+    named = (
+        rows.select(F.lit(name).alias("store"), *(x for x in shown if x in rows.columns))
+        for name, rows in stores.items()
+    )
     remaining = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), named)
-    return remaining.select("store", "archive_day", "seq", *CONTENT_KEY, "object_key", "body")
+    return remaining.select("store", *shown)
 
 
 def stream_takedowns(spark: SparkSession, data_dir: str) -> DataFrame:
