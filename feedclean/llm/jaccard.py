@@ -97,26 +97,36 @@ def _sets(chunks: Chunks, similarity: Similarity) -> DataFrame:
     return saved(chunks.receive(shared, describe, schema))
 
 
+def _least_neighbours(holdings: DataFrame) -> DataFrame:
+    """Each ``holder`` of a shared ``shingle``, and the ``least`` holder of any of its shingles."""
+    firsts = (
+        holdings.groupBy("shingle")
+        .agg(F.min("holder").alias("least"), F.max("holder").alias("greatest"))
+        .where("least < greatest")
+    )
+    met = join_lookup(holdings, saved(firsts.drop("greatest")), "shingle")
+    return saved(met.groupBy("holder").agg(F.min("least").alias("least")))
+
+
 def _shelves(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``shelf`` of each set that could link: one size band of one family.
 
-    A set's family is the smallest id with which it shares a prefix shingle. This puts near copies
-    together and strangers apart, which keeps the tiles few.
+    A set joins the family of the smallest id with which it shares a prefix shingle, and families
+    then merge in the same way. This puts near copies together and strangers apart, which keeps the
+    tiles few: every splinter of a crowd would need a tile with each of the crowd's blocks.
     """
-    postings = sets.select("doc_id", "n_shingles", F.explode("prefix").alias("shingle"))
-    firsts = (
-        postings.groupBy("shingle")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
-    # Each band is a little wider than the threshold allows, so links reach only the next band.
-    band = F.floor(F.log(1.001 / similarity.ratio, "n_shingles")).alias("band")
-    shelf = F.struct(F.min("first_id").alias("family"), F.lit(False).alias("is_connected"), band)
-    return saved(
-        join_lookup(postings, saved(firsts.drop("holders")), "shingle")
-        .groupBy("doc_id", "n_shingles")
-        .agg(shelf.alias("shelf"))
+    sets, shingle = sets.where(F.isnotnull("prefix")), F.explode("prefix").alias("shingle")
+    founders = _least_neighbours(sets.select(F.col("doc_id").alias("holder"), shingle))
+    members = sets.join(founders.toDF("doc_id", "holder"), "doc_id")
+    mergers = _least_neighbours(saved(members.select("holder", shingle).distinct()))
+    shelf = F.struct(
+        F.coalesce("least", "holder").alias("family"),
+        F.lit(False).alias("is_connected"),
+        # Each band is a little wider than the threshold allows, so links reach only the next band.
+        F.floor(F.log(1.001 / similarity.ratio, "n_shingles")).alias("band"),
     )
+    merged = join_lookup(members.drop("shingles", "prefix"), mergers, "holder", "left")
+    return saved(merged.select("doc_id", "n_shingles", shelf.alias("shelf")))
 
 
 def _blocks(shelves: DataFrame, similarity: Similarity) -> DataFrame:
@@ -130,27 +140,32 @@ def _blocks(shelves: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _tiles(sets: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The ``left`` and ``right`` blocks of each tile that may hold a link that is still needed."""
-    shelf = F.struct("block.shelf", "parts")
-    held = blocks.join(sets, "doc_id").select(F.explode("prefix"), shelf).distinct()
+    """The ``left`` and ``right`` blocks of each tile that may hold a link that is still needed.
+
+    A connected shelf looks for neighbours as a whole, so its own blocks are never paired.
+    """
+    is_connected, part = F.col("block.shelf.is_connected"), F.col("block.part")
+    run = F.struct(
+        "block.shelf",
+        F.when(is_connected, 0).otherwise(part).alias("first"),
+        F.when(is_connected, F.col("parts") - 1).otherwise(part).alias("last"),
+    )
+    runs = blocks.select("doc_id", run.alias("run"))
+    held = runs.join(sets, "doc_id").select(F.explode("prefix"), "run").distinct()
+    are_connected = F.col("a.shelf.is_connected") & F.col("b.shelf.is_connected")
     neighbours = (
         held.toDF("shingle", "a")
         .join(held.toDF("shingle", "b"), "shingle")
         .where("a < b and abs(a.shelf.band - b.shelf.band) <= 1")
+        .where(~are_connected | (F.col("a.shelf.family") != F.col("b.shelf.family")))
         .select("a", "b")
-    )
-    in_one_family = F.col("a.shelf.family") == F.col("b.shelf.family")
-    a_parts, b_parts = (F.sequence(F.lit(0), F.col(f"{end}.parts") - 1) for end in "ab")
-    return (
-        neighbours.union(blocks.select(shelf, shelf))
-        .where(~(F.expr("a.shelf.is_connected and b.shelf.is_connected") & in_one_family))
         .distinct()
-        .withColumn("a_part", F.explode(a_parts))
-        .withColumn("b_part", F.explode(b_parts))
+        .withColumn("a_part", F.explode(F.sequence("a.first", "a.last")))
+        .withColumn("b_part", F.explode(F.sequence("b.first", "b.last")))
         .select(*(F.struct(f"{end}.shelf", F.col(f"{end}_part").alias("part")) for end in "ab"))
-        .toDF("left", "right")
-        .where("left <= right")
     )
+    inward = blocks.where(~is_connected).select("block").distinct()
+    return neighbours.union(inward.select("block", "block")).toDF("left", "right")
 
 
 def _filled(tiles: DataFrame, blocks: DataFrame, sets: DataFrame) -> DataFrame:
