@@ -195,10 +195,13 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of ``docs``, unchanged, as many times as ``plan_mix`` decided."""
+    """Each row of ``docs``, unchanged, as many times as ``plan_mix`` decided.
+
+    The plan grows with the corpus, so it is never broadcast. A hash join spares sorting the texts.
+    """
     unit = F.struct("doc_id", "source").alias("unit")
     return (
         docs.select(unit, F.struct("*").alias("row"))
-        .join(plan.where("copies > 0").select(unit, "copies"), "unit")
+        .join(plan.where("copies > 0").select(unit, "copies").hint("shuffle_hash"), "unit")
         .select(F.inline(F.array_repeat("row", F.col("copies"))))
     )
