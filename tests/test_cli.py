@@ -122,8 +122,10 @@ SESSIONS = [
     ],
     [
         "serve-takedowns --takedowns {data}/takedown_requests.parquet --serving {out}/t"
-        " --barred {out}/b " + TOPIC,
-        "archive-and-clean --archive {out}/a --set-aside {out}/s --daily {out}/d " + TOPIC,
+        " --barred {out}/b " + TOPIC
+    ],
+    [
+        "archive-and-clean --archive {out}/a --set-aside {out}/t --daily {out}/d " + TOPIC,
         "erase --takedowns {data}/takedown_requests.parquet --archive {out}/a --daily {out}/d",
     ],
     [
