@@ -59,7 +59,7 @@ def _propagate(pins: DataFrame, uses: DataFrame) -> tuple[DataFrame, DataFrame,
     hinted = by_term.join(ballots, _leanings(uses, homes, _sizes(homes), pin_total))
     members = materialize(hinted.groupBy("unique_id").agg(seed.alias("theme")))
 
-    # An assignment that comes round again ends it too, should a few pins keep changing sides.
+    # An assignment that was seen before ends it too, should a few pins keep changing sides.
     sizes, seen = _sizes(members), set()
     while (checksum := sizes.agg(F.bit_xor("checksum")).first()[0]) not in seen:
         seen.add(checksum)

@@ -28,6 +28,14 @@ class Manifest:
     version: Sequence[str] = ()
     days: Sequence[str] | None = None
 
+    def but(self, **changes) -> "Manifest":
+        """A copy with other values in some fields."""
+        return replace(self, **changes)
+
+    def without(self, is_dropped: Callable[[str], bool]) -> "Manifest":
+        """A copy that lacks some of the parts."""
+        return self.but(parts={part: x for part, x in self.parts.items() if not is_dropped(part)})
+
 
 def load_no_of(part: str) -> int:
     """The number of the load that wrote a part."""
@@ -64,6 +72,6 @@ class Manifests:
             if newest.label:
                 self._root.make(_RECEIPT.format(newest.label))
             edition, label = newest.edition + 1, load_label(load_id) if load_id else ""
-            text = json.dumps(asdict(replace(change(newest), edition=edition, label=label)))
+            text = json.dumps(asdict(change(newest).but(edition=edition, label=label)))
             with suppress(FileExistsError):
                 return self._root.write_text(_EDITION.format(edition), text)

@@ -9,7 +9,6 @@ import logging
 import time
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import replace
 from datetime import date
 from typing import Protocol
 from urllib.parse import unquote
@@ -157,8 +156,8 @@ class _LoadFolders:
         schema = rows.drop(IS_DELETED).schema.jsonValue()
 
         def change(manifest: Manifest) -> Manifest:
-            parts = {**(manifest := prepare(manifest)).parts, **added}
-            return replace(manifest, schema=schema, partition_by=before.partition_by, parts=parts)
+            kept = prepare(manifest).but(schema=schema, partition_by=before.partition_by)
+            return kept.but(parts={**kept.parts, **added})
 
         self._manifests.commit(change, load_id)
         _log.info("Committed load %s to %s", load_id or load_no, self._root.uri)
@@ -179,8 +178,8 @@ class _LoadFolders:
         def change(newest: Manifest) -> Manifest:
             if not folded <= newest.parts.keys():
                 raise RuntimeError(f"{self._root.uri} was rewritten meanwhile; try again")
-            kept = _without(newest, folded.__contains__).parts
-            return replace(newest, parts={**kept, **dict.fromkeys(written, False)})
+            kept = newest.without(folded.__contains__).parts
+            return newest.but(parts={**kept, **dict.fromkeys(written, False)})
 
         self._manifests.commit(change)
 
@@ -209,11 +208,6 @@ class _LoadFolders:
         return rows.select(*StructType.fromJson(manifest.schema).names, IS_DELETED)
 
 
-def _without(manifest: Manifest, is_dropped: Callable[[str], bool]) -> Manifest:
-    kept = {part: upserted for part, upserted in manifest.parts.items() if not is_dropped(part)}
-    return replace(manifest, parts=kept)
-
-
 class FolderTable(_LoadFolders):
     """A ``Table`` in a folder, for one writer at a time, beside which ``compact`` may run.
 
@@ -224,7 +218,7 @@ class FolderTable(_LoadFolders):
     def create(self, schema: StructType) -> None:
         if not self.exists():
             columns = StructType([field for field in schema if field.name != IS_DELETED])
-            empty = replace(self._blank, schema=columns.jsonValue())
+            empty = self._blank.but(schema=columns.jsonValue())
             self._manifests.commit(lambda manifest: manifest if manifest.edition else empty)
 
     def has_load(self, load_id: str) -> bool:
@@ -255,16 +249,16 @@ class FolderTable(_LoadFolders):
         version: Sequence[str] = (),
     ) -> bool:
         return self._add(
-            rows, lambda old: replace(old, keys=keys, version=version), load_id, is_upsert=True
+            rows, lambda old: old.but(keys=keys, version=version), load_id, is_upsert=True
         )
 
     def replace(self, rows: DataFrame) -> None:
-        self._add(rows, lambda manifest: replace(manifest, parts={}))
+        self._add(rows, lambda manifest: manifest.but(parts={}))
 
     def drop_partitions(self, is_dropped: Callable[[str], bool]) -> None:
         """Take out whole partitions, chosen by their folder levels, without reading anything."""
         if dropped := {part for part in self._manifest().parts if is_dropped(partition_of(part))}:
-            self._manifests.commit(lambda manifest: _without(manifest, dropped.__contains__))
+            self._manifests.commit(lambda manifest: manifest.without(dropped.__contains__))
             for part in dropped:
                 self._root.discard(part)
 
@@ -290,8 +284,8 @@ class DayTable(_LoadFolders):
         partitions = {f"archive_day={day}" for day in days}
 
         def make_room(manifest: Manifest) -> Manifest:
-            kept = _without(manifest, lambda part: partition_of(part) in partitions)
-            return replace(kept, days=sorted({*(manifest.days or ()), *map(str, days)}))
+            kept = manifest.without(lambda part: partition_of(part) in partitions)
+            return kept.but(days=sorted({*(manifest.days or ()), *map(str, days)}))
 
         self._add(rows.hint("rebalance", "archive_day") if len(days) > 1 else rows, make_room)
 
