@@ -26,6 +26,7 @@ _UP_TO_NUMBER = (
 
 # How the parser spells a number that it has passed through a double, or a value that may hold one.
 _MAYBE_RESPELLED = r'\A(?:[\[{]|(?:0|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|"-?Infinity")\z)'
+_LONGER_THAN_ANY_DOUBLE = 32
 
 
 def hide_numbers(text: Column) -> Column:
@@ -38,22 +39,23 @@ def restore_numbers(text: Column) -> Column:
     return F.regexp_replace(text, f'"?{_MARK}([^"]*)"?', "$1")
 
 
-def as_sent(value: Column, text: Column, member: str) -> Column:
+def _as_sent(value: Column, text: Column, member: str) -> Column:
     """A member that was read from ``text`` as a string, with its numbers spelled as they came.
 
     Only the rare values that may have been respelled are looked up again.
     """
     exact = restore_numbers(F.get_json_object(hide_numbers(text), f"$.{member}"))
-    return F.coalesce(F.when(value.rlike(_MAYBE_RESPELLED), exact), value)
+    in_doubt = value.substr(1, _LONGER_THAN_ANY_DOUBLE).rlike(_MAYBE_RESPELLED)
+    return F.coalesce(F.when(in_doubt, exact), value)
 
 
-def _with_object(rows: DataFrame, name: str, text: Column, shape: str, member: str) -> DataFrame:
+def _in_array(text: Column, shape: str, member: str) -> Column:
     """Parse ``text`` inside the frame ``{"MARK": [text, {"member": "MARK"}]}``.
 
     On its own, Spark's parser ignores whatever follows the first value, and carries on after an
     error within a member. In the frame, the mark comes second only if the text is one whole value,
-    and any error shows in ``damaged``. Exploding the result keeps the optimizer from copying the
-    parse and its checks into every later filter.
+    and any error shows in ``damaged``. The result is an array of one value: exploding it keeps the
+    optimizer from copying the parse and its checks into every later filter.
     """
 
     def only_value(frame: Column) -> Column:
@@ -63,7 +65,7 @@ def _with_object(rows: DataFrame, name: str, text: Column, shape: str, member: s
 
     framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{member}":"{_MARK}"}}]}}'))
     parsed = F.from_json(framed, f"{_MARK} array<{shape}>, damaged string", _STRICT)
-    return rows.withColumn(name, F.explode(F.transform(F.array(parsed), only_value)))
+    return F.transform(F.array(parsed), only_value)
 
 
 def with_json_struct(
@@ -72,14 +74,25 @@ def with_json_struct(
     """Add the chosen members of a JSON object as a struct, null if ``text`` is no such object.
 
     ``types`` says for each member whether it is read as ``string`` or as ``variant``. Both take
-    any value, so an odd member never spoils the others.
+    any value, so an odd member never spoils the others. In a string, numbers stay as written.
     """
-    return _with_object(rows, name, text, f"struct<{ddl(types)}>", next(iter(types)))
+
+    def with_numbers_as_sent(read: Column) -> Column:
+        members = (
+            (_as_sent(read[member], text, member) if kind == "string" else read[member], member)
+            for member, kind in types.items()
+        )
+        return F.when(F.isnotnull(read), F.struct(*(x.alias(member) for x, member in members)))
+
+    parsed = _in_array(text, f"struct<{ddl(types)}>", next(iter(types)))
+    if "string" in types.values():
+        parsed = F.transform(parsed, with_numbers_as_sent)
+    return rows.withColumn(name, F.explode(parsed))
 
 
 def with_json_map(rows: DataFrame, name: str, text: Column, value_type: str) -> DataFrame:
     """Add all members of a JSON object as a map, null if ``text`` is no such object."""
-    return _with_object(rows, name, text, f"map<string, {value_type}>", "end")
+    return rows.withColumn(name, F.explode(_in_array(text, f"map<string, {value_type}>", "end")))
 
 
 def json_kind(variant_type: Column) -> Column:

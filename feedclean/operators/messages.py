@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedclean.operators.json_objects import as_sent, with_json_struct
+from feedclean.operators.json_objects import with_json_struct
 from feedclean.operators.ordered import with_running
 from feedclean.schema import INTEGER_MEMBERS, MEMBER_COLUMNS
 
@@ -45,7 +45,7 @@ def parse_json(rows: DataFrame, text: str, members: Sequence[str] = ALL_MEMBERS)
         sent = F.col(f"record.{member}")
         if member in INTEGER_MEMBERS:
             return F.when(F.schema_of_variant(sent) == "BIGINT", sent.try_cast("int"))
-        return as_sent(sent, F.col(text), member)
+        return sent
 
     record = F.struct(*(value(member).alias(MEMBER_COLUMNS[member]) for member in members))
     sent = with_members(rows, "record", F.col(text), members)
