@@ -12,7 +12,11 @@ from feedclean.sources.tables import FolderTable
 
 
 class RecentKeys:
-    """Rows of ``content`` and ``msg_ts`` under ``root``, in slots as wide as the horizon."""
+    """Rows of ``content`` and ``msg_ts`` under ``root``, filed by the last slot that needs them.
+
+    A slot is as wide as the horizon. Those ahead of the present share folders of doubling width,
+    so a batch that spans years writes a handful of files.
+    """
 
     def __init__(self, spark: SparkSession, root: str, horizon_seconds: int):
         self._table = FolderTable(spark, root, partition_by=["slot"])
@@ -33,14 +37,15 @@ class RecentKeys:
         The present is the median time of the new rows, or of all rows if that is earlier, so a few
         wrong clocks cannot move it.
         """
-        slot = time_slot("msg_ts", self._horizon_seconds).alias("slot")
-        fresh = passed.select("content", "msg_ts", slot)
-        slots = fresh.select("slot", F.col("slot").alias("fresh_slot"))
+        fresh, slot = passed.select("content", "msg_ts"), time_slot("msg_ts", self._horizon_seconds)
+        slots = fresh.select(slot.alias("any_slot"), slot.alias("fresh_slot"))
         if self._table.exists():
-            slots = slots.unionByName(self._table.read().select("slot"), allowMissingColumns=True)
+            held = self._table.read().select(slot.alias("any_slot"))
+            slots = slots.unionByName(held, allowMissingColumns=True)
         of_all, of_fresh = slots.agg(*(F.percentile_approx(x, 0.5) for x in slots.columns)).first()
         if of_fresh is not None:
             oldest = min(of_all, of_fresh) - 1
-            kept = fresh.where(F.col("slot") >= oldest).hint("rebalance", "slot")
-            self._table.append(kept, load_id)
+            reach = F.pow(F.lit(2), F.ceil(F.log2(slot - oldest + 1))).cast("bigint")
+            kept = fresh.where(slot >= oldest).withColumn("slot", oldest + reach - 1)
+            self._table.append(kept.hint("rebalance", "slot"), load_id)
             self._table.drop_partitions(lambda name: int(name.removeprefix("slot=")) < oldest)
