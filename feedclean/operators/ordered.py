@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedclean.functions.times import MICROS_PER_SECOND, micros_between
 from feedclean.operators.groups import Mergeable
 from feedclean.workspace import materialize
 
@@ -162,22 +161,6 @@ def with_next_event(
     )
 
 
-def with_session_start(spans: DataFrame, key: str, gap_seconds: int) -> DataFrame:
-    """Add ``session_start`` to spans of ``first_ts`` and ``last_ts``, which may overlap.
-
-    Spans at most ``gap_seconds`` apart share a session. They are the block summaries here: give
-    one span per key and time slot, not one per event.
-    """
-    in_key = Window.partitionBy(key).orderBy("first_ts")
-    idle = micros_between(F.max("last_ts").over(in_key.rowsBetween(*_EARLIER)), "first_ts")
-    opening = F.when(idle <= gap_seconds * MICROS_PER_SECOND, None).otherwise(F.col("first_ts"))
-    return (
-        spans.withColumn("opening", opening)
-        .withColumn("session_start", F.max("opening").over(in_key))
-        .drop("opening")
-    )
-
-
 def exact_median(tallies: DataFrame, keys: Sequence[str], value: str, size: str) -> DataFrame:
     """One row of ``keys`` and ``median`` for each group that has a non-null ``value``.
 

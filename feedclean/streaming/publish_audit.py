@@ -1,8 +1,8 @@
 """Find requests that were accepted but never showed up in the topic.
 
 Spark's outer join of two streams needs watermarks, which discard late rows, and it pairs every
-request of a busy pin with every one of its messages. Here two tables are the state, and each
-batch looks again only at the pins and minutes that it touches.
+request of a busy pin with every one of its messages. Here both go into a log that is only appended
+to, and each batch judges anew the pins and minutes that it touches. The verdicts are never read.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from feedclean.operators.validation import validate_records
 from feedclean.sources.tables import Table
 from feedclean.sources.topics import Topic
 from feedclean.streaming.running import Progress, for_each_batch
-from feedclean.workspace import cached
+from feedclean.workspace import cached, materialize
 
 # A message matches a request for the same pin from this long before it to this long after it.
 CLOCK_SKEW_SECONDS = 1
@@ -25,35 +25,38 @@ PUBLISH_DELAY_SECONDS = 60
 _SEARCH_SECONDS = CLOCK_SKEW_SECONDS + PUBLISH_DELAY_SECONDS
 
 
-class _Neighbourhood:
-    """The pins and time slots in which a batch's events can have a match."""
+def _logged_near(log: DataFrame, events: DataFrame) -> DataFrame:
+    """The logged requests that new ``events`` may concern, and all messages that may match these.
 
-    def __init__(self, events: DataFrame):
-        slot = time_slot("event_ts", _SEARCH_SECONDS)
-        near = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
-        self._slots = events.select("unique_id", near).distinct()
-        bounds = events.agg(F.min(slot) - 1, F.max(slot) + 2).first()
-        self._span = [F.timestamp_seconds(F.lit(bound) * _SEARCH_SECONDS) for bound in bounds]
+    A match is at most one time slot away. Files outside the events' span of time are skipped.
+    """
+    slot, is_request = time_slot("event_ts", _SEARCH_SECONDS), F.isnotnull("request_id")
+    bounds = events.agg(F.min(slot) - 2, F.max(slot) + 3).first()
+    span = (F.timestamp_seconds(F.lit(bound).cast("bigint") * _SEARCH_SECONDS) for bound in bounds)
+
+    def wanted(rows: DataFrame, reach: int, *, requests: bool) -> DataFrame:
+        near = F.explode(F.sequence(slot - reach, slot + reach)).alias("slot")
+        return rows.select("unique_id", near, F.lit(requests).alias("is_request"))
 
-    def rows_of(self, table: Table, instant: str) -> DataFrame:
-        """A table's rows in the neighbourhood. Files outside its time span are skipped."""
-        return (
-            table.read()
-            .where(F.col(instant).between(*self._span))
-            .withColumn("slot", time_slot(instant, _SEARCH_SECONDS))
-            .join(self._slots, ["unique_id", "slot"], "left_semi")
-            .drop("slot")
-        )
+    places = wanted(events.where(~is_request), 1, requests=True)
+    places = places.union(wanted(events, 2, requests=False)).distinct()
+    return (
+        log.where(F.col("event_ts").between(*span))
+        .withColumns({"slot": slot, "is_request": is_request})
+        .join(places, places.columns, "left_semi")
+        .select(*log.columns)
+    )
 
 
-def _changed_verdicts(requests: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The verdicts on requests that are new, or that now have an earlier match than before."""
+def _verdicts(events: DataFrame) -> DataFrame:
+    """The verdict on each request among ``events``, by the messages among them."""
+    is_request = F.isnotnull("request_id")
+    requests = events.where(is_request).withColumnRenamed("event_ts", "received_ts")
     since = add_seconds("received_ts", -CLOCK_SKEW_SECONDS)
     in_time = F.col("event_ts") <= add_seconds("received_ts", PUBLISH_DELAY_SECONDS)
-    first = F.least("first_msg_ts", F.when(in_time, F.col("event_ts")))
+    first = F.when(in_time, F.col("event_ts"))
     return (
-        with_next_event(requests, sightings, "unique_id", since, "request_id")
-        .where(F.isnull("published") | ~first.eqNullSafe(F.col("first_msg_ts")))
+        with_next_event(requests, events.where(~is_request), "unique_id", since, "request_id")
         .withColumns({"published": F.isnotnull(first), "first_msg_ts": first})
         .drop("event_ts")
     )
@@ -64,7 +67,7 @@ def start_publish_audit(
 ) -> StreamingQuery:
     """Keep one verdict per accepted request: whether it was ``published``, and when first.
 
-    ``sightings`` remembers each message's pin and time for requests that are logged late.
+    ``sightings`` logs the pin and time of each request and message, for partners that come late.
     """
     accepted = validate_records(requests).where("accepted")
     messages = parse_messages(topic.read_stream(), ["unique_id"]).where(F.isnotnull("unique_id"))
@@ -76,21 +79,12 @@ def start_publish_audit(
     )
 
     def write(batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            new_sightings = batch.where(F.isnull("request_id")).drop("request_id").distinct()
-            seen = new_sightings
-            asked = batch.where(F.isnotnull("request_id")).select(
-                "request_id",
-                "unique_id",
-                F.col("event_ts").alias("received_ts"),
-                F.lit(None).cast("boolean").alias("published"),
-                F.lit(None).cast("timestamp").alias("first_msg_ts"),
-            )
+        with cached(batch.distinct()) as fresh:
+            concerned = fresh
             if sightings.exists():
-                near = _Neighbourhood(batch)
-                seen = seen.unionByName(near.rows_of(sightings, "event_ts"))
-                asked = asked.unionByName(near.rows_of(verdicts, "received_ts"))
-            verdicts.upsert(_changed_verdicts(asked, seen), ["request_id"], load_id)
-            sightings.append(new_sightings, load_id)
+                logged = _logged_near(sightings.read(), fresh)
+                concerned = materialize(fresh.unionByName(logged).distinct())
+            verdicts.upsert(_verdicts(concerned), ["request_id"], load_id)
+            sightings.append(fresh, load_id)
 
     return for_each_batch(events, write, progress)

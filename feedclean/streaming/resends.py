@@ -1,52 +1,88 @@
 """Find bursts in which one pin is sent again and again, as a stuck client does.
 
 Spark's session windows need a watermark, which discards late messages and holds back open
-sessions. Here the table of sessions is the state: each batch is merged into it.
+sessions. Here each pin's sessions are its state in Spark's state store, so a batch costs only what
+its own pins hold. The table of sessions is written to, and never read.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import chain
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedclean.functions.times import MICROS_PER_SECOND, time_slot
 from feedclean.operators.messages import parse_messages
-from feedclean.operators.ordered import with_session_start
+from feedclean.schema import ddl
 from feedclean.sources.tables import IS_DELETED, Table
 from feedclean.sources.topics import Topic
-from feedclean.streaming.running import Progress, for_each_batch
-from feedclean.workspace import cached
+from feedclean.streaming.running import Progress, upsert_into
 
 SESSION_GAP_SECONDS = 30 * 60
 
 _SESSION_KEY = ("unique_id", "first_ts")
 
+# The figures of a span of messages, and how those of two spans combine. Times are in microseconds.
+_FIGURES = {"first_ts": "min", "last_ts": "max", "message_total": "sum", "value_bytes": "sum"}
+_SPANS = f"unique_id string, {ddl(dict.fromkeys(_FIGURES, 'bigint'))}"
+_STATE = ddl(dict.fromkeys(_FIGURES, "array<bigint>"))
+
 
 def _spans(messages: DataFrame, gap_seconds: int) -> DataFrame:
-    """One row per pin and time slot. A slot is as wide as the gap, so it lies in one session."""
-    slot = time_slot("msg_ts", gap_seconds).alias("slot")
-    return (
-        messages.groupBy("unique_id", slot)
-        .agg(
-            F.min("msg_ts").alias("first_ts"),
-            F.max("msg_ts").alias("last_ts"),
-            F.count("*").alias("message_total"),
-            F.sum("value_bytes").alias("value_bytes"),
-        )
-        .drop("slot")
-    )
+    """Combine a pin's messages within each task, so that a flood of them is not shuffled.
 
+    They are combined by time slot. A slot is as wide as the gap, so it lies in one session.
+    """
 
-def _changes(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """The sessions that the spans form, and removals of the stored ones that another absorbed."""
-    placed = with_session_start(spans, "unique_id", gap_seconds)
-    sessions = placed.groupBy("unique_id", F.col("session_start").alias("first_ts")).agg(
-        F.max("last_ts").alias("last_ts"),
-        F.sum("message_total").alias("message_total"),
-        F.sum("value_bytes").alias("value_bytes"),
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = pa.table(batch).group_by(["unique_id", "slot"], use_threads=False)
+            spans = slots.aggregate(list(_FIGURES.items())).drop_columns("slot")
+            yield from spans.rename_columns(["unique_id", *_FIGURES]).to_batches()
+
+    return messages.select(
+        "unique_id",
+        time_slot("msg_ts", gap_seconds).alias("slot"),
+        F.unix_micros("msg_ts").alias("first_ts"),
+        F.unix_micros("msg_ts").alias("last_ts"),
+        F.lit(1).alias("message_total"),
+        F.octet_length("msg_value").alias("value_bytes"),
+    ).mapInArrow(combine, _SPANS)
+
+
+def _changed_sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """The sessions that new spans make or change, and removals of those that now start earlier."""
+    gap = gap_seconds * MICROS_PER_SECOND
+
+    def joined(spans: Iterable[tuple]) -> list[tuple]:
+        sessions = []
+        for first, last, messages, size in sorted(spans):
+            if sessions and first - sessions[-1][1] <= gap:
+                first, reach, more_messages, more_bytes = sessions.pop()
+                last, messages, size = max(last, reach), messages + more_messages, size + more_bytes
+            sessions.append((first, last, messages, size))
+        return sessions
+
+    def merge(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        sessions = before = set(zip(*state.get, strict=True)) if state.exists else set()
+        for part in parts:
+            fresh = zip(*(part[name].tolist() for name in _FIGURES), strict=True)
+            sessions = joined(chain(sessions, fresh))
+        state.update(tuple(map(list, zip(*sessions, strict=True))))
+
+        starts = {session[0] for session in sessions}
+        changes = [(*key, *session, False) for session in sessions if session not in before]
+        changes += [(*key, *session, True) for session in before if session[0] not in starts]
+        yield pd.DataFrame(changes, columns=["unique_id", *_FIGURES, IS_DELETED])
+
+    changed = spans.groupBy("unique_id").applyInPandasWithState(
+        merge, f"{_SPANS}, {IS_DELETED} boolean", _STATE, "update", GroupStateTimeout.NoTimeout
     )
-    absorbed = placed.where(F.col("is_stored") & (F.col("first_ts") != F.col("session_start")))
-    removals = absorbed.select(*_SESSION_KEY, F.lit(True).alias(IS_DELETED))
-    return sessions.unionByName(removals, allowMissingColumns=True)
+    return changed.withColumns({name: F.timestamp_micros(name) for name in ("first_ts", "last_ts")})
 
 
 def start_session_tracker(
@@ -54,26 +90,12 @@ def start_session_tracker(
 ) -> StreamingQuery:
     """Keep each pin's sessions: runs of messages that are at most ``gap_seconds`` apart.
 
-    A late message may extend any session, or join two into one.
+    A late message may extend any session, or join two into one. So no session is forgotten, and a
+    pin's state grows by four numbers for each.
     """
-    messages = (
-        parse_messages(topic.read_stream(), ["unique_id"])
-        .where(F.isnotnull("unique_id"))
-        .select("unique_id", "msg_ts", F.octet_length("msg_value").alias("value_bytes"))
-    )
-
-    def write(batch: DataFrame, load_id: str) -> None:
-        with cached(_spans(batch, gap_seconds)) as fresh:
-            spans = fresh.withColumn("is_stored", F.lit(False))
-            if sessions.exists():
-                earliest = fresh.agg(F.min(F.unix_micros("first_ts"))).first()[0]
-                reach = F.timestamp_micros(F.lit(earliest) - gap_seconds * MICROS_PER_SECOND)
-                near = sessions.read().where(F.col("last_ts") >= reach)
-                touched = near.join(fresh, "unique_id", "left_semi")
-                spans = spans.unionByName(touched.withColumn("is_stored", F.lit(True)))
-            sessions.upsert(_changes(spans, gap_seconds), _SESSION_KEY, load_id)
-
-    return for_each_batch(messages, write, progress)
+    messages = parse_messages(topic.read_stream(), ["unique_id"])
+    spans = _spans(messages.dropna(subset=["unique_id", "msg_ts"]), gap_seconds)
+    return upsert_into(_changed_sessions(spans, gap_seconds), sessions, _SESSION_KEY, progress)
 
 
 def resend_bursts(sessions: Table) -> DataFrame:

@@ -22,6 +22,17 @@ class Flaky:
         return call
 
 
+class WriteOnly:
+    """A table that fails the test if its rows are read."""
+
+    def __init__(self, table):
+        self._table = table
+
+    def __getattr__(self, name):
+        assert not name.startswith("read"), "the job has read its own output"
+        return getattr(self._table, name)
+
+
 def run_with_restarts(parts, deliver, run, flaky):
     for number, part in enumerate(parts):
         deliver(part)

@@ -26,7 +26,7 @@ from feedclean.rules import CONTENT_KEY, DETAIL_FIELDS
 from feedclean.schema import MESSAGE_POSITION, RECORD_COLUMNS, REQUEST_SCHEMA
 from feedclean.session import STREAM_STATE_SETTINGS, defaulting_to
 from feedclean.sources.jdbc import JdbcTable
-from feedclean.sources.tables import DayTable
+from feedclean.sources.tables import IS_DELETED, DayTable
 from feedclean.sources.topics import DropFolder
 from feedclean.streaming import cleaning, latest, volume
 from feedclean.streaming.feed import Feed, run_feed
@@ -36,7 +36,7 @@ from feedclean.streaming.publish_audit import start_publish_audit
 from feedclean.streaming.resends import resend_bursts, start_session_tracker
 from feedclean.streaming.running import Progress, await_all
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.failures import Flaky, run_with_restarts
+from tests.failures import Flaky, WriteOnly, run_with_restarts
 from tests.rows import (
     DAY,
     HOUR,
@@ -172,6 +172,14 @@ def test_wrong_clocks_cost_the_bounded_cleaner_no_key(spark, topic, new_table, p
     assert set(rows_of(on_disk)) == {(utc(9 * HOUR),), (utc(365 * DAY),)}
 
 
+def test_a_replay_of_weeks_is_remembered_in_few_files(spark, topic, new_table, progress):
+    sent = (message(hour, body(unique_id=str(hour)), hour * HOUR) for hour in range(500))
+    topic.deliver(frame(spark, MESSAGES, sent))
+    await_all(cleaning.start_bounded_cleaner(topic, passed := new_table(), progress))
+    assert passed.read().count() == 500
+    assert len(spark.read.parquet(progress.of("recent_keys").checkpoint).inputFiles()) <= 10
+
+
 def test_the_bounded_cleaner_starts_with_an_unset_clock(spark, topic, new_table, progress):
     passed = new_table()
     topic.deliver(frame(spark, MESSAGES, [message(0, body(), -at(0).timestamp())]))
@@ -220,6 +228,22 @@ def test_a_late_message_joins_two_sessions(spark, topic, any_table, progress):
     assert_same_rows(rows_of(sessions), [(utc(0), utc(HOUR), 3), (utc(2 * HOUR), utc(2 * HOUR), 1)])
 
 
+def test_a_flood_is_combined_and_only_changed_sessions_are_written(
+    spark, topic, new_table, progress
+):
+    sessions = new_table()
+    flood = [message(n, body(), HOUR + n % 60) for n in range(3000)]
+    topic.deliver(frame(spark, MESSAGES, [*flood, message(3000, body(), DAY)]))
+    await_all(query := start_session_tracker(topic, WriteOnly(sessions), progress))
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+
+    before = sessions.last_load_no()
+    topic.deliver(frame(spark, MESSAGES, [message(3001, body(), HOUR - 1)]))
+    await_all(start_session_tracker(topic, WriteOnly(sessions), progress))
+    written = sessions.read_with_removals(before).select("first_ts", "message_total", IS_DELETED)
+    assert_same_rows(rows_of(written), [(utc(HOUR - 1), 3001, False), (utc(HOUR), 3000, True)])
+
+
 @pytest.mark.parametrize("failing", ["late", "marks"])
 def test_newest_times_carry_over(awkward, topic, flaky, new_table, progress, consume, failing):
     stores = {"late": new_table(), "marks": new_table(), failing: flaky}
@@ -243,6 +267,21 @@ def test_requests_await_their_match(spark, awkward, topic, flaky, new_table, pro
     assert_matches_sql(flaky.read(), "stream_publish_audit", awkward.data_dir)
 
 
+def test_a_request_that_is_judged_anew_keeps_its_match(spark, topic, new_table, progress, tmp_path):
+    log = DropFolder(spark, str(tmp_path / "requests"), REQUEST_SCHEMA)
+    verdicts, sightings = new_table(), new_table()
+    # One pin for each second of a time slot, so that their matches cross its borders in every way.
+    pins = {second: body(unique_id=str(second)) for second in range(61)}
+    log.deliver(frame(spark, REQUESTS, (request(n, pin, n) for n, pin in pins.items())))
+    for batch, (delay, first) in enumerate([(60, 60), (-62, 60), (-1, -1), (61, -1)]):
+        sent = (message(100 * batch + n, pin, n + delay) for n, pin in pins.items())
+        topic.deliver(frame(spark, MESSAGES, sent))
+        stores = WriteOnly(verdicts), sightings
+        await_all(start_publish_audit(log.read_stream(), topic, *stores, progress))
+        found = rows_of(verdicts.read().select("request_id", "first_msg_ts"))
+        assert_same_rows(found, [(n, utc(n + first)) for n in pins])
+
+
 def test_a_batch_of_nothing_usable_changes_nothing(spark, topic, new_table, progress, tmp_path):
     log = DropFolder(spark, str(tmp_path / "requests"), REQUEST_SCHEMA)
     log.deliver(frame(spark, REQUESTS, [request(1, body())]))
