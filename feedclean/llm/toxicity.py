@@ -7,7 +7,9 @@ is added to the loss (Garg et al., "Counterfactual fairness in text classificati
 robustness", 2019).
 
 The model is a sparse logistic regression on words and their beginnings. No term has a negative
-weight, so harmless words around an insult cannot outvote it.
+weight, so harmless words around an insult cannot outvote it. The less evidence there is for a term,
+the more its weight costs (Zou, "The adaptive lasso and its oracle properties", 2006), so that few
+labels are not explained away by words that happen to stand in them.
 """
 
 from collections import Counter
@@ -36,7 +38,9 @@ _MIN_G_STATISTIC = 6.63
 
 # More distinct words than this with one beginning say nothing new.
 _SATURATION = 3
-_L1_PENALTY, _L2_PENALTY = 0.5, 0.02
+
+# The first is for a term that is only just a candidate, and falls with the square of the evidence.
+_L1_PENALTY, _L2_PENALTY = 2.0, 0.2
 _STEPS, _STEP_SIZE = 400, 0.3
 
 _SPARSE_ROWS = "places array<int>, values array<double>"
@@ -104,15 +108,15 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     return saved(texts.join(F.broadcast(saved(drawn)), "doc_id").select("text", "toxic"))
 
 
-def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> np.ndarray:
-    """The terms that are most clearly commoner in toxic examples, by a likelihood-ratio test."""
+def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[int, float]:
+    """The terms that are most clearly commoner in toxic examples, with their G statistics."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _sliced(batches):
             terms = Terms(batch["text"])
-            rows, places, _ = terms.counts(vocabulary := terms.vocabulary())
-            toxic = places[batch["toxic"].to_numpy()[rows] == 1]
-            counts = (np.bincount(held, minlength=len(vocabulary)) for held in (places, toxic))
+            rows, places, values = _features(terms, vocabulary := terms.vocabulary())
+            uses = values, values * batch["toxic"].to_numpy()[rows]
+            counts = (np.bincount(places, part, len(vocabulary)).astype(np.int64) for part in uses)
             yield pa.record_batch([vocabulary.view(np.int64), *counts], ["term", "held", "toxic"])
 
     held, toxic, clean = F.col("held"), F.col("toxic"), F.col("held") - F.col("toxic")
@@ -125,11 +129,12 @@ def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> np.
         .groupBy("term")
         .agg(F.sum(held).alias("held"), F.sum(toxic).alias("toxic"))
         .where(toxic * (1 - base_rate) >= _MIN_ODDS_RATIO * base_rate * clean)
-        .where(evidence >= _MIN_G_STATISTIC)
-        .orderBy(evidence.desc(), "term")
+        .select("term", evidence.alias("evidence"))
+        .where(F.col("evidence") >= _MIN_G_STATISTIC)
+        .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
     )
-    return np.array([row.term for row in chosen.collect()], np.int64).view(np.uint64)
+    return {row.term % 2**64: row.evidence for row in chosen.collect()}
 
 
 def _example_rows(examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
@@ -169,9 +174,10 @@ def _swap_rows(
 
 
 def _fit(
-    examples: pa.Table, swaps: pa.Table, width: int, base_rate: float, swap_penalty: float
+    examples: pa.Table, swaps: pa.Table, evidence: np.ndarray, base_rate: float, swap_penalty: float
 ) -> np.ndarray:
     """The terms' weights and then the bias, by projected gradient steps with Adam's scaling."""
+    width, weight_costs = len(evidence), _L1_PENALTY * (_MIN_G_STATISTIC / evidence) ** 2
     features, changes = _SparseRows(examples, width), _SparseRows(swaps, width)
     counts, toxic = examples["count"].to_numpy(), examples["toxic"].to_numpy()
     swap_costs = 2 * swap_penalty * swaps["count"].to_numpy()
@@ -182,7 +188,7 @@ def _fit(
         slopes = (
             features.transposed_times(errors)
             + changes.transposed_times(swap_costs * changes.times(weights))
-            + (_L1_PENALTY + _L2_PENALTY * weights)
+            + (weight_costs + _L2_PENALTY * weights)
         )
         gradient = np.append(slopes, errors.sum())
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
@@ -217,9 +223,8 @@ def train_toxicity(
         total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         base_rate = (toxic + 0.1) / (total + 1)
         identities = pa.array([" ".join(map(" ".join, identity_groups))])
-        vocabulary = np.union1d(
-            _telling_terms(examples, base_rate, max_terms), Terms(identities).vocabulary()
-        )
+        telling = _telling_terms(examples, base_rate, max_terms)
+        vocabulary = np.union1d(np.fromiter(telling, np.uint64), Terms(identities).vocabulary())
         # In a fixed order, so that sums round alike however the rows were partitioned.
         rows, swaps = (
             table.coalesce(1).sortWithinPartitions("places", "values").toArrow()
@@ -228,7 +233,8 @@ def train_toxicity(
                 _swap_rows(examples, vocabulary, identity_groups),
             )
         )
-    fitted = _fit(rows, swaps, len(vocabulary), base_rate, swap_penalty)
+    evidence = np.array([telling.get(term, _MIN_G_STATISTIC) for term in vocabulary.tolist()])
+    fitted = _fit(rows, swaps, evidence, base_rate, swap_penalty)
     used = np.flatnonzero(fitted[:-1])
     return ToxicityModel(vocabulary[used], fitted[used], fitted[-1])
 
