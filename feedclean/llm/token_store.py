@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import chain, pairwise
-from math import isqrt
+from math import ceil, isqrt
 from uuid import uuid4
 
 import numpy as np
@@ -181,10 +181,18 @@ class TokenStore:
         )
 
 
+def _in_ranges(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """The texts in ranges of ids: the session's partitions, or more if these would be too large."""
+    needed = ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) / shard_bytes)
+    if needed > int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return texts.repartitionByRange(needed, "doc_id")
+    return texts.repartitionByRange("doc_id")
+
+
 def _write_shards(
     texts: DataFrame, root: str, tokenizer: Tokenizer, end_id: int, id_type: str
 ) -> None:
-    """Write one shard for each range of ids, and the table of records."""
+    """Write one shard for each partition of ``_in_ranges``, and the table of records."""
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
     shipped = texts.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
@@ -204,8 +212,7 @@ def _write_shards(
 
     copy_no = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) - 1
     (
-        texts.repartitionByRange("doc_id")
-        .withColumn("copy_no", copy_no.cast("bigint"))
+        texts.withColumn("copy_no", copy_no.cast("bigint"))
         .sortWithinPartitions("doc_id", "text")
         .withColumn("shard", F.spark_partition_id())
         .mapInArrow(write, _RECORDS)
@@ -238,16 +245,21 @@ def _write_index(records: DataFrame, root: str, part_count: int) -> None:
     )
 
 
-def write_tokens(docs: DataFrame, root: str, tokenizer_file: str, end_id: int = 0) -> TokenStore:
+def write_tokens(
+    docs: DataFrame, root: str, tokenizer_file: str, end_id: int = 0, *, shard_bytes: int = 2**29
+) -> TokenStore:
     """Encode every whole text and write a store into the folder ``root``, which must be empty.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the calling machine. Ids take
-    two bytes if all fit, else four. There is one shard for each shuffle partition.
+    two bytes if all fit, else four. There are enough shards for each to take about ``shard_bytes``
+    of text at most, so a task's work does not grow with the corpus.
 
     A null text is empty and is stored as the end id alone. Rows without an id are left out. Every
     other row is stored, so the repeats of a mix stay: the rows of one id are numbered in the order
     of their texts. Other columns are ignored, and no rows give an empty store.
     """
+    if shard_bytes < 1:
+        raise ValueError("shard_bytes must be positive")
     spark = docs.sparkSession
     root = Folder(spark, root).full_uri()
     system, folder = _resolve(root)
@@ -257,7 +269,7 @@ def write_tokens(docs: DataFrame, root: str, tokenizer_file: str, end_id: int =
     tokenizer = Tokenizer.from_file(tokenizer_file)
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
 
-    _write_shards(identified_texts(docs), root, tokenizer, end_id, id_type)
+    _write_shards(_in_ranges(identified_texts(docs), shard_bytes), root, tokenizer, end_id, id_type)
     records = spark.read.schema(_RECORDS).parquet(f"{root}/records")
     shards = records.groupBy("shard").agg(F.sum("n_tokens"), F.count("*")).collect()
     tokens = {shard: token_count for shard, token_count, _ in shards}

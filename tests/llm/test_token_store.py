@@ -88,6 +88,15 @@ def test_a_store_gives_back_every_row(spark, setting, tmp_path, name, end_id):
     }
 
 
+def test_shards_grow_in_number_and_not_in_size(spark, tokenizer, tmp_path):
+    text = "word " * 200
+    docs = documents(spark, [(number, text) for number in range(300)])
+    store = write_tokens(docs, str(tmp_path), _file(), shard_bytes=10 * (len(text) + 1))
+    ids = [*_ids(tokenizer, text), 0]
+    assert store.shard_tokens == [10 * len(ids)] * 30
+    assert store.get(299).tolist() == ids
+
+
 def test_an_empty_store_holds_nothing_and_is_not_overwritten(spark, tmp_path):
     store = write_tokens(documents(spark, []), str(tmp_path), _file())
     assert store.get(1) is None
