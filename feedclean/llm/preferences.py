@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,16 @@ class ChatTemplate:
 
         return F.coalesce(F.transform(F.array_compact(turns), fill), F.array())
 
+    def is_forged(self, turns: Column) -> Column:
+        """Whether a role or a text holds a marker, which would read as the border of a turn."""
+        markers = [marker for marker in (self.opening, self.closing) if marker.strip()]
+
+        def holds_marker(turn: Column) -> Column:
+            found = (turn[part].contains(marker) for part in ("role", "text") for marker in markers)
+            return reduce(or_, found, F.lit(False))
+
+        return F.exists(turns, holds_marker)
+
     def render(self, turns: Column) -> Column:
         """The turns as one text."""
 
@@ -79,7 +91,8 @@ def format_preferences(
     turns, ``n_prompt_turns`` long, is rendered once as ``prompt`` and never trained on. The rests
     are rendered as ``chosen`` and ``rejected``, with ``chosen_mask`` and ``rejected_mask``. A pair
     ``is_usable`` if both completions have something to train on, which rules out equal
-    conversations and one that is only the other's beginning.
+    conversations and one that is only the other's beginning, and if no turn holds the template's
+    opening or closing, by which a user's text could pose as an answer.
 
     Every row gives one row, with its ``keys``; other columns are ignored. A null conversation is
     empty, a null turn is skipped, a null text is empty and a null role is the template's
@@ -94,6 +107,7 @@ def format_preferences(
 
     length = F.col("n_prompt_turns")
     rests = {side: F.slice(side, length + 1, F.size(side)) for side in sides}
+    both_train = F.col("chosen_mask").contains("1") & F.col("rejected_mask").contains("1")
     return (
         filled.withColumn("n_prompt_turns", shared)
         .select(
@@ -102,8 +116,7 @@ def format_preferences(
             template.render(F.slice("chosen", 1, length)).alias("prompt"),
             *(template.render(rest).alias(side) for side, rest in rests.items()),
             *(template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()),
+            (~template.is_forged(F.concat(*sides))).alias("is_usable"),
         )
-        .withColumn(
-            "is_usable", F.col("chosen_mask").contains("1") & F.col("rejected_mask").contains("1")
-        )
+        .withColumn("is_usable", F.col("is_usable") & both_train)
     )
