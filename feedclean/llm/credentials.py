@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 from math import log2
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -53,6 +54,7 @@ KINDS = tuple(_SHAPES)
 _STAND_IN = re.compile("example|sample|dummy|placeholder|changeme|your|xxxx|0123456", re.IGNORECASE)
 _MIN_BITS_PER_CHARACTER = 2.5
 
+_SPAN = ("kind", "start", "end")
 _CANDIDATE = {
     "kind": "string",
     "start": "bigint",
@@ -119,15 +121,17 @@ def scan_secrets(
     The other columns are ``doc_id``, ``kind``, ``start`` and exclusive ``end`` of the value in code
     points, ``secret_hash``, ``n_owners`` and ``n_repositories``. A null text holds nothing. Null is
     one owner, one repository of each owner, and an id like any other. Repeated rows change nothing,
-    the texts under one id are all scanned, and other columns are ignored.
+    and other columns are ignored. The texts under one id are all scanned, and ``text_hash`` tells
+    them apart.
     """
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
+        F.xxhash64(whole_text()).alias("text_hash"),
         F.xxhash64(owner).alias("owner"),
         F.xxhash64(repository).alias("repository"),
         whole_text(),
     )
-    schema = f"doc_id bigint, owner bigint, repository bigint, {ddl(_CANDIDATE)}"
+    schema = f"doc_id bigint, text_hash bigint, owner bigint, repository bigint, {ddl(_CANDIDATE)}"
     candidates = saved(texts.mapInArrow(_scan, schema))
     # Each step merges rows before it shuffles, so a value in millions of repositories stays spread.
     ownership = saved(
@@ -150,5 +154,42 @@ def scan_secrets(
         join_lookup(candidates.drop("owner", "repository").distinct(), ownership, "secret_hash")
         .withColumn("verdict", verdict)
         .where((F.col("kind") != OPAQUE) | (F.col("verdict") == LIVE))
-        .select("doc_id", "kind", "start", "end", "secret_hash", owners, repositories, "verdict")
+        .select("doc_id", "text_hash", *_SPAN, "secret_hash", owners, repositories, "verdict")
+    )
+
+
+def _redacted(text: str, spans: list[dict], mark: str) -> str:
+    pieces, reach = [], 0
+    for span in sorted(spans, key=itemgetter("start", "kind")):
+        if span["start"] >= reach:
+            pieces += [text[reach : span["start"]], mark.format(kind=span["kind"])]
+        reach = max(reach, span["end"])
+    return "".join([*pieces, text[reach:]])
+
+
+def redact_secrets(docs: DataFrame, secrets: DataFrame, mark: str = "<{kind}>") -> DataFrame:
+    """All rows of ``docs``, with ``mark`` in ``text`` in the place of each of the ``secrets``.
+
+    These are rows of ``scan_secrets``; leave out those that may stay, such as the examples.
+    Overlapping secrets share the mark of the first. Other texts, null ones included, and all other
+    columns are unchanged. Only the texts with a secret leave the JVM.
+    """
+
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        both = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
+        return pa.array([text and _redacted(text, own, mark) for text, own in both], pa.string())
+
+    def holder(text_hash: Column) -> Column:
+        doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+        return F.struct(doc_id, text_hash.alias("text_hash")).alias("holder")
+
+    spans = F.collect_set(F.struct(*_SPAN)).alias("spans")
+    found = saved(secrets.groupBy(holder(F.col("text_hash"))).agg(spans))
+    rows = docs.select(holder(F.xxhash64(whole_text())), F.struct("*").alias("row"))
+    redacted = redact(F.when(F.isnotnull("spans"), F.make_valid_utf8("row.text")), "spans")
+    return (
+        join_lookup(rows, found, "holder", "left")
+        .select(F.col("row").withField("text", F.coalesce(redacted, "row.text")).alias("row"))
+        .select("row.*")
     )

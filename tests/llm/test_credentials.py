@@ -7,9 +7,9 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from feedclean.llm.credentials import scan_secrets
+from feedclean.llm.credentials import redact_secrets, scan_secrets
 from feedclean.llm.queries import secret_findings
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_frames, assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents
 
 _PLAIN = {
@@ -64,8 +64,24 @@ def test_spans_are_counted_in_code_points_and_failing_matches_use_up_text(spark)
     assert_same_rows(rows_of(found.select("doc_id", "kind", "start", "end")), expected)
 
 
+def test_redaction_spares_examples_and_everything_around_a_secret(spark):
+    copied = "token=q8Zr2LmX0vTp"
+    unchanged = [(n, copied, f"o{n}/r") for n in range(5)]
+    unchanged += [(10, text, "me/r") for text in ODD_TEXTS]
+    changes = [
+        (10, f"é {copied} secret=ZZ9f3ac2e87b1d5f60ZZ!", f"é {copied} secret=<assign>!"),
+        (None, "AKIAQ7ZR2LMX0VTP4K \U0001f9f6 9f3ac2e87b1d5f60", "<access> \U0001f9f6 <hex>"),
+        (11, "x 9f3ac2e87b1d5f60" * 5000, "x <hex>" * 5000),
+    ] * 2
+    before = unchanged + [(doc_id, text, "me/r") for doc_id, text, _ in changes]
+    after = unchanged + [(doc_id, text, "me/r") for doc_id, _, text in changes]
+    secrets = _scan(spark, before).where("verdict <> 'example'")
+    assert_same_frames(redact_secrets(documents(spark, before), secrets), documents(spark, after))
+
+
 def test_no_documents_hold_no_secrets(spark):
-    assert _scan(spark, []).collect() == []
+    assert (secrets := _scan(spark, [])).collect() == []
+    assert redact_secrets(documents(spark, []), secrets).collect() == []
 
 
 def test_the_whole_table(spark, data_dir):
