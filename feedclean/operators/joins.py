@@ -42,7 +42,8 @@ class SkewedKey:
         The task's number tells exact copies apart. Unlike a random salt, it is the same again when
         a lost task is rerun.
         """
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "salts")
+        hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "salts")
         every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
         pieces = self._with_salts(rows).withColumn("salt", salt).drop("salts")
         copies = self._with_salts(table).withColumn("salt", every_salt).drop("salts")

@@ -158,3 +158,11 @@ def test_components_follow_long_chains_and_large_stars(spark, setting, broadcast
     found = _by_key(rows_of(members.select("component", "node"))).values()
     expected = [sorted({(node,) for link in shape for node in link}) for shape in shapes]
     assert sorted(map(sorted, found)) == expected
+
+
+def test_a_salted_join_carries_maps_along(spark):
+    rows = spark.range(40).selectExpr("id % 2 AS key", "struct(map('n', id) AS extras) AS row")
+    table = spark.range(2).selectExpr("id AS key", "id + 10 AS value")
+    joined = SkewedKey(rows, "key").salted_join(rows, table)
+    found = joined.selectExpr("row.extras['n']", "value").collect()
+    assert sorted(map(tuple, found)) == [(number, number % 2 + 10) for number in range(40)]
