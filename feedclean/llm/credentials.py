@@ -59,6 +59,7 @@ _CANDIDATE = {
     "kind": "string",
     "start": "bigint",
     "end": "bigint",
+    "match_start": "bigint",
     "secret_hash": "string",
     "looks_random": "boolean",
 }
@@ -81,7 +82,8 @@ def _candidates_in(text: str, kinds: list[str]) -> Iterator[tuple]:
                     continue
             if len(value) >= _SHAPES[kind].min_length:
                 covered[start:end] = b"\1" * len(value)
-                yield kind, start, end, sha256(value.encode()).hexdigest(), _looks_random(value)
+                secret_hash = sha256(value.encode()).hexdigest()
+                yield kind, start, end, match.start(), secret_hash, _looks_random(value)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +124,8 @@ def scan_secrets(
     points, ``secret_hash``, ``n_owners`` and ``n_repositories``. A null text holds nothing. Null is
     one owner, one repository of each owner, and an id like any other. Repeated rows change nothing,
     and other columns are ignored. The texts under one id are all scanned, and ``text_hash`` tells
-    them apart.
+    them apart. The whole match runs from ``match_start`` to ``end``: in an assignment it also
+    takes in the name before the value.
     """
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
@@ -150,11 +153,12 @@ def scan_secrets(
         .when(owners > 1, SHARED)
         .otherwise(LIVE)
     )
+    place = ("doc_id", "text_hash", *_SPAN)
     return (
         join_lookup(candidates.drop("owner", "repository").distinct(), ownership, "secret_hash")
         .withColumn("verdict", verdict)
         .where((F.col("kind") != OPAQUE) | (F.col("verdict") == LIVE))
-        .select("doc_id", "text_hash", *_SPAN, "secret_hash", owners, repositories, "verdict")
+        .select(*place, "secret_hash", owners, repositories, "verdict", "match_start")
     )
 
 

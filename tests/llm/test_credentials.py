@@ -19,9 +19,9 @@ _PLAIN = {
 }
 
 
-def _spans(text):
+def _spans(text, group=1):
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in _PLAIN.items()
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -84,12 +84,28 @@ def test_no_documents_hold_no_secrets(spark):
     assert redact_secrets(documents(spark, []), secrets).collect() == []
 
 
+def test_findings_list_whole_matches_by_their_start(spark, tmp_path):
+    expected = {
+        "\U0001f9f6 Token = '9f3ac2e87b1d5f60'": "assign:2:27,hex:11:27",
+        "9f3ac2e87b1d5f6api_key:AKIAQ7ZR2LMX0VTP4K": "hex:0:16,assign:15:41,access:23:41",
+        "password = q8Zr2LmX0vT": "",
+        None: "",
+    }
+    docs = documents(spark, enumerate(expected)).withColumn("lang", F.lit("en"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, spans in zip(found, expected.values(), strict=True):
+        assert (row.spans, row.base_sha256) == (spans, sha256(spans.encode()).hexdigest())
+        assert all(row[f"n_{kind}"] == spans.count(kind) for kind in _PLAIN)
+
+
 def test_the_whole_table(spark, data_dir):
     docs = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
     found = {row.doc_id: row for row in secret_findings(spark, data_dir).collect()}
     assert len(found) == len(docs)
     for doc in docs:
-        row, spans = found[doc["doc_id"]], [":".join(map(str, x)) for x in _spans(doc["text"])]
+        row = found[doc["doc_id"]]
+        spans = [":".join(map(str, x)) for x in _spans(doc["text"], group=0)]
         assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(kind in span for span in spans) for kind in _PLAIN)
         assert set(spans) <= set(row.spans.split(","))
