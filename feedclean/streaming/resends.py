@@ -1,8 +1,9 @@
 """Find bursts in which one pin is sent again and again, as a stuck client does.
 
 Spark's session windows need a watermark, which discards late messages and holds back open
-sessions. Here each pin's sessions are its state in Spark's state store, so a batch costs only what
-its own pins hold. The table of sessions is written to, and never read.
+sessions. Here the sessions are kept in Spark's state store, by shards of pins: handing a state to
+Python takes milliseconds, however little it holds. A batch costs what the shards of its own pins
+hold. The table of sessions is written to, and never read.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,12 +25,16 @@ from feedclean.streaming.running import Progress, upsert_into
 
 SESSION_GAP_SECONDS = 30 * 60
 
+# The number of states that the pins are dealt over. Saved stream state depends on it.
+SESSION_SHARDS = 4096
+
 _SESSION_KEY = ("unique_id", "first_ts")
 
 # The figures of a span of messages, and how those of two spans combine. Times are in microseconds.
 _FIGURES = {"first_ts": "min", "last_ts": "max", "message_total": "sum", "value_bytes": "sum"}
-_SPANS = f"unique_id string, {ddl(dict.fromkeys(_FIGURES, 'bigint'))}"
-_STATE = ddl(dict.fromkeys(_FIGURES, "array<bigint>"))
+_SPAN_TYPES = {"unique_id": "string", **dict.fromkeys(_FIGURES, "bigint")}
+_SPANS = ddl(_SPAN_TYPES)
+_STATE = ddl({name: f"array<{kind}>" for name, kind in _SPAN_TYPES.items()})
 
 
 def _spans(messages: DataFrame, gap_seconds: int) -> DataFrame:
@@ -60,26 +65,27 @@ def _changed_sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
 
     def joined(spans: Iterable[tuple]) -> list[tuple]:
         sessions = []
-        for first, last, messages, size in sorted(spans):
-            if sessions and first - sessions[-1][1] <= gap:
-                first, reach, more_messages, more_bytes = sessions.pop()
+        for pin, first, last, messages, size in sorted(spans):
+            if sessions and pin == sessions[-1][0] and first - sessions[-1][2] <= gap:
+                _, first, reach, more_messages, more_bytes = sessions.pop()
                 last, messages, size = max(last, reach), messages + more_messages, size + more_bytes
-            sessions.append((first, last, messages, size))
+            sessions.append((pin, first, last, messages, size))
         return sessions
 
-    def merge(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+    def merge(_shard: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
         sessions = before = set(zip(*state.get, strict=True)) if state.exists else set()
         for part in parts:
-            fresh = zip(*(part[name].tolist() for name in _FIGURES), strict=True)
+            fresh = zip(*(part[name].tolist() for name in _SPAN_TYPES), strict=True)
             sessions = joined(chain(sessions, fresh))
         state.update(tuple(map(list, zip(*sessions, strict=True))))
 
-        starts = {session[0] for session in sessions}
-        changes = [(*key, *session, False) for session in sessions if session not in before]
-        changes += [(*key, *session, True) for session in before if session[0] not in starts]
-        yield pd.DataFrame(changes, columns=["unique_id", *_FIGURES, IS_DELETED])
+        starts = {session[:2] for session in sessions}
+        changes = [(*session, False) for session in sessions if session not in before]
+        changes += [(*session, True) for session in before if session[:2] not in starts]
+        yield pd.DataFrame(changes, columns=[*_SPAN_TYPES, IS_DELETED])
 
-    changed = spans.groupBy("unique_id").applyInPandasWithState(
+    sharded = spans.withColumn("shard", F.pmod(F.xxhash64("unique_id"), F.lit(SESSION_SHARDS)))
+    changed = sharded.groupBy("shard").applyInPandasWithState(
         merge, f"{_SPANS}, {IS_DELETED} boolean", _STATE, "update", GroupStateTimeout.NoTimeout
     )
     return changed.withColumns({name: F.timestamp_micros(name) for name in ("first_ts", "last_ts")})

@@ -244,6 +244,29 @@ def test_a_flood_is_combined_and_only_changed_sessions_are_written(
     assert_same_rows(rows_of(written), [(utc(HOUR - 1), 3001, False), (utc(HOUR), 3000, True)])
 
 
+def test_pins_share_a_state_and_keep_their_own_sessions(
+    spark, topic, new_table, progress, monkeypatch
+):
+    monkeypatch.setattr("feedclean.streaming.resends.SESSION_SHARDS", 2)
+    sessions = new_table()
+    ids = ["", "a", "A", "a ", "a\0b", "a\0c", "\U0001f9f6", *map(str, range(20))]
+    sent = [(body(unique_id=name), time) for name in ids for time in (0, HOUR)]
+    topic.deliver(frame(spark, MESSAGES, (message(n, *x) for n, x in enumerate(sent))))
+    await_all(query := start_session_tracker(topic, sessions, progress))
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 2
+    assert sessions.read().count() == len(sent)
+
+    before, late = sessions.last_load_no(), ids[::2]
+    links = (message(n, body(unique_id=name), HOUR / 2) for n, name in enumerate(late, len(sent)))
+    topic.deliver(frame(spark, MESSAGES, links))
+    await_all(start_session_tracker(topic, sessions, progress))
+    written = sessions.read_with_removals(before)
+    assert_same_rows(
+        rows_of(written.select("unique_id", "first_ts", "message_total", IS_DELETED)),
+        [(name, *x) for name in late for x in [(utc(0), 3, False), (utc(HOUR), 1, True)]],
+    )
+
+
 @pytest.mark.parametrize("failing", ["late", "marks"])
 def test_newest_times_carry_over(awkward, topic, flaky, new_table, progress, consume, failing):
     stores = {"late": new_table(), "marks": new_table(), failing: flaky}
