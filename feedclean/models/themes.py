@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedclean.functions.text import tags_of, words_of
+from feedclean.models.voting import Voters, voters_of
 from feedclean.operators.groups import top_per_group
-from feedclean.operators.joins import SkewedKey, join_lookup
-from feedclean.workspace import cached, materialize
+from feedclean.operators.joins import join_lookup
+from feedclean.workspace import materialize
 
 INPUT_COLUMNS = ("unique_id", "category", "title", "description", "tag_list")
 
@@ -24,55 +25,79 @@ _BASE_PROMISE = 0.1
 # Votes are whole numbers, so that their sums do not depend on the order of the rows.
 _FULL_VOTE = 1_000_000
 
+# No real term has this number, so it stands for one that every pin has.
+_EVERY_PIN = 0
 
-def _sizes(members: DataFrame) -> DataFrame:
+
+def _tallied(moves: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+    """For each term and theme the ``count`` of pins after ``moves``, and a ``checksum`` of them."""
+    # A pin without an id adds to its theme's size, but sways no term.
+    terms = F.when(F.isnotnull("unique_id"), F.col("terms")).otherwise(F.array())
+    changes = moves.withColumn("checksum", F.xxhash64("unique_id", "theme")).select(
+        F.explode(F.array_append(terms, _EVERY_PIN)).alias("term_no"),
+        "theme",
+        F.col("change").alias("count"),
+        "checksum",
+    )
+    return materialize(
+        (changes if tallies is None else changes.unionByName(tallies))
+        .groupBy("term_no", "theme")
+        .agg(F.sum("count").alias("count"), F.bit_xor("checksum").alias("checksum"))
+        .where(F.col("count") > 0)
+    )
+
+
+def _sizes(tallies: DataFrame) -> DataFrame:
     """Each theme's ``theme_pins``, and a ``checksum`` of who they are."""
-    checksum = F.bit_xor(F.xxhash64("unique_id", "theme")).alias("checksum")
-    return materialize(members.groupBy("theme").agg(F.count("*").alias("theme_pins"), checksum))
+    themes = tallies.where(F.col("term_no") == _EVERY_PIN)
+    return materialize(themes.select("theme", F.col("count").alias("theme_pins"), "checksum"))
 
 
-def _leanings(uses: DataFrame, members: DataFrame, sizes: DataFrame, pin_total: int) -> DataFrame:
+def _leanings(tallies: DataFrame, sizes: DataFrame, voters: Voters, pin_total: int) -> DataFrame:
     """Each term's ``theme``, its ``pins`` there, and the ``gain`` of that share over chance."""
-    tallies = uses.join(members, "unique_id").groupBy("term", "term_pins", "theme").count()
     # The count is taken one standard deviation lower, so that chance alone gives no gain.
     sure_share = (F.col("count") - F.sqrt("count")) / F.col("term_pins")
     gain = (sure_share - F.col("theme_pins") / pin_total).alias("gain")
     best = F.max(F.struct(gain, "theme", F.col("count").alias("pins")))
+    sized = join_lookup(tallies, sizes.select("theme", "theme_pins"), "theme")
     return materialize(
-        join_lookup(tallies, sizes, "theme")
-        .groupBy("term", "term_pins")
+        join_lookup(sized, voters.vocabulary, "term_no")
+        .groupBy("term_no", "term", "term_pins")
         .agg(best.alias("best"))
-        .select("term", "term_pins", "best.*")
+        .select("term_no", "term", "term_pins", "best.*")
         .withColumn("gain", F.greatest("gain", F.lit(0.0)))
     )
 
 
-def _propagate(pins: DataFrame, uses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The themes' members and sizes, and the leanings of the terms that put the members there."""
-    pin_total, by_term = max(pins.count(), 1), SkewedKey(uses, "term")
-    ballots = uses.select("unique_id", "term")
-
+def _first_ballots(pins: DataFrame, voters: Voters, pin_total: int) -> DataFrame:
+    """Each term votes for a theme of its own, by how telling it is."""
     # A telling term is neither rare nor everywhere. The categories are only a hint, for the start.
-    homes = pins.select("unique_id", F.struct("category").alias("theme"))
+    homes, home = pins.select("unique_id", "category"), F.struct("category").alias("theme")
+    uses = voters.pins.join(homes, "unique_id").withColumn("term_no", F.explode("terms"))
+    tallies = uses.groupBy("term_no", "category").count().select("term_no", home, "count")
+    sizes = materialize(homes.groupBy(home).agg(F.count("*").alias("theme_pins")))
     spread = F.log("term_pins") * F.log(pin_total / F.col("term_pins"))
-    seed = F.max(F.struct(spread * (_BASE_PROMISE + F.col("gain")), "term"))["term"]
-    hinted = by_term.join(ballots, _leanings(uses, homes, _sizes(homes), pin_total))
-    members = materialize(hinted.groupBy("unique_id").agg(seed.alias("theme")))
+    return _leanings(materialize(tallies), sizes, voters, pin_total).withColumns(
+        {"theme": F.col("term_no"), "vote": spread * (_BASE_PROMISE + F.col("gain"))}
+    )
+
+
+def _propagate(pins: DataFrame, voters: Voters) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The themes' members and sizes, and the leanings of the terms that put the members there."""
+    pin_total = max(pins.count(), 1)
+    ballots = _first_ballots(pins, voters, pin_total)
+    tallies = _tallied(voters.moves(ballots))
+    vote = F.floor(F.col("gain") ** 2 * _FULL_VOTE) + 1
 
     # An assignment that was seen before ends it too, should a few pins keep changing sides.
-    sizes, seen = _sizes(members), set()
+    sizes, seen = _sizes(tallies), set()
     while (checksum := sizes.agg(F.bit_xor("checksum")).first()[0]) not in seen:
         seen.add(checksum)
-        terms = _leanings(uses, members, sizes, pin_total)
-        members = materialize(
-            by_term.join(ballots, terms)
-            .groupBy("unique_id", "theme")
-            .agg(F.sum(F.floor(F.col("gain") ** 2 * _FULL_VOTE) + 1).alias("votes"))
-            .groupBy("unique_id")
-            .agg(F.max(F.struct("votes", "theme"))["theme"].alias("theme"))
-        )
-        sizes = _sizes(members)
-    return members, sizes, terms
+        terms = _leanings(tallies, sizes, voters, pin_total)
+        earlier, ballots = ballots, terms.withColumn("vote", vote)
+        tallies = _tallied(voters.moves(ballots, earlier), tallies)
+        sizes = _sizes(tallies)
+    return materialize(voters.moves(ballots).select("unique_id", "theme")), sizes, terms
 
 
 def _portraits(terms: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -95,10 +120,8 @@ def find_themes(pins: DataFrame) -> DataFrame:
     tags = F.transform(tags_of("tag_list"), lambda tag: F.concat(F.lit("#"), tag))
     all_terms = F.concat(words_of("title", "description"), tags)
     described = materialize(pins.select("unique_id", "category", all_terms.alias("terms")))
-    every_use = described.select("unique_id", F.explode("terms").alias("term"))
-    frequencies = materialize(every_use.groupBy("term").agg(F.count("*").alias("term_pins")))
-    with cached(join_lookup(every_use, frequencies, "term").repartition("unique_id")) as uses:
-        members, sizes, terms = _propagate(described, uses)
+    with voters_of(described) as voters:
+        members, sizes, terms = _propagate(described, voters)
 
     themed = join_lookup(members, materialize(_portraits(terms, sizes)), "theme")
     return described.join(themed, "unique_id", "left").select(

@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from feedclean.models import associations, categories, tags, themes
+from feedclean.models import associations, categories, tags, themes, voting
 from feedclean.operators.pins import latest_pins
 from feedclean.plans.capture import Capture
 from feedclean.plans.learning import queries as plans
@@ -129,6 +129,36 @@ def test_planted_themes_are_found_inside_their_categories(spark, homes):
         assert row.typical_words.count(f"theme{int(row.unique_id) % 6}") == themes.TYPICAL_WORDS
 
 
+def test_a_vote_gives_only_the_pins_that_change_their_theme(spark):
+    dice = random.Random(5)
+    words = sorted(["a", "a\0b", "a\0c", "é", "#é", *map(str, range(10))])
+    ids = [None, None, "twice", "twice", *map(str, range(200))]
+    rows = [(name, dice.sample(words, dice.randrange(6))) for name in ids]
+    earlier = {word: (dice.randrange(1, 5), dice.randrange(3)) for word in words[1:]}
+    later = earlier | {"a": (5, 2)}
+
+    def ballots(cast):
+        numbered = [(words.index(word) + 1, *ballot) for word, ballot in cast.items()]
+        return spark.createDataFrame(numbered, "term_no int, theme int, vote long")
+
+    def winners(cast):
+        votes = defaultdict(Counter)
+        for name, terms in rows:
+            for theme, vote in (cast[term] for term in terms if term in cast):
+                votes[name][theme] += vote
+        return {(name, max((n, theme) for theme, n in x.items())[1]) for name, x in votes.items()}
+
+    described = spark.createDataFrame(rows, "unique_id string, terms array<string>")
+    with voting.voters_of(described) as voters:
+        first = rows_of(voters.moves(ballots(earlier)).select("unique_id", "theme"))
+        moves = voters.moves(ballots(later), ballots(earlier))
+        moved = rows_of(moves.select("unique_id", "theme", "change"))
+    before, after = winners(earlier), winners(later)
+    assert before != after
+    assert_same_rows(first, list(before))
+    assert_same_rows(moved, [(*x, 1) for x in after - before] + [(*x, -1) for x in before - after])
+
+
 def test_themes_are_finer_than_categories_and_mostly_pure(spark, data_dir):
     found = plans.pin_topic_clusters(spark, data_dir).collect()
     mixes = defaultdict(Counter)
