@@ -1,6 +1,6 @@
 """Joins in which one key may hold a large share of the rows, or be null."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 from feedclean.operators.groups import SALTS
 from feedclean.workspace import materialize
 
+# The bytes allowed for a written value beyond those of its text.
+_VALUE_OVERHEAD = 8
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within the session's broadcast limit.
@@ -16,8 +23,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     The estimate starts from the sizes of the files, so ask about tables that have been written.
     """
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return size <= _broadcast_limit(table)
 
 
 class SkewedKey:
@@ -67,6 +73,33 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return SkewedKey(rows, key).join(rows, table, how)
 
 
+def places_holding(stored: DataFrame, values: DataFrame) -> Iterator[tuple[list[str], DataFrame]]:
+    """The files or folders that hold one of ``values``, in groups, each with values to look for.
+
+    ``stored`` has the only column of ``values``, and one that names each row's place. Where the
+    values are too many to broadcast, each group gets only its own, and is cut so that these fit.
+    Its rows can then be sieved without a shuffle, unless a single place holds too many.
+    """
+    (column,), limit = values.columns, _broadcast_limit(values)
+    (place,) = set(stored.columns) - {column}
+    found = join_lookup(stored, values, column, "left_semi")
+    if limit <= 0 or fits_broadcast(values):
+        if places := [name for (name,) in found.select(place).distinct().collect()]:
+            yield places, values
+        return
+
+    found, groups, room = materialize(found.distinct()), [], 0
+    value_bytes = F.sum(F.octet_length(F.col(column).cast("string")) + _VALUE_OVERHEAD)
+    for name, size in sorted(found.groupBy(place).agg(value_bytes).collect()):
+        if size > room:
+            groups.append([])
+            room = limit
+        groups[-1].append(name)
+        room -= size
+    for places in groups:
+        yield places, materialize(found.where(F.col(place).isin(places)).select(column).distinct())
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

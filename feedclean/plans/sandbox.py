@@ -48,8 +48,8 @@ class Sandbox:
     def day_table(self, name: str) -> DayTable:
         return DayTable(self._spark, self.location(name))
 
-    def archive(self, holding: DataFrame | None = None) -> Archive:
-        archive = Archive(self._spark, self.location("archive"))
+    def archive(self, holding: DataFrame | None = None, **options: str) -> Archive:
+        archive = Archive(self._spark, self.location("archive"), options)
         if holding is not None:
             archive.write(holding)
         return archive

@@ -17,7 +17,8 @@ from feedclean.streaming.takedowns import start_takedown_cleaner
 def erase_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the two archives, the daily tables and the serving table hold after the erasure."""
     capture, box = Capture(spark, data_dir), Sandbox(spark)
-    archive, daily = box.archive(capture.records), box.day_table("daily")
+    # Nearly all of the archive may be written twice, and plain JSON takes four times the room.
+    archive, daily = box.archive(capture.records, compression="gzip"), box.day_table("daily")
     objects, serving = box.table("objects", capture.objects), box.table("serving", capture.served)
     backfill(capture.records, daily)
     erasure.erase_pins(capture.takedowns, archive, objects, daily, serving)

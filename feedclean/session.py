@@ -51,6 +51,20 @@ def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
             spark.conf.unset(key)
 
 
+@contextmanager
+def insisting_on(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply all of ``settings``, whatever the session's owner has chosen."""
+    chosen = {key: x for key in settings if (x := spark.conf.get(key, None)) is not None}
+    with defaulting_to(spark, settings):
+        try:
+            for key in chosen:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key, value in chosen.items():
+                spark.conf.set(key, value)
+
+
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` win over those above."""
     options = {**STARTUP_SETTINGS, **(settings or {})}

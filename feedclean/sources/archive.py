@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from feedclean.functions.object_keys import ARCHIVE_PREFIX, day_of, folder_of
 from feedclean.functions.times import date_partition_columns, days_between, utc_day
 from feedclean.operators.dedup import first_per_key
-from feedclean.operators.joins import join_lookup
+from feedclean.operators.joins import fits_broadcast, join_lookup, places_holding
 from feedclean.schema import MEMBER_COLUMNS, MEMBER_TYPES, MESSAGE_POSITION, ddl
+from feedclean.session import insisting_on
 from feedclean.sources.files import Folder, load_label
 
 # What the archive notes about a record's arrival.
@@ -39,6 +40,9 @@ _DELIVERY = ["seq", "ingest_ts", "unique_id"]
 _SEQ_RANGE = re.compile(r"seq_(-?\d+)_(-?\d+)_")
 _EDITION = re.compile(r"(?s)(.*)/(?:edition-(\d+)-)?(.*?)(?:\.json(?:\.\w+)?)?")
 
+# Files that are rewritten share a task up to this size.
+_MIN_TASK_BYTES = 16 * 2**20
+
 _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
@@ -122,20 +126,35 @@ class Archive:
         """
         root = self._root
         everything = self._lines(map(folder_of, self.days()))
-        found = join_lookup(everything.drop("value"), ids, "unique_id", "left_semi")
-        if files := [row.file for row in found.select("file").distinct().collect()]:
-            self._reissue(files, join_lookup(self._lines(files), ids, "unique_id", "left_anti"))
+        for files, own_ids in places_holding(everything.drop("value"), ids):
+            self._reissue(files, own_ids)
         return [root.uri_of(file) for file in self._outdated() if not root.discard(file)]
 
-    def _reissue(self, files: Iterable[str], lines: DataFrame) -> None:
-        """Make ``lines`` the next edition of their files. A file without any gets an empty one."""
-        root, draft = self._root, f"_drafts/{uuid4().hex}"
-        writer = lines.select("file", "value").repartition("file").write.partitionBy("file")
-        writer.options(**self._options | {"maxRecordsPerFile": "0"}).text(root.claim(draft))
-        written = {
-            unquote(part.split("/")[-2].removeprefix("file=")): part
-            for part in root.glob(f"{draft}/file=*/part-*")
+    def _sieve(self, files: Collection[str], ids: DataFrame, draft: str) -> dict[str, str]:
+        """Copy files into a draft folder without the lines of ``ids``, and say where each went.
+
+        Each file is read whole by one task, so its lines are shuffled only if the join does so.
+        """
+        root = self._root
+        kept = join_lookup(self._lines(files), ids, "unique_id", "left_anti").drop("unique_id")
+        writer = (kept if fits_broadcast(ids) else kept.repartition("file")).write
+        writer = writer.partitionBy("file").options(**self._options | {"maxRecordsPerFile": "0"})
+        unsplit = {
+            "spark.sql.files.maxPartitionBytes": str(max(_MIN_TASK_BYTES, *map(root.size, files))),
+            "spark.sql.files.minPartitionNum": "1",
         }
+        with insisting_on(self._spark, unsplit):
+            writer.text(root.claim(draft))
+        parts = list(root.glob(f"{draft}/file=*/part-*"))
+        written = {unquote(part.split("/")[-2].removeprefix("file=")): part for part in parts}
+        if len(written) < len(parts):
+            raise RuntimeError(f"A file of {root.uri} was split while it was copied; try again")
+        return written
+
+    def _reissue(self, files: Collection[str], ids: DataFrame) -> None:
+        """Give files a next edition without the lines of ``ids``, even if that is empty."""
+        root, draft = self._root, f"_drafts/{uuid4().hex}"
+        written = self._sieve(files, ids, draft)
         for file in files:
             edition, folder, name = _edition_of(file)
             successor = f"{folder}/edition-{edition + 1}-{name}.json"

@@ -38,6 +38,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 
+    def size(self, name: str) -> int:
+        return self._system.getFileStatus(self._path(name)).getLen()
+
     def make(self, name: str = "") -> None:
         self._system.mkdirs(self._path(name))
 

@@ -8,7 +8,7 @@ that stops midway thus leaves the table as it was, also on an object store.
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from typing import Protocol
 from urllib.parse import unquote
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedclean.operators.dedup import last_per_key
-from feedclean.operators.joins import join_lookup
+from feedclean.operators.joins import fits_broadcast, join_lookup, places_holding
 from feedclean.sources.files import Folder
 from feedclean.sources.manifests import Manifest, Manifests, load_no_of, partition_of
 
@@ -87,6 +87,11 @@ def _unbeaten(rows: DataFrame, rivals: DataFrame, manifest: Manifest) -> DataFra
     return rows.join(rivals, [*same_key, mine < theirs], "left_anti")
 
 
+def _gathered(rows: DataFrame, manifest: Manifest) -> DataFrame:
+    """Shuffle rows so that each partition is written in few files."""
+    return rows.hint("rebalance", *manifest.partition_by)
+
+
 class _LoadFolders:
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
         self._spark = spark
@@ -104,15 +109,24 @@ class _LoadFolders:
         levels = F.array_join(F.slice(F.split("_metadata.file_path", "/"), -depth - 1, depth), "/")
         if manifest.parts:
             stored = self._scan(manifest, manifest.parts).select(column, levels.alias("levels"))
-            found = join_lookup(stored, values, column, "left_semi").select("levels").distinct()
-            self._rewrite(
-                manifest,
-                {unquote(row.levels) for row in found.collect()},
-                lambda rows: join_lookup(rows, values, column, "left_anti"),
-            )
+            groups = places_holding(stored, values)
+            self._rewrite(manifest, (self._sieved(manifest, *group) for group in groups))
         superseded = self._superseded()
         return [self._root.uri_of(part) for part in superseded if not self._root.discard(part)]
 
+    def _sieved(
+        self, manifest: Manifest, levels: Collection[str], values: DataFrame
+    ) -> tuple[list[str], DataFrame]:
+        """The parts of some partitions, and their rows that have none of ``values``.
+
+        The rows are written as they lie, unless a join has scattered them.
+        """
+        partitions = set(map(unquote, levels))
+        parts = [part for part in manifest.parts if partition_of(part) in partitions]
+        rows = join_lookup(self._merged(manifest, parts), values, *values.columns, "left_anti")
+        is_scattered = any(map(manifest.parts.get, parts)) or not fits_broadcast(values)
+        return parts, _gathered(rows, manifest) if is_scattered and manifest.partition_by else rows
+
     def superseded_folders(self) -> list[str]:
         """The folders that new reads do not use. Ask while no load is being written."""
         return [self._root.uri_of(part) for part in self._superseded()]
@@ -163,17 +177,14 @@ class _LoadFolders:
         _log.info("Committed load %s to %s", load_id or load_no, self._root.uri)
         return True
 
-    def _rewrite(
-        self,
-        manifest: Manifest,
-        partitions: Collection[str],
-        sieve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
-        """Fold the loads of some partitions into one, ranked below any that lands meanwhile."""
-        if not (folded := {part for part in manifest.parts if partition_of(part) in partitions}):
+    def _rewrite(self, manifest: Manifest, folds: Iterable[tuple[list[str], DataFrame]]) -> None:
+        """Put rows in the place of their parts, at once and below any load that lands meanwhile."""
+        folded, written = set(), []
+        for parts, rows in folds:
+            folded.update(parts)
+            written += self._write(rows, manifest.partition_by, max(map(load_no_of, parts)) + 1)
+        if not folded:
             return
-        rows = sieve(self._merged(manifest, folded)).hint("rebalance", *manifest.partition_by)
-        written = self._write(rows, manifest.partition_by, max(map(load_no_of, folded)) + 1)
 
         def change(newest: Manifest) -> Manifest:
             if not folded <= newest.parts.keys():
@@ -267,7 +278,9 @@ class FolderTable(_LoadFolders):
         manifest = self._manifest()
         loads = Counter(map(partition_of, manifest.parts))
         keys_roam = any(manifest.parts.values()) and set(manifest.partition_by) - set(manifest.keys)
-        self._rewrite(manifest, [name for name, count in loads.items() if count > 1 or keys_roam])
+        parts = [part for part in manifest.parts if loads[partition_of(part)] > 1 or keys_roam]
+        if parts:
+            self._rewrite(manifest, [(parts, _gathered(self._merged(manifest, parts), manifest))])
 
 
 class DayTable(_LoadFolders):

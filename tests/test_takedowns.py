@@ -1,9 +1,11 @@
 """Requested pins go and stay away, and nothing else changes. All pins and failures are made up."""
 
+from hashlib import sha256
 from pathlib import Path
 from shutil import copytree
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedclean.jobs.daily import backfill
 from feedclean.jobs.erasure import erase_pins
@@ -83,6 +85,32 @@ def test_files_of_other_runs_are_put_out_of_use_and_listed(spark, tmp_path, reco
     assert archive.read_inferred().count() == kept.count()
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "4k", "-1"])
+def test_kept_rows_are_shuffled_only_without_broadcasts(
+    spark, tmp_path, archive, setting, monkeypatch, broadcast_limit
+):
+    ids = [sha256(bytes([n])).hexdigest() for n in range(240)]
+    sent = (record(n, n % 3 * DAY, unique_id=name) for n, name in enumerate(ids))
+    records, daily = frame(spark, rows.RECORDS, sent), DayTable(spark, str(tmp_path / "daily"))
+    archive.write(records)
+    backfill(records, daily)
+    plans, partition_by = [], DataFrameWriter.partitionBy
+
+    def note_plan(writer, *levels):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return partition_by(writer, *levels)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", note_plan)
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    setting("spark.sql.files.maxPartitionBytes", "8k")
+    assert erase_pins(_takedowns(spark, *ids[:120]), archive, daily=daily) == []
+    assert {" Exchange " in plan for plan in plans} == {broadcast_limit == "-1"}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "8k"
+    kept = records.where("seq >= 120")
+    assert_same_frames(_filed(archive, records), kept)
+    assert_same_frames(daily.read().select("unique_id"), kept.select("unique_id"))
+
+
 def test_an_object_goes_by_its_body_or_else_by_its_name(spark, any_table):
     gone = {"d/x.json": body(unique_id="a-b"), "d/a_b.json": "cut {", "d/e/f_g.json": "{}"}
     kept = {"e/a_b.json": body(unique_id="a_b"), "d/xa_b.json": "", "a_b.json": "", "f_g.json": ""}
